@@ -1,0 +1,55 @@
+"""The inverse of one matrix per city, by block Gauss-Jordan elimination."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from platewise import settings
+from platewise.plans import kernels
+from platewise.plans.scratch import materialize, observed
+from platewise.plans.sizing import task_count
+from platewise.sources.schemas import LOCATION
+
+_STRIP = (
+    "city STRING, state STRING, size BIGINT, row BIGINT, shelf BIGINT, "
+    "slots ARRAY<INT>, values ARRAY<DOUBLE>"
+)
+
+
+def invert_per_city(strips: DataFrame) -> DataFrame:
+    """Invert diagonally dominant matrices, which need no pivot search.
+
+    Input and result hold the output of `matching.shelve` for each `row`, and the matrix's `size`.
+    Rows that are left out stay so. A matrix of one block takes one pass; a larger one takes a pass
+    per block of its diagonal, in which each task holds at most four blocks.
+    """
+    width = settings.SHELF_WIDTH.of(strips)
+    side = width * settings.SHELVES_PER_BLOCK.of(strips)
+    tasks = task_count(strips)
+    finished = []
+    while True:
+        is_finished = F.col("size") <= (len(finished) + 1) * side
+        strips = _eliminate(strips, len(finished), width, side, tasks)
+        strips, found = observed(strips, unfinished=F.count_if(~is_finished))
+        strips = materialize(strips)
+        finished.append(strips.where(is_finished))
+        if not found.get["unfinished"]:
+            return reduce(DataFrame.unionByName, finished)
+        strips = strips.where(~is_finished)
+
+
+def _eliminate(strips: DataFrame, pivot: int, width: int, side: int, tasks: int) -> DataFrame:
+    def receivers(index: str) -> Column:
+        """A block in the pivot's row or column is needed all along the other direction."""
+        own = f"({index}) div {side}"
+        return F.expr(f"explode(if({own} = {pivot}, sequence(0, (size - 1) div {side}), array({own})))")
+
+    block = [*LOCATION, "row_block", "column_block"]
+    return (
+        strips.withColumn("row_block", receivers("row"))
+        .withColumn("column_block", receivers(f"shelf * {width}"))
+        .repartition(tasks, *block)
+        .groupBy(block)
+        .applyInArrow(lambda rows: kernels.eliminate_block(rows, pivot, width, side), _STRIP)
+    )
