@@ -49,9 +49,10 @@ def with_tokens(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
 
     words = worded.select(*carried, F.posexplode_outer("words").alias("place", "word"))
     flagged = lookup_stored(words, stop_words.withColumn("stop", F.lit(True)), "word", "left")
+    token = "if(stop OR word IS NULL, NULL, struct(place, word))"
     return flagged.groupBy(carried).agg(
         F.count("word").cast("int").alias("word_count"),
-        F.expr("sort_array(collect_list(if(stop, NULL, struct(place, word)))).word AS tokens"),
+        F.expr(f"sort_array(collect_list({token})).word AS tokens"),
     )
 
 

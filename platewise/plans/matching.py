@@ -107,10 +107,11 @@ def _match_in_tiles(
     right = routed.select(*_TILE, "feature", "scale", "slots", "values").unionByName(
         shelves, allowMissingColumns=True
     )
-    tile = [F.col(name) for name in _TILE]
+    # The sides share lineage, which a cogroup rejects as ambiguous unless the columns are renewed.
+    left, right = (side.toDF(*side.columns) for side in (left, right))
     return (
-        left.groupBy(tile)
-        .cogroup(right.groupBy(tile))
+        left.groupBy(_TILE)
+        .cogroup(right.groupBy(_TILE))
         .applyInArrow(
             lambda block, shelf: kernels.score_tile(block, shelf, width, k, measure),
             from_arrow_schema(kernels.MATCH_SCHEMA),

@@ -1 +1,30 @@
 """Ready-made queries. Each takes a session and a folder of Parquet tables."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from platewise.queries import (
+    file_jobs,
+    intake,
+    learning,
+    recommending,
+    relations,
+    searching,
+    serving,
+    streams,
+    text,
+)
+
+MODULES = (file_jobs, intake, learning, recommending, relations, searching, serving, streams, text)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules."""
+    return {
+        name: function
+        for module in MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
