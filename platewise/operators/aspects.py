@@ -64,37 +64,28 @@ def _pair_mentions(texts: DataFrame, lexicon: DataFrame, details: Sequence[str])
     A review's first known word keeps its row even if it is no mention, with a null `aspect`, so
     that reviews without mentions are not lost.
     """
-    adjective = f"if(role = '{ADJECTIVE}', struct(pos, {', '.join(details)}), NULL)"
-    mention_pos = "if(aspect IS NULL, NULL, pos)"
     kept = [name for name in texts.columns if name != "text"]
     kept += ["word_no", "pos", "lemma", "aspect"]
-    neighbours = (
-        known_words(texts, lexicon)
-        .selectExpr(
-            "*",
-            f"int(count_if(role != '{OTHER}') {_SO_FAR}) AS pos",
-            f"row_number() {_SO_FAR} = 1 AS opens_review",
-        )
-        .selectExpr(
-            *kept,
-            "opens_review",
-            f"lag({adjective}) IGNORE NULLS {_IN_REVIEW} AS before",
-            f"lead({adjective}) IGNORE NULLS {_IN_REVIEW} AS after",
-        )
-        .where("aspect IS NOT NULL OR opens_review")
+    positioned = known_words(texts, lexicon).selectExpr(
+        "*",
+        f"int(count_if(role != '{OTHER}') {_SO_FAR}) AS pos",
+        f"row_number() {_SO_FAR} = 1 AS opens_review",
     )
-    within_reach = neighbours.selectExpr(
+    # With only mentions and adjectives left, a mention's two options are its direct neighbors.
+    adjective = f"if(role = '{ADJECTIVE}', struct(pos, {', '.join(details)}), NULL)"
+    options = positioned.where(f"role IN ('{MENTION}', '{ADJECTIVE}') OR opens_review").selectExpr(
         *kept,
-        f"if(before.pos < lag({mention_pos}) {_IN_REVIEW}, NULL, before) AS before",
-        f"if(after.pos > lead(pos) {_IN_REVIEW} OR aspect IS NULL, NULL, after) AS after",
-        f"before.pos = lag(after.pos) {_IN_REVIEW} AS contested",
+        "opens_review",
+        f"lag({adjective}) {_IN_REVIEW} AS before",
+        f"lead({adjective}) {_IN_REVIEW} AS after",
+        f"lag(aspect IS NOT NULL, 2) {_IN_REVIEW} AS contested",
     )
     choice = """
         CASE WHEN after IS NULL THEN false
              WHEN before IS NULL OR after.pos - pos <= pos - before.pos THEN true
              WHEN contested THEN NULL
              ELSE false END"""
-    decided = within_reach.selectExpr(
+    decided = options.where("aspect IS NOT NULL OR opens_review").selectExpr(
         "*",
         f"{choice} AS goes_right",
         f"lag({choice}) IGNORE NULLS {_IN_REVIEW} AS previous_went_right",
@@ -116,7 +107,8 @@ def mentions(
 
     `details` names what to keep of the adjective: columns of the lexicon, or `negated`.
     """
-    paired = _pair_mentions(review_texts(reviews, *review_columns), lexicon, details)
+    texts = review_texts(reviews, *review_columns)
+    paired = _pair_mentions(texts, lexicon.where(F.col("role") != OTHER), details)
     return paired.where("aspect IS NOT NULL")
 
 

@@ -19,12 +19,13 @@ from platewise.plans.sizing import shared
 PAIR = ["item_a", "item_b"]
 
 
+def user_sizes(matrix: DataFrame) -> DataFrame:
+    """Each user's number of businesses, `history`, and of ratings, `user_rows`."""
+    return matrix.groupBy("user_id").agg(F.expr("count(*) history"), F.expr("sum(n) user_rows"))
+
+
 def with_user_sizes(matrix: DataFrame) -> DataFrame:
-    """Add each user's number of businesses, `history`, and of ratings, `user_rows`."""
-    sizes = matrix.groupBy("user_id").agg(
-        F.count("*").alias("history"), F.sum("n").alias("user_rows")
-    )
-    return lookup(matrix, sizes, "user_id")
+    return lookup(matrix, user_sizes(matrix), "user_id")
 
 
 def row_totals(sized_matrix: DataFrame, *carried: str) -> DataFrame:
@@ -92,12 +93,12 @@ class CooccurrenceModel:
     nearly every user would overlap with every long history.
     """
 
-    def __init__(self, matrix: DataFrame):
-        """`matrix` is a rating matrix. Any further columns of it are kept in `visits`."""
-        matrix = shared(matrix)
+    def __init__(self, matrix: DataFrame, users: DataFrame | None = None):
+        """Takes a stored rating matrix and its `user_sizes`. All columns are kept in `visits`."""
+        sized = lookup(matrix, user_sizes(matrix) if users is None else users, "user_id")
         visitors = matrix.groupBy("business_id").agg(F.count("*").alias("visitors"))
         busy = visitors.where(F.col("visitors") > settings.BUSY_BUSINESS.of(matrix))
-        flagged = lookup(shared(with_user_sizes(matrix)), busy, "business_id", "left").withColumns(
+        flagged = lookup(shared(sized), busy, "business_id", "left").withColumns(
             {
                 "busy": F.col("visitors").isNotNull(),
                 "long_history": F.col("history") > settings.LONG_HISTORY.of(matrix),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.operators.tokens import review_texts, token_rows
+from platewise.plans.concurrency import together
 from platewise.plans.joins import lookup
 from platewise.plans.ranking import top_n
 from platewise.plans.scratch import materialize, observed
@@ -185,6 +186,9 @@ def known_tokens(senses: DataFrame, forms: DataFrame, stop_words: DataFrame) ->
 
 def compile_lexicon(words: WordTables, rules: Sequence[AspectRule] = ASPECT_RULES) -> DataFrame:
     """A stored table of `known_tokens` with the columns of `lemma_roles`."""
-    roles = lemma_roles(words.senses, words.synsets, words.hypernyms, words.tags, rules)
-    tokens = known_tokens(words.senses, words.forms, words.stop_words)
+    roles, tokens = together(
+        words.senses.sparkSession,
+        lambda: lemma_roles(words.senses, words.synsets, words.hypernyms, words.tags, rules),
+        lambda: materialize(known_tokens(words.senses, words.forms, words.stop_words)),
+    )
     return materialize(tokens.join(roles, "lemma"))

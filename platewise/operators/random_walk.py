@@ -27,24 +27,22 @@ def recommend_random_walk(
     is `restart * start * inverse(D - (1 - restart) * C) * D`. That inverse serves all residents, so
     it is computed once per city, and the scores are exact.
     """
-    homes = ratings.home_location(ratings.location_counts(reviews, businesses))
-    placed = shared(placed_matrix(reviews, businesses, homes).where(has_location()))
-    counts = ratings.location_counts(reviews, businesses).withColumnRenamed("n", "local_rows")
-    oversized = F.col("subject_norm") > settings.LONG_HISTORY.of(placed)
-    visits, found = observed(
-        lookup(placed, counts, _USER_IN_CITY).withColumn("subject_norm", F.col("local_rows") * 1.0),
-        oversized=F.count_if(oversized),
-    )
+    placed = placed_matrix(reviews, businesses).where(has_location())
+    counts = shared(placed.groupBy(_USER_IN_CITY).agg(F.sum("n").alias("n")))
+    homes = ratings.home_location(counts).select(*_USER_IN_CITY, F.lit(True).alias("at_home"))
+    stays = counts.withColumnRenamed("n", "local_rows").join(homes, _USER_IN_CITY, "left")
+    oversized = F.col("local_rows") > settings.LONG_HISTORY.of(placed)
+    visits, found = observed(lookup(placed, stays, _USER_IN_CITY), oversized=F.count_if(oversized))
     visits = materialize(visits)
-    degrees = shared(
-        visits.groupBy(*LOCATION, "business_id", "position").agg(F.expr("sum(n * local_rows) degree"))
-    )
+    degree = F.expr("sum(n * local_rows) AS degree")
+    degrees = shared(visits.groupBy(*LOCATION, "business_id", "position").agg(degree))
 
     inverse = invert_per_city(_walk_matrix(visits, degrees, 1 - restart))
-    starts = visits.where("market = struct(city, state)").selectExpr(
+    starts = visits.where("at_home").selectExpr(
         *LOCATION,
+        "local_rows",
         "user_id AS subject",
-        "subject_norm",
+        "local_rows AS subject_norm",
         "position AS feature",
         "n AS weight",
         "position AS own_position",

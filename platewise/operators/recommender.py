@@ -18,28 +18,36 @@ from platewise.sources.schemas import LOCATION
 LIST_LENGTH = 8
 
 
-def placed_matrix(reviews: DataFrame, businesses: DataFrame, markets: DataFrame) -> DataFrame:
-    """The rating matrix with each business's city and `position` there, and each user's `market`.
-
-    `markets` names the one city in which a user is to be served. Either may be missing.
-    """
+def placed_matrix(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """The stored rating matrix with each business's city and `position` there, if it has one."""
     matrix = shared(ratings.rating_matrix(reviews))
-    placed = lookup(matrix, with_positions(locations(businesses)), "business_id", "left")
-    markets = markets.select("user_id", F.struct(*LOCATION).alias("market"))
-    return lookup(shared(placed), markets, "user_id", "left")
+    return materialize(lookup(matrix, with_positions(locations(businesses)), "business_id", "left"))
+
+
+def _users(matrix: DataFrame, away: bool) -> DataFrame:
+    """The `user_sizes` of a placed matrix, with the city in which to serve them as `market`."""
+    counts = matrix.groupBy("user_id", *LOCATION).agg(F.expr("sum(n) n"), F.expr("count(*) places"))
+    eligible = has_location()
+    if away:
+        second = ratings.second_location(counts.where(eligible)).withColumn("second", F.lit(True))
+        counts, eligible = counts.join(second, ["user_id", *LOCATION], "left"), F.col("second")
+    return counts.groupBy("user_id").agg(
+        F.sum("places").alias("history"),
+        F.sum("n").alias("user_rows"),
+        F.min(F.when(eligible, ratings.location_order())).dropFields("fewer", "name").alias("market"),
+    )
 
 
 class Recommender:
-    """Scores the unvisited businesses of each user's market, by default their home city.
+    """Scores the unvisited businesses of each user's market: their home, or their second city.
 
     A score is an affinity, not a rating from 1 to 5: businesses that the user has not rated add
     to its divisor only.
     """
 
-    def __init__(self, reviews: DataFrame, businesses: DataFrame, markets: DataFrame | None = None):
-        if markets is None:
-            markets = ratings.home_location(ratings.location_counts(reviews, businesses))
-        self.model = CooccurrenceModel(placed_matrix(reviews, businesses, markets))
+    def __init__(self, reviews: DataFrame, businesses: DataFrame, away: bool = False):
+        matrix = placed_matrix(reviews, businesses)
+        self.model = CooccurrenceModel(matrix, _users(matrix, away))
 
     def markets(self) -> DataFrame:
         """`user_id`, `city` and `state` of the users who have a market."""
@@ -103,8 +111,7 @@ def recommend_away_from_home(
     reviews: DataFrame, businesses: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Recommendations in the city where each user rates second most."""
-    markets = ratings.second_location(ratings.location_counts(reviews, businesses))
-    return Recommender(reviews, businesses, markets).candidates(k)
+    return Recommender(reviews, businesses, away=True).candidates(k)
 
 
 def approx_recommend_top_k(

@@ -9,7 +9,7 @@ A large city simply has more tiles.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -107,11 +107,9 @@ def _match_in_tiles(
     right = routed.select(*_TILE, "feature", "scale", "slots", "values").unionByName(
         shelves, allowMissingColumns=True
     )
-    # The sides share lineage, which a cogroup rejects as ambiguous unless the columns are renewed.
-    left, right = (side.toDF(*side.columns) for side in (left, right))
     return (
-        left.groupBy(_TILE)
-        .cogroup(right.groupBy(_TILE))
+        _by_tile(left)
+        .cogroup(_by_tile(right))
         .applyInArrow(
             lambda block, shelf: kernels.score_tile(block, shelf, width, k, measure),
             from_arrow_schema(kernels.MATCH_SCHEMA),
@@ -119,6 +117,13 @@ def _match_in_tiles(
     )
 
 
+def _by_tile(side: DataFrame) -> GroupedData:
+    # A leading hash lets the sort tell most tiles apart without comparing city names.
+    side = side.withColumn("tile_hash", F.xxhash64(*_TILE))
+    # The sides share lineage, which a cogroup rejects as ambiguous unless the columns are renewed.
+    return side.toDF(*side.columns).groupBy("tile_hash", *_TILE)
+
+
 def _match_by_join(
     tastes: DataFrame, traits: DataFrame, targets: DataFrame, measure: Callable
 ) -> DataFrame:

@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from platewise.sources.filesystem import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Dictionary encoding is slow to write, and can make millions of id pairs look small enough for
+# Spark to broadcast them.
+PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _scoped_folder: ContextVar[OwnFolder | None] = ContextVar("scratch folder", default=None)
@@ -56,15 +59,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def store(frame: DataFrame, folder: str) -> DataFrame:
+def store(frame: DataFrame, folder: str, **options: str) -> DataFrame:
     """Write a frame to a new Parquet folder and return the stored copy."""
-    frame.write.parquet(folder)
+    frame.write.options(**options).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage. Readers get column pruning and its true size."""
-    return store(frame, scratch_path(frame.sparkSession, "table"))
+    return store(frame, scratch_path(frame.sparkSession, "table"), **PLAIN_ENCODING)
 
 
 def observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:

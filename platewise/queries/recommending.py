@@ -11,7 +11,7 @@ from platewise.operators import (
     ratings,
     recommender,
 )
-from platewise.plans.scratch import scratch_path, store
+from platewise.plans.scratch import materialize, scratch_path, store
 from platewise.queries.inputs import HOLDOUT_FROM, reviews_and_businesses
 from platewise.sources.tables import read_table
 
@@ -63,7 +63,7 @@ def eligible_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the dump's model says of the user and business of each newly arrived review."""
-    model = cooccurrence.CooccurrenceModel(rating_matrix(spark, data_dir))
+    model = cooccurrence.CooccurrenceModel(materialize(rating_matrix(spark, data_dir)))
     return model.score(_feed_reviews(spark, data_dir))
 
 
