@@ -42,9 +42,11 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in parameters:
             option = f"--{parameter.name.replace('_', '-')}"
             if parameter.kind is not parameter.KEYWORD_ONLY:
-                command.add_argument(parameter.name, type=int if parameter.annotation is int else str)
+                convert = int if parameter.annotation is int else str
+                command.add_argument(parameter.name, type=convert)
             elif parameter.annotation is bool:
-                command.add_argument(option, action="store_true")
+                switch = argparse.BooleanOptionalAction
+                command.add_argument(option, action=switch, default=parameter.default)
             elif parameter.default is parameter.empty:
                 command.add_argument(option, required=True)
             else:

@@ -1,12 +1,12 @@
 """The six core jobs, from folders of JSON lines or CSV to an output folder.
 
-`mode` is Spark's save mode. The recommender and the aspect job replace their earlier output by
-default; the others refuse an existing folder.
+By default the recommender and the aspect job replace their earlier output, and the others refuse
+an existing folder. See `files.output_to` for how an output is replaced.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import aspects, catalog, recommender, search, serving
@@ -17,9 +17,6 @@ from platewise.plans.scratch import materialize
 from platewise.sources import files, schemas
 from platewise.sources.tables import WordTables
 
-FAIL_IF_EXISTS = "errorifexists"
-REPLACE = "overwrite"
-
 
 def clean_businesses(
     spark: SparkSession,
@@ -27,15 +24,15 @@ def clean_businesses(
     output_folder: str,
     *,
     single_file: bool = False,
-    mode: str = FAIL_IF_EXISTS,
+    replace: bool = False,
 ) -> None:
     """Write the businesses that are restaurants as JSON lines, with every field they have."""
-    files.check_output(spark, output_folder, mode, [business_folder])
-    businesses = files.read_json(spark, business_folder)
-    if "categories" not in businesses.columns:
-        businesses = businesses.withColumn("categories", F.lit(None).cast("string"))
-    kept = catalog.restaurants(businesses).drop("_corrupt_record")
-    files.write_json(kept, output_folder, mode=mode, single_file=single_file)
+    with files.output_to(spark, output_folder, replace, [business_folder]) as target:
+        businesses = files.read_json(spark, business_folder)
+        if "categories" not in businesses.columns:
+            businesses = businesses.withColumn("categories", F.lit(None).cast("string"))
+        kept = catalog.restaurants(businesses).drop("_corrupt_record")
+        files.write_json(kept, target, single_file=single_file)
 
 
 def clean_reviews(
@@ -45,14 +42,14 @@ def clean_reviews(
     output_folder: str,
     *,
     single_file: bool = False,
-    mode: str = FAIL_IF_EXISTS,
+    replace: bool = False,
 ) -> None:
     """Write the reviews of restaurants as JSON lines, each with its restaurant's city."""
-    files.check_output(spark, output_folder, mode, [business_folder, review_folder])
-    # As a variant, the stars pass through whether they are whole or not.
-    reviews = files.read_json(spark, review_folder, schemas.review_schema(stars="VARIANT"))
-    kept = catalog.restaurant_reviews(reviews, files.read_listings(spark, business_folder))
-    files.write_json(kept, output_folder, mode=mode, single_file=single_file)
+    with files.output_to(spark, output_folder, replace, [business_folder, review_folder]) as target:
+        # As a variant, the stars pass through whether they are whole or not.
+        reviews = files.read_json(spark, review_folder, schemas.review_schema(stars="VARIANT"))
+        kept = catalog.restaurant_reviews(reviews, files.read_listings(spark, business_folder))
+        files.write_json(kept, target, single_file=single_file)
 
 
 def recommend(
@@ -62,26 +59,26 @@ def recommend(
     k: int,
     output_folder: str,
     *,
-    mode: str = REPLACE,
+    replace: bool = True,
 ) -> None:
     """Write each user's best `k` unvisited businesses at home as CSV, by user and best first.
 
-    A malformed input line fails the job before the earlier output is touched.
+    A malformed input line fails the job.
     """
-    check_limit(k)
-    files.check_output(spark, output_folder, mode, [review_folder, business_folder])
 
-    def parse_once(folder: str, schema: str):
-        return lambda: materialize(files.read_json_strictly(spark, folder, schema))
+    def parse_once(folder: str, schema: str) -> DataFrame:
+        return materialize(files.read_json_strictly(spark, folder, schema))
 
-    reviews, businesses = together(
-        spark,
-        parse_once(review_folder, "user_id STRING, business_id STRING, stars DOUBLE"),
-        parse_once(business_folder, "business_id STRING, city STRING, state STRING"),
-    )
-    best = materialize(recommender.recommend_top_k(reviews, businesses, k))
-    order = ["user_id", F.desc("predicted_stars"), F.desc("recommendation_business_id")]
-    files.write_csv(best, output_folder, mode=mode, order=order)
+    check_limit(k)
+    with files.output_to(spark, output_folder, replace, [review_folder, business_folder]) as target:
+        reviews, businesses = together(
+            spark,
+            lambda: parse_once(review_folder, "user_id STRING, business_id STRING, stars DOUBLE"),
+            lambda: parse_once(business_folder, "business_id STRING, city STRING, state STRING"),
+        )
+        best = materialize(recommender.recommend_top_k(reviews, businesses, k))
+        order = ["user_id", F.desc("predicted_stars"), F.desc("recommendation_business_id")]
+        files.write_csv(best, target, order=order)
 
 
 def score_aspects(
@@ -90,15 +87,15 @@ def score_aspects(
     output_folder: str,
     *,
     word_folder: str,
-    mode: str = REPLACE,
+    replace: bool = True,
 ) -> None:
     """Write each business's mean stars and four aspect scores as CSV."""
-    files.check_output(spark, output_folder, mode, [review_folder, word_folder])
-    # Files promise nothing about review ids, so rows are told apart by what is scored.
-    content = F.unhex(F.md5(F.to_json(F.struct("business_id", "stars", "text"))))
-    reviews = files.read_reviews(spark, review_folder).withColumn("review_id", content)
-    lexicon = compile_lexicon(WordTables.read(spark, word_folder))
-    files.write_csv(aspects.aspect_profile(reviews, lexicon), output_folder, mode=mode)
+    with files.output_to(spark, output_folder, replace, [review_folder]) as target:
+        # Files promise nothing about review ids, so rows are told apart by what is scored.
+        content = F.unhex(F.sha2(F.to_json(F.struct("business_id", "stars", "text")), 256))
+        reviews = files.read_reviews(spark, review_folder).withColumn("review_id", content)
+        lexicon = compile_lexicon(WordTables.read(spark, word_folder))
+        files.write_csv(aspects.aspect_profile(reviews, lexicon), target)
 
 
 def search_for_visitor(
@@ -112,22 +109,18 @@ def search_for_visitor(
     k: int,
     output_folder: str,
     *,
-    mode: str = FAIL_IF_EXISTS,
+    replace: bool = False,
 ) -> None:
     """Write the `k` best-rated matches of a search as one CSV file with a header."""
     check_limit(k)
-    files.check_output(spark, output_folder, mode, [business_folder, review_folder, profile_folder])
-    best = search.visitor_top_k(
-        files.read_listings(spark, business_folder),
-        files.read_reviews(spark, review_folder),
-        files.read_csv(spark, profile_folder, schemas.ASPECT_PROFILE),
-        city,
-        state,
-        keywords,
-        k,
-    )
-    order = [F.desc_nulls_last("stars"), "businessId"]
-    files.write_csv(best, output_folder, mode=mode, header=True, order=order, single_file=True)
+    inputs = [business_folder, review_folder, profile_folder]
+    with files.output_to(spark, output_folder, replace, inputs) as target:
+        businesses = files.read_listings(spark, business_folder)
+        reviews = files.read_reviews(spark, review_folder)
+        profiles = files.read_csv(spark, profile_folder, schemas.ASPECT_PROFILE)
+        best = search.visitor_top_k(businesses, reviews, profiles, city, state, keywords, k)
+        order = [F.desc_nulls_last("stars"), "businessId"]
+        files.write_csv(best, target, header=True, order=order, single_file=True)
 
 
 def build_report(
@@ -138,16 +131,14 @@ def build_report(
     output_folder: str,
     *,
     single_file: bool = False,
-    mode: str = FAIL_IF_EXISTS,
+    replace: bool = False,
 ) -> None:
     """Write the numbered table that the web page serves as CSV with a header, in id order."""
     inputs = [business_folder, recommendation_folder, profile_folder]
-    files.check_output(spark, output_folder, mode, inputs)
-    report = serving.recommendation_report(
-        files.read_csv(spark, recommendation_folder, schemas.RECOMMENDATION),
-        files.read_listings(spark, business_folder),
-        files.read_csv(spark, profile_folder, schemas.ASPECT_PROFILE),
-    )
-    files.write_csv(
-        report, output_folder, mode=mode, header=True, order=["id"], single_file=single_file
-    )
+    with files.output_to(spark, output_folder, replace, inputs) as target:
+        report = serving.recommendation_report(
+            files.read_csv(spark, recommendation_folder, schemas.RECOMMENDATION),
+            files.read_listings(spark, business_folder),
+            files.read_csv(spark, profile_folder, schemas.ASPECT_PROFILE),
+        )
+        files.write_csv(report, target, header=True, order=["id"], single_file=single_file)

@@ -30,7 +30,9 @@ def run_chain(
     is done again, so a stopped run only has to be started once more with the same arguments.
     """
     check_limit(k)
-    files.check_output(spark, output_root, batch.REPLACE, [business_folder, review_folder])
+    for dump in (business_folder, review_folder):
+        if filesystem.overlap(spark, output_root, dump):
+            raise ValueError(f"output root {output_root} overlaps the input {dump}")
     require_fields(spark, business_folder, schemas.LISTING_COLUMNS)
     require_fields(spark, review_folder, schemas.REVIEW_COLUMNS)
     _claim(spark, f"{output_root}/arguments", [business_folder, review_folder, word_folder, k])
@@ -43,7 +45,7 @@ def run_chain(
     def stage(job: Callable, *arguments, output: str, **options) -> Callable[[], None]:
         if filesystem.is_complete(spark, output):
             return lambda: None
-        return partial(job, spark, *arguments, output, mode=batch.REPLACE, **options)
+        return partial(job, spark, *arguments, output, replace=True, **options)
 
     stage(batch.clean_businesses, business_folder, output=restaurants)()
     stage(batch.clean_reviews, restaurants, review_folder, output=reviews)()
@@ -74,6 +76,7 @@ def _claim(spark: SparkSession, folder: str, arguments: list) -> None:
     """Record the run's arguments, and refuse to mix its stages with those of a different run."""
     wanted = repr(arguments)
     if not filesystem.is_complete(spark, folder):
-        spark.range(1, numPartitions=1).select(F.lit(wanted)).write.mode(batch.REPLACE).text(folder)
+        with files.output_to(spark, folder, replace=True) as target:
+            spark.range(1, numPartitions=1).select(F.lit(wanted)).write.text(target)
     elif (recorded := spark.read.text(folder).first().value) != wanted:
         raise ValueError(f"the output root belongs to a run with the arguments {recorded}")

@@ -32,7 +32,9 @@ def admit_review_files(feed: DataFrame, accepted_folder: str, quarantine_folder:
     """
     verdicts = materialize(feeds.strict_check(feed))
     lines = lookup(feed, verdicts.select("file_name", "accepted", "first_bad_line_id"), "file_name")
-    lines.where("accepted").select(F.translate("raw_line", "\r\n", "  ")).write.text(accepted_folder)
+    # Valid JSON has line breaks only between tokens, where spaces can stand in for them.
+    one_line = F.regexp_replace("raw_line", r"[\r\n]", " ")
+    lines.where("accepted").select(one_line).write.text(accepted_folder)
     lines.where("NOT accepted").drop("accepted").write.parquet(quarantine_folder)
     return verdicts
 

@@ -16,20 +16,22 @@ _KEYWORD_INDEX = "word STRING, business_id STRING, occurrences BIGINT, review_co
 def write_reviews_by_state(
     reviews: DataFrame, businesses: DataFrame, folder: str, state: str | None = None
 ) -> None:
-    """Store restaurant reviews in one folder per state and year, replacing earlier ones.
+    """Store restaurant reviews under a new `folder`, with one subfolder per state and year.
 
-    With `state`, only that state's folders are replaced.
+    With `state`, the folder may exist, and only that state's subfolders are replaced.
     """
+    spark = reviews.sparkSession
     rows = catalog.restaurant_reviews_by_state(reviews, businesses)
     if state is not None:
         rows = rows.where(F.col("state") == state)
     # Unlike a repartition, a rebalance lets Spark split a large state and year into several files.
     rows = rows.hint("rebalance", "state", "year")
     if state is None:
-        rows.write.parquet(folder, mode="overwrite", partitionBy=["state", "year"])
-    elif earlier := _state_folder(rows.sparkSession, folder, state):
+        rows.write.parquet(folder, partitionBy=["state", "year"])
+    elif earlier := _state_folder(spark, folder, state):
         # Dynamic partition overwrite would keep a year for which no review is left.
-        rows.drop("state").write.parquet(earlier, mode="overwrite", partitionBy=["year"])
+        with files.output_to(spark, earlier, replace=True) as target:
+            rows.drop("state").write.parquet(target, partitionBy=["year"])
     else:
         rows.write.parquet(folder, mode="append", partitionBy=["state", "year"])
 

@@ -79,7 +79,7 @@ class ServedRecommendations:
         self.table = KeyedTable(spark, folder, VISIT)
 
     def publish(self, lists: DataFrame) -> None:
-        """Insert, update and delete rows until the table equals `lists`: user, business, `score`."""
+        """Insert, update and delete until the table equals `lists`: user, business, `score`."""
         changes = lists.select(*VISIT, "score")
         if self.table.version >= 0:
             compared = _beside(self.table.read(), changes)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.fields import comparable, review_day
+from platewise.functions.text import letter_words
 from platewise.operators import aspects
 from platewise.operators.catalog import locations, restaurants
-from platewise.plans.joins import lookup
+from platewise.operators.tokens import review_texts
+from platewise.plans.joins import lookup, lookup_stored
 from platewise.plans.ranking import numbered, top_n
-from platewise.plans.scratch import materialize
 from platewise.plans.sizing import shared
 from platewise.sources.schemas import ASPECTS, LOCATION
 
@@ -155,3 +156,30 @@ def score_quantiles(reviews: DataFrame, businesses: DataFrame, lexicon: DataFram
         .agg(F.count("*").alias("score_count"), sketch.alias("quantiles"))
         .select("state", "aspect", "score_count", *quantiles)
     )
+
+
+def lexicon_coverage(reviews: DataFrame, stop_words: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """How much of each business's text its aspect scores rest on.
+
+    Reviews without a known word, such as those in another language, are left out of a profile
+    without notice. A business with no `scored_reviews` has no profile and is never served.
+    """
+    texts = review_texts(reviews.where("business_id IS NOT NULL"), "business_id")
+    words = texts.withColumn("word", F.explode_outer(letter_words("text"))).drop("text")
+    words = lookup_stored(words, stop_words.withColumn("stop", F.lit(True)), "word", "left")
+    per_review = lookup_stored(words, lexicon, "word", "left").groupBy("review_id", "business_id")
+    return (
+        per_review.agg(
+            F.expr("count(word) - count(stop) AS tokens"),
+            F.count("lemma").alias("known"),
+            F.count("aspect").alias("mentions"),
+        )
+        .groupBy("business_id")
+        .agg(
+            F.count("*").alias("review_count"),
+            F.expr("count_if(known > 0) AS scored_reviews"),
+            F.expr("count_if(mentions > 0) AS mentioning_reviews"),
+            F.sum("tokens").alias("token_count"),
+            F.expr("try_divide(sum(known), sum(tokens)) AS known_share"),
+        )
+    )

@@ -25,7 +25,7 @@ def association_rules(
     basket_count = baskets.select("user_id").distinct().count()
     supports = shared(baskets.groupBy("business_id").count())
     pairs = overlapping_pairs(visitor_sets(baskets), min_support)
-    pairs = materialize(pairs.selectExpr("owner_a item_a", "owner_b item_b", "shared pair_support"))
+    pairs = materialize(pairs.select("owner_a", "owner_b", "shared").toDF(*PAIR, "pair_support"))
 
     rules = _frequent_triples(baskets, pairs, supports, min_support).selectExpr(
         "support", "stack(3, a, b, c, a, c, b, b, c, a) AS (item_a, item_b, consequent)"
@@ -58,6 +58,5 @@ def _frequent_triples(
     wanted = shared(tiled_join(materialize(anchored), at_anchor, ["anchor"]))
     members = materialize(lookup(wanted, visitor_sets(baskets), ["owner", "element"]))
     triples = overlapping_pairs(members, min_support, within=["anchor"])
-    return triples.withColumn("items", F.sort_array(F.array("anchor", "owner_a", "owner_b"))).selectExpr(
-        "items[0] AS a", "items[1] AS b", "items[2] AS c", "shared AS support"
-    )
+    triples = triples.withColumn("ids", F.sort_array(F.array("anchor", "owner_a", "owner_b")))
+    return triples.selectExpr("ids[0] AS a", "ids[1] AS b", "ids[2] AS c", "shared AS support")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platewise.functions.fields import has_valid_stars
 from platewise.operators.ratings import VISIT, rating_matrix, usable_ratings
 from platewise.plans.joins import lookup
-from platewise.plans.scratch import materialize, observed
+from platewise.plans.scratch import materialize, materialize_with
 from platewise.plans.solver import solve_through_users
 
 
@@ -23,11 +23,10 @@ def rating_biases(reviews: DataFrame, penalty: float = 5.0, tolerance: float = 1
     over the businesses alone, in which every row exceeds its off-diagonal entries by `penalty`.
     Residuals below `penalty * tolerance` therefore put all biases within `tolerance`.
     """
-    matrix, found = observed(
+    matrix, found = materialize_with(
         rating_matrix(valid_ratings(reviews)), mean=F.expr("sum(star_sum) / sum(n)")
     )
-    matrix = materialize(matrix)
-    mean = found.get["mean"] or 0.0
+    mean = found["mean"] or 0.0
     matrix = matrix.withColumn("excess", F.col("star_sum") - mean * F.col("n"))
     users = matrix.groupBy("user_id").agg(
         (1 / (F.sum("n") + penalty)).alias("coupling"), F.sum("excess").alias("user_excess")

@@ -61,11 +61,8 @@ def location_spellings(businesses: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("business_count"))
         .withColumn("place", place)
     )
-    split_places = (
-        spellings.groupBy("place")
-        .agg(F.expr("min(struct(-business_count, city, state)) AS main"), F.count("*").alias("ways"))
-        .where("ways > 1")
-    )
+    main = F.expr("min(struct(-business_count, city, state)) AS main")
+    split_places = spellings.groupBy("place").agg(main, F.count("*").alias("n")).where("n > 1")
     return spellings.join(split_places, "place").selectExpr(
         *LOCATION, "business_count", "main.city AS main_city", "main.state AS main_state"
     )

@@ -12,7 +12,7 @@ from platewise.operators.catalog import locations
 from platewise.operators.ratings import VISIT, rating_matrix
 from platewise.plans.components import connected_components
 from platewise.plans.joins import lookup
-from platewise.plans.scratch import materialize, observed
+from platewise.plans.scratch import materialize, materialize_with
 from platewise.plans.sizing import shared
 from platewise.sources.schemas import LOCATION
 
@@ -30,22 +30,22 @@ def item_communities(
     to which they are most tied beyond chance; sweeps end when at most `settled_share` of the
     businesses move. Last, a community joins another whose users give `merge_share` of its ratings.
     """
-    links, found = observed(rating_matrix(reviews).select(*VISIT, "n"), total=F.sum("n"))
-    links = materialize(links)
-    total = found.get["total"] or 1
-    nodes = links.select("business_id").distinct().join(locations(businesses), "business_id", "left")
+    links, found = materialize_with(rating_matrix(reviews).select(*VISIT, "n"), total=F.sum("n"))
+    total = found["total"] or 1
+    rated = links.select("business_id").distinct()
+    nodes = rated.join(locations(businesses), "business_id", "left")
     first_guess = F.expr("to_json(if(city IS NULL, array(business_id), array(city, state)))")
     labels = materialize(nodes.select("business_id", first_guess.alias("community")))
 
     for _ in range(max_sweeps):
         users = _best_communities(links, labels, "business_id", "user_id", total)
         moved = _best_communities(links, shared(users), "user_id", "business_id", total)
-        compared, found = observed(
+        compared, found = materialize_with(
             moved.join(labels.toDF("business_id", "before"), "business_id"),
             share=F.expr("avg(int(community != before))"),
         )
-        labels = materialize(compared.drop("before"))
-        if (found.get["share"] or 0) <= settled_share:
+        labels = compared.drop("before")
+        if (found["share"] or 0) <= settled_share:
             break
     return _describe(nodes.join(_merge(links, labels, total, merge_share), "business_id"))
 
@@ -65,7 +65,8 @@ def _best_communities(
 
 def _merge(links: DataFrame, labels: DataFrame, total: int, merge_share: float) -> DataFrame:
     users = _best_communities(links, labels, "business_id", "user_id", total)
-    tagged = lookup(shared(lookup(links, labels, "business_id")), users.toDF("user_id", "origin"), "user_id")
+    tagged = shared(lookup(links, labels, "business_id"))
+    tagged = lookup(tagged, users.toDF("user_id", "origin"), "user_id")
     flows = materialize(tagged.groupBy("community", "origin").agg(F.sum("n").alias("flow")))
     received = flows.groupBy("community").agg(F.sum("flow").alias("received"))
     given = flows.groupBy("origin").agg((F.sum("flow") / total).alias("by_chance"))

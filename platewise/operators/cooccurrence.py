@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from platewise import settings
 from platewise.operators.ratings import VISIT, rating_matrix
 from platewise.plans.joins import lookup, tiled_join
-from platewise.plans.scratch import materialize, observed
+from platewise.plans.scratch import materialize, materialize_with
 from platewise.plans.sizing import shared
 
 PAIR = ["item_a", "item_b"]
@@ -21,7 +21,8 @@ PAIR = ["item_a", "item_b"]
 
 def user_sizes(matrix: DataFrame) -> DataFrame:
     """Each user's number of businesses, `history`, and of ratings, `user_rows`."""
-    return matrix.groupBy("user_id").agg(F.expr("count(*) history"), F.expr("sum(n) user_rows"))
+    sizes = F.count("*").alias("history"), F.sum("n").alias("user_rows")
+    return matrix.groupBy("user_id").agg(*sizes)
 
 
 def with_user_sizes(matrix: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ def _as_side(matrix: DataFrame, side: str) -> DataFrame:
 def pair_counts(matrix: DataFrame) -> DataFrame:
     """C(a, b) as `cooccurrence`, for `item_a` up to `item_b`, from a stored rating matrix."""
     pairs = tiled_join(_as_side(matrix, "a"), _as_side(matrix, "b"), ["user_id"])
-    return pairs.where("item_a <= item_b").groupBy(PAIR).agg(F.expr("sum(n_a * n_b) cooccurrence"))
+    unordered = pairs.where("item_a <= item_b")
+    return unordered.groupBy(PAIR).agg(F.expr("sum(n_a * n_b) AS cooccurrence"))
 
 
 def pair_count_changes(before: DataFrame, change: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def item_weights(reviews: DataFrame) -> DataFrame:
-    """The whole model: C(a, b), T(a) and their quotient for each ordered pair with a shared user."""
+    """The whole model: C(a, b), T(a) and their quotient for all ordered pairs that co-occur."""
     matrix = materialize(rating_matrix(reviews))
     totals = row_totals(with_user_sizes(matrix)).withColumnRenamed("business_id", "item")
     edges = lookup(both_ways(shared(pair_counts(matrix))), totals, "item")
@@ -90,7 +92,8 @@ class CooccurrenceModel:
     v with a long history would add a pair for any two of their businesses, so v becomes one
     feature instead. A candidate's trait is then n(v, a), and a user's taste is the overlap of their
     history with v's. Busy businesses stay features of their own even there, because through them
-    nearly every user would overlap with every long history.
+    nearly every user would overlap with every long history. Features are named by their id with
+    `b` or `u` in front.
     """
 
     def __init__(self, matrix: DataFrame, users: DataFrame | None = None):
@@ -104,14 +107,13 @@ class CooccurrenceModel:
                 "long_history": F.col("history") > settings.LONG_HISTORY.of(matrix),
             }
         )
-        visits, found = observed(
+        self.visits, found = materialize_with(
             flagged.drop("visitors", "history"),
             busy=F.count_if("busy"),
             long_history=F.count_if("long_history"),
         )
-        self.visits = materialize(visits)
-        self.has_busy_businesses = bool(found.get["busy"])
-        self.has_long_histories = bool(found.get["long_history"])
+        self.has_busy_businesses = bool(found["busy"])
+        self.has_long_histories = bool(found["long_history"])
 
     def visitor_features(self) -> DataFrame:
         """What one rating by a user adds to a business's traits: `scale` for each `feature`."""
@@ -121,13 +123,15 @@ class CooccurrenceModel:
         if not self.has_long_histories:
             return own
         users = self.visits.where("long_history").select("user_id").distinct()
-        return own.unionByName(users.selectExpr("user_id", "'u' || user_id feature", "1L scale"))
+        themselves = users.selectExpr("user_id", "'u' || user_id AS feature", "1L AS scale")
+        return own.unionByName(themselves)
 
     def traits(self, visits: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
         """The `value` of each `feature` for some businesses, given all their rows of `visits`."""
         rated = visits.select(*VISIT, "n", *carried)
         terms = lookup(rated, self.visitor_features(), "user_id")
-        return terms.groupBy("business_id", *carried, "feature").agg(F.expr("sum(n * scale) value"))
+        value = F.expr("sum(n * scale) AS value")
+        return terms.groupBy("business_id", *carried, "feature").agg(value)
 
     def tastes(self, visits: DataFrame, user_columns: Sequence[str] = ()) -> DataFrame:
         """Rows of `visits` with `feature` and `weight`, and rows for overlaps with long histories.
@@ -158,7 +162,8 @@ class CooccurrenceModel:
         It is null if the model knows nothing of the user or of the business.
         """
         users = self.visits.select("user_id", "long_history").distinct()
-        asked = materialize(lookup(shared(pairs.select(VISIT).distinct()), users, "user_id", "left"))
+        asked = shared(pairs.select(VISIT).distinct())
+        asked = materialize(lookup(asked, users, "user_id", "left"))
         tastes = self.tastes(self.visits).select("user_id", "feature", "weight")
         traits = self._traits_of(asked)
 

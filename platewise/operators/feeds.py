@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions import json_values as json
-from platewise.plans.scratch import materialize, observed
+from platewise.plans.scratch import materialize_with
 from platewise.plans.sizing import spread
 
 OK = "ok"
@@ -137,12 +137,13 @@ def field_types(feed: DataFrame) -> DataFrame:
             "json_type",
             "if(json_type = 'object', to_json(value), NULL) AS nested",
         )
-        fields, found = observed(fields, objects=F.count("nested"))
-        levels.append(materialize(fields))
-        if not found.get["objects"]:
+        fields, found = materialize_with(fields, objects=F.count("nested"))
+        levels.append(fields)
+        if not found["objects"]:
             break
-        objects = levels[-1].where("nested IS NOT NULL")
-        objects = objects.selectExpr("line_id", "path || '.' prefix", "parse_json(nested) record")
+        objects = fields.where("nested IS NOT NULL").selectExpr(
+            "line_id", "path || '.' AS prefix", "parse_json(nested) AS record"
+        )
 
     # A key with a dot in it can repeat a nested path within one line.
     seen = reduce(DataFrame.unionByName, levels).select("path", "json_type", "line_id").distinct()

@@ -20,10 +20,11 @@ def item_pagerank(reviews: DataFrame, damping: float = 0.85, tolerance: float =
     """PageRank under the item weights, self-pairs included, within a relative `tolerance`.
 
     With x(a) = N * score(a) / T(a), the fixed point is the symmetric system
-    T(a) * x(a) - damping * sum of C(a, b) * x(b) = 1 - damping. Solving that takes a fraction of the
-    passes of power iteration, and C is applied through the users without being built.
+    T(a) * x(a) - damping * sum of C(a, b) * x(b) = 1 - damping. Solving that takes a fraction of
+    the passes of power iteration, and C is applied through the users without being built.
     """
-    links = materialize(rating_matrix(reviews).select(*VISIT, "n", F.lit(damping).alias("coupling")))
+    coupling = F.lit(damping).alias("coupling")
+    links = materialize(rating_matrix(reviews).select(*VISIT, "n", coupling))
     equations = row_totals(with_user_sizes(links)).select(
         "business_id",
         F.col("row_total").alias("diagonal"),

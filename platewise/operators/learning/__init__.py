@@ -1 +1,5 @@
-"""Models fitted to reviews with MLlib."""
+"""Models fitted to the reviews."""
+
+SEED = 7
+# What a star model predicts if it has nothing to learn from.
+MIDDLE_STARS = 3.0

@@ -9,19 +9,17 @@ from pyspark.sql import functions as F
 from platewise import settings
 from platewise.operators import ratings
 from platewise.operators.catalog import locations
+from platewise.operators.learning import MIDDLE_STARS, SEED
 from platewise.operators.ratings import VISIT
 from platewise.operators.recommender import LIST_LENGTH
 from platewise.plans.concurrency import together
 from platewise.plans.joins import lookup
 from platewise.plans.matching import match_in_city, shelve, with_positions
 from platewise.plans.ranking import numbered
-from platewise.plans.scratch import materialize, observed
+from platewise.plans.scratch import materialize, materialize_with
 from platewise.plans.sizing import shared, task_count
 from platewise.sources.schemas import LOCATION
 
-SEED = 7
-MIDDLE_STARS = 3.0
-
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -77,9 +75,8 @@ def fit_stars(
     training: DataFrame, penalty: float = 4.0, bias_sweeps: int = 2, rank: int = 4
 ) -> FactorModel:
     """Fit shrunken biases to rows of user, business and stars, then factors to what is left."""
-    training, found = observed(training.select(*VISIT, "stars"), mean=F.avg("stars"))
-    training = materialize(training)
-    mean = found.get["mean"] or MIDDLE_STARS
+    training, found = materialize_with(training.select(*VISIT, "stars"), mean=F.avg("stars"))
+    mean = found["mean"] or MIDDLE_STARS
     centred = training.select(*VISIT, (F.col("stars") - mean).alias("rating"))
 
     def biases(rows: DataFrame, key: str) -> DataFrame:
@@ -117,11 +114,10 @@ def fit_visits(reviews: DataFrame, rank: int = 16, popularity: float = 0.02) ->
     """
     visits = materialize(ratings.rating_matrix(reviews).selectExpr(*VISIT, "log1p(n) AS rating"))
     users = visits.select("user_id", F.lit(0.0).alias("bias")).distinct()
-    businesses = visits.groupBy("business_id").agg((popularity * F.log1p(F.count("*"))).alias("bias"))
-    sides = _factorise(
-        visits, users, businesses, rank=rank, implicitPrefs=True, alpha=10.0, regParam=0.1, maxIter=6
-    )
-    return FactorModel(0.0, *sides)
+    prior = popularity * F.log1p(F.count("*"))
+    businesses = visits.groupBy("business_id").agg(prior.alias("bias"))
+    parameters = {"implicitPrefs": True, "alpha": 10.0, "regParam": 0.1, "maxIter": 6}
+    return FactorModel(0.0, *_factorise(visits, users, businesses, rank=rank, **parameters))
 
 
 def recommend(
@@ -130,9 +126,10 @@ def recommend(
     """Each user's `k` most preferred businesses at home, among those they did not visit."""
     homes = ratings.home_location(ratings.location_counts(reviews, businesses))
     oversized = F.col("home_rows") > settings.LONG_HISTORY.of(homes)
-    homes, found = observed(homes, oversized=F.count_if(oversized))
-    homes = materialize(homes.select("user_id", *LOCATION, "home_rows"))
-    targets = materialize(with_positions(locations(businesses).join(model.businesses, "business_id")))
+    homes = homes.select("user_id", *LOCATION, "home_rows")
+    homes, found = materialize_with(homes, oversized=F.count_if(oversized))
+    targets = with_positions(locations(businesses)).join(model.businesses, "business_id")
+    targets = materialize(targets)
 
     # The bias is one more factor, for which every user has the weight 1.
     preferences = homes.join(model.users, "user_id").selectExpr(
@@ -152,6 +149,6 @@ def recommend(
         shelve(cells, ["feature"]).withColumn("scale", F.lit(1)),
         targets.select(*LOCATION, "business_id", "position", F.lit(1.0).alias("target_norm")),
         k,
-        oversized=oversized if found.get["oversized"] else None,
+        oversized=oversized if found["oversized"] else None,
     )
     return matches.selectExpr("subject AS user_id", "rank", "business_id", "score")

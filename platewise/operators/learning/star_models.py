@@ -5,11 +5,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from platewise.functions.fields import has_valid_stars
 from platewise.operators import aspects
-from platewise.operators.learning.factors import MIDDLE_STARS
+from platewise.operators.learning import MIDDLE_STARS
 from platewise.operators.tokens import review_texts
 from platewise.sources.schemas import ASPECTS
 
@@ -29,7 +28,9 @@ def fit_text_model(training: DataFrame, penalty: float = 3.0) -> PipelineModel:
     examples = training.select("text", "stars").persist()
     try:
         size = examples.count()
-        neutral = examples.sparkSession.range(1).selectExpr("'' text", f"{MIDDLE_STARS}D stars")
+        neutral = examples.sparkSession.range(1).selectExpr(
+            "'' AS text", f"{MIDDLE_STARS}D AS stars"
+        )
         stages = [
             RegexTokenizer(inputCol="text", outputCol="words", pattern="[a-z]+", gaps=False),
             HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_WORDS, binary=True),
@@ -60,7 +61,8 @@ def aspect_star_regression(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     means = ", ".join(f"avg({name})" for name in names)
     covariances = ", ".join(f"covar_pop({one}, {other})" for one in ASPECTS for other in names)
     inputs = aspects.review_positivity(reviews.where(has_valid_stars()), lexicon, "stars")
-    count, *moments = inputs.selectExpr("count(*)", f"array({means})", f"array({covariances})").first()
+    summary = inputs.selectExpr("count(*)", f"array({means})", f"array({covariances})")
+    count, *moments = summary.first()
     terms = ["intercept", *ASPECTS]
     coefficients = (_least_squares(*moments) if count else None) or [None] * len(terms)
     return reviews.sparkSession.createDataFrame(

@@ -15,7 +15,7 @@ from platewise.functions.text import letter_words
 from platewise.operators.lexicon import MENTION
 from platewise.operators.tokens import review_texts, token_rows
 from platewise.plans.joins import lookup, lookup_stored
-from platewise.plans.scratch import materialize, observed
+from platewise.plans.scratch import materialize, materialize_with
 from platewise.plans.sizing import shared
 from platewise.sources.schemas import ASPECTS
 
@@ -34,8 +34,7 @@ def leave_one_out_bayes(features: DataFrame, keys: Sequence[str], classes: int)
     model = features.where("class_no IS NOT NULL").groupBy("feature").agg(
         *(F.expr(f"sum(if(class_no = {c}, weight, 0)) AS count_{c}") for c in numbers)
     )
-    model, found = observed(model, **{f"total_{c}": F.sum(f"count_{c}") for c in numbers})
-    model = materialize(model)
+    model, found = materialize_with(model, **{f"total_{c}": F.sum(f"count_{c}") for c in numbers})
     vocabulary = features.select("feature").distinct().count()
 
     seen = {c: f"coalesce(count_{c}, 0) - if(class_no = {c}, weight, 0)" for c in numbers}
@@ -48,14 +47,15 @@ def leave_one_out_bayes(features: DataFrame, keys: Sequence[str], classes: int)
     )
 
     def log_chance(c: int) -> str:
-        total = f"{found.get[f'total_{c}'] or 0} - if(class_no = {c}, size, 0)"
+        total = f"{found[f'total_{c}'] or 0} - if(class_no = {c}, size, 0)"
         # Words are far from independent, so the evidence is tempered by the root of its amount.
         return f"(fit_{c} - evidence * ln({total} + {SMOOTHING * vocabulary})) / sqrt(evidence + 1)"
 
     return (
         sums.withColumn("logs", F.expr(f"array({', '.join(map(log_chance, numbers))})"))
         .withColumn("odds", F.expr("transform(logs, log -> exp(log - array_max(logs)))"))
-        .selectExpr(*keys, "transform(odds, x -> x / aggregate(odds, 0D, (a, b) -> a + b)) chances")
+        .withColumn("total", F.expr("aggregate(odds, 0D, (a, b) -> a + b)"))
+        .selectExpr(*keys, "transform(odds, odd -> odd / total) AS chances")
     )
 
 
@@ -64,7 +64,7 @@ def restaurant_from_text(reviews: DataFrame, businesses: DataFrame) -> DataFrame
     label = f"if(categories != '', contains(lower(categories), '{RESTAURANT_TERM.lower()}'), NULL)"
     labels = businesses.selectExpr("business_id", f"{label} AS label", "int(label) AS class_no")
     words = (
-        review_texts(reviews, "business_id")
+        review_texts(reviews.where(F.col("text").rlike("[A-Za-z]")), "business_id")
         .select("business_id", F.explode(letter_words("text")).alias("feature"))
         .groupBy("business_id", "feature")
         .agg(F.expr("ceil(sqrt(count(*))) AS weight"))
@@ -91,7 +91,8 @@ def unknown_word_aspects(
         .where(F.col("role").isNull() | (F.col("role") == MENTION))
         .select("word", "occurrences", "aspect")
     )
-    around = ", ".join(f"'{offset}:' || get(words, place + {offset})" for offset in CONTEXT_OFFSETS)
+    # The edge of a text is a context too, so even a word that always stands alone has features.
+    around = ", ".join(f"concat_ws(':', '{n}', get(words, place + {n}))" for n in CONTEXT_OFFSETS)
     uses = texts.select(letter_words("text").alias("words")).select(
         "words", F.posexplode_outer("words").alias("place", "word")
     )
@@ -99,7 +100,6 @@ def unknown_word_aspects(
     features = (
         lookup_stored(uses.selectExpr("word", f"array({around}) AS context"), tokens, "word")
         .withColumn("feature", F.explode("context"))
-        .where("feature IS NOT NULL")
         .groupBy(*tokens.columns, "feature")
         .agg(F.expr("ceil(sqrt(count(*))) AS weight"))
         .withColumn("class_no", F.array_position(names, F.col("aspect")) - 1)

@@ -6,15 +6,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.operators.learning.factors import SEED
+from platewise.operators.learning import SEED
 from platewise.operators.words import restaurant_word_counts
 from platewise.plans.joins import lookup, lookup_stored
-from platewise.plans.scratch import materialize
+from platewise.plans.scratch import materialize, materialize_with
 from platewise.plans.sizing import spread
 
 TOPIC_SCHEMA = "business_id STRING, topic INT, share DOUBLE, topic_words STRING"
-# The online optimizer looks at about this many restaurants per step, and at 5% or more.
+# A word can carry a theme if restaurants repeat it this many times more often than by chance.
+MIN_BURSTINESS = 2.0
+# Each step of the online optimizer draws this many documents, or this share if that is more.
 BATCH_DOCUMENTS = 500
+BATCH_SHARE = 0.05
 
 
 def review_topics(
@@ -23,15 +26,16 @@ def review_topics(
     stop_words: DataFrame,
     topics: int = 10,
     words_per_topic: int = 10,
-    vocabulary_size: int = 1_000,
+    vocabulary_size: int = 5_000,
 ) -> DataFrame:
     """One row per restaurant and `topic`: its `share` in the restaurant's mix, and its words.
 
     A document is all that is written about one restaurant. Its word counts are damped and limited
     to a fixed vocabulary, so it stays small however many reviews there are.
     """
-    counts = materialize(restaurant_word_counts(reviews, businesses, stop_words))
-    vocabulary = materialize(_telling_words(counts, vocabulary_size))
+    counts = restaurant_word_counts(reviews, businesses, stop_words)
+    counts, found = materialize_with(counts, tokens=F.sum("occurrences"))
+    vocabulary = materialize(_telling_words(counts, found["tokens"] or 0, vocabulary_size))
     words = sorted(row.word for row in vocabulary.take(vocabulary_size))
     if not words:
         return reviews.sparkSession.createDataFrame([], TOPIC_SCHEMA)
@@ -43,35 +47,42 @@ def review_topics(
         .agg(F.expr(f"flatten(collect_list({repeats})) AS words"))
     )
     vectorizer = CountVectorizerModel.from_vocabulary(words, "words", "features")
-    vectors = materialize(spread(vectorizer.transform(documents).drop("words")))
-    rate = min(1.0, max(0.05, BATCH_DOCUMENTS / vectors.count()))
-    model = LDA(k=topics, seed=SEED, maxIter=20, subsamplingRate=rate, learningOffset=2).fit(vectors)
+    vectors = materialize(vectorizer.transform(spread(documents)).drop("words"))
+    rate = min(1.0, max(BATCH_SHARE, BATCH_DOCUMENTS / vectors.count()))
+    lda = LDA(k=topics, seed=SEED, maxIter=20, subsamplingRate=rate, learningOffset=2)
+    model = lda.fit(vectors)
 
     names = [
         " ".join(words[index] for index in topic.termIndices)
         for topic in sorted(model.describeTopics(words_per_topic).take(topics))
     ]
-    mixes = model.transform(vectors).select(
-        "business_id", F.posexplode(vector_to_array("topicDistribution")).alias("index", "share")
-    )
-    return mixes.select(
-        "business_id",
-        (F.col("index") + 1).alias("topic"),
-        "share",
-        F.get(F.lit(names), F.col("index")).alias("topic_words"),
+    # A restaurant without any word of the vocabulary gets all zeros, which stand for an even mix.
+    mix = f"if(array_max(mix) > 0, mix, array_repeat(1 / {topics}, {topics}))"
+    return (
+        model.transform(vectors)
+        .select("business_id", vector_to_array("topicDistribution").alias("mix"))
+        .select("business_id", F.posexplode(F.expr(mix)).alias("index", "share"))
+        .withColumn("topic_words", F.get(F.lit(names), F.col("index")))
+        .selectExpr("business_id", "index + 1 AS topic", "share", "topic_words")
     )
 
 
-def _telling_words(counts: DataFrame, size: int) -> DataFrame:
-    """The words that bunch in some restaurants most, by a G-test against an even spread."""
+def _telling_words(counts: DataFrame, total_tokens: int, size: int) -> DataFrame:
+    """The most widely repeated of the words that bunch in some restaurants.
+
+    For a word spread evenly over all text, o * (o - 1) has the square of the expected count as its
+    mean, which makes its burstiness 1.
+    """
     lengths = counts.groupBy("business_id").agg(F.sum("occurrences").alias("length"))
-    total = counts.agg(F.sum("occurrences")).first()[0]
-    uses = "sum(occurrences)"
-    deviance = f"2 * (sum(occurrences * ln(occurrences / length)) - {uses} * ln({uses} / {total or 1}))"
+    bunching = F.expr("sum(occurrences / length * (occurrences - 1)) / pow(sum(occurrences), 2)")
     return (
         lookup(counts, lengths, "business_id")
         .groupBy("word")
-        .agg(F.expr(f"{deviance} AS deviance"))
-        .orderBy(F.desc("deviance"), "word")
+        .agg(
+            (bunching * total_tokens).alias("burstiness"),
+            F.expr("count_if(occurrences > 1) AS repeaters"),
+        )
+        .where((F.col("burstiness") >= MIN_BURSTINESS) & (F.col("repeaters") > 1))
+        .orderBy(F.desc("repeaters"), "word")
         .limit(size)
     )

@@ -14,7 +14,7 @@ from platewise.operators.tokens import review_texts, token_rows
 from platewise.plans.concurrency import together
 from platewise.plans.joins import lookup
 from platewise.plans.ranking import top_n
-from platewise.plans.scratch import materialize, observed
+from platewise.plans.scratch import materialize, materialize_with
 from platewise.sources.tables import WordTables
 
 MENTION, ADJECTIVE, FILLER, OTHER = "mention", "adjective", "filler", "other"
@@ -100,9 +100,8 @@ def _paths_upwards(hypernyms: DataFrame) -> DataFrame:
                 "synset_id", "array_union(path, coalesce(onward, array())) AS path"
             )
         steps *= _HOPS_PER_PASS + 1
-        paths, found = observed(paths, unfinished=F.count_if(F.size("path") > steps))
-        paths = materialize(paths)
-        if not found.get["unfinished"]:
+        paths, found = materialize_with(paths, unfinished=F.count_if(F.size("path") > steps))
+        if not found["unfinished"]:
             return paths
 
 

@@ -10,7 +10,7 @@ from platewise.operators.recommender import LIST_LENGTH, placed_matrix
 from platewise.plans.inverse import invert_per_city
 from platewise.plans.joins import lookup, tiled_join
 from platewise.plans.matching import match_in_city, shelve
-from platewise.plans.scratch import materialize, observed
+from platewise.plans.scratch import materialize_with
 from platewise.plans.sizing import shared
 from platewise.sources.schemas import LOCATION
 
@@ -32,8 +32,8 @@ def recommend_random_walk(
     homes = ratings.home_location(counts).select(*_USER_IN_CITY, F.lit(True).alias("at_home"))
     stays = counts.withColumnRenamed("n", "local_rows").join(homes, _USER_IN_CITY, "left")
     oversized = F.col("local_rows") > settings.LONG_HISTORY.of(placed)
-    visits, found = observed(lookup(placed, stays, _USER_IN_CITY), oversized=F.count_if(oversized))
-    visits = materialize(visits)
+    visits = lookup(placed, stays, _USER_IN_CITY)
+    visits, found = materialize_with(visits, oversized=F.count_if(oversized))
     degree = F.expr("sum(n * local_rows) AS degree")
     degrees = shared(visits.groupBy(*LOCATION, "business_id", "position").agg(degree))
 
@@ -52,7 +52,7 @@ def recommend_random_walk(
         inverse.selectExpr(*LOCATION, "row AS feature", "1 AS scale", "shelf", "slots", "values"),
         degrees.withColumn("target_norm", 1 / (restart * F.col("degree"))),
         k,
-        oversized=oversized if found.get["oversized"] else None,
+        oversized=oversized if found["oversized"] else None,
     )
     return matches.selectExpr("subject AS user_id", "rank", "business_id", "score")
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from platewise.functions.fields import area_columns
 from platewise.operators.catalog import locations
 from platewise.plans.joins import lookup
-from platewise.plans.ranking import top_n
+from platewise.plans.ranking import numbered, page_number, top_n
 from platewise.sources.schemas import LOCATION
 
 VISIT = ["user_id", "business_id"]
-
+USERS_PER_PAGE = 500
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
@@ -100,6 +100,19 @@ def user_history(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     return homes.select("user_id", *LOCATION).join(histories, "user_id")
 
 
+def item_reviewers(reviews: DataFrame, page_size: int = USERS_PER_PAGE) -> DataFrame:
+    """Who rated each business and how, as records for a serving store.
+
+    `ratings` lists `user:n:star_sum` in user order. A business with many users has several pages.
+    """
+    placed = numbered(rating_matrix(reviews), ["business_id"], ["user_id"], "place")
+    entry = "struct(place, concat_ws(':', user_id, n, star_sum) AS text)"
+    return placed.groupBy("business_id", page_number("place", page_size)).agg(
+        F.count("*").alias("reviewer_count"),
+        F.expr(f"array_join(sort_array(collect_list({entry})).text, ',') AS ratings"),
+    )
+
+
 def approx_reviewer_counts(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Distinct users per city, per state and overall, from HyperLogLog sketches.
 

@@ -24,17 +24,20 @@ def placed_matrix(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     return materialize(lookup(matrix, with_positions(locations(businesses)), "business_id", "left"))
 
 
-def _users(matrix: DataFrame, away: bool) -> DataFrame:
+def user_markets(matrix: DataFrame, away: bool = False) -> DataFrame:
     """The `user_sizes` of a placed matrix, with the city in which to serve them as `market`."""
-    counts = matrix.groupBy("user_id", *LOCATION).agg(F.expr("sum(n) n"), F.expr("count(*) places"))
+    counts = matrix.groupBy("user_id", *LOCATION).agg(
+        F.sum("n").alias("n"), F.count("*").alias("places")
+    )
     eligible = has_location()
     if away:
         second = ratings.second_location(counts.where(eligible)).withColumn("second", F.lit(True))
         counts, eligible = counts.join(second, ["user_id", *LOCATION], "left"), F.col("second")
+    first_eligible = F.min(F.when(eligible, ratings.location_order()))
     return counts.groupBy("user_id").agg(
         F.sum("places").alias("history"),
         F.sum("n").alias("user_rows"),
-        F.min(F.when(eligible, ratings.location_order())).dropFields("fewer", "name").alias("market"),
+        first_eligible.dropFields("fewer", "name").alias("market"),
     )
 
 
@@ -47,7 +50,7 @@ class Recommender:
 
     def __init__(self, reviews: DataFrame, businesses: DataFrame, away: bool = False):
         matrix = placed_matrix(reviews, businesses)
-        self.model = CooccurrenceModel(matrix, _users(matrix, away))
+        self.model = CooccurrenceModel(matrix, user_markets(matrix, away))
 
     def markets(self) -> DataFrame:
         """`user_id`, `city` and `state` of the users who have a market."""
@@ -114,42 +117,6 @@ def recommend_away_from_home(
     return Recommender(reviews, businesses, away=True).candidates(k)
 
 
-def approx_recommend_top_k(
-    reviews: DataFrame, businesses: DataFrame, k: int = LIST_LENGTH, neighbors: int = 24
-) -> DataFrame:
-    """Nearly the best `k` candidates of each user, with their exact scores.
-
-    A very popular business makes a whole city a candidate for most of its residents, so exact
-    selection costs residents times businesses. Here each feature nominates only its strongest
-    `neighbors`, which costs a constant per rating. Users who are left with fewer than `k`
-    nominees have all their candidates scored instead.
-    """
-    model = Recommender(reviews, businesses).model
-    located = model.visits.where(has_location())
-    weights = lookup(shared(model.traits(located, LOCATION)), row_totals(located), "business_id")
-    weights = materialize(
-        weights.selectExpr(*LOCATION, "feature", "business_id", "value / row_total AS share")
-    )
-    tastes = model.tastes(model.visits.where("market IS NOT NULL"), ["market"])
-    tastes = shared(tastes.select("user_id", "market.*", "feature", "weight"))
-    local_feature = [*LOCATION, "feature"]
-
-    def best(terms: DataFrame) -> DataFrame:
-        scores = terms.groupBy(VISIT).agg(F.expr("sum(weight * share) AS score"))
-        unvisited = scores.join(model.visits, VISIT, "left_anti")
-        return top_n(unvisited, ["user_id"], [F.desc("score"), F.desc("business_id")], k)
-
-    strongest = top_n(weights, local_feature, [F.desc("share"), F.desc("business_id")], neighbors)
-    nominees = materialize(best(lookup(tastes, strongest.hint("merge"), local_feature)))
-    satisfied = nominees.where(F.col("rank") == k).select("user_id")
-    chosen = lookup(tastes, nominees.select(VISIT).join(satisfied, "user_id"), "user_id")
-    rescored = lookup(shared(chosen), weights.hint("merge"), [*local_feature, "business_id"])
-    unsatisfied = shared(lookup(tastes, satisfied, "user_id", "left_anti"))
-    return best(rescored.unionByName(lookup(weights, unsatisfied, local_feature))).select(
-        "user_id", "rank", "business_id", "score"
-    )
-
-
 def recommendation_reasons(
     reviews: DataFrame, businesses: DataFrame, k: int = LIST_LENGTH, reasons: int = 3
 ) -> DataFrame:
@@ -180,7 +147,7 @@ def recommend_with_fallback(
     visited = recommender.model.visits.select(VISIT).unionByName(recent.select(VISIT)).distinct()
     visited = shared(visited)
 
-    personal = recommender.candidates(k).selectExpr(*VISIT, "score", "0 tier", "bigint(rank) place")
+    personal = recommender.candidates(k).selectExpr(*VISIT, "score", "0 AS tier", "rank AS place")
     popular = _best_rated_at_home(homes, visited, businesses, k).withColumn("tier", F.lit(1))
     offers = (
         personal.unionByName(popular, allowMissingColumns=True)
@@ -199,7 +166,7 @@ def _best_rated_at_home(
     """The top of the home city's chart for each user, deep enough to hold `k` unvisited places."""
     best_first = F.expr("struct(stars IS NULL, -stars, business_id)")
     listed = businesses.where(has_location()).select("business_id", *LOCATION, "stars")
-    chart = with_positions(listed, best_first).selectExpr(*LOCATION, "position place", "business_id")
+    chart = with_positions(listed, best_first).withColumnRenamed("position", "place")
     user_in_city = ["user_id", *LOCATION]
     visits = lookup(visited, locations(businesses), "business_id").groupBy(user_in_city).count()
     depth = F.coalesce("count", F.lit(0)) + k

@@ -17,8 +17,8 @@ from platewise.operators.serving import PAGE_DETAILS, PAGE_SCORES, best_rated_fi
 from platewise.operators.tokens import review_texts
 from platewise.operators.words import restaurant_word_counts
 from platewise.plans.joins import lookup, lookup_stored, tiled_join
-from platewise.plans.ranking import check_limit, top_n
-from platewise.plans.scratch import materialize, observed
+from platewise.plans.ranking import check_limit, numbered, top_n
+from platewise.plans.scratch import materialize, materialize_with
 from platewise.plans.sizing import shared, spread
 from platewise.sources.schemas import ASPECTS, LISTING_COLUMNS, LOCATION
 
@@ -41,7 +41,7 @@ def visitor_top_k(
     """The `k` best-rated businesses of a city that have a profile and a review with a keyword.
 
     `keywords` is a list, or one string with `-` between them. A keyword must equal a whole
-    space-separated word of the lower-cased text, so `Sushi` finds nothing and `sushi!` is not found.
+    space-separated word of the lower-cased text: `Sushi` finds nothing, `sushi` misses `sushi!`.
     """
     check_limit(k)
     pieces = keywords.split(KEYWORD_SEPARATOR) if isinstance(keywords, str) else keywords
@@ -91,9 +91,8 @@ class Questions:
         asked = searches.withColumn("words", F.sort_array(F.array_distinct(words)))
         question = F.sha2(F.to_json(F.struct(*LOCATION, "words")), 256)
         asked = asked.select("search_id", *LOCATION, "words", "k", question.alias("question"))
-        asked, found = observed(asked.distinct(), largest_k=F.max("k"))
-        self.searches = materialize(asked)
-        self.largest_k = max(found.get["largest_k"] or 0, 0)
+        self.searches, found = materialize_with(asked.distinct(), largest_k=F.max("k"))
+        self.largest_k = max(found["largest_k"] or 0, 0)
 
     def terms(self) -> DataFrame:
         """One row for each `word` of each `question`, with its city."""
@@ -155,7 +154,7 @@ def unanswerable(searches: DataFrame) -> DataFrame:
 
 
 def businesses_with_profile(reviews: DataFrame, known_tokens: DataFrame) -> DataFrame:
-    """The businesses that get an aspect profile, found without scoring: one known word is enough."""
+    """The businesses that get an aspect profile, found without scoring: a known word is enough."""
     texts = spread(reviews.select("business_id", "text"))
     words = texts.select("business_id", F.explode(letter_words("text")).alias("word"))
     return lookup_stored(words, known_tokens, "word", "left_semi").select("business_id").distinct()
@@ -167,8 +166,9 @@ def search_outcomes(
     """How many businesses pass each step of each search, and the step at which none was left."""
     questions = Questions(searches, keyword_pieces("keywords"))
     places = locations(businesses)
-    profiled = places.join(profiles.selectExpr("business_id", "true profiled"), "business_id", "left")
-    words = lookup(shared(business_words(reviews, questions.vocabulary())), profiled, "business_id")
+    profiled = profiles.selectExpr("business_id", "true AS profiled")
+    words = shared(business_words(reviews, questions.vocabulary()))
+    words = lookup(words, places.join(profiled, "business_id", "left"), "business_id")
     hits = (
         _join_terms(questions.terms(), words)
         .select("question", "business_id", "profiled")
@@ -190,6 +190,30 @@ def search_outcomes(
     return counted.selectExpr("search_id", f"{outcome} AS outcome", *counts)
 
 
+def unmet_demand(searches: DataFrame, businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Keywords that are searched for in a known city but occur in none of its reviews.
+
+    `matches_if_tidied` counts the businesses that the keyword would find in lower case and without
+    edge spaces. It tells a strict search from a real gap in what the city offers.
+    """
+    places = locations(businesses)
+    demand = (
+        searches.distinct()
+        .withColumn("keyword", F.explode(keyword_pieces("keywords")))
+        .groupBy(*LOCATION, "keyword")
+        .agg(F.count("*").alias("search_count"))
+        .withColumn("word", F.lower(F.trim("keyword")))
+    )
+    demand = materialize(lookup(shared(demand), places.select(LOCATION).distinct(), LOCATION))
+    words = shared(business_words(reviews, materialize(demand.select("word").distinct())))
+    supply = lookup(words, places, "business_id").groupBy(_LOCAL_WORD).count()
+    return (
+        demand.join(supply, _LOCAL_WORD, "left")
+        .where("count IS NULL OR keyword != word")
+        .selectExpr(*LOCATION, "keyword", "search_count", "coalesce(count, 0) AS matches_if_tidied")
+    )
+
+
 def search_by_relevance(
     searches: DataFrame, businesses: DataFrame, reviews: DataFrame, stop_words: DataFrame
 ) -> DataFrame:
@@ -239,18 +263,36 @@ def search_by_concept(
     kinds = kinds.join(asked.selectExpr("word AS concept").distinct(), "concept", "left_semi")
     signals = materialize(known_tokens.join(kinds, "lemma").select("word", "concept"))
 
-    places = locations(restaurants(businesses))
-    texts = review_texts(lookup(reviews, places, "business_id"), "business_id", *LOCATION)
-    words = texts.withColumn("word", F.explode(letter_words("text"))).drop("text")
-    evidence = lookup_stored(words, signals, "word").selectExpr(
-        "review_id", "business_id", *LOCATION, "concept AS word"
+    local_reviews = lookup(reviews, locations(restaurants(businesses)), "business_id")
+    counted = (
+        _join_terms(asked, _concept_bitmaps(local_reviews, signals))
+        .groupBy("question", "business_id", "chunk")
+        .agg(F.bit_or("reviews").alias("reviews"))
+        .groupBy("question", "business_id")
+        .agg(F.sum(F.bit_count("reviews")).alias("matching_reviews"))
     )
-    matches = _join_terms(asked, evidence.distinct()).groupBy("question", "business_id")
-    counted = matches.agg(F.count_distinct("review_id").alias("matching_reviews"))
     answers = questions.answer(counted, [F.desc("matching_reviews"), "business_id"])
     return answers.select("search_id", "business_id", "rank", "matching_reviews")
 
 
+def _concept_bitmaps(reviews: DataFrame, signals: DataFrame) -> DataFrame:
+    """Which `reviews` of a business name a concept, `word`, as one bit each in chunks of 64.
+
+    A review that matches several concepts of a search must count once. Bits can be united for
+    that, without joining the searches to every single review.
+    """
+    business = ["business_id", *LOCATION]
+    words = review_texts(reviews, *business).withColumn("word", F.explode(letter_words("text")))
+    concepts = lookup_stored(words.drop("text"), signals, "word").groupBy("review_id", *business)
+    concepts = concepts.agg(F.collect_set("concept").alias("concepts"))
+    return (
+        numbered(materialize(concepts), ["business_id"], ["review_id"], "number")
+        .withColumn("word", F.explode("concepts"))
+        .groupBy(*business, "word", F.expr("number div 64 AS chunk"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(number % 64))) AS reviews"))
+    )
+
+
 def _join_terms(terms: DataFrame, local_words: DataFrame) -> DataFrame:
     """Join on city and word. A common word has many questions and many businesses at once."""
     return tiled_join(shared(terms), materialize(local_words), _LOCAL_WORD)

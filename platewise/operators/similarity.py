@@ -14,7 +14,7 @@ from platewise.plans import kernels
 from platewise.plans.joins import each_below, lookup, tiled_join
 from platewise.plans.matching import match_in_city, shelve, with_positions
 from platewise.plans.overlap import overlapping_pairs
-from platewise.plans.scratch import materialize, observed
+from platewise.plans.scratch import materialize, materialize_with
 from platewise.plans.sizing import shared, spread
 from platewise.sources.schemas import LOCATION
 
@@ -41,13 +41,13 @@ def similar_restaurants(reviews: DataFrame, businesses: DataFrame, n: int = 10)
         F.expr("sum(n * user_rows) AS row_total"),
         (F.count("*") > settings.TILE_ROWS.of(matrix)).alias("oversized"),
     )
-    places, found = observed(positions.join(totals, "business_id"), large=F.count_if("oversized"))
-    places = materialize(places)
+    places = positions.join(totals, "business_id")
+    places, found = materialize_with(places, oversized=F.count_if("oversized"))
     visits = materialize(lookup(matrix.select(*VISIT, "n"), places, "business_id"))
     matches = _match_peers(
         visits.selectExpr("*", "user_id AS feature", "n AS value", "1D AS norm"),
         n,
-        oversized=F.col("oversized") if found.get["large"] else None,
+        oversized=F.col("oversized") if found["oversized"] else None,
     )
     divisors = places.selectExpr("business_id AS subject", "row_total")
     return matches.join(divisors, "subject").selectExpr(
@@ -76,7 +76,7 @@ def similar_by_dishes(
     )
     positions = with_positions(locations(restaurants(businesses)), F.desc("business_id"))
     dishes = positions.join(menus, "business_id").selectExpr(
-        *positions.columns, "explode(dishes) feature", "1 value", "double(size(dishes)) norm"
+        *positions.columns, "explode(dishes) AS feature", "1 AS value", "size(dishes) AS norm"
     )
     return _match_peers(materialize(dishes), n, measure=kernels.jaccard).selectExpr(
         "subject AS business_id",
@@ -104,13 +104,13 @@ def _match_peers(features: DataFrame, n: int, **options) -> DataFrame:
 
 def item_cosine_similarity(reviews: DataFrame, min_shared: int = 3) -> DataFrame:
     """The cosine of the mean ratings of any two businesses with enough common users."""
-    ratings = materialize(
-        rating_matrix(reviews).selectExpr("business_id owner", "user_id element", "star_sum / n weight")
-    )
+    as_sets = "business_id AS owner", "user_id AS element", "star_sum / n AS weight"
+    ratings = materialize(rating_matrix(reviews).selectExpr(*as_sets))
     lengths = ratings.groupBy("owner").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
     pairs = overlapping_pairs(ratings, min_shared)
     for side in "ab":
-        pairs = lookup(shared(pairs), lengths.toDF(f"owner_{side}", f"length_{side}"), f"owner_{side}")
+        owner = f"owner_{side}"
+        pairs = lookup(shared(pairs), lengths.toDF(owner, f"length_{side}"), owner)
     return pairs.selectExpr(
         "owner_a AS item_a",
         "owner_b AS item_b",
@@ -123,7 +123,9 @@ def similar_users(
     reviews: DataFrame, min_shared: int = 3, min_jaccard: Fraction = Fraction(1, 2)
 ) -> DataFrame:
     """All pairs of users who rated largely the same businesses."""
-    histories = visits_of(reviews).selectExpr("user_id owner", "business_id element", "1 weight")
+    histories = visits_of(reviews).selectExpr(
+        "user_id AS owner", "business_id AS element", "1 AS weight"
+    )
     return overlapping_pairs(histories, min_shared, min_jaccard).selectExpr(
         "owner_a AS user_a", "owner_b AS user_b", "shared AS shared_businesses", "jaccard"
     )

@@ -59,5 +59,8 @@ def with_tokens(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
 def review_tokens(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each review's lower-case words without the stop words, joined by spaces."""
     return with_tokens(review_texts(reviews), stop_words).selectExpr(
-        "review_id", "word_count", "size(tokens) AS token_count", "array_join(tokens, ' ') AS tokens"
+        "review_id",
+        "word_count",
+        "size(tokens) AS token_count",
+        "array_join(tokens, ' ') AS tokens",
     )

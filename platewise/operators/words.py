@@ -7,7 +7,7 @@ from platewise.functions.fields import comparable
 from platewise.operators.catalog import of_restaurants
 from platewise.operators.tokens import review_texts, token_rows
 from platewise.plans.joins import lookup
-from platewise.plans.ranking import numbered, top_n
+from platewise.plans.ranking import numbered, page_number, top_n
 from platewise.plans.scratch import materialize
 from platewise.plans.sizing import spread
 
@@ -83,9 +83,8 @@ def business_text(reviews: DataFrame, page_size: int = TEXTS_PER_PAGE) -> DataFr
     )
     # Copies of a review are interchangeable. Ordering them by source lets ranges split them too.
     placed = numbered(texts, ["business_id"], ["review_id", "source"], "place")
-    page_no = F.expr(f"int((place - 1) div {page_size} + 1) AS page_no")
     in_order = "sort_array(collect_list(struct(place, lower(text) AS text))).text"
-    return placed.groupBy("business_id", page_no).agg(
+    return placed.groupBy("business_id", page_number("place", page_size)).agg(
         F.count("*").cast("int").alias("text_count"),
         F.expr(f"array_join({in_order}, ' ') AS document"),
     )

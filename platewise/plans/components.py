@@ -36,11 +36,12 @@ def _link_larger_neighbors(edges: DataFrame) -> DataFrame:
 def _link_smaller_neighbors(edges: DataFrame) -> DataFrame:
     """Every node links itself and its other smaller neighbors to its lowest one."""
     moved = lookup(edges, _lowest_neighbors(edges), "node")
-    return moved.selectExpr("if(smaller = lowest, node, smaller) node", "lowest smaller").distinct()
+    linked = moved.selectExpr("if(smaller = lowest, node, smaller) AS node", "lowest AS smaller")
+    return linked.distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that points to a smaller one has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, smaller, false) AS (node, points)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("points").alias("points"))
-    return degrees.where("points AND degree > 1").isEmpty()
+    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("points").alias("points"))
+    return nodes.where("points AND degree > 1").isEmpty()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platewise import settings
 from platewise.plans import kernels
-from platewise.plans.scratch import materialize, observed
+from platewise.plans.scratch import materialize_with
 from platewise.plans.sizing import task_count
 from platewise.sources.schemas import LOCATION
 
@@ -31,10 +31,9 @@ def invert_per_city(strips: DataFrame) -> DataFrame:
     while True:
         is_finished = F.col("size") <= (len(finished) + 1) * side
         strips = _eliminate(strips, len(finished), width, side, tasks)
-        strips, found = observed(strips, unfinished=F.count_if(~is_finished))
-        strips = materialize(strips)
+        strips, found = materialize_with(strips, unfinished=F.count_if(~is_finished))
         finished.append(strips.where(is_finished))
-        if not found.get["unfinished"]:
+        if not found["unfinished"]:
             return reduce(DataFrame.unionByName, finished)
         strips = strips.where(~is_finished)
 
@@ -43,7 +42,8 @@ def _eliminate(strips: DataFrame, pivot: int, width: int, side: int, tasks: int)
     def receivers(index: str) -> Column:
         """A block in the pivot's row or column is needed all along the other direction."""
         own = f"({index}) div {side}"
-        return F.expr(f"explode(if({own} = {pivot}, sequence(0, (size - 1) div {side}), array({own})))")
+        every = f"sequence(0, (size - 1) div {side})"
+        return F.expr(f"explode(if({own} = {pivot}, {every}, array({own})))")
 
     block = [*LOCATION, "row_block", "column_block"]
     return (

@@ -83,7 +83,8 @@ def _match_in_tiles(
     width = settings.SHELF_WIDTH.of(tastes)
     blocks = F.ceil(F.count("*") / settings.TILE_ROWS.of(tastes))
     block_counts = tastes.groupBy(LOCATION).agg(blocks.alias("blocks"))
-    shelf_counts = targets.groupBy(LOCATION).agg(F.expr(f"max(position) div {width} + 1 shelves"))
+    last_shelf = F.expr(f"max(position) div {width}")
+    shelf_counts = targets.groupBy(LOCATION).agg((last_shelf + 1).alias("shelves"))
 
     blocked = lookup(tastes, block_counts.join(shelf_counts, LOCATION), LOCATION)
     blocked = shared(blocked.withColumn("block", F.expr("pmod(xxhash64(subject), blocks)")))
@@ -94,14 +95,17 @@ def _match_in_tiles(
     # A tile receives only the features that its block uses, and one row naming its businesses.
     used = blocked.select(*LOCATION, "feature", "block").distinct()
     routed = lookup(traits, used, [*LOCATION, "feature"])
-    entry = F.expr(f"struct(int(position % {width}) slot, business_id, double(target_norm) norm)")
+    entry = F.expr(f"struct(int(position % {width}) AS slot, business_id, target_norm)")
     shelves = (
         targets.groupBy(*LOCATION, F.expr(f"position div {width}").alias("shelf"))
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .join(block_counts, LOCATION)
         .withColumn("block", each_below("blocks"))
         .selectExpr(
-            *_TILE, "entries.slot slots", "entries.norm values", "entries.business_id labels"
+            *_TILE,
+            "entries.slot AS slots",
+            "CAST(entries.target_norm AS ARRAY<DOUBLE>) AS values",
+            "entries.business_id AS labels",
         )
     )
     right = routed.select(*_TILE, "feature", "scale", "slots", "values").unionByName(

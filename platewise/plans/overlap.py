@@ -50,12 +50,15 @@ def overlapping_pairs(
         "if(a_cuts_first, owner_a, owner_b) AS owner",
         "if(a_cuts_first, owner_b, owner_a) AS partner",
     )
-    probes = lookup(open_pairs, held.select(*scope, "owner", "element", "weight"), [*scope, "owner"])
+    owner = [*scope, "owner"]
+    probes = lookup(open_pairs, held.select(*owner, "element", "weight"), owner)
     in_partner = common.selectExpr(*scope, "owner AS partner", "element", "weight AS other_weight")
-    found = lookup(shared(probes), in_partner, [*scope, "partner", "element"])
+    found = lookup(shared(probes), in_partner, [*scope, "partner", "element"]).selectExpr(
+        *pair, "sizes", "1L AS shared", "weight * other_weight AS product"
+    )
     return (
         met.select(*pair, "sizes", "shared", "product")
-        .unionByName(found.selectExpr(*pair, "sizes", "1L shared", "weight * other_weight product"))
+        .unionByName(found)
         .groupBy(*pair, "sizes")
         .agg(F.sum("shared").alias("shared"), F.sum("product").alias("product"))
         .where(qualifies("shared"))
@@ -69,7 +72,8 @@ def _with_sizes(members: DataFrame, scope: list[str], min_shared: int) -> DataFr
     sizes = members.groupBy(*scope, "owner").agg(F.count("*").alias("size"))
     frequencies = members.groupBy(*scope, "element").agg(F.count("*").alias("frequency"))
     sized = lookup(members, sizes.where(F.col("size") >= min_shared), [*scope, "owner"])
-    return materialize(lookup(shared(sized), frequencies.where("frequency > 1"), [*scope, "element"]))
+    shareable = frequencies.where("frequency > 1")
+    return materialize(lookup(shared(sized), shareable, [*scope, "element"]))
 
 
 def _held_back(

@@ -52,3 +52,8 @@ def numbered(
     shifts = spans.select(span, (earlier - F.col("_first") + 1).alias("_shift"))
     number = (F.col("_serial") + F.col("_shift")).alias(name)
     return ranged.select("*", span).join(shifts, "_span").select(*rows.columns, number)
+
+
+def page_number(place: str, page_size: int) -> Column:
+    """`page_no`, from 1, of a row that `numbered` has given a place."""
+    return F.expr(f"int(({place} - 1) div {page_size} + 1) AS page_no")

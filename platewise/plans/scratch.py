@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from platewise.session import is_local
 from platewise.sources.filesystem import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -25,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="platewise-"))
     return context.getCheckpointDir()
@@ -70,8 +71,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     return store(frame, scratch_path(frame.sparkSession, "table"), **PLAIN_ENCODING)
 
 
-def observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that are filled in by the frame's first action, at no extra pass."""
+def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, and the values of some aggregates that are observed in the same pass."""
     observation = Observation()
-    columns = (metric.alias(name) for name, metric in metrics.items())
-    return frame.observe(observation, *columns), observation
+    metrics = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    stored = materialize(frame.observe(observation, *metrics))
+    return stored, observation.get

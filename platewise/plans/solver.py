@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.plans.joins import lookup, lookup_stored
-from platewise.plans.scratch import materialize, observed
+from platewise.plans.scratch import materialize, materialize_with
 
 MAX_STEPS = 1_000
 
@@ -33,16 +33,15 @@ def solve_through_users(links: DataFrame, equations: DataFrame) -> DataFrame:
     )
     previous_size, step = None, None
     for _ in range(MAX_STEPS):
-        state, found = observed(
+        state, found = materialize_with(
             _with_image(links, state),
             size=F.expr("sum(residual * residual / pivot)"),
             curvature=F.expr("sum(image * residual / pivot)"),
             unsolved=F.expr("count_if(abs(residual) > tolerance)"),
         )
-        state = materialize(state)
-        if not found.get["unsolved"]:
+        if not found["unsolved"]:
             return state.select(*equations.columns, "x")
-        size, curvature = found.get["size"], found.get["curvature"]
+        size, curvature = found["size"], found["curvature"]
         momentum = size / previous_size if step else 0.0
         step = size / (curvature - momentum * size / step) if step else size / curvature
         previous_size = size

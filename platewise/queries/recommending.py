@@ -7,6 +7,7 @@ from platewise.operators import (
     cooccurrence,
     evaluation,
     feeds,
+    pruned_recommender,
     random_walk,
     ratings,
     recommender,
@@ -40,6 +41,11 @@ def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.user_history(*reviews_and_businesses(spark, data_dir))
 
 
+def item_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business's users and their ratings, in pages."""
+    return ratings.item_reviewers(read_table(spark, data_dir, "reviews"))
+
+
 def approx_reviewer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct users per city, per state and overall."""
     return ratings.approx_reviewer_counts(*reviews_and_businesses(spark, data_dir))
@@ -90,7 +96,7 @@ def recommend_random_walk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_recommend_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the same recommendations, at a cost that does not grow with the size of a city."""
-    return recommender.approx_recommend_top_k(*reviews_and_businesses(spark, data_dir))
+    return pruned_recommender.approx_recommend_top_k(*reviews_and_businesses(spark, data_dir))
 
 
 def recommend_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

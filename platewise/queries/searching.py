@@ -33,6 +33,11 @@ def visitor_search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_outcomes(*tables, profiled_businesses(spark, data_dir))
 
 
+def unmet_search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keywords that find nothing in a city, and whether their spelling is to blame."""
+    return search.unmet_demand(*_search_inputs(spark, data_dir))
+
+
 def visitor_search_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurants whose reviews match each search most strongly."""
     stop_words = read_table(spark, data_dir, "stop_words")

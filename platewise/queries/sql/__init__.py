@@ -9,11 +9,12 @@ from string import Template
 
 
 def names() -> list[str]:
-    entries = files(__name__).iterdir()
-    return sorted(entry.name.removesuffix(".sql") for entry in entries if entry.name.endswith(".sql"))
+    entries = (entry.name for entry in files(__name__).iterdir())
+    return sorted(entry.removesuffix(".sql") for entry in entries if entry.endswith(".sql"))
 
 
 def statement(name: str) -> str:
     """The self-contained SQL for `name`, over views named like the tables."""
     template = Template(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
-    return template.substitute({used: f"({statement(used)})" for used in template.get_identifiers()})
+    subqueries = {used: f"({statement(used)})" for used in template.get_identifiers()}
+    return template.substitute(subqueries)

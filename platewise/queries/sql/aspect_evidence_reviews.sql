@@ -1,6 +1,7 @@
 SELECT business_id, aspect, review_id,
        row_number() OVER (
-           PARTITION BY business_id, aspect ORDER BY useful DESC NULLS LAST, count(*) DESC, review_id
+           PARTITION BY business_id, aspect
+           ORDER BY useful DESC NULLS LAST, count(*) DESC, review_id
        )::INTEGER AS rank,
        useful, count(*) AS pair_count, avg(pos_score) AS positivity
 FROM $aspect_pairs

@@ -1,2 +1,3 @@
-SELECT *, CASE WHEN json_valid(raw_line) AND regexp_matches(raw_line, '^\s*\{') THEN raw_line END AS doc
+SELECT *, CASE WHEN json_valid(raw_line) AND regexp_matches(raw_line, '^\s*\{')
+               THEN raw_line END AS doc
 FROM business_feed

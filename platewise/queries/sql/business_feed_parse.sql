@@ -6,7 +6,8 @@ WITH members AS (
            CASE WHEN kind = 'ARRAY' THEN value::JSON[] END AS entries
     FROM (SELECT line_id, doc, unnest(json_keys(doc)) AS key FROM $business_feed_objects)
 ), lists AS (
-    SELECT *, CASE WHEN len(list_filter(entries, lambda e: json_type(e) IS DISTINCT FROM 'VARCHAR')) = 0
+    SELECT *, CASE WHEN len(list_filter(entries,
+                                        lambda e: json_type(e) IS DISTINCT FROM 'VARCHAR')) = 0
                    THEN coalesce(array_to_string(value::VARCHAR[], ', '), '') END AS joined
     FROM members
 ), fields AS (

@@ -1,4 +1,5 @@
-SELECT request_id, user_id, row_number() OVER (PARTITION BY request_id ORDER BY id)::INTEGER AS rank,
+SELECT request_id, user_id,
+       row_number() OVER (PARTITION BY request_id ORDER BY id)::INTEGER AS rank,
        businessId AS business_id, businessName AS name, categories
 FROM (SELECT DISTINCT * FROM page_requests)
 JOIN $recommendation_report ON userId = user_id

@@ -18,7 +18,8 @@ WITH entries AS (
            list_reduce(
                list(nearest_first ORDER BY pos),
                lambda taken, offered: list_append(
-                   taken, coalesce(list_filter(offered, lambda p: NOT list_contains(taken, p))[1], 0)
+                   taken,
+                   coalesce(list_filter(offered, lambda p: NOT list_contains(taken, p))[1], 0)
                ),
                []::INTEGER[]
            ) AS chosen

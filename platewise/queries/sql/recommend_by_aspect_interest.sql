@@ -16,5 +16,6 @@ SELECT user_id, business_id,
        row_number() OVER (
            PARTITION BY user_id ORDER BY round(fit, 9) DESC NULLS LAST, business_id
        )::INTEGER AS rank,
-       fit, ['food', 'environment', 'service', 'price'][list_position(w, list_max(w))] AS main_aspect
+       fit,
+       ['food', 'environment', 'service', 'price'][list_position(w, list_max(w))] AS main_aspect
 FROM fitted

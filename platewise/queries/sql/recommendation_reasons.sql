@@ -1,6 +1,7 @@
 SELECT r.user_id, r.business_id, neighbor AS source_id,
        row_number() OVER (
-           PARTITION BY r.user_id, r.business_id ORDER BY star_sum * cooccurrence DESC, neighbor DESC
+           PARTITION BY r.user_id, r.business_id
+           ORDER BY star_sum * cooccurrence DESC, neighbor DESC
        )::INTEGER AS rank,
        star_sum * weight AS contribution
 FROM (SELECT user_id, business_id FROM $home_recommendations) r

@@ -21,7 +21,8 @@ WITH members AS (
 ), verdicts AS (
     SELECT line_id,
            CASE WHEN doc IS NULL THEN 'malformed'
-                WHEN '' IN (coalesce(review_id, ''), coalesce(user_id, ''), coalesce(business_id, ''))
+                WHEN '' IN (coalesce(review_id, ''), coalesce(user_id, ''),
+                            coalesce(business_id, ''))
                     THEN 'missing_id'
                 WHEN coalesce(stars, 0) NOT BETWEEN 1 AND 5 THEN 'bad_stars'
                 ELSE 'ok' END AS status

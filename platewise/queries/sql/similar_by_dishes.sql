@@ -13,7 +13,8 @@ WITH menus AS (
     GROUP BY 1, 2
 )
 SELECT business_id, neighbor_id,
-       row_number() OVER (PARTITION BY business_id ORDER BY jaccard DESC, neighbor_id)::INTEGER AS rank,
+       row_number() OVER (PARTITION BY business_id ORDER BY jaccard DESC, neighbor_id)::INTEGER
+           AS rank,
        shared_dishes, jaccard
 FROM pairs
 QUALIFY rank <= 5

@@ -1,5 +1,6 @@
 WITH views AS (
-    SELECT *, requested_at - lag(requested_at) OVER (PARTITION BY user_id ORDER BY requested_at) AS gap
+    SELECT *,
+           requested_at - lag(requested_at) OVER (PARTITION BY user_id ORDER BY requested_at) AS gap
     FROM (SELECT DISTINCT * FROM page_requests WHERE user_id IS NOT NULL)
 ), sessions AS (
     SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTES)

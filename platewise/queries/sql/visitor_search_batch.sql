@@ -1,5 +1,6 @@
 SELECT search_id,
-       row_number() OVER (PARTITION BY search_id ORDER BY stars DESC NULLS LAST, business_id)::INTEGER
+       row_number() OVER (PARTITION BY search_id
+                          ORDER BY stars DESC NULLS LAST, business_id)::INTEGER
            AS rank,
        business_id, name, stars, food, environment, service, price
 FROM $search_hits

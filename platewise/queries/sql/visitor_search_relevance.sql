@@ -13,7 +13,8 @@ WITH uses AS (
     GROUP BY search_id, k, business_id
 )
 SELECT search_id, business_id,
-       row_number() OVER (PARTITION BY search_id ORDER BY round(score, 9) DESC, business_id)::INTEGER
+       row_number() OVER (PARTITION BY search_id
+                          ORDER BY round(score, 9) DESC, business_id)::INTEGER
            AS rank,
        score
 FROM scores

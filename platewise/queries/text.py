@@ -59,6 +59,12 @@ def lemma_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(lexicon.lemma_roles(*tables), scratch_path(spark, "lemma-roles"))
 
 
+def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each business's reviews and tokens the lexicon can read."""
+    tables = read_tables(spark, data_dir, "reviews", "stop_words")
+    return aspect_reports.lexicon_coverage(*tables, lexicon_of(spark, data_dir))
+
+
 def classify_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review as its run of aspect names and opinion words."""
     return aspects.classify_tokens(*reviews_and_lexicon(spark, data_dir))

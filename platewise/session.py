@@ -19,3 +19,8 @@ def build_session(name: str = "platewise", overrides: dict[str, str] | None = No
     """Create or reuse a session. Master, memory and partition counts are left to the caller."""
     settings = RECOMMENDED | (overrides or {})
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

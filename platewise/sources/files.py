@@ -1,6 +1,8 @@
 """JSON lines and CSV folders, as the batch jobs exchange them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ _CSV_OPTIONS = {
 }
 # Spark reads a quoted empty string as null unless null has another spelling. This one is a
 # Unicode non-character; unquoted empty fields still come back as null.
-_UNUSED_NULL_SPELLING = "￿"
+_UNUSED_NULL_SPELLING = chr(0xFFFF)
 
 
 def read_json(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
@@ -54,38 +56,55 @@ def read_csv(spark: SparkSession, folder: str, schema: str, header: bool = False
     return reader.csv(folder, schema=schema, header=header, multiLine=True, mode="FAILFAST")
 
 
-def write_json(
-    rows: DataFrame, folder: str, *, mode: str = "errorifexists", single_file: bool = False
-) -> None:
-    """Write JSON lines. With `single_file` only the write itself runs as one task."""
+def write_json(rows: DataFrame, folder: str, *, single_file: bool = False) -> None:
+    """Write JSON lines to a new folder. With `single_file` only the write runs as one task."""
     if single_file:
         rows = rows.repartition(1)
-    rows.write.options(**JSON_WRITE_OPTIONS).json(folder, mode=mode)
+    rows.write.options(**JSON_WRITE_OPTIONS).json(folder)
 
 
 def write_csv(
     rows: DataFrame,
     folder: str,
     *,
-    mode: str = "errorifexists",
     header: bool = False,
     order: Sequence[Column | str] = (),
     single_file: bool = False,
 ) -> None:
-    """Write CSV. With `order`, the part files taken by name hold the rows in that order."""
+    """Write CSV to a new folder. With `order`, the part files taken by name are in that order."""
     if single_file:
         rows = rows.repartition(1)
     elif order:
         rows = rows.repartitionByRange(*order)
     if order:
         rows = rows.sortWithinPartitions(*order)
-    rows.write.options(**_CSV_OPTIONS).csv(folder, mode=mode, header=header)
+    rows.write.options(**_CSV_OPTIONS).csv(folder, header=header)
+
 
+@contextmanager
+def output_to(
+    spark: SparkSession, folder: str, replace: bool, inputs: Sequence[str] = ()
+) -> Iterator[str]:
+    """The path to write to so that the result ends up in `folder`.
 
-def check_output(spark: SparkSession, output: str, mode: str, inputs: Sequence[str]) -> None:
-    """Refuse, before any work is done, an output folder that is taken or overlaps an input."""
-    if mode == "errorifexists" and filesystem.exists(spark, output):
-        raise FileExistsError(f"output folder already exists: {output}")
+    A folder that overlaps an input is refused before any work is done, and so is an existing one
+    unless `replace` is set. A replacement is written beside the folder and swapped in once it is
+    complete, so a failed job leaves the earlier output in place. That output is not removed but
+    kept beside the new one as `_replaced-<time>-<name>`, a name that Spark's readers skip.
+    """
     for source in inputs:
-        if filesystem.overlap(spark, output, source):
-            raise ValueError(f"output folder {output} overlaps the input {source}")
+        if filesystem.overlap(spark, folder, source):
+            raise ValueError(f"output folder {folder} overlaps the input {source}")
+    if not filesystem.exists(spark, folder):
+        yield folder
+        return
+    if not replace:
+        raise FileExistsError(f"output folder already exists: {folder}")
+
+    parent, _, name = filesystem.qualified(spark, folder).rpartition("/")
+    # A name with an equals sign would be read as a partition in spite of the underscore.
+    suffix = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{name.replace('=', '-')}"
+    incoming = f"{parent}/_incoming-{suffix}"
+    yield incoming
+    filesystem.rename(spark, folder, f"{parent}/_replaced-{suffix}")
+    filesystem.rename(spark, incoming, folder)

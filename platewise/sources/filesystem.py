@@ -27,13 +27,24 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of a path, with its scheme and without a trailing slash."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString().rstrip("/")
+
+
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same, or one lies inside the other."""
-    resolved = (_resolve(spark, location) for location in (first, second))
-    one, other = (f"{fs.makeQualified(path).toString().rstrip('/')}/" for fs, path in resolved)
+    one, other = (f"{qualified(spark, location)}/" for location in (first, second))
     return one.startswith(other) or other.startswith(one)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def fit_within(spark: SparkSession, uris: Iterable[str], limit: int) -> bool:
     """Whether files add up to at most `limit` bytes. It stops asking once they are over."""
     for uri in uris:

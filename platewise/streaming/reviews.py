@@ -9,7 +9,6 @@ from platewise.functions.fields import has_valid_stars, review_day
 from platewise.jobs.refresh import PairCountStore, ProfileStore
 from platewise.operators import cooccurrence, ratings
 from platewise.operators.ratings import VISIT
-from platewise.plans.scratch import materialize
 from platewise.sources.schemas import LOCATION
 from platewise.sources.stored import CounterTable, KeyedTable
 from platewise.streaming.running import StreamJob
@@ -96,9 +95,10 @@ class RatingBurstStream(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/flags", ["business_id", "week_start"])
 
     def start(self, reviews: DataFrame, min_reviews: int = 5, min_percent: int = 80) -> None:
+        monday = F.trunc(review_day(), "week")
         weeks = (
             reviews.where(has_valid_stars())
-            .select("review_id", "business_id", "stars", F.trunc(review_day(), "week").alias("week_start"))
+            .select("review_id", "business_id", "stars", monday.alias("week_start"))
             .dropna()
             .dropDuplicates(["review_id"])
             .groupBy("business_id", "week_start")

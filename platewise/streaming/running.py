@@ -4,7 +4,6 @@ The jobs accept rows however late they come, so they set no watermark and their
 dropped. It is kept in RocksDB rather than on the heap, unless the session names another store.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -12,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from platewise.plans.scratch import scratch_path, scratch_scope
+from platewise.session import is_local
 from platewise.sources import schemas
 from platewise.sources.tables import read_table, table_path
 
-REPLAY_BATCHES = 3
-
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,14 +33,14 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def replay(spark: SparkSession, folder: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(spark: SparkSession, folder: str, table: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of several batches. One with too few files is split first."""
     rows = read_table(spark, folder, table)
     source, files = table_path(folder, table), len(rows.inputFiles())
     if files < batches:
         source, files = scratch_path(spark, table), batches
         rows.repartition(files).write.parquet(source)
-    return read_stream(spark, source, table, math.ceil(files / batches))
+    return read_stream(spark, source, table, files // batches)
 
 
 class StreamJob:
@@ -72,13 +70,13 @@ class StreamJob:
 
     def _launch(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-        with _defaults(self.spark, _STATE_STORE):
+        with _defaults(self.spark, _state_settings(self.spark)):
             self.queries.append(writer.trigger(**self._trigger).start())
 
     def _append(self, rows: DataFrame, name: str, file_format: str = "parquet", **options) -> None:
         """Append to the subfolder `name`. Spark's file sink writes each row exactly once."""
-        writer = rows.writeStream.format(file_format).options(path=f"{self.folder}/{name}", **options)
-        self._launch(writer, name)
+        writer = rows.writeStream.format(file_format).options(**options)
+        self._launch(writer.option("path", f"{self.folder}/{name}"), name)
 
     def _for_each_batch(
         self, rows: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
@@ -98,6 +96,14 @@ class StreamJob:
         self._launch(rows.writeStream.outputMode(mode).foreachBatch(on_batch), "batches")
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    if not is_local(spark):
+        return _STATE_STORE
+    # Spark's default would open 200 stores for every stateful operator on a single machine.
+    cores = spark.sparkContext.defaultParallelism
+    return _STATE_STORE | {"spark.sql.shuffle.partitions": str(cores)}
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in unset settings for a moment. A query copies its session's settings as it starts."""

@@ -10,6 +10,7 @@ from platewise.operators import feeds, search
 from platewise.operators.ratings import VISIT
 from platewise.plans.joins import each_below, lookup
 from platewise.plans.scratch import materialize
+from platewise.sources import files
 from platewise.sources.stored import KeyedTable
 from platewise.streaming.running import StreamJob
 
@@ -23,11 +24,12 @@ class VisitorSearchStream(StreamJob):
     def start(
         self, searches: DataFrame, businesses: DataFrame, reviews: DataFrame, profiles: DataFrame
     ) -> None:
-        postings = materialize(search.postings(search.business_words(reviews), businesses, profiles))
+        words = search.business_words(reviews)
+        postings = materialize(search.postings(words, businesses, profiles))
+        ranked = F.expr("sort_array(collect_list(struct(rank, business_id))).business_id AS ids")
 
         def apply(rows: DataFrame, batch: int) -> None:
             questions = search.Questions(rows.where("k > 0"), keyword_pieces("keywords"))
-            ranked = F.expr("sort_array(collect_list(struct(rank, business_id))).business_id AS ids")
             found = search.best_rated_matches(questions, postings).groupBy("search_id").agg(ranked)
             answers = rows.join(found, "search_id", "left").selectExpr(
                 "search_id",
@@ -36,7 +38,9 @@ class VisitorSearchStream(StreamJob):
                 "concat_ws(',', ids) AS business_ids",
             )
             # Each batch has a folder of its own, so a replay replaces its answers.
-            answers.write.parquet(f"{self.folder}/answers/batch={batch}", mode="overwrite")
+            folder = f"{self.folder}/answers/batch={batch}"
+            with files.output_to(self.spark, folder, replace=True) as target:
+                answers.write.parquet(target)
 
         self._for_each_batch(searches.dropDuplicates(["search_id"]), apply)
 
@@ -121,7 +125,7 @@ def _join_spans(spans: DataFrame, gap: str) -> DataFrame:
     return (
         spans.withColumn("opens", opens)
         .withColumn("session", F.count_if("opens").over(in_order))
-        .withColumns({name: F.when(is_first, total.over(session)) for name, total in totals.items()})
+        .withColumns({name: F.when(is_first, totals[name].over(session)) for name in totals})
         .select(spans.columns)
         .distinct()
     )

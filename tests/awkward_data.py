@@ -50,7 +50,8 @@ def tables(seed: int = 11) -> dict[str, list]:
     pick = random.choice
 
     def user():
-        return pick(["u-hot", f"u{random.randrange(40)}", f"U{random.randrange(8)}"] * 9 + [None, ""])
+        usual = ["u-hot", f"u{random.randrange(40)}", f"U{random.randrange(8)}"]
+        return pick(usual * 9 + [None, ""])
 
     def business():
         return pick(["b0", f"b{random.randrange(12)}", f"b{random.randrange(54)}"] * 9 + [None])
@@ -69,7 +70,8 @@ def tables(seed: int = 11) -> dict[str, list]:
             "state": state, "postal_code": pick(["00501", "", None]),
             "stars": pick([3.5, 4.0, 5.0, None]), "review_count": pick([3, None]),
             "categories": pick(CATEGORIES) if number else "Restaurants",
-            "attributes": pick([None, {"takeout": True}]), "opening_hours": pick([None, [], ["Mon"]]),
+            "attributes": pick([None, {"takeout": True}]),
+            "opening_hours": pick([None, [], ["Mon"]]),
         }
 
     def review(number):
@@ -95,7 +97,9 @@ def tables(seed: int = 11) -> dict[str, list]:
         return rows + random.choices(rows, k=len(rows) // 10) + rows[:1] * 25
 
     burst = {"business_id": "b53", "date": "2020-02-29", "stars": 1}
-    keywords = ["sushi"] * 5 + ["ramen-udon", "Pizzas", "dish--patio-", "food-Waiter ", "-", "", None]
+    keywords = ["sushi"] * 5 + [
+        "ramen-udon", "Pizzas", "dish--patio-", "food-Waiter ", "-", "", None,
+    ]
     cuisines = [None, [], ["Thai"], ["American", None], [" Thai"], [None], ["Thai", "Restaurants"]]
     return tiny_lexicon.TABLES | {
         "businesses": [listing(number) for number in [*range(50), 99]],

@@ -21,6 +21,8 @@ TIGHT_LIMITS = {
     settings.SHELVES_PER_BLOCK: 2,
     settings.INLINE_WORDS: 3,
 }
+# Many short queries gain nothing from the optimizing compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +32,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",

@@ -31,7 +31,8 @@ def reviews(spark):
 
 
 def test_the_lexicon_follows_first_senses_last_parents_and_priorities(lexicon):
-    entries = {row[0]: row[1:] for row in rows_of(lexicon, "word", "lemma", "role", "aspect", "pos_score")}
+    rows = rows_of(lexicon, "word", "lemma", "role", "aspect", "pos_score")
+    entries = {row[0]: row[1:] for row in rows}
     assert entries["pizzas"] == ("pizza", "mention", "food", None)
     assert entries["dishes"] == ("dish", "mention", "food", None)
     assert entries["waiter"] == ("waiter", "mention", "service", None)
@@ -48,7 +49,8 @@ def test_the_lexicon_follows_first_senses_last_parents_and_priorities(lexicon):
 def test_chains_have_no_depth_limit_and_stop_at_a_loop(spark):
     length, loop_start = 140, 100
     synsets = table(spark, "lex_synsets", [(n, f"w{n}", 0.0, 0.0) for n in range(length + 1)])
-    links = [(n, n + 1, 1) for n in range(length - 1)] + [(length - 1, loop_start, 1), (length, length, 1)]
+    links = [(n, n + 1, 1) for n in range(length - 1)]
+    links += [(length - 1, loop_start, 1), (length, length, 1)]
     chain = hypernym_chain(synsets, table(spark, "lex_hypernyms", links))
     expected = [
         (start, depth, ancestor)
@@ -93,15 +95,21 @@ def test_windows_pair_like_choosing_in_turn_on_every_short_sequence(spark, lexic
 
 def test_the_end_of_a_very_long_text_counts(spark, lexicon):
     text = "pizza bad zzzz " * 60_000 + "patio great"
-    scores = aspects.review_aspect_scores(table(spark, "reviews", [review("u", "A", 4, text)]), lexicon)
+    reviews = table(spark, "reviews", [review("u", "A", 4, text)])
+    scores = aspects.review_aspect_scores(reviews, lexicon)
     assert rows_of(scores, "food", "environment") == [(0, 3)]
 
 
 def test_negation_reaches_two_words_and_flips_once(spark, lexicon):
-    texts = ["pizza wasn't good", "pizza not zzzz. Good", "not zzzz pizza good", "pizza never not good"]
-    reviews = table(spark, "reviews", [review("u", str(n), 1, text) for n, text in enumerate(texts)])
-    found = rows_of(aspect_reports.net_sentiment(reviews, lexicon), "business_id", "net_score")
-    assert [score for _, score in found] == [-0.5, -0.5, 0.5, -0.5]
+    cases = {
+        "pizza wasn't good": -0.5,
+        "pizza not zzzz. Good": -0.5,
+        "not zzzz pizza good": 0.5,
+        "pizza never not good": -0.5,
+    }
+    reviews = table(spark, "reviews", [review("u", text, 1, text) for text in cases])
+    found = aspect_reports.net_sentiment(reviews, lexicon)
+    assert dict(rows_of(found, "business_id", "net_score")) == cases
 
 
 @pytest.mark.parametrize(
@@ -118,6 +126,7 @@ def test_negation_reaches_two_words_and_flips_once(spark, lexicon):
     ],
 )
 def test_visitor_search(spark, reviews, lexicon, keywords, k, expected):
-    businesses, profiles = table(spark, "businesses", LISTINGS), aspects.aspect_profile(reviews, lexicon)
+    businesses = table(spark, "businesses", LISTINGS)
+    profiles = aspects.aspect_profile(reviews, lexicon)
     found = search.visitor_top_k(businesses, reviews, profiles, "Alton", "AA", keywords, k)
     assert [row.businessId for row in found.collect()] == expected

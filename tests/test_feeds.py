@@ -32,8 +32,10 @@ def test_stars_must_be_a_whole_json_number_from_one_to_five(spark):
 
 
 def test_votes_of_the_wrong_kind_become_null(spark):
-    cases = {"-1": -1, "2.0": 2, "2147483647": 2**31 - 1, "2147483648": None, "1e999": None, '"2"': None}
-    parsed = feeds.parse_reviews(feed(spark, [f'{{{IDS}, "stars": 1, "cool": {v}}}' for v in cases]))
+    cases = {"-1": -1, "2.0": 2, "2147483647": 2**31 - 1}
+    cases |= dict.fromkeys(["2147483648", "1e999", '"2"'])
+    lines = [f'{{{IDS}, "stars": 1, "cool": {votes}}}' for votes in cases]
+    parsed = feeds.parse_reviews(feed(spark, lines))
     assert parsed_column(parsed, "cool") == list(cases.values())
     assert set(parsed_column(parsed, "status")) == {"ok"}
 

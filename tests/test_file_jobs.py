@@ -61,7 +61,7 @@ def test_csv_keeps_awkward_strings_and_tells_null_from_empty(spark, tmp_path):
 def test_cleaning_keeps_undeclared_fields_and_is_idempotent(spark, businesses, tmp_path):
     batch.clean_businesses(spark, businesses, f"{tmp_path}/once", single_file=True)
     batch.clean_businesses(spark, f"{tmp_path}/once", f"{tmp_path}/twice")
-    originals = [json.loads(line) for line in Path(businesses, "part.json").read_text().splitlines()]
+    originals = list(map(json.loads, Path(businesses, "part.json").read_text().splitlines()))
     assert len(parts(tmp_path / "once")) == 1
     assert json_records(tmp_path / "once") == json_records(tmp_path / "twice") == originals[:3]
 
@@ -90,11 +90,12 @@ def test_a_job_never_replaces_its_own_input(spark, businesses, reviews, tmp_path
         batch.recommend(spark, reviews, businesses, 2, str(tmp_path))
 
 
-def test_recommendations_are_sorted_and_replace_earlier_output(spark, businesses, reviews, tmp_path):
+def test_sorted_recommendations_replace_earlier_ones(spark, businesses, reviews, tmp_path):
     output = write_lines(tmp_path / "out", ["earlier"])
     cli.main(["recommend", reviews, businesses, "3", output])
     assert ["".join(row[:2]) for row in csv_rows(output)] == "u1D u1C u2B u3A u5D u5C u5B".split()
     assert not Path(output, "part.json").exists()
+    assert [kept.read_text() for kept in tmp_path.glob("_replaced-*-out/*")] == ["earlier\n"]
 
 
 # These lines are corrupted on purpose.
@@ -119,13 +120,14 @@ def test_the_chain_redoes_only_unfinished_stages(spark, businesses, reviews, emp
         (root / stage / "part-half-written.csv").write_text("A,1")
     run_chain(spark, businesses, reviews, 2, str(root), word_folder=empty_dir)
     assert rows_of(files.read_csv(spark, report, schemas.REPORT, header=True)) == unbroken
-    assert {name for name in written if parts(root / name) != written[name]} == {"profiles", "report"}
+    redone = {name for name in written if parts(root / name) != written[name]}
+    assert redone == {"profiles", "report"}
 
     with pytest.raises(ValueError, match="belongs to a run"):
         run_chain(spark, businesses, reviews, 3, str(root), word_folder=empty_dir)
 
-    found = tmp_path / "found"
-    cli.main(["search", businesses, reviews, f"{root}/profiles", "Alton", "AA", "pizza", "2", str(found)])
+    profiles, found = f"{root}/profiles", f"{tmp_path}/found"
+    cli.main(["search", businesses, reviews, profiles, "Alton", "AA", "pizza", "2", found])
     assert [row[1:3] for row in csv_rows(found)] == [
         ["businessId", "businessName"], ["C", 'A "B",\nC'], ["B", 'A "B",\nC'],
     ]
@@ -143,7 +145,10 @@ def test_the_chain_checks_its_inputs_before_writing(spark, businesses, empty_dir
 
 def test_rerunning_a_state_replaces_only_its_folders(spark, tmp_path):
     states = {"A": "Q/A", "B": "007", "C": "new"}
-    listings = [{"business_id": b, "state": s, "categories": "Restaurant"} for b, s in states.items()]
+    listings = [
+        {"business_id": name, "state": state, "categories": "Restaurant"}
+        for name, state in states.items()
+    ]
 
     def write(names: str, date: str, state=None):
         rows = table(spark, "reviews", [review("u", name, 3, date=date) for name in names])
@@ -163,6 +168,7 @@ def test_one_word_is_looked_up_without_the_rest_of_the_index(spark, awkward_dir,
     publish.write_keyword_index(read_table(spark, awkward_dir, "reviews"), str(folder))
     entries = spark.read.parquet(str(folder)).where("word = 'sushi!'")
     expected, bucket = rows_of(entries.drop("bucket")), entries.first().bucket
+    # The other buckets are corrupted on purpose, so that reading them would fail.
     for part in folder.glob("*/part-*"):
         if part.parent.name != f"bucket={bucket}":
             part.write_text("unreadable")

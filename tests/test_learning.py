@@ -50,8 +50,10 @@ def test_learned_recommendations_are_personal_and_beat_chance(setup):
         WITH early AS (FROM ({sql.statement("dated_reviews")}) WHERE day < DATE '2023-01-01')
         FROM (WITH reviews AS (FROM early) {sql.statement("home_location")})""").df()
     places = connection.sql("SELECT business_id, city, state FROM businesses").df()
-    local = places[places.business_id.isin(early.business_id)].groupby(["city", "state"]).business_id
-    visited, visited_later = (part.groupby("user_id").business_id.agg(set) for part in (early, late))
+    places = places[places.business_id.isin(early.business_id)]
+    local = places.groupby(["city", "state"]).business_id
+    visited = early.groupby("user_id").business_id.agg(set)
+    visited_later = late.groupby("user_id").business_id.agg(set)
     found = learning.learned_recommend_top_k(*setup).toPandas().sort_values("rank")
     lists = dict(list(found.groupby("user_id")))
 
@@ -86,7 +88,7 @@ def test_aspect_weights_are_the_least_squares_fit(setup):
     [
         [],
         ["good pizza", "great patio", "good waiter", "table", "bad pizza", "cheap pizza"],
-        ["good pizza", "great patio", "waiter good price good", "waiter great price great", "table"],
+        ["good pizza", "great patio", "waiter good price good", "waiter great price great", "ate"],
     ],
     ids=["no reviews", "constant input", "equal inputs"],
 )
@@ -103,7 +105,8 @@ def test_segments_are_tight_and_settled(setup):
     distances = np.linalg.norm(points[:, None] - centres.to_numpy(), axis=2)
 
     assert list(centres.index) == [1, 2, 3, 4, 5]
-    np.testing.assert_allclose(found.distance, distances[found.index, found.segment - 1], atol=1e-12)
+    to_own_centre = distances[found.index, found.segment - 1]
+    np.testing.assert_allclose(found.distance, to_own_centre, atol=1e-12)
     assert (found.distance <= distances.min(axis=1) + 1e-12).mean() >= 0.97
     assert (found.distance**2).sum() <= 0.65 * ((points - points.mean(axis=0)) ** 2).sum()
 
@@ -118,8 +121,8 @@ def test_few_distinct_points_get_a_segment_each(spark):
 
 def test_text_tells_restaurants_from_other_businesses(spark, sample_dir):
     found = learning.restaurant_from_text(spark, sample_dir).toPandas()
-    chances = found.groupby("label").probability
-    difference = np.subtract.outer(*(chances.get_group(label).to_numpy() for label in (True, False)))
+    chances = found.groupby("label").probability.agg(list)
+    difference = np.subtract.outer(chances[True], chances[False])
     assert found.probability.between(0, 1).all()
     assert (np.sign(difference).mean() + 1) / 2 >= 0.9
 
@@ -129,7 +132,8 @@ def test_a_business_is_judged_without_its_own_label(tight_spark, awkward_dir):
 
     def judged(categories: str):
         changed = F.when(F.col("business_id") == "b0", categories).otherwise(F.col("categories"))
-        found = text_classes.restaurant_from_text(reviews, businesses.withColumn("categories", changed))
+        relabelled = businesses.withColumn("categories", changed)
+        found = text_classes.restaurant_from_text(reviews, relabelled)
         return found.where("business_id = 'b0'").first()
 
     as_restaurant, as_shop = judged("RESTAURANTS"), judged("Shopping")
@@ -143,7 +147,7 @@ def test_context_reveals_the_aspect_of_a_word(spark, sample_dir):
     wanted = tokens[tokens.lemma.isna() | (tokens.role == "mention")]
     found = learning.unknown_word_aspects(spark, sample_dir).toPandas()
 
-    assert sorted(zip(found.token, found.occurrences)) == sorted(zip(wanted.token, wanted.occurrences))
+    assert len(found) == len(wanted) == len(found.merge(wanted, on=["token", "occurrences"]))
     assert found.predicted_aspect.isin(ASPECTS).all() and found.confidence.between(0, 1).all()
     recall = (found.predicted_aspect == found.known_aspect).groupby(found.known_aspect).mean()
     assert recall.mean() >= 0.7
@@ -158,8 +162,8 @@ def test_topics_are_distinct_and_track_the_cuisine(spark, sample_dir):
     # The model never sees the categories, yet restaurants of one cuisine get more alike mixes.
     labels = defined_result(sample_dir, "category_labels").to_pandas()
     labels = labels[~labels.label.str.contains("Restaurant")]
-    has = pd.crosstab(labels.business_id, labels.label).reindex(mixes.index, fill_value=0).to_numpy()
+    has = pd.crosstab(labels.business_id, labels.label).reindex(mixes.index, fill_value=0)
     pairs = np.triu_indices(len(mixes), 1)
-    same_cuisine = (has @ has.T)[pairs] > 0
+    same_cuisine = (has @ has.T).to_numpy()[pairs] > 0
     likeness = (mixes.to_numpy() @ mixes.to_numpy().T)[pairs]
     assert likeness[same_cuisine].mean() > 1.2 * likeness[~same_cuisine].mean()

@@ -54,19 +54,20 @@ def test_a_tiled_join_equals_a_plain_join_and_spreads_the_hot_key(tight_spark):
     assert partitions_of_hot_key(tiled) == 3
 
 
-def test_a_stored_table_is_broadcast_only_within_the_size_limit(spark, tight_spark, awkward_dir):
-    def is_hinted(session) -> bool:
+def test_only_a_small_stored_table_is_broadcast(spark, tight_spark, awkward_dir, capsys):
+    def is_broadcast(session) -> bool:
         words = session.range(9).selectExpr("string(id) AS word")
         joined = joins.lookup_stored(words, read_table(session, awkward_dir, "stop_words"), "word")
-        return "SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+        return "SortMergeJoin" not in plan_of(joined, capsys)
 
-    assert is_hinted(spark) and not is_hinted(tight_spark)
+    assert is_broadcast(spark) and not is_broadcast(tight_spark)
 
 
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_numbering_across_tasks_equals_a_window(tight_spark, by):
     rows, order = skewed(tight_spark), [F.desc(F.col("id") % 7), "id"]
-    expected = rows.withColumn("place", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    window = Window.partitionBy(*by).orderBy(*order)
+    expected = rows.withColumn("place", F.row_number().over(window))
     assert rows_of(numbered(rows, by, order, "place")) == rows_of(expected)
 
 
@@ -80,7 +81,9 @@ def test_top_n_is_cut_before_the_shuffle_or_numbered_across_tasks(spark, capsys)
 @pytest.mark.parametrize("min_shared, min_jaccard", [(1, 0), (3, 0), (2, "1/5"), (3, "1/2")])
 def test_the_overlap_join_misses_no_pair(tight_spark, min_shared, min_jaccard):
     random, threshold = Random(3), Fraction(min_jaccard)
-    sets = [{int(random.paretovariate(0.6)) for _ in range(random.randint(1, 16))} for _ in range(70)]
+    sets = [
+        {int(random.paretovariate(0.6)) for _ in range(random.randint(1, 16))} for _ in range(70)
+    ]
     members = [(owner, element, 1) for owner, elements in enumerate(sets) for element in elements]
     found = overlapping_pairs(
         tight_spark.createDataFrame(members, ["owner", "element", "weight"]), min_shared, threshold

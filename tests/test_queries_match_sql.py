@@ -19,7 +19,8 @@ def results(request, setups):
     def run(name, kind):
         return QUERIES[name](*setups[kind]).toArrow()
 
-    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    selected = [item.callspec.params for item in own_tests]
     pool = ThreadPoolExecutor(5)
     yield {(case["name"], case["kind"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

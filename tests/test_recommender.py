@@ -3,8 +3,9 @@
 import pytest
 
 from platewise.operators import catalog, cooccurrence, ratings, recommender, serving
+from platewise.operators.pruned_recommender import approx_recommend_top_k
 from platewise.sources import schemas
-from tests.support import review, rows_of, table
+from tests.support import assert_same_rows, review, rows_of, table
 
 LISTINGS = [
     dict(zip(["business_id", "city", "state", "stars", "categories"], row))
@@ -61,8 +62,8 @@ def test_no_rows_for_k_zero_and_an_error_below(spark):
 
 
 def test_a_candidate_with_a_score_of_zero_is_kept(spark):
-    reviews = table(spark, "reviews", [review("u", "A", 0), review("v", "A", 3), review("v", "B", 3)])
-    best = recommender.recommend_top_k(reviews, inputs(spark)[1])
+    rows = [review("u", "A", 0), review("v", "A", 3), review("v", "B", 3)]
+    best = recommender.recommend_top_k(table(spark, "reviews", rows), inputs(spark)[1])
     assert rows_of(best) == [("u", "B", 0.0)]
 
 
@@ -85,3 +86,9 @@ def test_the_report_drops_businesses_without_a_profile_and_numbers_the_rest(spar
     assert rows_of(report, "id", "userId", "businessId", "stars") == [
         (1, "u2", "B", 3.0), (2, "u3", "A", 3.75),
     ]
+
+
+def test_lists_that_pruning_cuts_short_are_scored_exactly(any_spark):
+    pruned = approx_recommend_top_k(*inputs(any_spark), k=3, per_visitor=1, neighbors=1)
+    exact = recommender.Recommender(*inputs(any_spark)).candidates(3)
+    assert_same_rows(pruned, exact.select(pruned.columns))

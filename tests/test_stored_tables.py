@@ -44,7 +44,7 @@ def test_snapshots_keep_reads_short_and_change_nothing(spark, tmp_path, monkeypa
     assert len({path.rsplit("/", 1)[0] for path in keyed.read().inputFiles()}) == 2
 
 
-def test_feed_parts_in_any_order_and_twice_give_the_same_tables(spark, awkward_dir, lexicon, tmp_path):
+def test_feed_parts_may_come_in_any_order_and_twice(spark, awkward_dir, lexicon, tmp_path):
     dump, lines = read_tables(spark, awkward_dir, "reviews", "review_feed")
     for part in (1, 0, 1):
         reviews = ReviewStore(spark, f"{tmp_path}/reviews")
