@@ -5,7 +5,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators import catalog, search
+from platewise.operators import catalog, cooccurrence, lexicon, search
+from platewise.plans.scratch import materialize, store
 from platewise.sources import files, filesystem, schemas
 
 WORD_BUCKETS = 32
@@ -47,6 +48,34 @@ def read_reviews_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder)
 
 
+def write_item_weights(reviews: DataFrame, folder: str) -> DataFrame:
+    """Store the item-to-item model, and return the stored table."""
+    return store(cooccurrence.item_weights(reviews), folder)
+
+
+def write_token_lemmas(
+    reviews: DataFrame, stop_words: DataFrame, senses: DataFrame, forms: DataFrame, folder: str
+) -> DataFrame:
+    """Store the lemma of every token in the reviews, and return the stored table."""
+    return store(lexicon.token_lemmas(reviews, stop_words, senses, forms), folder)
+
+
+def write_lemma_roles(
+    senses: DataFrame, synsets: DataFrame, hypernyms: DataFrame, tags: DataFrame, folder: str
+) -> DataFrame:
+    """Store the role of every lemma, and return the stored table."""
+    return store(lexicon.lemma_roles(senses, synsets, hypernyms, tags), folder)
+
+
+def read_lexicon(spark: SparkSession, lemma_folder: str, role_folder: str) -> DataFrame:
+    """A lexicon from the two stored lookups, which may have been corrected by hand.
+
+    It knows only the tokens of the reviews from which the lemmas were written.
+    """
+    tokens = spark.read.parquet(lemma_folder).selectExpr("token AS word", "lemma")
+    return materialize(tokens.join(spark.read.parquet(role_folder), "lemma"))
+
+
 def _bucket(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS))
 

@@ -22,18 +22,19 @@ def _records(feed: DataFrame) -> DataFrame:
 
 
 def _classified(feed: DataFrame, fields: dict[str, Column], faults: dict[str, str]) -> DataFrame:
-    """The feed with a `status`, the first of `faults` that holds, and `fields` where it is ok."""
+    """Each line's `status`, the first of `faults` that holds, and its `fields` or its raw text."""
     values = [value.alias(name) for name, value in fields.items()]
     # `inline` makes each field a plain column, so filters on them do not extract it again.
     extracted = F.inline(F.array(F.struct(F.isnull("record").alias("malformed"), *values)))
     cases = " ".join(f"WHEN {test} THEN '{name}'" for name, test in faults.items())
     status = f"CASE WHEN malformed THEN 'malformed' {cases} ELSE '{OK}' END"
     kept = [f"if(status = '{OK}', {name}, NULL) AS {name}" for name in fields]
+    unusable_text = f"if(status = '{OK}', NULL, raw_line) AS raw_line"
     return (
         _records(feed)
         .select(*feed.columns, extracted)
         .withColumn("status", F.expr(status))
-        .selectExpr(*feed.columns, "status", *kept)
+        .selectExpr("line_id", "file_name", "received_at", unusable_text, "status", *kept)
     )
 
 

@@ -40,7 +40,7 @@ def _cluster(points: DataFrame, k: int) -> DataFrame:
     """Weighted k-means. A start that leaves a cluster empty is followed by another."""
     vectors = points.withColumn("features", array_to_vector(F.array(*ASPECTS)))
     for seed in range(MAX_STARTS):
-        model = KMeans(k=k, seed=seed, weightCol="count", maxIter=100, tol=2e-3).fit(vectors)
+        model = KMeans(k=k, seed=seed, weightCol="count", maxIter=100).fit(vectors)
         if all(model.summary.clusterSizes):
             clustered = model.transform(vectors)
             return clustered.select(*points.columns, (F.col("prediction") + 1).alias("segment"))

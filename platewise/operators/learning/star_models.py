@@ -1,15 +1,18 @@
 """What in a review explains its stars."""
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
-from pyspark.ml.regression import LinearRegression
+import pyarrow as pa
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from platewise.functions.fields import has_valid_stars
+from platewise.functions.text import letter_words
 from platewise.operators import aspects
 from platewise.operators.learning import MIDDLE_STARS
 from platewise.operators.tokens import review_texts
+from platewise.plans.scratch import materialize_with
 from platewise.sources.schemas import ASPECTS
 
 HASHED_WORDS = 1 << 16
@@ -23,30 +26,29 @@ def rated_texts(reviews: DataFrame) -> DataFrame:
     return review_texts(reviews.where(has_valid_stars()), "stars")
 
 
-def fit_text_model(training: DataFrame, penalty: float = 3.0) -> PipelineModel:
-    """Ridge regression from the hashed words of `text` to `stars`. It needs no dictionary."""
-    examples = training.select("text", "stars").persist()
-    try:
-        size = examples.count()
-        neutral = examples.sparkSession.range(1).selectExpr(
-            "'' AS text", f"{MIDDLE_STARS}D AS stars"
-        )
-        stages = [
-            RegexTokenizer(inputCol="text", outputCol="words", pattern="[a-z]+", gaps=False),
-            HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_WORDS, binary=True),
-            Normalizer(inputCol="counts", outputCol="features"),
-            LinearRegression(
-                labelCol="stars", regParam=penalty / max(size, 1), standardization=False, maxIter=30
-            ),
-        ]
-        return Pipeline(stages=stages).fit(examples if size else neutral)
-    finally:
-        examples.unpersist()
-
-
-def predict_from_text(model: PipelineModel, texts: DataFrame) -> DataFrame:
+def _with_features(texts: DataFrame) -> DataFrame:
+    """Replace `text` by a unit vector of its hashed words. Nothing in this step is learned."""
+    hashing = HashingTF(inputCol="words", outputCol="hashed", numFeatures=HASHED_WORDS, binary=True)
+    hashed = hashing.transform(texts.withColumn("words", letter_words("text")))
+    scaled = Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
+    return scaled.drop("text", "words", "hashed")
+
+
+def fit_text_model(training: DataFrame, penalty: float = 3.0) -> LinearRegressionModel:
+    """Ridge regression from the words of `text` to `stars`. It needs no dictionary."""
+    examples = _with_features(training.select("text", "stars"))
+    examples, found = materialize_with(examples, size=F.count("*"))
+    if not found["size"]:
+        neutral = F.lit("").alias("text"), F.lit(MIDDLE_STARS).alias("stars")
+        examples = _with_features(training.sparkSession.range(1).select(*neutral))
+    strength = penalty / max(found["size"], 1)
+    ridge = LinearRegression(labelCol="stars", regParam=strength, standardization=False, maxIter=20)
+    return ridge.fit(examples)
+
+
+def predict_from_text(model: LinearRegressionModel, texts: DataFrame) -> DataFrame:
     """`review_id`, `stars` and `predicted_stars`, from 1 to 5."""
-    return model.transform(texts).selectExpr(
+    return model.transform(_with_features(texts)).selectExpr(
         "review_id", "stars", "greatest(1D, least(5D, prediction)) AS predicted_stars"
     )
 
@@ -65,10 +67,9 @@ def aspect_star_regression(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     count, *moments = summary.first()
     terms = ["intercept", *ASPECTS]
     coefficients = (_least_squares(*moments) if count else None) or [None] * len(terms)
-    return reviews.sparkSession.createDataFrame(
-        [(term, value, count) for term, value in zip(terms, coefficients)],
-        "term STRING, coefficient DOUBLE, review_count BIGINT",
-    )
+    fit = pa.table({"term": terms, "coefficient": pa.array(coefficients, pa.float64())})
+    review_count = F.lit(count).cast("long")
+    return reviews.sparkSession.createDataFrame(fit).withColumn("review_count", review_count)
 
 
 def _least_squares(means: list[float], covariances: list[float]) -> list[float] | None:

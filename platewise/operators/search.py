@@ -95,9 +95,10 @@ class Questions:
         self.largest_k = max(found["largest_k"] or 0, 0)
 
     def terms(self) -> DataFrame:
-        """One row for each `word` of each `question`, with its city."""
-        questions = self.searches.where(has_location()).select("question", *LOCATION, "words")
-        return questions.distinct().withColumn("word", F.explode("words")).drop("words")
+        """One row for each `word` of each `question`, with its city and its largest `k`."""
+        searches = self.searches.where(has_location())
+        questions = searches.groupBy("question", *LOCATION, "words").agg(F.max("k").alias("k"))
+        return questions.withColumn("word", F.explode("words")).drop("words")
 
     def vocabulary(self) -> DataFrame:
         """A stored list of all searched words."""
@@ -125,11 +126,16 @@ def best_rated_matches(questions: Questions, local_postings: DataFrame) -> DataF
     those are joined, however common a word is.
     """
     terms = shared(questions.terms())
-    needed = lookup(local_postings, terms.select(_LOCAL_WORD).distinct(), _LOCAL_WORD, "left_semi")
+    depths = terms.groupBy(_LOCAL_WORD).agg(F.max("k").alias("depth"))
+    needed = lookup(local_postings, depths, _LOCAL_WORD)
     leaders = top_n(needed, _LOCAL_WORD, best_rated_first(), questions.largest_k)
-    matches = lookup(terms, leaders, _LOCAL_WORD).select("question", "business_id", "stars")
-    answers = questions.answer(matches.distinct(), best_rated_first())
-    return answers.select("search_id", "rank", "business_id")
+    matches = (
+        lookup(terms, leaders.where("rank <= depth"), _LOCAL_WORD)
+        .where("rank <= k")
+        .select("question", "business_id", "stars")
+        .distinct()
+    )
+    return questions.answer(matches, best_rated_first()).select("search_id", "rank", "business_id")
 
 
 def search_batch(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platewise import settings
 from platewise.plans.scratch import materialize
-from platewise.plans.sizing import is_small, reads_at_most, task_count
+from platewise.plans.sizing import fits_broadcast, is_small, shared, task_count
 
 # This bounds the broadcast list of salted keys. A key that misses the list is joined unsalted
 # and holds less than a ten-thousandth of the rows.
@@ -31,9 +31,10 @@ def lookup(
 
     The rows of a hot key are dealt into as many lanes as they need tasks, and the table's rows
     for that key are copied to every lane. Other keys keep one lane, so the table hardly grows.
+    None of this is needed if the facts are few, or the table so small that Spark will broadcast it.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(table if facts.isStreaming else facts):
+    if (not facts.isStreaming and is_small(facts)) or fits_broadcast(table):
         return facts.join(table, keys, how)
     if facts.isStreaming:
         facts, table = (side.withColumn("_lanes", F.lit(STREAM_LANES)) for side in (facts, table))
@@ -61,7 +62,7 @@ def lookup_stored(
     facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """`lookup` in a table read straight from files, which is broadcast if they are small."""
-    if reads_at_most(table, settings.BROADCAST_BYTES.of(table)):
+    if fits_broadcast(table):
         return facts.join(F.broadcast(table), on, how)
     return lookup(facts, table, on, how)
 
@@ -78,7 +79,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     both = left.select(*keys, F.lit(True).alias("_left")).unionByName(
         right.select(*keys, F.lit(False).alias("_left"))
     )
-    grids = (
+    grids = shared(
         both.groupBy(keys)
         .agg(
             F.expr(f"greatest(ceil(count_if(_left) / {side}), 1) AS _rows"),

@@ -10,7 +10,7 @@ from platewise.sources import filesystem
 MOST_FILES_MEASURED = 1_000
 
 
-def reads_at_most(frame: DataFrame, limit: int) -> bool:
+def _reads_at_most(frame: DataFrame, limit: int) -> bool:
     """Whether the files behind a frame hold at most `limit` bytes. Unknown sizes do not."""
     files = frame.inputFiles()
     if not 0 < len(files) <= MOST_FILES_MEASURED:
@@ -19,7 +19,11 @@ def reads_at_most(frame: DataFrame, limit: int) -> bool:
 
 
 def is_small(frame: DataFrame) -> bool:
-    return reads_at_most(frame, settings.SMALL_INPUT_BYTES.of(frame))
+    return _reads_at_most(frame, settings.SMALL_INPUT_BYTES.of(frame))
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    return _reads_at_most(frame, settings.BROADCAST_BYTES.of(frame))
 
 
 def task_count(frame: DataFrame) -> int:

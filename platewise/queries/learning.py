@@ -1,6 +1,6 @@
 """Learned models. Those that predict are saved first and applied from the saved copy."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators.biases import valid_ratings
@@ -43,7 +43,7 @@ def stars_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     early, late = map(star_models.rated_texts, _early_and_late(spark, data_dir))
     folder = scratch_path(spark, "text-model")
     star_models.fit_text_model(early).save(folder)
-    return star_models.predict_from_text(PipelineModel.load(folder), late)
+    return star_models.predict_from_text(LinearRegressionModel.load(folder), late)
 
 
 def aspect_star_regression(spark: SparkSession, data_dir: str) -> DataFrame:

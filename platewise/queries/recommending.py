@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.jobs import publish
 from platewise.operators import (
     biases,
     cooccurrence,
@@ -12,7 +13,7 @@ from platewise.operators import (
     ratings,
     recommender,
 )
-from platewise.plans.scratch import materialize, scratch_path, store
+from platewise.plans.scratch import materialize, scratch_path
 from platewise.queries.inputs import HOLDOUT_FROM, reviews_and_businesses
 from platewise.sources.tables import read_table
 
@@ -58,8 +59,8 @@ def rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored item-to-item model: co-occurrence counts and their weights."""
-    weights = cooccurrence.item_weights(read_table(spark, data_dir, "reviews"))
-    return store(weights, scratch_path(spark, "item-weights"))
+    reviews = read_table(spark, data_dir, "reviews")
+    return publish.write_item_weights(reviews, scratch_path(spark, "item-weights"))
 
 
 def eligible_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.jobs import publish
 from platewise.operators import aspect_reports, aspects, lexicon, tokens, words
-from platewise.plans.scratch import scratch_path, store
+from platewise.plans.scratch import scratch_path
 from platewise.queries.inputs import (
     lexicon_of,
     profiles_of,
@@ -45,7 +46,7 @@ def business_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lookup from every token in the reviews to its dictionary form."""
     tables = read_tables(spark, data_dir, "reviews", "stop_words", "lex_senses", "lex_forms")
-    return store(lexicon.token_lemmas(*tables), scratch_path(spark, "token-lemmas"))
+    return publish.write_token_lemmas(*tables, scratch_path(spark, "token-lemmas"))
 
 
 def hypernym_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def hypernym_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 def lemma_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lookup from every lemma to its role in aspect scoring."""
     tables = read_tables(spark, data_dir, "lex_senses", "lex_synsets", "lex_hypernyms", "lex_tags")
-    return store(lexicon.lemma_roles(*tables), scratch_path(spark, "lemma-roles"))
+    return publish.write_lemma_roles(*tables, scratch_path(spark, "lemma-roles"))
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

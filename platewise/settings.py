@@ -21,7 +21,7 @@ class Setting:
 # Input that one task could join alone, so that looking for hot keys would not pay.
 SMALL_INPUT_BYTES = Setting("spark.platewise.smallInputBytes", 256 << 20)
 # The largest stored table that is broadcast.
-BROADCAST_BYTES = Setting("spark.platewise.broadcastBytes", 16 << 20)
+BROADCAST_BYTES = Setting("spark.platewise.broadcastBytes", 10 << 20)
 # Rows of one join key that one task takes; a key with more is salted.
 ROWS_PER_TASK = Setting("spark.platewise.rowsPerTask", 1_000_000)
 # Rows per side of the squares into which a large group is cut when its rows are paired.

@@ -10,10 +10,11 @@ from pyspark.errors import PySparkException
 from platewise import cli
 from platewise.jobs import batch, publish
 from platewise.jobs.chain import run_chain
+from platewise.operators.aspects import aspect_profile
 from platewise.sources import files, schemas
-from platewise.sources.tables import read_table
+from platewise.sources.tables import WordTables, read_table
 from tests.awkward_data import NAMES
-from tests.support import review, rows_of, table
+from tests.support import assert_same_rows, defined_result, review, rows_of, table
 from tests.test_recommender import LISTINGS, RATINGS
 
 
@@ -51,7 +52,8 @@ def reviews(tmp_path):
 
 
 def test_csv_keeps_awkward_strings_and_tells_null_from_empty(spark, tmp_path):
-    rows = [(value, number) for number, value in enumerate([*NAMES, "\r", '"', '\\"', "\t", "a\n"])]
+    values = [*NAMES, "\r", '"', '""', '\\"', "\t", "a\n", "a\0b", "\0", "\ufeffa", "\u2028", "\\"]
+    rows = [(value, number) for number, value in enumerate(values)]
     folder, schema = f"{tmp_path}/out", "value STRING, number INT"
     files.write_csv(spark.createDataFrame(rows, schema), folder, order=["number"])
     assert sorted(rows_of(files.read_csv(spark, folder, schema)), key=lambda row: row[1]) == rows
@@ -144,7 +146,7 @@ def test_the_chain_checks_its_inputs_before_writing(spark, businesses, empty_dir
 
 
 def test_rerunning_a_state_replaces_only_its_folders(spark, tmp_path):
-    states = {"A": "Q/A", "B": "007", "C": "new"}
+    states = {"A": "Q/Ä ", "B": "007", "C": "new"}
     listings = [
         {"business_id": name, "state": state, "categories": "Restaurant"}
         for name, state in states.items()
@@ -156,10 +158,10 @@ def test_rerunning_a_state_replaces_only_its_folders(spark, tmp_path):
 
     folder = f"{tmp_path}/by-state"
     write("AB", "2020-01-01")
-    write("ABC", "2021-01-01", state="Q/A")
+    write("ABC", "2021-01-01", state="Q/Ä ")
     write("ABC", "", state="new")
     assert rows_of(publish.read_reviews_by_state(spark, folder), "state", "year") == [
-        ("007", "2020"), ("Q/A", "2021"), ("new", "unknown"),
+        ("007", "2020"), ("Q/Ä ", "2021"), ("new", "unknown"),
     ]
 
 
@@ -173,3 +175,12 @@ def test_one_word_is_looked_up_without_the_rest_of_the_index(spark, awkward_dir,
         if part.parent.name != f"bucket={bucket}":
             part.write_text("unreadable")
     assert rows_of(publish.read_keyword_index(spark, str(folder), "sushi!")) == expected
+
+
+def test_the_stored_lookups_serve_as_a_lexicon(spark, awkward_dir, tmp_path):
+    dump, words = read_table(spark, awkward_dir, "reviews"), WordTables.read(spark, awkward_dir)
+    lemmas, roles = f"{tmp_path}/lemmas", f"{tmp_path}/roles"
+    publish.write_token_lemmas(dump, words.stop_words, words.senses, words.forms, lemmas)
+    publish.write_lemma_roles(words.senses, words.synsets, words.hypernyms, words.tags, roles)
+    profiles = aspect_profile(dump, publish.read_lexicon(spark, lemmas, roles))
+    assert_same_rows(profiles, defined_result(awkward_dir, "aspect_profile"))
