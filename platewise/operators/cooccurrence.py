@@ -144,6 +144,7 @@ class CooccurrenceModel:
         histories = self.visits.where("long_history AND NOT busy").selectExpr(
             "business_id", "'u' || user_id AS feature", "n AS scale"
         )
+        # No key of this join is large, since busy businesses are left out on both sides.
         overlaps = (
             visits.where("NOT busy")
             .join(histories, "business_id")

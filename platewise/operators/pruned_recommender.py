@@ -1,9 +1,9 @@
-"""Recommendations from a pruned item model, at a constant cost per rating.
+"""Recommendations from a pruned item model, at a cost that does not grow with a city's size.
 
-The exact recommender pays for a long history with its square, and for a very popular business with
-a whole city of candidates for most residents. Yet nearly all of those terms are tiny, because they
-are divided by a large row total. Keeping only the strongest neighbors (Deshpande and Karypis, ACM
-TOIS 2004) changes few lists.
+A very popular business, or a user who goes everywhere, makes a whole city a candidate for most of
+its residents. Yet nearly all of those terms are tiny, because they are divided by a large row
+total. Keeping only the strongest neighbors (Deshpande and Karypis, ACM TOIS 2004) changes few
+lists.
 """
 
 from pyspark.sql import DataFrame
@@ -33,7 +33,7 @@ def approx_recommend_top_k(
     """Nearly the best `k` candidates of each user, with `rank` and an estimated `score`.
 
     In each city a visitor vouches only for the `per_visitor` businesses to which their ratings
-    matter most, and a business keeps only its strongest `neighbors`. A user whose list may have
+    matter most, and a feature keeps only its strongest `neighbors`. A user whose list may have
     come out short for that reason is scored exactly, so every list has its full length.
     """
     matrix = lookup(shared(rating_matrix(reviews)), locations(businesses), "business_id", "left")
@@ -47,15 +47,13 @@ def approx_recommend_top_k(
             *VISIT, *LOCATION, "n / row_total AS share"
         )
     )
+    tastes = model.tastes(served, ["market"]).select("user_id", "market.*", "feature", "weight")
+    tastes = shared(tastes)
 
     strongest_first = [F.desc("share"), F.desc("business_id")]
     vouched = top_n(shares, ["user_id", *LOCATION], strongest_first, per_visitor)
-    sources = model.visits.selectExpr("user_id", "business_id AS feature", "n AS scale")
-    weights = _weights(lookup(spread(sources), vouched, "user_id"))
+    weights = _weights(lookup(spread(model.visitor_features()), vouched, "user_id"))
     weights = top_n(weights, _LOCAL_FEATURE, strongest_first, neighbors)
-    tastes = served.selectExpr(
-        "user_id", "market.*", "business_id AS feature", "star_sum AS weight"
-    )
     lists = materialize(_best(lookup(spread(tastes), weights, _LOCAL_FEATURE), served, k))
 
     city_sizes = totals.groupBy(F.struct(*LOCATION).alias("market")).count()
@@ -64,8 +62,8 @@ def approx_recommend_top_k(
     short = users.join(lists.where(F.col("rank") == k), "user_id", "left_anti")
     short = materialize(short.join(pruned_cities, "market", "left_semi").select("user_id"))
     if not short.isEmpty():
-        their_visits = shared(lookup(served, short, "user_id", "left_semi"))
-        exact = _exact_lists(model, shares, their_visits, k)
+        theirs = (lookup(rows, short, "user_id", "left_semi") for rows in (tastes, served))
+        exact = _exact_lists(model, shares, *theirs, k)
         lists = lists.join(short, "user_id", "left_anti").unionByName(exact)
     return lists.select("user_id", "rank", "business_id", "score")
 
@@ -88,11 +86,10 @@ def _best(terms: DataFrame, visits: DataFrame, k: int) -> DataFrame:
 
 
 def _exact_lists(
-    model: CooccurrenceModel, shares: DataFrame, visits: DataFrame, k: int
+    model: CooccurrenceModel, shares: DataFrame, tastes: DataFrame, visits: DataFrame, k: int
 ) -> DataFrame:
-    """The true lists of the few users with these `visits`, from only the weights they need."""
-    tastes = model.tastes(visits, ["market"])
-    tastes = shared(tastes.select("user_id", "market.*", "feature", "weight"))
+    """The true lists of a few users, from only the weights that their `tastes` need."""
+    tastes = materialize(tastes)
     needed = tastes.select("feature").distinct()
     sources = lookup(model.visitor_features(), needed, "feature", "left_semi")
     weights = shared(_weights(lookup(shares, sources, "user_id")))

@@ -1,7 +1,7 @@
 """The dense arithmetic inside one matrix tile. Spark cuts, routes and combines the tiles."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,9 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Matrix cells handled at a time, so that the intermediate arrays stay in the processor's cache.
+CELLS_PER_STEP = 1 << 16
+
 MATCH_SCHEMA = pa.schema(
     [
         ("city", pa.string()),
@@ -35,50 +38,36 @@ def jaccard(product, subject_norm, target_norm):
 
 
 def score_tile(
-    tastes: pa.Table, traits: pa.Table, shelf_width: int, k: int | None, measure: Callable
+    block: pa.Table, traits: pa.Table, shelf_width: int, k: int | None, measure: Callable
 ) -> pa.Table:
     """Multiply one block of subjects by one shelf of businesses and keep each subject's best."""
     shelf = traits.filter(traits["labels"].is_valid())
     traits = traits.filter(traits["labels"].is_null())
-    if not (len(tastes) and len(traits) and len(shelf)):
+    if not (len(block) and len(traits) and len(shelf)):
         return MATCH_SCHEMA.empty_table()
-    labels = shelf["labels"][0].values
     slots = shelf["slots"][0].values.to_numpy()
     positions = shelf["shelf"][0].as_py() * shelf_width + slots.astype(np.int64)
-
+    target_norm = shelf["values"][0].values.to_numpy()
     features, matrix = _trait_matrix(traits, slots)
-    subjects = tastes["subject"].combine_chunks().dictionary_encode()
-    subject = subjects.indices.to_numpy()
-    feature = pc.index_in(tastes["feature"], features).fill_null(len(features)).to_numpy()
-    weight = tastes["weight"].to_numpy()
-    products = _weighted_row_sums(matrix, feature, weight, subject)
 
-    # A shared feature makes a match even if its weight is zero or cancels another.
-    matched = products != 0
-    doubtful = np.flatnonzero(weight <= 0)
-    if len(doubtful):
-        affected, group = np.unique(subject[doubtful], return_inverse=True)
-        reach = _weighted_row_sums(np.abs(matrix), feature[doubtful], np.ones(len(group)), group)
-        matched[affected] |= reach > 0
+    tastes = pa.Table.from_struct_array(block["tastes"][0].values)
+    feature = pc.index_in(tastes["feature"], features).fill_null(len(features)).to_numpy()
     own = pc.index_in(tastes["own_position"], pa.array(positions)).fill_null(-1).to_numpy()
-    matched[subject[own >= 0], own[own >= 0]] = False
-
-    subject_norm = np.empty((len(products), 1))
-    subject_norm[subject, 0] = tastes["subject_norm"].to_numpy()
-    scores = measure(products, subject_norm, shelf["values"][0].values.to_numpy())
-    if k is not None and k < len(labels):
-        matched &= _best_per_row(np.where(matched, scores, -np.inf), k)
-    row, column = np.nonzero(matched)
-    fields = [
-        pa.repeat(shelf["city"][0], len(row)),
-        pa.repeat(shelf["state"][0], len(row)),
-        subjects.dictionary.take(row),
-        labels.take(column),
-        positions[column],
-        products[row, column],
-        scores[row, column],
-    ]
-    return pa.table(fields, schema=MATCH_SCHEMA)
+    weight, subject_norm = tastes["weight"].to_numpy(), tastes["subject_norm"].to_numpy()
+
+    found = []
+    for entries in _entries_by_subject(tastes["subject"], CELLS_PER_STEP // len(slots)):
+        products, matched = _multiply(weight[entries], matrix[feature[entries]])
+        row, entry = np.nonzero(own[entries] >= 0)
+        matched[row, own[entries[row, entry]]] = False
+        scores = measure(products, subject_norm[entries[:, :1]], target_norm)
+        row, column = _best_matches(scores, matched, k)
+        found.append((entries[row, 0], column, products[row, column], scores[row, column]))
+
+    entry, column, product, score = map(np.concatenate, zip(*found))
+    city = [pa.repeat(shelf[name][0], len(entry)) for name in ("city", "state")]
+    pairs = [tastes["subject"].take(entry), shelf["labels"][0].values.take(column)]
+    return pa.table([*city, *pairs, positions[column], product, score], schema=MATCH_SCHEMA)
 
 
 def _trait_matrix(traits: pa.Table, slots: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -96,27 +85,42 @@ def _trait_matrix(traits: pa.Table, slots: np.ndarray) -> tuple[pa.Array, np.nda
     return features.dictionary, sums.reshape(-1, width)
 
 
-def _weighted_row_sums(
-    matrix: np.ndarray, row: np.ndarray, weight: np.ndarray, group: np.ndarray
-) -> np.ndarray:
-    """For each group, the sum of its weighted matrix rows. Groups of one size go together."""
-    sizes = np.bincount(group)
-    members = np.argsort(group, kind="stable")
+def _entries_by_subject(subjects: pa.ChunkedArray, per_step: int) -> Iterator[np.ndarray]:
+    """Rectangles of about `per_step` row numbers, with all rows of one subject on one line."""
+    subject = subjects.combine_chunks().dictionary_encode().indices.to_numpy()
+    sizes = np.bincount(subject)
+    rows = np.argsort(subject, kind="stable")
     starts = np.cumsum(sizes) - sizes
-    sums = np.empty((len(sizes), matrix.shape[1]))
     for size in np.unique(sizes):
-        groups = np.flatnonzero(sizes == size)
-        entries = members[starts[groups, None] + np.arange(size)]
-        sums[groups] = np.einsum("ge,gec->gc", weight[entries], matrix[row[entries]])
-    return sums
-
-
-def _best_per_row(scores: np.ndarray, k: int) -> np.ndarray:
-    """Mark the `k` highest scores of each row. Among equals the later columns win."""
-    cutoff = np.partition(scores, -k, axis=1)[:, [-k]]
-    above, tied = scores > cutoff, scores == cutoff
-    tied_from_here_on = np.cumsum(tied[:, ::-1], axis=1, dtype=np.int32)[:, ::-1]
-    return above | (tied & (tied_from_here_on <= k - above.sum(axis=1, keepdims=True)))
+        lines = rows[starts[sizes == size, None] + np.arange(size)]
+        height = max(1, per_step // size)
+        yield from np.split(lines, range(height, len(lines), height))
+
+
+def _multiply(weights: np.ndarray, traits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each subject's weighted sum of trait rows, and where any of those rows has a value."""
+    products = np.einsum("sf,sfb->sb", weights, traits)
+    matched = products != 0
+    # A shared feature makes a match even if its weight is zero or cancels another.
+    doubtful = (weights <= 0).any(axis=1) & ~matched.all(axis=1)
+    matched[doubtful] = traits[doubtful].any(axis=1)
+    return products, matched
+
+
+def _best_matches(scores: np.ndarray, matched: np.ndarray, k: int | None) -> tuple:
+    """Rows and columns of each row's `k` best matches. Among equals the later column wins."""
+    height, width = scores.shape
+    if k is None or k >= width:
+        return np.nonzero(matched)
+    remaining = np.ascontiguousarray(np.where(matched, scores, -np.inf)[:, ::-1])
+    rows = np.arange(height)
+    picks = np.empty((height, k), np.int64)
+    for place in range(k):
+        best = remaining.argmax(axis=1)
+        picks[:, place] = np.where(remaining[rows, best] > -np.inf, width - 1 - best, -1)
+        remaining[rows, best] = -np.inf
+    row, place = np.nonzero(picks >= 0)
+    return row, picks[row, place]
 
 
 def eliminate_block(strips: pa.Table, pivot: int, shelf_width: int, side: int) -> pa.Table:

@@ -17,6 +17,7 @@ from platewise import settings
 from platewise.plans import kernels
 from platewise.plans.joins import each_below, lookup
 from platewise.plans.ranking import numbered, top_n
+from platewise.plans.scratch import materialize
 from platewise.plans.sizing import shared
 from platewise.sources.schemas import LOCATION
 
@@ -81,35 +82,24 @@ def _match_in_tiles(
     tastes: DataFrame, traits: DataFrame, targets: DataFrame, k: int | None, measure: Callable
 ) -> DataFrame:
     width = settings.SHELF_WIDTH.of(tastes)
-    blocks = F.ceil(F.count("*") / settings.TILE_ROWS.of(tastes))
-    block_counts = tastes.groupBy(LOCATION).agg(blocks.alias("blocks"))
-    last_shelf = F.expr(f"max(position) div {width}")
-    shelf_counts = targets.groupBy(LOCATION).agg((last_shelf + 1).alias("shelves"))
-
-    blocked = lookup(tastes, block_counts.join(shelf_counts, LOCATION), LOCATION)
-    blocked = shared(blocked.withColumn("block", F.expr("pmod(xxhash64(subject), blocks)")))
-    left = blocked.withColumn("shelf", each_below("shelves")).selectExpr(
-        *_TILE, "subject", "subject_norm", "feature", "double(weight) AS weight", "own_position"
+    grids = materialize(_grid_sizes(tastes, targets))
+
+    # A block travels to each shelf as a single row, which is far cheaper than its rows one by one.
+    taste = F.expr("struct(subject, subject_norm, feature, double(weight) AS weight, own_position)")
+    blocks = (
+        lookup(tastes, grids, LOCATION)
+        .groupBy(*LOCATION, "shelves", F.expr("pmod(xxhash64(subject), blocks) AS block"))
+        .agg(F.collect_list(taste).alias("tastes"))
     )
+    left = blocks.withColumn("shelf", each_below("shelves")).select(*_TILE, "tastes")
 
     # A tile receives only the features that its block uses, and one row naming its businesses.
-    used = blocked.select(*LOCATION, "feature", "block").distinct()
+    feature = F.explode_outer(F.array_distinct("tastes.feature")).alias("feature")
+    used = blocks.select(*LOCATION, "block", feature)
     routed = lookup(traits, used, [*LOCATION, "feature"])
-    entry = F.expr(f"struct(int(position % {width}) AS slot, business_id, target_norm)")
-    shelves = (
-        targets.groupBy(*LOCATION, F.expr(f"position div {width}").alias("shelf"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .join(block_counts, LOCATION)
-        .withColumn("block", each_below("blocks"))
-        .selectExpr(
-            *_TILE,
-            "entries.slot AS slots",
-            "CAST(entries.target_norm AS ARRAY<DOUBLE>) AS values",
-            "entries.business_id AS labels",
-        )
-    )
+    labels = _shelf_labels(targets).join(grids, LOCATION).withColumn("block", each_below("blocks"))
     right = routed.select(*_TILE, "feature", "scale", "slots", "values").unionByName(
-        shelves, allowMissingColumns=True
+        labels.drop("blocks", "shelves"), allowMissingColumns=True
     )
     return (
         _by_tile(left)
@@ -121,6 +111,34 @@ def _match_in_tiles(
     )
 
 
+def _grid_sizes(tastes: DataFrame, targets: DataFrame) -> DataFrame:
+    """The number of `blocks` and of `shelves` in each city that has both."""
+    rows = tastes.select(LOCATION).unionByName(
+        targets.select(*LOCATION, "position"), allowMissingColumns=True
+    )
+    blocks = f"ceil(count_if(position IS NULL) / {settings.TILE_ROWS.of(rows)}) AS blocks"
+    shelves = f"max(position) div {settings.SHELF_WIDTH.of(rows)} + 1 AS shelves"
+    sizes = rows.groupBy(LOCATION).agg(F.expr(blocks), F.expr(shelves))
+    return sizes.where("blocks > 0 AND shelves > 0")
+
+
+def _shelf_labels(targets: DataFrame) -> DataFrame:
+    """Per shelf, its occupied `slots` with their business ids as `labels` and norms as `values`."""
+    width = settings.SHELF_WIDTH.of(targets)
+    entry = F.expr(f"struct(int(position % {width}) AS slot, business_id, target_norm)")
+    return (
+        targets.groupBy(*LOCATION, F.expr(f"position div {width}").alias("shelf"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .selectExpr(
+            *LOCATION,
+            "shelf",
+            "entries.slot AS slots",
+            "CAST(entries.target_norm AS ARRAY<DOUBLE>) AS values",
+            "entries.business_id AS labels",
+        )
+    )
+
+
 def _by_tile(side: DataFrame) -> GroupedData:
     # A leading hash lets the sort tell most tiles apart without comparing city names.
     side = side.withColumn("tile_hash", F.xxhash64(*_TILE))

@@ -24,13 +24,20 @@ _STATE_STORE = {
 
 
 def read_stream(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    files_per_batch: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """The Parquet files that land in `folder`, as a stream with the schema of `table`."""
-    reader = spark.readStream.schema(schemas.TABLES[table])
+    """The Parquet or JSON files that land in `folder`, as a stream with the schema of `table`."""
+    schema = schemas.TABLES[table]
+    if (table, file_format) == ("reviews", "json"):
+        schema = schemas.review_schema(stars="DOUBLE")
+    reader = spark.readStream.format(file_format).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.load(folder)
 
 
 def replay(spark: SparkSession, folder: str, table: str, batches: int = 3) -> DataFrame:

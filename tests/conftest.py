@@ -21,8 +21,8 @@ TIGHT_LIMITS = {
     settings.SHELVES_PER_BLOCK: 2,
     settings.INLINE_WORDS: 3,
 }
-# Many short queries gain nothing from the optimizing compiler.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Thousands of short queries fill the JVM's default code cache.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xms4g -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=1g"
 
 
 @pytest.fixture(scope="session")
@@ -32,7 +32,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",

@@ -1,5 +1,6 @@
 """Streaming jobs give their defined result across a crash, a replayed batch and late rows."""
 
+import json
 from datetime import timedelta
 from pathlib import Path
 
@@ -104,3 +105,14 @@ def test_a_stream_joins_a_table_that_is_too_large_to_broadcast(tight_spark, awkw
     assert_same_rows(job.result(), defined_result(awkward_dir, "stream_restaurant_reviews"))
     statuses = defined_result(awkward_dir, "review_feed_parse")["status"].to_pylist()
     assert job.quarantine().count() == len(statuses) - statuses.count("ok")
+
+
+def test_reviews_may_arrive_as_json_lines_with_decimal_stars(spark, lexicon, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for name, stars in {"first": 5.0, "second": 3}.items():
+        line = json.dumps(review("u", "A", stars, "good pizza"))
+        (tmp_path / "landing" / f"{name}.json").write_text(line)
+    job = reviews.AspectProfileStream(spark, f"{tmp_path}/job")
+    job.start(read_stream(spark, f"{tmp_path}/landing", "reviews", 1, "json"), lexicon)
+    job.wait()
+    assert rows_of(job.result(), "review_count", "ave_stars", "food") == [(2, 4.0, 2.0)]
