@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from platewise import settings
 from platewise.plans.joins import lookup, tiled_join
 from platewise.plans.ranking import numbered, top_n
-from platewise.plans.scratch import materialize
+from platewise.plans.scratch import materialize, materialize_with
 from platewise.plans.sizing import shared
 
 
@@ -25,96 +25,103 @@ def overlapping_pairs(
     agree in the columns `within` are compared. The result has those columns, `owner_a` before
     `owner_b`, `shared`, `jaccard`, and `product`, the sum of weight products over common elements.
 
-    This is prefix filtering (Chaudhuri et al., ICDE 2006). A set that needs r common elements can
-    hold back its r - 1 most common ones, since every qualifying partner still meets it through
-    another. Held-back elements are then looked up for just the pairs that can still qualify.
+    Sets are joined on their elements as long as a row meets only a few others on average. Beyond
+    that, prefix filtering takes over (Chaudhuri et al., ICDE 2006): a set that needs r common
+    elements holds back its r - 1 most common ones, since every qualifying partner still meets it
+    through another. Held-back elements are then looked up for the pairs that can still qualify.
     """
-    scope = list(within)
-    pair = [*scope, "owner_a", "owner_b"]
-    part, whole = min_jaccard.numerator, min_jaccard.denominator
-
-    def qualifies(count: str) -> str:
-        return f"{count} >= {min_shared} AND ({count}) * {part + whole} >= sizes * {part}"
-
-    rows = _with_sizes(members, scope, min_shared)
-    common = rows.where(F.col("frequency") > settings.COMMON_ELEMENT.of(rows))
-    held = shared(_held_back(common, scope, min_shared, min_jaccard))
-    met = _meetings(rows, held, scope, min_jaccard)
-    met = materialize(met.where(qualifies("shared + held")))
-
-    # Pairing covered the elements before the earlier of the two cuts. The set with that cut holds
-    # back all of its other elements, so only they remain to be looked up in its partner.
-    open_pairs = met.where("held > 0").selectExpr(
-        *pair,
-        "sizes",
-        "if(a_cuts_first, owner_a, owner_b) AS owner",
-        "if(a_cuts_first, owner_b, owner_a) AS partner",
-    )
-    owner = [*scope, "owner"]
-    probes = lookup(open_pairs, held.select(*owner, "element", "weight"), owner)
-    in_partner = common.selectExpr(*scope, "owner AS partner", "element", "weight AS other_weight")
-    found = lookup(shared(probes), in_partner, [*scope, "partner", "element"]).selectExpr(
-        *pair, "sizes", "1L AS shared", "weight * other_weight AS product"
-    )
-    return (
-        met.select(*pair, "sizes", "shared", "product")
-        .unionByName(found)
-        .groupBy(*pair, "sizes")
-        .agg(F.sum("shared").alias("shared"), F.sum("product").alias("product"))
-        .where(qualifies("shared"))
-        .selectExpr(*pair, "shared", "shared / (sizes - shared) AS jaccard", "product")
-    )
-
-
-def _with_sizes(members: DataFrame, scope: list[str], min_shared: int) -> DataFrame:
-    """The rows that can matter, with their set's `size` and their element's `frequency`."""
-    members = shared(members)
-    sizes = members.groupBy(*scope, "owner").agg(F.count("*").alias("size"))
-    frequencies = members.groupBy(*scope, "element").agg(F.count("*").alias("frequency"))
-    sized = lookup(members, sizes.where(F.col("size") >= min_shared), [*scope, "owner"])
-    shareable = frequencies.where("frequency > 1")
-    return materialize(lookup(shared(sized), shareable, [*scope, "element"]))
-
-
-def _held_back(
-    common: DataFrame, scope: list[str], min_shared: int, min_jaccard: Fraction
-) -> DataFrame:
-    owner = [*scope, "owner"]
-    most_common_first = [F.desc("frequency"), F.desc("element")]
-    if not min_jaccard:
-        return top_n(common, owner, most_common_first, min_shared - 1)
-    return numbered(common, owner, most_common_first, "rank").where(
-        f"rank < {min_shared} OR rank * {min_jaccard.denominator} < size * {min_jaccard.numerator}"
-    )
+    return _OverlapJoin(min_shared, min_jaccard, within).run(members)
+
+
+class _OverlapJoin:
+    def __init__(self, min_shared: int, min_jaccard: Fraction, within: Sequence[str]):
+        self.min_shared = min_shared
+        self.part, self.whole = min_jaccard.numerator, min_jaccard.denominator
+        self.owner = [*within, "owner"]
+        self.element = [*within, "element"]
+        self.pair = [*within, "owner_a", "owner_b"]
+
+    def run(self, members: DataFrame) -> DataFrame:
+        limit = settings.COMMON_ELEMENT.of(members)
+        rows, found = materialize_with(self._with_sizes(members), met=F.avg("frequency"))
+        if (found["met"] or 0) <= limit:
+            overlaps = self._count(self._meet(rows))
+        else:
+            overlaps = self._count_by_prefixes(rows, rows.where(F.col("frequency") > limit))
+        return overlaps.where(self._is_enough("shared")).selectExpr(
+            *self.pair, "shared", "shared / (sizes - shared) AS jaccard", "product"
+        )
 
+    def _is_enough(self, overlap: str) -> str:
+        """Both thresholds in whole numbers, for two sets whose sizes add up to `sizes`."""
+        similar = f"({overlap}) * {self.part + self.whole} >= sizes * {self.part}"
+        return f"{overlap} >= {self.min_shared} AND {similar}"
+
+    def _with_sizes(self, members: DataFrame) -> DataFrame:
+        """The rows that can matter, with their set's `size` and their element's `frequency`."""
+        members = shared(members)
+        sizes = members.groupBy(self.owner).agg(F.count("*").alias("size"))
+        frequencies = members.groupBy(self.element).agg(F.count("*").alias("frequency"))
+        sized = lookup(members, sizes.where(F.col("size") >= self.min_shared), self.owner)
+        return lookup(shared(sized), frequencies.where("frequency > 1"), self.element)
+
+    def _meet(self, rows: DataFrame, *carried: str) -> DataFrame:
+        """One row per element of `rows` that two sets of comparable size have in common."""
+        columns = ["owner", "weight", "size", *carried]
+        a, b = (
+            rows.selectExpr(*self.element, *(f"{name} AS {name}_{side}" for name in columns))
+            for side in "ab"
+        )
+        smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+        return (
+            tiled_join(a, b, self.element)
+            .where("owner_a < owner_b")
+            .where(smaller * self.whole >= larger * self.part)
+            .selectExpr(
+                "*", "size_a + size_b AS sizes", "1L AS shared", "weight_a * weight_b AS product"
+            )
+        )
 
-def _meetings(
-    rows: DataFrame, held: DataFrame, scope: list[str], min_jaccard: Fraction
-) -> DataFrame:
-    """The pairs of comparable size that share an element which neither holds back."""
-    cuts = held.groupBy(*scope, "owner").agg(
-        F.count("*").alias("held"), F.expr("min(struct(frequency, element)) AS cut")
-    )
-    prefixes = lookup(rows, cuts, [*scope, "owner"], "left").fillna(0, ["held"])
-    prefixes = materialize(prefixes.where("held = 0 OR struct(frequency, element) < cut"))
-
-    def side(suffix: str) -> DataFrame:
-        own = (f"{name} AS {name}_{suffix}" for name in ("owner", "weight", "size", "held", "cut"))
-        return prefixes.selectExpr(*scope, "element", *own)
-
-    comparable = (
-        f"least(size_a, size_b) * {min_jaccard.denominator} >= "
-        f"greatest(size_a, size_b) * {min_jaccard.numerator}"
-    )
-    return (
-        tiled_join(side("a"), side("b"), [*scope, "element"])
-        .where(f"owner_a < owner_b AND {comparable}")
-        .selectExpr(
+    def _count(self, meetings: DataFrame, *carried: str) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("shared", "product"))
+        return meetings.groupBy(*self.pair, "sizes", *carried).agg(*totals)
+
+    def _held_back(self, common: DataFrame) -> DataFrame:
+        most_common_first = [F.desc("frequency"), F.desc("element")]
+        if not self.part:
+            return top_n(common, self.owner, most_common_first, self.min_shared - 1)
+        ranked = numbered(common, self.owner, most_common_first, "rank")
+        return ranked.where(f"rank < {self.min_shared} OR rank * {self.whole} < size * {self.part}")
+
+    def _count_by_prefixes(self, rows: DataFrame, common: DataFrame) -> DataFrame:
+        held = shared(self._held_back(common))
+        cuts = held.groupBy(self.owner).agg(
+            F.count("*").alias("held"), F.expr("min(struct(frequency, element)) AS cut")
+        )
+        prefixes = lookup(rows, cuts, self.owner, "left").fillna(0, ["held"])
+        prefixes = materialize(prefixes.where("held = 0 OR struct(frequency, element) < cut"))
+
+        # Meetings cover the elements before the earlier of two cuts. The set with that cut holds
+        # back all of its other elements, so only they remain to be looked up in its partner.
+        meetings = self._meet(prefixes, "held", "cut").selectExpr(
             "*",
-            "size_a + size_b AS sizes",
             "coalesce(cut_a <= cut_b, held_b = 0) AS a_cuts_first",
             "if(a_cuts_first, held_a, held_b) AS held",
         )
-        .groupBy(*scope, "owner_a", "owner_b", "sizes", "a_cuts_first", "held")
-        .agg(F.count("*").alias("shared"), F.expr("sum(weight_a * weight_b) AS product"))
-    )
+        counted = self._count(meetings, "a_cuts_first", "held")
+        candidates = materialize(counted.where(self._is_enough("shared + held")))
+        rest = self._look_up_held(candidates.where("held > 0"), held, common)
+        return self._count(candidates.select(rest.columns).unionByName(rest))
+
+    def _look_up_held(self, candidates: DataFrame, held: DataFrame, common: DataFrame) -> DataFrame:
+        sides = candidates.selectExpr(
+            *self.pair,
+            "sizes",
+            "if(a_cuts_first, owner_a, owner_b) AS owner",
+            "if(a_cuts_first, owner_b, owner_a) AS partner",
+        )
+        probes = shared(lookup(sides, held.select(*self.owner, "element", "weight"), self.owner))
+        partners = common.selectExpr(*self.element, "owner AS partner", "weight AS other_weight")
+        return lookup(probes, partners, [*self.element, "partner"]).selectExpr(
+            *self.pair, "sizes", "1L AS shared", "weight * other_weight AS product"
+        )

@@ -10,7 +10,7 @@ from platewise.plans.joins import lookup
 from platewise.plans.scratch import materialize
 from platewise.sources import files, schemas
 from platewise.sources.stored import KeyedTable
-from platewise.streaming.running import StreamJob
+from platewise.streaming.running import StreamJob, first_arrivals
 
 
 class RestaurantReviewStream(StreamJob):
@@ -21,7 +21,7 @@ class RestaurantReviewStream(StreamJob):
         reviews = catalog.restaurant_reviews(feeds.accepted(parsed), businesses)
         # The state holds a digest of each review rather than its text.
         digest = F.unhex(F.sha2(F.to_json(F.struct(*schemas.REVIEW_COLUMNS)), 256))
-        fresh = reviews.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+        fresh = first_arrivals(reviews.withColumn("digest", digest), "digest").drop("digest")
         self._append(fresh, "reviews", "json", **files.JSON_WRITE_OPTIONS)
         self._append(feeds.rejected(parsed), "quarantine")
 

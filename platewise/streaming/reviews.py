@@ -11,7 +11,7 @@ from platewise.operators import cooccurrence, ratings
 from platewise.operators.ratings import VISIT
 from platewise.sources.schemas import LOCATION
 from platewise.sources.stored import CounterTable, KeyedTable
-from platewise.streaming.running import StreamJob
+from platewise.streaming.running import StreamJob, first_arrivals
 
 
 class AspectProfileStream(StreamJob):
@@ -23,7 +23,7 @@ class AspectProfileStream(StreamJob):
 
     def start(self, reviews: DataFrame, lexicon: DataFrame) -> None:
         usable = reviews.select("review_id", "business_id", "stars", "text").dropna()
-        fresh = usable.dropDuplicates(["review_id"]).withColumn("sign", F.lit(1))
+        fresh = usable.transform(first_arrivals, "review_id").withColumn("sign", F.lit(1))
         self._for_each_batch(fresh, lambda rows, batch: self._profiles.apply(rows, lexicon, batch))
 
     def result(self) -> DataFrame:
@@ -100,7 +100,7 @@ class RatingBurstStream(StreamJob):
             reviews.where(has_valid_stars())
             .select("review_id", "business_id", "stars", monday.alias("week_start"))
             .dropna()
-            .dropDuplicates(["review_id"])
+            .transform(first_arrivals, "review_id")
             .groupBy("business_id", "week_start")
             .agg(
                 F.count("*").alias("review_count"),

@@ -7,6 +7,8 @@ dropped. It is kept in RocksDB rather than on the heap, unless the session names
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -50,6 +52,20 @@ def replay(spark: SparkSession, folder: str, table: str, batches: int = 3) -> Da
     return read_stream(spark, source, table, files // batches)
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's row when it first arrives.
+
+    Streaming deduplication has no step before its shuffle, so a flood of copies would all go to
+    one task. They are therefore thinned out within each Arrow batch first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 class StreamJob:
     """A streaming job whose checkpoints and results all lie in one folder.
 

@@ -12,7 +12,7 @@ from platewise.plans.joins import each_below, lookup
 from platewise.plans.scratch import materialize
 from platewise.sources import files
 from platewise.sources.stored import KeyedTable
-from platewise.streaming.running import StreamJob
+from platewise.streaming.running import StreamJob, first_arrivals
 
 # A user's page views are dealt into this many join keys, each with a copy of their reviews.
 UPTAKE_LANES = 4
@@ -42,7 +42,7 @@ class VisitorSearchStream(StreamJob):
             with files.output_to(self.spark, folder, replace=True) as target:
                 answers.write.parquet(target)
 
-        self._for_each_batch(searches.dropDuplicates(["search_id"]), apply)
+        self._for_each_batch(first_arrivals(searches, "search_id"), apply)
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/answers").drop("batch")
@@ -60,7 +60,7 @@ class KeywordDemandStream(StreamJob):
         counts = (
             searches.select("search_id", "searched_at", "state", "keywords")
             .dropna()
-            .dropDuplicates(["search_id"])
+            .transform(first_arrivals, "search_id")
             .withColumn("keyword", keyword)
             .groupBy(F.window("searched_at", length, slide), "state", "keyword")
             .count()
@@ -87,7 +87,7 @@ class PageSessionStream(StreamJob):
         views = requests.where("user_id IS NOT NULL").selectExpr(
             "request_id", "user_id", "requested_at", "(size(cuisines) > 0) IS TRUE AS filtered"
         )
-        fresh = views.dropDuplicates(["request_id"])
+        fresh = first_arrivals(views, "request_id")
         self._for_each_batch(fresh, lambda rows, batch: self._apply(rows, batch, gap))
 
     def result(self) -> DataFrame:
@@ -144,7 +144,7 @@ class RecommendationUptakeStream(StreamJob):
         # the key, a new row is compared with two periods of state instead of all of it.
         views = (
             requests.select("request_id", "user_id", "requested_at")
-            .dropDuplicates(["request_id"])
+            .transform(first_arrivals, "request_id")
             .withColumn("period", F.expr(period("requested_at")))
             .withColumn("lane", F.pmod(F.xxhash64("request_id"), F.lit(UPTAKE_LANES)))
         )

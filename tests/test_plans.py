@@ -79,14 +79,14 @@ def test_top_n_is_cut_before_the_shuffle_or_numbered_across_tasks(spark, capsys)
 
 
 @pytest.mark.parametrize("min_shared, min_jaccard", [(1, 0), (3, 0), (2, "1/5"), (3, "1/2")])
-def test_the_overlap_join_misses_no_pair(tight_spark, min_shared, min_jaccard):
+def test_the_overlap_join_misses_no_pair(any_spark, min_shared, min_jaccard):
     random, threshold = Random(3), Fraction(min_jaccard)
     sets = [
         {int(random.paretovariate(0.6)) for _ in range(random.randint(1, 16))} for _ in range(70)
     ]
     members = [(owner, element, 1) for owner, elements in enumerate(sets) for element in elements]
     found = overlapping_pairs(
-        tight_spark.createDataFrame(members, ["owner", "element", "weight"]), min_shared, threshold
+        any_spark.createDataFrame(members, ["owner", "element", "weight"]), min_shared, threshold
     )
     assert rows_of(found, "owner_a", "owner_b", "shared", "jaccard") == [
         (a, b, len(one & other), len(one & other) / len(one | other))
