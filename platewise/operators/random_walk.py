@@ -10,7 +10,7 @@ from platewise.operators.recommender import LIST_LENGTH, placed_matrix
 from platewise.plans.inverse import invert_per_city
 from platewise.plans.joins import lookup, tiled_join
 from platewise.plans.matching import match_in_city, shelve
-from platewise.plans.scratch import materialize_with
+from platewise.plans.scratch import materialize, materialize_with
 from platewise.plans.sizing import shared
 from platewise.sources.schemas import LOCATION
 
@@ -34,10 +34,9 @@ def recommend_random_walk(
     oversized = F.col("local_rows") > settings.LONG_HISTORY.of(placed)
     visits = lookup(placed, stays, _USER_IN_CITY)
     visits, found = materialize_with(visits, oversized=F.count_if(oversized))
-    degree = F.expr("sum(n * local_rows) AS degree")
-    degrees = shared(visits.groupBy(*LOCATION, "business_id", "position").agg(degree))
+    nodes = _nodes(visits)
 
-    inverse = invert_per_city(_walk_matrix(visits, degrees, 1 - restart))
+    inverse = invert_per_city(_walk_matrix(visits, nodes, 1 - restart))
     starts = visits.where("at_home").selectExpr(
         *LOCATION,
         "local_rows",
@@ -50,27 +49,44 @@ def recommend_random_walk(
     matches = match_in_city(
         starts,
         inverse.selectExpr(*LOCATION, "row AS feature", "1 AS scale", "shelf", "slots", "values"),
-        degrees.withColumn("target_norm", 1 / (restart * F.col("degree"))),
+        nodes.withColumn("target_norm", 1 / (restart * F.col("degree"))),
         k,
         oversized=oversized if found["oversized"] else None,
     )
     return matches.selectExpr("subject AS user_id", "rank", "business_id", "score")
 
 
-def _walk_matrix(visits: DataFrame, degrees: DataFrame, onward: float) -> DataFrame:
-    """D - onward * C for each city, in the form that `invert_per_city` takes."""
-    steps = tiled_join(
-        visits.selectExpr(*_USER_IN_CITY, "position AS row", "n AS row_n"),
-        visits.select(*_USER_IN_CITY, "position", "n"),
-        _USER_IN_CITY,
-    ).withColumn("value", -onward * F.col("row_n") * F.col("n"))
-    diagonal = degrees.selectExpr(*LOCATION, "position AS row", "position", "degree AS value")
-    cells = (
-        steps.select(diagonal.columns)
+def _nodes(visits: DataFrame) -> DataFrame:
+    """Each business's `degree`, whether it is `busy`, and the `size` of its city's matrix."""
+    nodes = visits.groupBy(*LOCATION, "business_id", "position").agg(
+        F.expr("sum(n * local_rows) AS degree"),
+        (F.count("*") > settings.BUSY_BUSINESS.of(visits)).alias("busy"),
+    )
+    sizes = visits.groupBy(LOCATION).agg(F.expr("max(position) + 1 AS size"))
+    return materialize(lookup(shared(nodes), sizes, LOCATION))
+
+
+def _walk_matrix(visits: DataFrame, nodes: DataFrame, onward: float) -> DataFrame:
+    """D - onward * C for each city, in the form that `invert_per_city` takes.
+
+    A business's row of C is the sum of its visitors' histories, which are passed on a shelf at a
+    time and never as pairs. Only the rows of busy businesses have to be summed beforehand.
+    """
+    rows = lookup(visits, nodes.select("business_id", "busy", "size"), "business_id")
+    rows = rows.withColumns({"row": F.col("position"), "scale": -onward * F.col("n")})
+    rows = shared(rows.select(*_USER_IN_CITY, "busy", "size", "row", "scale"))
+    cells = visits.selectExpr(*_USER_IN_CITY, "position", "n AS value")
+    histories = materialize(shelve(cells, ["user_id"]))
+    unsummed = tiled_join(rows.where("NOT busy"), histories, _USER_IN_CITY)
+
+    diagonal = nodes.selectExpr(*LOCATION, "size", "position AS row", "position", "degree AS value")
+    summed = (
+        lookup(cells, rows.where("busy"), _USER_IN_CITY)
+        .withColumn("value", F.col("value") * F.col("scale"))
+        .select(diagonal.columns)
         .unionByName(diagonal)
-        .groupBy(*LOCATION, "row", "position")
+        .groupBy(*LOCATION, "size", "row", "position")
         .agg(F.sum("value").alias("value"))
     )
-    sizes = degrees.groupBy(LOCATION).agg(F.expr("max(position) + 1 AS size"))
-    row_sizes = lookup(degrees, sizes, LOCATION).selectExpr(*LOCATION, "position AS row", "size")
-    return shelve(cells, ["row"]).join(row_sizes, [*LOCATION, "row"])
+    strips = shelve(summed, ["size", "row"]).withColumn("scale", F.lit(1.0))
+    return strips.unionByName(unsummed.select(strips.columns))

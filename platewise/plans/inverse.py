@@ -11,31 +11,39 @@ from platewise.plans.scratch import materialize_with
 from platewise.plans.sizing import task_count
 from platewise.sources.schemas import LOCATION
 
-_STRIP = (
-    "city STRING, state STRING, size BIGINT, row BIGINT, shelf BIGINT, "
-    "slots ARRAY<INT>, values ARRAY<DOUBLE>"
-)
+# A strip is the part of one matrix row that lies on one shelf.
+_STRIP_KEY = "city STRING, state STRING, size BIGINT, row BIGINT, shelf BIGINT"
+_SPARSE_STRIP = f"{_STRIP_KEY}, slots ARRAY<INT>, values ARRAY<DOUBLE>"
+_DENSE_STRIP = f"{_STRIP_KEY}, cells BINARY"
 
 
 def invert_per_city(strips: DataFrame) -> DataFrame:
     """Invert diagonally dominant matrices, which need no pivot search.
 
     Input and result hold the output of `matching.shelve` for each `row`, and the matrix's `size`.
-    Rows that are left out stay so. A matrix of one block takes one pass; a larger one takes a pass
-    per block of its diagonal, in which each task holds at most four blocks.
+    In the input, strips also have a `scale`, and those of one row add up. Rows that are left out
+    stay so. A matrix of one block takes one pass; a larger one takes a pass per block of its
+    diagonal, in which each task holds at most four blocks.
     """
     width = settings.SHELF_WIDTH.of(strips)
     side = width * settings.SHELVES_PER_BLOCK.of(strips)
     tasks = task_count(strips)
+    # Elimination fills a matrix in, and raw bytes move much faster than arrays of numbers.
+    squares = strips.withColumn("band", F.expr(f"row div {width}"))
+    strips = squares.groupBy(*LOCATION, "band", "shelf").applyInArrow(
+        lambda square: kernels.densify(square, width), _DENSE_STRIP
+    )
     finished = []
     while True:
-        is_finished = F.col("size") <= (len(finished) + 1) * side
-        strips = _eliminate(strips, len(finished), width, side, tasks)
+        pivot = len(finished)
+        is_finished = F.col("size") <= (pivot + 1) * side
+        strips = _eliminate(strips, pivot, width, side, tasks)
         strips, found = materialize_with(strips, unfinished=F.count_if(~is_finished))
         finished.append(strips.where(is_finished))
         if not found["unfinished"]:
-            return reduce(DataFrame.unionByName, finished)
+            break
         strips = strips.where(~is_finished)
+    return reduce(DataFrame.unionByName, finished).mapInArrow(kernels.sparsify, _SPARSE_STRIP)
 
 
 def _eliminate(strips: DataFrame, pivot: int, width: int, side: int, tasks: int) -> DataFrame:
@@ -51,5 +59,5 @@ def _eliminate(strips: DataFrame, pivot: int, width: int, side: int, tasks: int)
         .withColumn("column_block", receivers(f"shelf * {width}"))
         .repartition(tasks, *block)
         .groupBy(block)
-        .applyInArrow(lambda rows: kernels.eliminate_block(rows, pivot, width, side), _STRIP)
+        .applyInArrow(lambda rows: kernels.eliminate_block(rows, pivot, width, side), _DENSE_STRIP)
     )

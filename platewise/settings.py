@@ -36,6 +36,6 @@ COMMON_ELEMENT = Setting("spark.platewise.commonElement", 64)
 SHELF_WIDTH = Setting("spark.platewise.shelfWidth", 512)
 TILE_ROWS = Setting("spark.platewise.tileRows", 25_000)
 # Shelves per side of one block of a matrix inverse.
-SHELVES_PER_BLOCK = Setting("spark.platewise.shelvesPerBlock", 2)
+SHELVES_PER_BLOCK = Setting("spark.platewise.shelvesPerBlock", 4)
 # The longest stop list that is written into the query plan instead of being joined.
 INLINE_WORDS = Setting("spark.platewise.inlineWords", 2_000)
