@@ -26,6 +26,7 @@ JOBS: dict[str, Callable] = {
     "score-aspects": batch.score_aspects,
     "search": batch.search_for_visitor,
     "report": batch.build_report,
+    "serve": batch.serve_user,
     "chain": chain.run_chain,
     "query": run_query,
 }

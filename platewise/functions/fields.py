@@ -19,6 +19,10 @@ def category_labels(categories: str = "categories") -> Column:
     return trimmed_pieces(categories, ",")
 
 
+def is_in_city(city: str, state: str) -> Column:
+    return (F.col("city") == city) & (F.col("state") == state)
+
+
 def has_location() -> Column:
     return F.expr("city IS NOT NULL AND state IS NOT NULL")
 

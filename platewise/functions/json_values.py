@@ -56,7 +56,9 @@ def as_number(value: Column) -> Column:
 def as_int(value: Column) -> Column:
     """A whole number within 32 bits, however it is written: `5`, `5.0` or `5e0`."""
     number = as_number(value)
-    return F.when(number % 1 == 0, number.try_cast("int"))
+    # A double would round 4.99999999999999999 to a whole number, but its text does not.
+    has_fraction = value.try_cast("string").rlike(r"\.\d*[1-9]\d*$")
+    return F.when((number % 1 == 0) & ~has_fraction, number.try_cast("int"))
 
 
 def as_digits(value: Column) -> Column:

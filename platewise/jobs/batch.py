@@ -1,7 +1,8 @@
-"""The six core jobs, from folders of JSON lines or CSV to an output folder.
+"""The core jobs, from folders of JSON lines or CSV to an output folder.
 
 By default the recommender and the aspect job replace their earlier output, and the others refuse
-an existing folder. See `files.output_to` for how an output is replaced.
+an existing folder. See `files.output_to` for how an output is replaced. A malformed JSON line fails
+the recommender; the other jobs copy it to `_quarantine` inside their output.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.functions.text import trimmed_pieces
 from platewise.operators import aspects, catalog, recommender, search, serving
 from platewise.operators.lexicon import compile_lexicon
 from platewise.plans.concurrency import together
@@ -26,13 +28,13 @@ def clean_businesses(
     single_file: bool = False,
     replace: bool = False,
 ) -> None:
-    """Write the businesses that are restaurants as JSON lines, with every field they have."""
+    """Write the JSON lines of the businesses that are restaurants, exactly as they are."""
     with files.output_to(spark, output_folder, replace, [business_folder]) as target:
-        businesses = files.read_json(spark, business_folder)
-        if "categories" not in businesses.columns:
-            businesses = businesses.withColumn("categories", F.lit(None).cast("string"))
-        kept = catalog.restaurants(businesses).drop("_corrupt_record")
-        files.write_json(kept, target, single_file=single_file)
+        lines = files.read_lines(spark, business_folder)
+        listed = lines.withColumn("categories", F.variant_get("record", "$.categories", "string"))
+        kept = catalog.restaurants(listed).select("value")
+        (kept.repartition(1) if single_file else kept).write.text(target)
+        files.quarantine(spark, target, businesses=business_folder)
 
 
 def clean_reviews(
@@ -50,6 +52,7 @@ def clean_reviews(
         reviews = files.read_json(spark, review_folder, schemas.review_schema(stars="VARIANT"))
         kept = catalog.restaurant_reviews(reviews, files.read_listings(spark, business_folder))
         files.write_json(kept, target, single_file=single_file)
+        files.quarantine(spark, target, businesses=business_folder, reviews=review_folder)
 
 
 def recommend(
@@ -91,11 +94,10 @@ def score_aspects(
 ) -> None:
     """Write each business's mean stars and four aspect scores as CSV."""
     with files.output_to(spark, output_folder, replace, [review_folder]) as target:
-        # Files promise nothing about review ids, so rows are told apart by what is scored.
-        content = F.unhex(F.sha2(F.to_json(F.struct("business_id", "stars", "text")), 256))
-        reviews = files.read_reviews(spark, review_folder).withColumn("review_id", content)
+        reviews = files.read_reviews(spark, review_folder)
         lexicon = compile_lexicon(WordTables.read(spark, word_folder))
         files.write_csv(aspects.aspect_profile(reviews, lexicon), target)
+        files.quarantine(spark, target, reviews=review_folder)
 
 
 def search_for_visitor(
@@ -121,6 +123,7 @@ def search_for_visitor(
         best = search.visitor_top_k(businesses, reviews, profiles, city, state, keywords, k)
         order = [F.desc_nulls_last("stars"), "businessId"]
         files.write_csv(best, target, header=True, order=order, single_file=True)
+        files.quarantine(spark, target, businesses=business_folder, reviews=review_folder)
 
 
 def build_report(
@@ -142,3 +145,29 @@ def build_report(
             files.read_csv(spark, profile_folder, schemas.ASPECT_PROFILE),
         )
         files.write_csv(report, target, header=True, order=["id"], single_file=single_file)
+        files.quarantine(spark, target, businesses=business_folder)
+
+
+def serve_user(
+    spark: SparkSession,
+    report_folder: str,
+    user_id: str,
+    output_folder: str,
+    *,
+    cuisines: str = "",
+    replace: bool = False,
+) -> None:
+    """Write one user's page from a finished report, as one CSV file with a header.
+
+    With `cuisines`, a list of labels between commas, only places with one of them are shown.
+    """
+    with files.output_to(spark, output_folder, replace, [report_folder]) as target:
+        report = files.read_csv(spark, report_folder, schemas.REPORT, header=True)
+        own = report.where(F.col("userId") == user_id)
+        request = spark.range(1, numPartitions=1).select(
+            F.col("id").alias("request_id"),
+            F.lit(user_id).alias("user_id"),
+            trimmed_pieces(F.lit(cuisines), ",").alias("cuisines"),
+        )
+        page = (serving.filter_by_cuisine if cuisines else serving.user_top_n)(request, own)
+        files.write_csv(page, target, header=True, order=["rank"], single_file=True)

@@ -38,7 +38,8 @@ class ProfileStore:
         positivity = aspects.review_positivity(signed, lexicon, "business_id", "stars", "sign")
         sums = aspects.profile_sums(positivity, "sign")
         if self.table.version >= 0:
-            sums = aspects.add_profile_sums(self.table.read(), materialize(sums))
+            change = materialize(sums)
+            sums = aspects.add_profile_sums(self.table.read(only=change), change)
         self.table.merge(sums, version, delete_when=F.col("review_count") == 0)
 
     def refresh(self, reviews: ReviewStore, lexicon: DataFrame) -> None:

@@ -89,7 +89,7 @@ class ReviewStore(_FedTable):
         added = written.withColumn("sign", F.lit(1))
         if version == DUMP_VERSION:
             return added
-        replaced = self.read(version - 1).join(written, self.key, "left_semi")
+        replaced = self.table.read(version - 1, only=written).drop(*feeds.STAMP)
         return added.unionByName(replaced.withColumn("sign", F.lit(-1)))
 
 

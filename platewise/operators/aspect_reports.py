@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platewise.functions.fields import comparable, review_day
 from platewise.functions.text import letter_words
 from platewise.operators import aspects
-from platewise.operators.catalog import locations, restaurants
+from platewise.operators.catalog import locations, of_restaurants, restaurants
 from platewise.operators.tokens import review_texts
 from platewise.plans.joins import lookup, lookup_stored
 from platewise.plans.ranking import numbered, top_n
@@ -71,7 +71,7 @@ def top_dishes(
 ) -> DataFrame:
     """The `n` foods named in most reviews of each restaurant, and how well they are spoken of."""
     dishes = (
-        aspects.mentions(reviews, lexicon)
+        aspects.mentions(of_restaurants(reviews, businesses), lexicon)
         .where((F.col("aspect") == "food") & ~F.col("lemma").isin(*GENERIC_FOODS))
         .groupBy("review_id", "business_id", F.col("lemma").alias("dish"))
         .agg(
@@ -87,9 +87,7 @@ def top_dishes(
         )
     )
     best = top_n(dishes, ["business_id"], [F.desc("review_count"), "dish"], n)
-    return best.join(restaurants(businesses), "business_id", "left_semi").select(
-        "business_id", "dish", "rank", "review_count", "mention_count", "positivity"
-    )
+    return best.select("business_id", "dish", "rank", "review_count", "mention_count", "positivity")
 
 
 def evidence_reviews(reviews: DataFrame, lexicon: DataFrame, n: int = 3) -> DataFrame:

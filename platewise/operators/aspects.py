@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.text import letter_words
+from platewise.operators.aspect_scoring import positivity_in_place
 from platewise.operators.lexicon import ADJECTIVE, MENTION, OTHER
 from platewise.operators.tokens import review_texts
 from platewise.plans.joins import lookup_stored
+from platewise.plans.sizing import fits_broadcast
 from platewise.sources.schemas import ASPECTS
 
 # Words that turn an adjective around when they stand one or two places before it; "t" is the end
@@ -170,9 +172,9 @@ def profile_sums(positivity: DataFrame, weight: str) -> DataFrame:
 
 
 def add_profile_sums(stored: DataFrame, change: DataFrame) -> DataFrame:
-    """The new `profile_sums` of the businesses in `change`."""
-    touched = stored.join(change, "business_id", "left_semi").unionByName(change)
-    return touched.groupBy("business_id").agg(*(F.sum(name).alias(name) for name in PROFILE_SUMS))
+    """The new `profile_sums` of some businesses, given their old ones."""
+    both = stored.unionByName(change)
+    return both.groupBy("business_id").agg(*(F.sum(name).alias(name) for name in PROFILE_SUMS))
 
 
 def profile_means(sums: DataFrame) -> DataFrame:
@@ -193,8 +195,13 @@ def profile_of(positivity: DataFrame) -> DataFrame:
 def aspect_profile(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each business's mean stars and mean star-weighted aspect scores.
 
-    All reviews with a known word count, repeated rows each time. An aspect that a review does not
-    judge counts as 0.
+    All rows with a known word count, repeated ones each time, and review ids play no part. An
+    aspect that a review does not judge counts as 0. Each text is scored where it lies, and only
+    partial sums are shuffled, unless the lexicon is too large to send to every task.
     """
-    named = reviews.where("business_id IS NOT NULL")
-    return profile_of(review_positivity(named, lexicon, "business_id", "stars"))
+    named = reviews.where("business_id IS NOT NULL").select("business_id", "stars", "text")
+    if fits_broadcast(lexicon):
+        return profile_of(positivity_in_place(named, lexicon).withColumn("copies", F.lit(1)))
+    content = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    identified = named.withColumn("review_id", content)
+    return profile_of(review_positivity(identified, lexicon, "business_id", "stars"))

@@ -96,15 +96,26 @@ class CooccurrenceModel:
     `b` or `u` in front.
     """
 
-    def __init__(self, matrix: DataFrame, users: DataFrame | None = None):
-        """Takes a stored rating matrix and its `user_sizes`. All columns are kept in `visits`."""
+    def __init__(
+        self,
+        matrix: DataFrame,
+        users: DataFrame | None = None,
+        long_history: int | None = None,
+        busy_business: int | None = None,
+    ):
+        """Takes a stored rating matrix and its `user_sizes`. All columns are kept in `visits`.
+
+        The two limits default to the session's settings. They shape the features, not the scores.
+        """
+        long_history = long_history or settings.LONG_HISTORY.of(matrix)
+        busy_business = busy_business or settings.BUSY_BUSINESS.of(matrix)
         sized = lookup(matrix, user_sizes(matrix) if users is None else users, "user_id")
         visitors = matrix.groupBy("business_id").agg(F.count("*").alias("visitors"))
-        busy = visitors.where(F.col("visitors") > settings.BUSY_BUSINESS.of(matrix))
+        busy = visitors.where(F.col("visitors") > busy_business)
         flagged = lookup(shared(sized), busy, "business_id", "left").withColumns(
             {
                 "busy": F.col("visitors").isNotNull(),
-                "long_history": F.col("history") > settings.LONG_HISTORY.of(matrix),
+                "long_history": F.col("history") > long_history,
             }
         )
         self.visits, found = materialize_with(

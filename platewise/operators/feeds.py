@@ -136,14 +136,14 @@ def field_types(feed: DataFrame) -> DataFrame:
             "line_id",
             "concat(prefix, key) AS path",
             "json_type",
-            "if(json_type = 'object', to_json(value), NULL) AS nested",
+            "if(json_type = 'object', value, NULL) AS nested",
         )
         fields, found = materialize_with(fields, objects=F.count("nested"))
         levels.append(fields)
         if not found["objects"]:
             break
         objects = fields.where("nested IS NOT NULL").selectExpr(
-            "line_id", "path || '.' AS prefix", "parse_json(nested) AS record"
+            "line_id", "path || '.' AS prefix", "nested AS record"
         )
 
     # A key with a dot in it can repeat a nested path within one line.

@@ -48,7 +48,7 @@ def recommend_random_walk(
     )
     matches = match_in_city(
         starts,
-        inverse.selectExpr(*LOCATION, "row AS feature", "1 AS scale", "shelf", "slots", "values"),
+        inverse.selectExpr(*LOCATION, "row AS feature", "shelf", "slots", "values"),
         nodes.withColumn("target_norm", 1 / (restart * F.col("degree"))),
         k,
         oversized=oversized if found["oversized"] else None,

@@ -48,34 +48,31 @@ class Recommender:
     to its divisor only.
     """
 
-    def __init__(self, reviews: DataFrame, businesses: DataFrame, away: bool = False):
+    def __init__(self, reviews: DataFrame, businesses: DataFrame, away: bool = False, **limits):
+        """`limits` are those of `CooccurrenceModel`."""
         matrix = placed_matrix(reviews, businesses)
-        self.model = CooccurrenceModel(matrix, user_markets(matrix, away))
+        self.model = CooccurrenceModel(matrix, user_markets(matrix, away), **limits)
 
     def markets(self) -> DataFrame:
         """`user_id`, `city` and `state` of the users who have a market."""
         served = self.model.visits.where("market IS NOT NULL")
         return served.select("user_id", "market.*").distinct()
 
-    def candidates(self, k: int | None = None) -> DataFrame:
+    def candidates(self, k: int | None = None, users: DataFrame | None = None) -> DataFrame:
         """`user_id`, `business_id`, city and `score` of all candidates.
 
         With `k`, only each user's best `k` and their `rank`; a tie goes to the larger business id.
+        With `users`, only the `user_id`s in it are scored, by the model of all reviews.
         """
-        model = self.model
-        targets = row_totals(model.visits.where(has_location()), *LOCATION, "position")
-        matches = match_in_city(
-            self._tastes(),
-            self._traits(),
-            targets.withColumnRenamed("row_total", "target_norm"),
-            k,
-            oversized=F.col("long_history") if model.has_long_histories else None,
-        )
+        matches = self.match(self.tastes(users), self.traits(), k)
         rank = [] if k is None else ["rank"]
         return matches.selectExpr("subject AS user_id", "business_id", *LOCATION, *rank, "score")
 
-    def _tastes(self) -> DataFrame:
+    def tastes(self, users: DataFrame | None = None) -> DataFrame:
+        """The rows that `match_in_city` takes for all users with a market, or those in `users`."""
         served = self.model.visits.where("market IS NOT NULL")
+        if users is not None:
+            served = lookup(served, users.select("user_id").distinct(), "user_id", "left_semi")
         return self.model.tastes(served, ["market"]).selectExpr(
             "market.*",
             "user_id AS subject",
@@ -86,25 +83,28 @@ class Recommender:
             "long_history",
         )
 
-    def _traits(self) -> DataFrame:
-        """Each visitor's ratings on a shelf, once per feature of theirs; the tile adds them up.
+    def traits(self) -> DataFrame:
+        """The `value` of each `feature` for each located business, summed over its visitors."""
+        return self.model.traits(self.model.visits.where(has_location()), [*LOCATION, "position"])
 
-        A busy business would bring too many such rows, so its traits are summed beforehand.
-        """
-        model = self.model
-        located = model.visits.where(has_location())
-        stops = shelve(located.where("NOT busy").withColumnRenamed("n", "value"), ["user_id"])
-        traits = lookup(shared(stops), model.visitor_features(), "user_id").drop("user_id")
-        if not model.has_busy_businesses:
-            return traits
-        summed = model.traits(located.where("busy"), [*LOCATION, "position"])
-        return traits.unionByName(shelve(summed, ["feature"]).withColumn("scale", F.lit(1)))
-
-
-def recommend_top_k(reviews: DataFrame, businesses: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Each user's best `k` unvisited businesses in their home city."""
+    def targets(self) -> DataFrame:
+        """Each located business with its row total as `target_norm`."""
+        totals = row_totals(self.model.visits.where(has_location()), *LOCATION, "position")
+        return totals.withColumnRenamed("row_total", "target_norm")
+
+    def match(self, tastes: DataFrame, traits: DataFrame, k: int | None) -> DataFrame:
+        """The exact scores, or the best `k`, of the subjects of some `tastes`."""
+        oversized = F.col("long_history") if self.model.has_long_histories else None
+        shelved = shelve(traits, ["feature"])
+        return match_in_city(tastes, shelved, self.targets(), k, oversized=oversized)
+
+
+def recommend_top_k(
+    reviews: DataFrame, businesses: DataFrame, k: int = LIST_LENGTH, users: DataFrame | None = None
+) -> DataFrame:
+    """The best `k` unvisited businesses in the home city of each user, or of each of `users`."""
     check_limit(k)
-    best = Recommender(reviews, businesses).candidates(k)
+    best = Recommender(reviews, businesses).candidates(k, users)
     return best.selectExpr(
         "user_id", "business_id AS recommendation_business_id", "score AS predicted_stars"
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.fields import comparable, has_location
+from platewise.functions.fields import comparable, has_location, is_in_city
 from platewise.functions.text import KEYWORD_SEPARATOR, keyword_pieces, letter_words, spaced_words
 from platewise.operators import lexicon
 from platewise.operators.catalog import locations, restaurants
@@ -46,13 +46,14 @@ def visitor_top_k(
     check_limit(k)
     pieces = keywords.split(KEYWORD_SEPARATOR) if isinstance(keywords, str) else keywords
     wanted = F.lit([piece for piece in pieces if piece]).cast("array<string>")
-    # The substring test is far cheaper than splitting, and rules out most texts.
-    may_match = F.exists(wanted, lambda word: F.contains(F.lower("text"), word))
-    hits = reviews.where(may_match & F.arrays_overlap(spaced_words("text"), wanted))
-    local = businesses.where((F.col("city") == city) & (F.col("state") == state))
+    local = materialize(
+        businesses.where(is_in_city(city, state)).select(*LISTING_COLUMNS, wanted.alias("wanted"))
+    )
+    # The keywords arrive through the join, so only the texts of this city are ever searched.
+    texts = lookup_stored(reviews, local.select("business_id", "wanted"), "business_id")
+    hits = texts.where(F.arrays_overlap(spaced_words("text"), "wanted"))
     return (
-        local.select(LISTING_COLUMNS)
-        .join(hits.select("business_id").distinct(), "business_id")
+        local.join(hits.select("business_id").distinct(), "business_id")
         .join(profiles, "business_id")
         .orderBy(*best_rated_first())
         .limit(k)

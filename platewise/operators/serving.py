@@ -59,27 +59,33 @@ def recommendation_report(
     return report.selectExpr("id", *PAGE_DETAILS, "user_id AS userId", *PAGE_SCORES)
 
 
-def user_top_n(
-    requests: DataFrame,
-    recommendations: DataFrame,
-    businesses: DataFrame,
-    profiles: DataFrame,
-    n: int = LIST_LENGTH,
+def report_rows(
+    recommendations: DataFrame, businesses: DataFrame, profiles: DataFrame
 ) -> DataFrame:
+    """`recommendation_report` without its `id`, and therefore without a global sort."""
+    shown = _shown(recommendations, _details(businesses, profiles))
+    return shown.selectExpr(*PAGE_DETAILS, "user_id AS userId", *PAGE_SCORES)
+
+
+def _requested(requests: DataFrame, report: DataFrame) -> DataFrame:
+    """The report rows of the users who asked. In `best_rated_first` order, their ids ascend."""
+    rows = report.withColumnsRenamed(
+        {"userId": "user_id", "businessId": "business_id", "businessName": "name"}
+    )
+    return rows.join(requests.select("user_id").distinct(), "user_id", "left_semi")
+
+
+def user_top_n(requests: DataFrame, report: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """The first `n` report rows of every user who opened the page."""
-    wanted = recommendations.join(requests.select("user_id").distinct(), "user_id", "left_semi")
-    best = top_n(_shown(wanted, _details(businesses, profiles)), ["user_id"], best_rated_first(), n)
+    best = top_n(_requested(requests, report), ["user_id"], best_rated_first(), n)
     return best.select("user_id", "rank", "business_id", "name", "address", "stars")
 
 
-def filter_by_cuisine(
-    requests: DataFrame, recommendations: DataFrame, businesses: DataFrame, profiles: DataFrame
-) -> DataFrame:
+def filter_by_cuisine(requests: DataFrame, report: DataFrame) -> DataFrame:
     """Each request's report rows that have a ticked label, or all of them if none is ticked."""
     asked = shared(requests.select("request_id", "user_id", "cuisines").distinct())
-    shown = _shown(recommendations, _details(businesses, profiles))
     unfiltered = F.expr("cuisines IS NULL OR size(cuisines) = 0")
-    kept = lookup(asked, shown, "user_id").where(
+    kept = lookup(asked, _requested(asked, report), "user_id").where(
         unfiltered | F.arrays_overlap("cuisines", category_labels())
     )
     rank = F.row_number().over(Window.partitionBy("request_id").orderBy(*best_rated_first()))

@@ -97,7 +97,7 @@ def _match_peers(features: DataFrame, n: int, **options) -> DataFrame:
             "position": "own_position",
         }
     )
-    traits = shelve(features, ["feature"]).withColumn("scale", F.lit(1))
+    traits = shelve(features, ["feature"])
     targets = features.selectExpr(*LOCATION, "business_id", "position", "norm AS target_norm")
     return match_in_city(tastes, traits, targets.distinct(), n, **options)
 

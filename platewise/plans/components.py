@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.plans.joins import lookup
-from platewise.plans.scratch import materialize
+from platewise.plans.scratch import LoopScratch, materialize
 from platewise.plans.sizing import shared
 
 
@@ -16,8 +16,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS smaller")
     edges = materialize(edges.where("node != smaller").distinct())
+    loop = LoopScratch(edges.sparkSession)
     while not _is_star_forest(edges):
-        edges = materialize(_link_smaller_neighbors(shared(_link_larger_neighbors(edges))))
+        with loop.step():
+            edges = materialize(_link_smaller_neighbors(shared(_link_larger_neighbors(edges))))
     centres = edges.selectExpr("smaller AS node", "smaller").distinct()
     return edges.unionByName(centres).withColumnRenamed("smaller", "component")
 

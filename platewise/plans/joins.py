@@ -1,7 +1,7 @@
 """Equi-joins in which no key, however large, ends up in a single task."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,6 @@ from platewise.plans.sizing import fits_broadcast, is_small, shared, task_count
 # This bounds the broadcast list of salted keys. A key that misses the list is joined unsalted
 # and holds less than a ten-thousandth of the rows.
 MOST_HOT_KEYS = 10_000
-# The keys of a stream cannot be counted in advance, so all of them get this many lanes.
-STREAM_LANES = 8
 
 
 def each_below(count: Column | str) -> Column:
@@ -24,47 +22,67 @@ def each_below(count: Column | str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
 
 
+class Facts:
+    """Rows whose keys may be skewed. Their hot keys are counted once, for any number of joins."""
+
+    def __init__(self, rows: DataFrame, on: str | Sequence[str]):
+        self.rows = rows
+        self.keys = [on] if isinstance(on, str) else list(on)
+
+    @cached_property
+    def _hot_keys(self) -> DataFrame:
+        lanes = F.ceil(F.count("*") / settings.ROWS_PER_TASK.of(self.rows))
+        counted = self.rows.groupBy(self.keys).agg(lanes.alias("_lanes")).where("_lanes > 1")
+        return materialize(counted.orderBy(F.desc("_lanes")).limit(MOST_HOT_KEYS))
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left, left_semi or left_anti join to `table`.
+
+        The rows of a hot key are dealt into as many lanes as they need tasks, and the table's rows
+        for that key are copied to every lane. Other keys keep one lane, so the table hardly grows.
+        None of this is needed if the facts are few, or the table so small that Spark broadcasts it.
+        """
+        keys = self.keys
+        if is_small(self.rows) or fits_broadcast(table):
+            return self.rows.join(table, keys, how)
+        hot = F.broadcast(self._hot_keys)
+        facts, table = (side.join(hot, keys, "left") for side in (self.rows, table))
+
+        lanes = F.coalesce("_lanes", F.lit(1))
+        # Dealing by input partition also splits identical rows, and is the same when a task is
+        # retried. Rows with a null key match nothing, so any lane will do for them.
+        source = F.spark_partition_id().cast("long")
+        has_null_key = reduce(or_, (F.col(key).isNull() for key in keys))
+        dealt = facts.withColumn("_lane", F.when(has_null_key, source).otherwise(source % lanes))
+        copied = table.withColumn("_lane", each_below(lanes))
+        return dealt.drop("_lanes").join(copied.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
+
+    def join_stored(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """`join` to a table read straight from files, which is broadcast if they are small."""
+        if fits_broadcast(table):
+            return self.rows.join(F.broadcast(table), self.keys, how)
+        return self.join(table, how)
+
+
 def lookup(
     facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `facts`, whose keys may be skewed, to `table`: inner, left, left_semi or left_anti.
-
-    The rows of a hot key are dealt into as many lanes as they need tasks, and the table's rows
-    for that key are copied to every lane. Other keys keep one lane, so the table hardly grows.
-    None of this is needed if the facts are few, or the table so small that Spark will broadcast it.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    if (not facts.isStreaming and is_small(facts)) or fits_broadcast(table):
-        return facts.join(table, keys, how)
-    if facts.isStreaming:
-        facts, table = (side.withColumn("_lanes", F.lit(STREAM_LANES)) for side in (facts, table))
-    else:
-        hot = F.broadcast(_hot_keys(facts, keys))
-        facts, table = (side.join(hot, keys, "left") for side in (facts, table))
-
-    lanes = F.coalesce("_lanes", F.lit(1))
-    # Dealing by input partition also splits identical rows, and is the same when a task is
-    # retried. Rows with a null key match nothing, so any lane will do for them.
-    source = F.spark_partition_id().cast("long")
-    has_null_key = reduce(or_, (F.col(key).isNull() for key in keys))
-    dealt = facts.withColumn("_lane", F.when(has_null_key, source).otherwise(source % lanes))
-    copied = table.withColumn("_lane", each_below(lanes))
-    return dealt.drop("_lanes").join(copied.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
-
-
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    lanes = F.ceil(F.count("*") / settings.ROWS_PER_TASK.of(facts))
-    counted = facts.groupBy(keys).agg(lanes.alias("_lanes")).where("_lanes > 1")
-    return materialize(counted.orderBy(F.desc("_lanes")).limit(MOST_HOT_KEYS))
+    """A single `Facts.join`."""
+    return Facts(facts, on).join(table, how)
 
 
 def lookup_stored(
     facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """`lookup` in a table read straight from files, which is broadcast if they are small."""
-    if fits_broadcast(table):
-        return facts.join(F.broadcast(table), on, how)
-    return lookup(facts, table, on, how)
+    """A single `Facts.join_stored`."""
+    return Facts(facts, on).join_stored(table, how)
+
+
+def fan_out(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join that multiplies rows. On large input, tasks are sized by what they put out."""
+    if is_small(left) and is_small(right):
+        return left.join(right, list(on))
+    return tiled_join(left, right, on)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -81,8 +81,9 @@ def _trait_matrix(traits: pa.Table, slots: np.ndarray) -> tuple[pa.Array, np.nda
     lengths = pc.list_value_length(traits["slots"]).to_numpy()
     row = np.repeat(features.indices.to_numpy().astype(np.int64), lengths)
     cell = row * width + column_of_slot[pc.list_flatten(traits["slots"]).to_numpy()]
-    scale = np.repeat(traits["scale"].to_numpy(), lengths)
-    value = scale * pc.list_flatten(traits["values"]).to_numpy()
+    value = pc.list_flatten(traits["values"]).to_numpy()
+    if "scale" in traits.column_names:
+        value = value * np.repeat(traits["scale"].to_numpy(), lengths)
     sums = np.bincount(cell, value, minlength=(len(features.dictionary) + 1) * width)
     return features.dictionary, sums.reshape(-1, width)
 

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from platewise import settings
 from platewise.plans import kernels
-from platewise.plans.joins import each_below, lookup
+from platewise.plans.joins import each_below, fan_out, lookup
 from platewise.plans.ranking import numbered, top_n
 from platewise.plans.scratch import materialize
 from platewise.plans.sizing import shared
@@ -59,7 +59,7 @@ def match_in_city(
 
     tastes: `subject`, `subject_norm`, `feature`, `weight`, and `own_position`, which may name a
         business that the subject must not be matched with.
-    traits: `feature` and `scale` beside the columns from `shelve`. Rows of one feature add up.
+    traits: the result of `shelve` by `feature`, so a tile receives one row for each feature.
     targets: `business_id`, `position` and `target_norm` of every business with traits.
 
     The result has `subject`, `business_id`, the city, `product` and `score`, which is `measure`
@@ -95,10 +95,10 @@ def _match_in_tiles(
 
     # A tile receives only the features that its block uses, and one row naming its businesses.
     feature = F.explode_outer(F.array_distinct("tastes.feature")).alias("feature")
-    used = blocks.select(*LOCATION, "block", feature)
-    routed = lookup(traits, used, [*LOCATION, "feature"])
+    used = shared(blocks.select(*LOCATION, "block", feature))
+    routed = fan_out(traits, used, [*LOCATION, "feature"])
     labels = _shelf_labels(targets).join(grids, LOCATION).withColumn("block", each_below("blocks"))
-    right = routed.select(*_TILE, "feature", "scale", "slots", "values").unionByName(
+    right = routed.select(*_TILE, "feature", "slots", "values").unionByName(
         labels.drop("blocks", "shelves"), allowMissingColumns=True
     )
     return (
@@ -154,10 +154,10 @@ def _match_by_join(
     own = tastes.selectExpr("subject", "own_position AS position")
     position = F.expr(f"shelf * {width} + cell.slots").alias("position")
     products = (
-        lookup(traits, weights, [*LOCATION, "feature"])
+        fan_out(traits, weights, [*LOCATION, "feature"])
         .withColumn("cell", F.explode(F.arrays_zip("slots", "values")))
         .groupBy(*LOCATION, "subject", "subject_norm", position)
-        .agg(F.expr("sum(cell.values * scale * weight) AS product"))
+        .agg(F.expr("sum(cell.values * weight) AS product"))
         .join(own, ["subject", "position"], "left_anti")
     )
     score = measure(F.col("product"), F.col("subject_norm"), F.col("target_norm"))

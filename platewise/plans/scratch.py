@@ -49,17 +49,43 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block at its end, as a long stream must."""
-    folder = OwnFolder(spark, scratch_path(spark, "scope"))
+def _writing_into(folder: OwnFolder) -> Iterator[None]:
     token = _scoped_folder.set(folder)
     try:
         yield
     finally:
         _scoped_folder.reset(token)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block at its end, as a long stream must."""
+    folder = OwnFolder(spark, scratch_path(spark, "scope"))
+    try:
+        with _writing_into(folder):
+            yield
+    finally:
         folder.remove()
 
 
+class LoopScratch:
+    """Scratch space for a loop in which each step reads only what the step before it stored."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._previous: OwnFolder | None = None
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """At the end of the block, the tables of the previous step are removed."""
+        folder = OwnFolder(self._spark, scratch_path(self._spark, "step"))
+        with _writing_into(folder):
+            yield
+        if self._previous:
+            self._previous.remove()
+        self._previous = folder
+
+
 def store(frame: DataFrame, folder: str, **options: str) -> DataFrame:
     """Write a frame to a new Parquet folder and return the stored copy."""
     frame.write.options(**options).parquet(folder)

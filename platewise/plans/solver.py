@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.plans.joins import lookup, lookup_stored
-from platewise.plans.scratch import materialize, materialize_with
+from platewise.plans.joins import Facts
+from platewise.plans.scratch import LoopScratch, materialize, materialize_with
 
 MAX_STEPS = 1_000
 
@@ -31,14 +31,17 @@ def solve_through_users(links: DataFrame, equations: DataFrame) -> DataFrame:
             "0D AS direction_image",
         )
     )
+    by_business, by_user = Facts(links, "business_id"), Facts(links, "user_id")
     previous_size, step = None, None
+    loop = LoopScratch(links.sparkSession)
     for _ in range(MAX_STEPS):
-        state, found = materialize_with(
-            _with_image(links, state),
-            size=F.expr("sum(residual * residual / pivot)"),
-            curvature=F.expr("sum(image * residual / pivot)"),
-            unsolved=F.expr("count_if(abs(residual) > tolerance)"),
-        )
+        with loop.step():
+            state, found = materialize_with(
+                _with_image(by_business, by_user, state),
+                size=F.expr("sum(residual * residual / pivot)"),
+                curvature=F.expr("sum(image * residual / pivot)"),
+                unsolved=F.expr("count_if(abs(residual) > tolerance)"),
+            )
         if not found["unsolved"]:
             return state.select(*equations.columns, "x")
         size, curvature = found["size"], found["curvature"]
@@ -49,12 +52,12 @@ def solve_through_users(links: DataFrame, equations: DataFrame) -> DataFrame:
     raise ArithmeticError(f"no solution within {MAX_STEPS} steps")
 
 
-def _with_image(links: DataFrame, state: DataFrame) -> DataFrame:
+def _with_image(by_business: Facts, by_user: Facts, state: DataFrame) -> DataFrame:
     """Add `image`, the matrix applied to the preconditioned residual."""
     vector = state.selectExpr("business_id", "residual / pivot AS value")
-    at_users = lookup_stored(links, vector, "business_id").groupBy("user_id")
+    at_users = by_business.join_stored(vector).groupBy("user_id")
     at_users = at_users.agg(F.expr("sum(n * coupling * value) AS value"))
-    back = lookup(links, at_users, "user_id").groupBy("business_id")
+    back = by_user.join(at_users).groupBy("business_id")
     return (
         state.join(back.agg(F.expr("sum(n * value) AS coupled")), "business_id")
         .withColumn("image", F.expr("diagonal * residual / pivot - coupled"))

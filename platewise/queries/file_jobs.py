@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.functions.fields import is_in_city
 from platewise.jobs import batch
 from platewise.jobs.chain import run_chain
 from platewise.operators.recommender import LIST_LENGTH
@@ -59,8 +60,9 @@ def visitor_top_k(
     k: int = LIST_LENGTH,
 ) -> DataFrame:
     """The best-rated businesses of one city whose reviews contain a keyword."""
+    local = is_in_city(city, state)
     dumps, profiles = together(
-        spark, lambda: _dumps(spark, data_dir), lambda: as_csv(profiles_of(spark, data_dir))
+        spark, lambda: _dumps(spark, data_dir), lambda: as_csv(profiles_of(spark, data_dir, local))
     )
     output = scratch_path(spark, "visitor")
     batch.search_for_visitor(spark, *dumps, profiles, city, state, keywords, k, output)

@@ -1,12 +1,13 @@
 """Inputs that several queries derive from the tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from platewise.operators import aspects, recommender, search
+from platewise.operators import aspects, recommender, search, serving
 from platewise.operators.lexicon import compile_lexicon, known_tokens
 from platewise.plans.concurrency import together
+from platewise.plans.joins import lookup_stored
 from platewise.plans.scratch import materialize, scratch_path
-from platewise.plans.sizing import spread
+from platewise.plans.sizing import shared, spread
 from platewise.sources import files
 from platewise.sources.tables import WordTables, read_table, read_tables
 
@@ -26,8 +27,13 @@ def reviews_and_lexicon(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, "reviews"), lexicon_of(spark, data_dir)]
 
 
-def profiles_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aspects.aspect_profile(*reviews_and_lexicon(spark, data_dir))
+def profiles_of(spark: SparkSession, data_dir: str, only: Column | None = None) -> DataFrame:
+    """The aspect profiles of all businesses, or of those whose listing meets `only`."""
+    reviews, lexicon = reviews_and_lexicon(spark, data_dir)
+    if only is not None:
+        wanted = read_table(spark, data_dir, "businesses").where(only).select("business_id")
+        reviews = lookup_stored(reviews, shared(wanted), "business_id", "left_semi")
+    return aspects.aspect_profile(reviews, lexicon)
 
 
 def known_tokens_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,18 +46,21 @@ def profiled_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.businesses_with_profile(reviews, known_tokens_of(spark, data_dir))
 
 
-def recommendations_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recommender.recommend_top_k(*reviews_and_businesses(spark, data_dir))
+def recommendations_of(
+    spark: SparkSession, data_dir: str, users: DataFrame | None = None
+) -> DataFrame:
+    return recommender.recommend_top_k(*reviews_and_businesses(spark, data_dir), users=users)
 
 
-def report_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """Recommendations, businesses and aspect profiles."""
+def requests_and_report(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The page requests, and the report rows of just the users who made them."""
+    requests, businesses = read_tables(spark, data_dir, "page_requests", "businesses")
     recommendations, profiles = together(
         spark,
-        lambda: materialize(recommendations_of(spark, data_dir)),
+        lambda: materialize(recommendations_of(spark, data_dir, requests)),
         lambda: materialize(profiles_of(spark, data_dir)),
     )
-    return [recommendations, read_table(spark, data_dir, "businesses"), profiles]
+    return [requests, serving.report_rows(recommendations, businesses, profiles)]
 
 
 def as_json_lines(spark: SparkSession, data_dir: str, table: str) -> str:

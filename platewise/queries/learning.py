@@ -3,6 +3,7 @@
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.functions.fields import is_restaurant
 from platewise.operators.biases import valid_ratings
 from platewise.operators.evaluation import split_by_day
 from platewise.operators.learning import factors, segments, star_models, text_classes, topics
@@ -54,7 +55,7 @@ def aspect_star_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def restaurant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five kinds of restaurant, by their aspect scores."""
     businesses = read_table(spark, data_dir, "businesses")
-    return segments.restaurant_segments(profiles_of(spark, data_dir), businesses)
+    return segments.restaurant_segments(profiles_of(spark, data_dir, is_restaurant()), businesses)
 
 
 def restaurant_from_text(spark: SparkSession, data_dir: str) -> DataFrame:

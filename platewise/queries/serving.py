@@ -2,24 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.functions.fields import is_restaurant
 from platewise.jobs import publish
 from platewise.operators import catalog, serving, words
 from platewise.plans.concurrency import together
 from platewise.plans.scratch import scratch_path
-from platewise.queries.inputs import lexicon_of, profiles_of, recommendations_of, report_inputs
+from platewise.queries.inputs import (
+    lexicon_of,
+    profiles_of,
+    recommendations_of,
+    requests_and_report,
+)
 from platewise.sources.tables import read_table, read_tables
 
 
 def user_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommended places, with name and address, of every user who opened the page."""
-    requests = read_table(spark, data_dir, "page_requests")
-    return serving.user_top_n(requests, *report_inputs(spark, data_dir))
+    return serving.user_top_n(*requests_and_report(spark, data_dir))
 
 
 def filter_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page view's recommendations, narrowed to the ticked cuisines."""
-    requests = read_table(spark, data_dir, "page_requests")
-    return serving.filter_by_cuisine(requests, *report_inputs(spark, data_dir))
+    return serving.filter_by_cuisine(*requests_and_report(spark, data_dir))
 
 
 def recommend_by_aspect_interest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +38,14 @@ def recommend_by_aspect_interest(spark: SparkSession, data_dir: str) -> DataFram
 def aspect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four bars of each restaurant's score chart."""
     businesses = read_table(spark, data_dir, "businesses")
-    return serving.aspect_histogram(businesses, profiles_of(spark, data_dir))
+    return serving.aspect_histogram(businesses, profiles_of(spark, data_dir, is_restaurant()))
 
 
 def restaurant_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """One published record per restaurant: details, aspect scores and word cloud."""
     tables = read_tables(spark, data_dir, "reviews", "businesses", "stop_words")
     reviews, businesses, _ = tables
-    profiles = profiles_of(spark, data_dir)
+    profiles = profiles_of(spark, data_dir, is_restaurant())
     cards = serving.restaurant_cards(businesses, reviews, profiles, words.top_words(*tables))
     return publish.write_restaurant_cards(cards, scratch_path(spark, "cards"))
 

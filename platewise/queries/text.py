@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.functions.fields import is_restaurant
 from platewise.jobs import publish
 from platewise.operators import aspect_reports, aspects, lexicon, tokens, words
 from platewise.plans.scratch import scratch_path
@@ -110,7 +111,7 @@ def top_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
 def aspect_local_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's rank in its city on each aspect."""
     businesses = read_table(spark, data_dir, "businesses")
-    return aspect_reports.local_standing(profiles_of(spark, data_dir), businesses)
+    return aspect_reports.local_standing(profiles_of(spark, data_dir, is_restaurant()), businesses)
 
 
 def approx_aspect_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """JSON lines and CSV folders, as the batch jobs exchange them."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from platewise.functions.json_values import with_json_object
 from platewise.sources import filesystem, schemas
 
+_LOG = logging.getLogger(__name__)
+
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
 # RFC 4180 quoting. Null is an empty field and the empty string is a pair of quotes.
@@ -29,12 +32,28 @@ def read_json(spark: SparkSession, folder: str, schema: str | None = None) -> Da
     return spark.read.json(folder, schema=schema)
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's text as `value`, and as `record` its content if that is one JSON object."""
+    return with_json_object(spark.read.text(folder), "value", "record")
+
+
+def quarantine(spark: SparkSession, output_folder: str, **inputs: str) -> None:
+    """Copy the lines of each named input that are neither blank nor a JSON object, if there are
+    any, to `_quarantine/<name>` in an output folder. Readers of the output skip that name."""
+    for name, folder in inputs.items():
+        malformed = read_lines(spark, folder).where(r"record IS NULL AND value RLIKE '\\S'")
+        if count := malformed.count():
+            target = f"{output_folder}/_quarantine/{name}"
+            malformed.select("value").write.text(target)
+            _LOG.warning("%d malformed lines of %s were copied to %s", count, folder, target)
+
+
 def read_json_strictly(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read JSON lines, failing on any line that is not one complete object of the right types.
 
     Spark's FAILFAST mode is not enough: it lets blank lines, arrays and trailing text through.
     """
-    lines = with_json_object(spark.read.text(folder), "value", "record")
+    lines = read_lines(spark, folder)
     failure = F.raise_error(F.concat(F.lit("malformed JSON line: "), "value"))
     typed = F.variant_get(F.coalesce("record", failure), "$", f"STRUCT<{schema}>")
     return lines.select(F.inline(F.array(typed)))

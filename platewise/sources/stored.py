@@ -3,20 +3,28 @@
 Every version is a new folder of changes that counts only once Spark has marked it complete, so a
 stopped write is invisible and readers always see whole versions. Committing a version again does
 nothing, which makes a replayed batch harmless. Now and then all rows are written as a snapshot, so
-a read never combines more than a few folders. One writer at a time is assumed. Nothing is ever
-removed: folders before the last snapshot may be expired from outside.
+a read never combines more than a few folders. Files are clustered by the first key, so the rows of
+a few keys are read without a scan.
+
+One writer at a time is assumed. A table object lists its folder once and then knows its own
+commits; open a new one to see those of another. Nothing is ever removed: folders before the last
+snapshot may be expired from outside.
 """
 
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from platewise.plans.clustering import SLOT, in_slots_of, slot_of
+from platewise.plans.joins import lookup
+from platewise.plans.sizing import fits_broadcast
 from platewise.sources import filesystem
 
 VERSIONS_PER_SNAPSHOT = 16
@@ -50,11 +58,14 @@ class VersionedTable(ABC):
         """The newest committed version, or -1 before the first."""
         return next((commit.version for commit in self._newest_first()), -1)
 
+    @cached_property
+    def _attempts(self) -> list[_Commit]:
+        """Every folder that was begun, oldest first."""
+        names = map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.folder))
+        return [_Commit(int(n[1]), n[2], f"{self.folder}/{n[0]}") for n in names if n]
+
     def _newest_first(self) -> Iterator[_Commit]:
-        for name in reversed(filesystem.child_names(self.spark, self.folder)):
-            parts = _FOLDER_NAME.fullmatch(name)
-            if parts and filesystem.is_complete(self.spark, f"{self.folder}/{name}"):
-                yield _Commit(int(parts[1]), parts[2], f"{self.folder}/{name}")
+        return (c for c in reversed(self._attempts) if filesystem.is_complete(self.spark, c.folder))
 
     def _parts_of(self, version: int | None) -> list[_Commit]:
         """The folders that make up a version, oldest first, from the last snapshot on."""
@@ -69,15 +80,21 @@ class VersionedTable(ABC):
         return commits
 
     def _change_sets(self, first: int, last: int) -> list[_Commit]:
-        commits = [c for c in self._newest_first() if c.kind == _CHANGES]
-        return [commit for commit in reversed(commits) if first <= commit.version <= last]
+        commits = list(takewhile(lambda commit: commit.version >= first, self._newest_first()))
+        return [c for c in reversed(commits) if c.kind == _CHANGES and c.version <= last]
 
-    def _read(self, commits: list[_Commit]) -> DataFrame:
+    def _read(self, commits: list[_Commit], only: DataFrame | None = None) -> DataFrame:
         self._schema = self._schema or self.spark.read.parquet(commits[0].folder).schema
-        base, *change_sets = (
-            self.spark.read.schema(self._schema).parquet(commit.folder) for commit in commits
-        )
-        return self._combine(base, change_sets) if change_sets else base
+        parts = [self.spark.read.schema(self._schema).parquet(commit.folder) for commit in commits]
+        leading = self.keys[:1]
+        if only is not None and not all(map(fits_broadcast, parts)):
+            near = in_slots_of(only, leading)
+            parts = [part.where(near) for part in parts]
+        base, *change_sets = (part.drop(SLOT) for part in parts)
+        rows = self._combine(base, change_sets) if change_sets else base
+        if only is None:
+            return rows
+        return lookup(rows, only.select(leading).distinct(), leading, "left_semi")
 
     def _commit(self, changes: DataFrame, version: int | None) -> None:
         newest = self.version
@@ -85,13 +102,17 @@ class VersionedTable(ABC):
         if version <= newest:
             return
         self._write(changes, version, _CHANGES)
-        self._schema = self._schema or changes.schema
         parts = self._parts_of(version)
         if len(parts) > VERSIONS_PER_SNAPSHOT:
             self._write(self._read(parts), version, _SNAPSHOT)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.parquet(f"{self.folder}/v{version:012d}-{kind}-{uuid4().hex}")
+        rows = rows.withColumn(SLOT, slot_of(self.keys[:1]))
+        ordered = rows.orderBy if kind == _SNAPSHOT else rows.sortWithinPartitions
+        commit = _Commit(version, kind, f"{self.folder}/v{version:012d}-{kind}-{uuid4().hex}")
+        ordered(SLOT, *self.keys).write.parquet(commit.folder)
+        self._attempts.append(commit)
+        self._schema = self._schema or rows.schema
 
 
 class KeyedTable(VersionedTable):
@@ -103,9 +124,12 @@ class KeyedTable(VersionedTable):
         super().__init__(spark, folder, keys)
         self._keep_deleted = keep_deleted
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of `version`, by default the newest."""
-        return self._read(self._parts_of(version)).where(~F.col(_DELETED)).drop(_DELETED)
+    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The rows as of `version`, by default the newest.
+
+        With `only`, just the rows whose first key occurs there.
+        """
+        return self._read(self._parts_of(version), only).where(~F.col(_DELETED)).drop(_DELETED)
 
     def read_with_deleted(self) -> DataFrame:
         """For a table with `keep_deleted`: the last write of every key, deleted or not."""
@@ -141,9 +165,9 @@ class CounterTable(VersionedTable):
         super().__init__(spark, folder, keys)
         self.counter = counter
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The non-zero counts as of `version`, by default the newest."""
-        return self._read(self._parts_of(version))
+    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The non-zero counts, chosen as by `KeyedTable.read`."""
+        return self._read(self._parts_of(version), only)
 
     def increments_after(self, version: int) -> DataFrame:
         """By how much each count has moved since `version`, if at all."""

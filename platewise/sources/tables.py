@@ -2,9 +2,11 @@
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.sources import schemas
+from platewise.plans.scratch import materialize
+from platewise.sources import filesystem, schemas
 
 
 def table_path(folder: str, name: str) -> str:
@@ -12,8 +14,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which saves Spark a look at the file footers."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
+    """Read a table with its declared schema, which saves Spark a look at the file footers.
+
+    A folder without `stop_words` gets Spark's English list.
+    """
+    path, schema = table_path(folder, name), schemas.TABLES[name]
+    if name == "stop_words" and not filesystem.exists(spark, path):
+        english = StopWordsRemover.loadDefaultStopWords("english")
+        return materialize(spark.createDataFrame([(word,) for word in english], schema))
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -1,32 +1,42 @@
 """Jobs over the stream of raw review lines."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.operators import catalog, feeds
-from platewise.plans.joins import lookup
-from platewise.plans.scratch import materialize
-from platewise.sources import files, schemas
-from platewise.sources.stored import KeyedTable
+from platewise.plans.clustering import ClusteredTable
+from platewise.plans.scratch import materialize, materialize_with
+from platewise.sources import files
+from platewise.sources.schemas import LOCATION, RESTAURANT_REVIEW, REVIEW_COLUMNS
+from platewise.sources.stored import CounterTable, KeyedTable
 from platewise.streaming.running import StreamJob, first_arrivals
 
+_LATEST = "last_received_at"
+
 
 class RestaurantReviewStream(StreamJob):
     """Appends each distinct version of a restaurant's review to JSON lines, with its city."""
 
     def start(self, feed: DataFrame, businesses: DataFrame) -> None:
+        listings = catalog.restaurants(businesses).select("business_id", *LOCATION, "categories")
+        restaurants = ClusteredTable(listings, ["business_id"])
+
+        def apply(rows: DataFrame, batch: int) -> None:
+            kept = catalog.restaurant_reviews(rows, restaurants.rows_for(rows))
+            self._publish("reviews", batch, partial(files.write_json, kept))
+
         parsed = feeds.parse_reviews(feed)
-        reviews = catalog.restaurant_reviews(feeds.accepted(parsed), businesses)
         # The state holds a digest of each review rather than its text.
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*schemas.REVIEW_COLUMNS)), 256))
-        fresh = first_arrivals(reviews.withColumn("digest", digest), "digest").drop("digest")
-        self._append(fresh, "reviews", "json", **files.JSON_WRITE_OPTIONS)
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*REVIEW_COLUMNS)), 256)).alias("digest")
+        reviews = feeds.accepted(parsed).select(*REVIEW_COLUMNS, digest)
+        self._for_each_batch(first_arrivals(reviews, "digest"), apply)
         self._append(feeds.rejected(parsed), "quarantine")
 
     def result(self) -> DataFrame:
-        return files.read_json(self.spark, f"{self.folder}/reviews", schemas.RESTAURANT_REVIEW)
+        written = files.read_json(self.spark, f"{self.folder}/reviews", RESTAURANT_REVIEW)
+        return written.drop("batch")
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/quarantine")
@@ -43,29 +53,54 @@ class LiveRatingStream(StreamJob):
     def _ratings(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/ratings", ["business_id"])
 
+    @cached_property
+    def _arrivals(self) -> CounterTable:
+        keys = ["business_id", "received_at"]
+        return CounterTable(self.spark, f"{self.folder}/arrivals", keys, "sign")
+
     def start(self, feed: DataFrame) -> None:
         records = feeds.accepted(feeds.parse_reviews(feed))
         narrow = records.select("review_id", "business_id", "stars", *feeds.STAMP)
         self._for_each_batch(narrow, self._apply)
 
     def result(self) -> DataFrame:
-        return self._ratings.read()
+        mean = "star_sum / review_count AS mean_stars"
+        return self._ratings.read().selectExpr("business_id", "review_count", mean, _LATEST)
 
     def _apply(self, records: DataFrame, batch: int) -> None:
+        """Take the known versions of the batch's reviews out of the sums, and put the newest in."""
+        known = materialize(self._versions.read(batch - 1, records)) if batch else records.limit(0)
+        self._versions.merge(feeds.newest_versions(records.unionByName(known), "review_id"), batch)
+        added = self._versions.written_by(batch).withColumn("sign", F.lit(1))
+        moves = added.unionByName(known.withColumn("sign", F.lit(-1)))
+        arrivals = self._arrivals
+        arrivals.add(moves.groupBy(arrivals.keys).agg(F.sum("sign").alias("sign")), batch)
+
+        parts = moves.selectExpr(
+            "business_id",
+            "sign AS review_count",
+            "sign * stars AS star_sum",
+            f"if(sign > 0, received_at, NULL) AS {_LATEST}",
+            "struct(received_at, sign) AS move",
+        )
         if batch:
-            earlier = self._versions.read(batch - 1)
-            known = earlier.join(records.select("review_id").distinct(), "review_id", "left_semi")
-            records = materialize(records.unionByName(known))
-        self._versions.merge(feeds.newest_versions(records, "review_id"), batch)
-
-        # An edit can move a review away, and a latest time cannot be subtracted. The businesses of
-        # both the new and the earlier versions are therefore summed afresh.
-        touched = records.select("business_id").distinct()
-        current = lookup(self._versions.read(batch), touched, "business_id", "left_semi")
-        ratings = current.groupBy("business_id").agg(
-            F.count("*").alias("review_count"),
-            F.avg("stars").alias("mean_stars"),
-            F.max("received_at").alias("last_received_at"),
+            parts = parts.unionByName(self._ratings.read(batch - 1, moves), allowMissingColumns=True)
+        ratings, found = materialize_with(
+            parts.groupBy("business_id").agg(
+                F.sum("review_count").alias("review_count"),
+                F.sum("star_sum").alias("star_sum"),
+                F.max(_LATEST).alias(_LATEST),
+                F.expr(f"max(move).sign < 0 AND max(move).received_at = max({_LATEST}) AS lost"),
+            ),
+            lost=F.count_if("lost"),
         )
-        changes = touched.join(ratings, "business_id", "left")
-        self._ratings.merge(changes, batch, delete_when=F.col("review_count").isNull())
+        if found["lost"]:
+            ratings = self._with_latest_restored(ratings, batch)
+        self._ratings.merge(ratings.drop("lost"), batch, delete_when=F.col("review_count") == 0)
+
+    def _with_latest_restored(self, ratings: DataFrame, batch: int) -> DataFrame:
+        """A latest time cannot be subtracted. It is looked up if an edit moved its review away."""
+        remaining = self._arrivals.read(batch, only=ratings.where("lost"))
+        latest = remaining.groupBy("business_id").agg(F.max("received_at").alias("restored"))
+        joined = ratings.join(latest, "business_id", "left")
+        return joined.withColumn(_LATEST, F.coalesce("restored", _LATEST)).drop("restored")

@@ -9,6 +9,7 @@ from platewise.functions.fields import has_valid_stars, review_day
 from platewise.jobs.refresh import PairCountStore, ProfileStore
 from platewise.operators import cooccurrence, ratings
 from platewise.operators.ratings import VISIT
+from platewise.plans.scratch import materialize
 from platewise.sources.schemas import LOCATION
 from platewise.sources.stored import CounterTable, KeyedTable
 from platewise.streaming.running import StreamJob, first_arrivals
@@ -44,8 +45,7 @@ class HomeLocationStream(StreamJob):
     def start(self, reviews: DataFrame, businesses: DataFrame) -> None:
         def apply(rows: DataFrame, batch: int) -> None:
             self._counts.add(ratings.location_counts(rows, businesses), batch)
-            users = rows.select("user_id").distinct()
-            counts = self._counts.read(batch).join(users, "user_id", "left_semi")
+            counts = self._counts.read(batch, only=rows)
             self._homes.merge(ratings.home_location(counts).drop("location_count"), batch)
 
         self._for_each_batch(ratings.usable_ratings(reviews).select(*VISIT, "stars"), apply)
@@ -78,7 +78,8 @@ class CooccurrenceStream(StreamJob):
         self._histories.add(visits.groupBy(VISIT).agg(F.count("*").alias("n")), batch)
         change = self._histories.increments_after(batch - 1)
         if batch:
-            increments = cooccurrence.pair_count_changes(self._histories.read(batch - 1), change)
+            before = materialize(self._histories.read(batch - 1, only=change))
+            increments = cooccurrence.pair_count_changes(before, change)
         else:
             increments = cooccurrence.pair_counts(change)
         self._counts.add(increments, batch)

@@ -6,6 +6,7 @@ dropped. It is kept in RocksDB rather than on the heap, unless the session names
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from platewise.plans.scratch import scratch_path, scratch_scope
 from platewise.session import is_local
-from platewise.sources import schemas
+from platewise.sources import filesystem, schemas
 from platewise.sources.tables import read_table, table_path
 
 _STATE_STORE = {
@@ -96,10 +97,20 @@ class StreamJob:
         with _defaults(self.spark, _state_settings(self.spark)):
             self.queries.append(writer.trigger(**self._trigger).start())
 
-    def _append(self, rows: DataFrame, name: str, file_format: str = "parquet", **options) -> None:
+    def _append(self, rows: DataFrame, name: str) -> None:
         """Append to the subfolder `name`. Spark's file sink writes each row exactly once."""
-        writer = rows.writeStream.format(file_format).options(**options)
-        self._launch(writer.option("path", f"{self.folder}/{name}"), name)
+        self._launch(rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}"), name)
+
+    def _publish(self, name: str, batch: int, write: Callable[[str], None]) -> None:
+        """Add a batch's files to the subfolder `name`, all at once and only once.
+
+        They are written under a name that readers skip, and renamed when they are complete.
+        """
+        folder = f"{self.folder}/{name}/batch={batch}"
+        if not filesystem.exists(self.spark, folder):
+            incoming = f"{self.folder}/{name}/_incoming-{uuid4().hex}"
+            write(incoming)
+            filesystem.rename(self.spark, incoming, folder)
 
     def _for_each_batch(
         self, rows: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from platewise.functions.text import KEYWORD_SEPARATOR, keyword_pieces, trimmed_pieces
 from platewise.operators import feeds, search
 from platewise.operators.ratings import VISIT
+from platewise.plans.clustering import ClusteredTable
 from platewise.plans.joins import each_below, lookup
-from platewise.plans.scratch import materialize
-from platewise.sources import files
+from platewise.plans.sizing import shared
+from platewise.sources.schemas import LOCATION
 from platewise.sources.stored import KeyedTable
 from platewise.streaming.running import StreamJob, first_arrivals
 
-# A user's page views are dealt into this many join keys, each with a copy of their reviews.
-UPTAKE_LANES = 4
-
 
 class VisitorSearchStream(StreamJob):
     """Answers each search once, as it arrives, from postings that are prepared at the start."""
@@ -25,22 +23,20 @@ class VisitorSearchStream(StreamJob):
         self, searches: DataFrame, businesses: DataFrame, reviews: DataFrame, profiles: DataFrame
     ) -> None:
         words = search.business_words(reviews)
-        postings = materialize(search.postings(words, businesses, profiles))
+        postings = ClusteredTable(search.postings(words, businesses, profiles), [*LOCATION, "word"])
         ranked = F.expr("sort_array(collect_list(struct(rank, business_id))).business_id AS ids")
 
         def apply(rows: DataFrame, batch: int) -> None:
             questions = search.Questions(rows.where("k > 0"), keyword_pieces("keywords"))
-            found = search.best_rated_matches(questions, postings).groupBy("search_id").agg(ranked)
+            asked_for = shared(postings.rows_for(questions.terms()))
+            found = search.best_rated_matches(questions, asked_for).groupBy("search_id").agg(ranked)
             answers = rows.join(found, "search_id", "left").selectExpr(
                 "search_id",
                 "searched_at",
                 "coalesce(array_size(ids), 0) AS result_count",
                 "concat_ws(',', ids) AS business_ids",
             )
-            # Each batch has a folder of its own, so a replay replaces its answers.
-            folder = f"{self.folder}/answers/batch={batch}"
-            with files.output_to(self.spark, folder, replace=True) as target:
-                answers.write.parquet(target)
+            self._publish("answers", batch, answers.write.parquet)
 
         self._for_each_batch(first_arrivals(searches, "search_id"), apply)
 
@@ -104,9 +100,7 @@ class PageSessionStream(StreamJob):
         )
         spans = spans.drop("window")
         if batch:
-            users = views.select("user_id").distinct()
-            stored = self._sessions.read(batch - 1).join(users, "user_id", "left_semi")
-            spans = spans.unionByName(stored)
+            spans = spans.unionByName(self._sessions.read(batch - 1, only=views))
         self._sessions.merge(_join_spans(spans, gap), batch, F.col("last_at").isNull())
 
 
@@ -135,8 +129,18 @@ class RecommendationUptakeStream(StreamJob):
     """Links page views to the same user's later reviews, and marks the recommended places."""
 
     def start(
-        self, requests: DataFrame, feed: DataFrame, recommended: DataFrame, hours: int = 168
+        self,
+        requests: DataFrame,
+        feed: DataFrame,
+        recommended: DataFrame,
+        hours: int = 168,
+        lanes: int = 4,
     ) -> None:
+        """A user's views are dealt into `lanes` join keys, each with a copy of their reviews.
+
+        Choose it for the busiest user. Like `hours`, it is part of the state and cannot change.
+        """
+
         def period(time: str) -> str:
             return f"floor(timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01', {time}) / {hours})"
 
@@ -146,29 +150,27 @@ class RecommendationUptakeStream(StreamJob):
             requests.select("request_id", "user_id", "requested_at")
             .transform(first_arrivals, "request_id")
             .withColumn("period", F.expr(period("requested_at")))
-            .withColumn("lane", F.pmod(F.xxhash64("request_id"), F.lit(UPTAKE_LANES)))
+            .withColumn("lane", F.pmod(F.xxhash64("request_id"), F.lit(lanes)))
         )
         reviews = (
             feeds.accepted(feeds.parse_reviews(feed))
             .select(*feeds.STAMP, "review_id", *VISIT, "stars")
             .withColumn("back", each_below(F.lit(2)))
             .withColumn("period", F.expr(period("received_at")) - F.col("back"))
-            .withColumn("lane", each_below(F.lit(UPTAKE_LANES)))
+            .withColumn("lane", each_below(F.lit(lanes)))
         )
         matches = views.join(reviews, ["user_id", "period", "lane"]).where(
             f"received_at > requested_at AND received_at <= requested_at + INTERVAL {hours} HOURS"
         )
-        listed = materialize(recommended.select(*VISIT, F.lit(True).alias("listed")))
-        marked = lookup(matches, listed, VISIT, "left").selectExpr(
-            "request_id",
-            "line_id",
-            "user_id",
-            "review_id",
-            "business_id",
-            "stars",
-            "listed IS NOT NULL AS recommended",
-        )
-        self._append(marked, "matches")
+        listed = ClusteredTable(recommended.select(*VISIT, F.lit(True).alias("listed")), VISIT)
+
+        def apply(rows: DataFrame, batch: int) -> None:
+            marked = lookup(rows, listed.rows_for(rows), VISIT, "left")
+            marked = marked.selectExpr(*rows.columns, "listed IS NOT NULL AS recommended")
+            self._publish("matches", batch, marked.write.parquet)
+
+        columns = ["request_id", "line_id", "user_id", "review_id", "business_id", "stars"]
+        self._for_each_batch(matches.select(columns), apply)
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/matches")
+        return self.spark.read.parquet(f"{self.folder}/matches").drop("batch")

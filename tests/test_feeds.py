@@ -27,6 +27,7 @@ def test_only_one_complete_object_is_well_formed(spark):
 
 def test_stars_must_be_a_whole_json_number_from_one_to_five(spark):
     cases = {"5": 5, "5.0": 5, "0.4e1": 4, "4.5": None, '"4"': None, "true": None, "0": None}
+    cases |= {"4.99999999999999999": None, "5.00000000000000000000": 5}
     lines = [f'{{{IDS}, "stars": {stars}}}' for stars in cases]
     assert parsed_column(feeds.parse_reviews(feed(spark, lines)), "stars") == list(cases.values())
 
@@ -78,3 +79,8 @@ def test_validation_refuses_a_wrong_schema_before_writing(spark, awkward_dir, tm
     with pytest.raises(ValueError, match="stars should be int but is string; cool .* missing"):
         intake.validate_dumps(wrong, businesses, str(tmp_path))
     assert not list(tmp_path.iterdir())
+
+
+def test_a_nested_number_beyond_a_double_is_still_a_number(spark):
+    types = feeds.field_types(feed(spark, ['{"a": {"b": 1e999}}']))
+    assert rows_of(types, "path", "json_type") == [("a", "object"), ("a.b", "number")]

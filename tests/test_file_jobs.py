@@ -68,6 +68,19 @@ def test_cleaning_keeps_undeclared_fields_and_is_idempotent(spark, businesses, t
     assert json_records(tmp_path / "once") == json_records(tmp_path / "twice") == originals[:3]
 
 
+def test_cleaning_keeps_lines_as_they_are_and_sets_malformed_ones_aside(spark, tmp_path):
+    kept = [f'{{"categories":"Restaurants",  "seats": {seats}}}' for seats in (12, '"few"', "true")]
+    # This line is corrupted on purpose.
+    cut_off = '{"categories": "Restaurants", "na'
+    batch.clean_businesses(spark, write_lines(tmp_path / "in", [*kept, cut_off]), f"{tmp_path}/out")
+    assert rows_of(spark.read.text(f"{tmp_path}/out")) == [(line,) for line in sorted(kept)]
+    assert [p.read_text() for p in parts(tmp_path / "out/_quarantine/businesses")] == [cut_off + "\n"]
+
+
+def test_a_folder_without_stop_words_gets_the_english_list(spark, tmp_path):
+    assert ("the",) in rows_of(read_table(spark, str(tmp_path), "stop_words"))
+
+
 def test_cleaning_reviews_passes_odd_stars_through(spark, businesses, tmp_path):
     source = write_lines(tmp_path / "odd", [review("u", "A", stars) for stars in (4, 4.5, None)])
     batch.clean_reviews(spark, businesses, source, f"{tmp_path}/out", single_file=True)
@@ -128,6 +141,11 @@ def test_the_chain_redoes_only_unfinished_stages(spark, businesses, reviews, emp
     with pytest.raises(ValueError, match="belongs to a run"):
         run_chain(spark, businesses, reviews, 3, str(root), word_folder=empty_dir)
 
+    cli.main(["serve", report, "u5", f"{tmp_path}/page"])
+    cli.main(["serve", report, "u5", f"{tmp_path}/chinese", "--cuisines", "Thai,Chinese"])
+    assert [row[1:3] for row in csv_rows(tmp_path / "page")[1:]] == [["1", "B"], ["2", "C"]]
+    assert [row[2:4] for row in csv_rows(tmp_path / "chinese")[1:]] == [["1", "B"]]
+
     profiles, found = f"{root}/profiles", f"{tmp_path}/found"
     cli.main(["search", businesses, reviews, profiles, "Alton", "AA", "pizza", "2", found])
     assert [row[1:3] for row in csv_rows(found)] == [

@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from platewise.operators import aspects, ratings
+from platewise.operators import aspects, ratings, search
 from platewise.plans import joins, scratch
 from platewise.plans.components import connected_components
 from platewise.plans.overlap import overlapping_pairs
 from platewise.plans.ranking import numbered, top_n
-from platewise.sources.tables import read_table
+from platewise.sources.tables import read_table, read_tables
 from tests.support import rows_of
 
 
@@ -109,6 +109,29 @@ def test_scoring_shuffles_texts_once_and_stays_in_the_jvm(spark, awkward_dir, le
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_profiles_shuffle_only_partial_sums(spark, awkward_dir, lexicon, capsys):
+    profiles = aspects.aspect_profile(read_table(spark, awkward_dir, "reviews"), lexicon)
+    exchanges = [step for step in plan_of(profiles, capsys).split("\n\n") if ") Exchange" in step]
+    assert len(exchanges) == 1 and "text" not in exchanges[0]
+
+
+def test_a_search_joins_its_city_before_it_reads_the_words(spark, awkward_dir, capsys):
+    businesses, reviews = read_tables(spark, awkward_dir, "businesses", "reviews")
+    profiles = businesses.selectExpr("business_id", *(f"0D AS {name}" for name in aspects.ASPECTS))
+    found = search.visitor_top_k(businesses, reviews, profiles, "Alton", "AA", "pizza", 8)
+    searching = [step for step in plan_of(found, capsys).split("\n\n") if "arrays_overlap" in step]
+    assert len(searching) == 1 and "Join condition: arrays_overlap" in searching[0]
+
+
+def test_a_loop_keeps_only_its_last_step(spark):
+    loop, rows, stored = scratch.LoopScratch(spark), spark.range(1, numPartitions=1), []
+    for _ in range(3):
+        with loop.step():
+            rows = scratch.materialize(rows.selectExpr("id + 1 AS id"))
+        stored.append(Path(rows.inputFiles()[0].removeprefix("file:")))
+    assert rows_of(rows) == [(3,)] and [path.exists() for path in stored] == [False, False, True]
+
+
 def test_rating_jobs_do_not_read_the_texts(spark, awkward_dir, capsys):
     plan = plan_of(ratings.rating_matrix(read_table(spark, awkward_dir, "reviews")), capsys)
     assert "ReadSchema: struct<user_id:string,business_id:string,stars:int>" in plan

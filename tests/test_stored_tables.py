@@ -6,9 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from platewise.jobs.refresh import PairCountStore, ProfileStore
+from platewise import settings
+from platewise.jobs.refresh import PairCountStore, ProfileStore, ServedRecommendations
 from platewise.jobs.upsert import DUMP_VERSION, RestaurantStore, ReviewStore
-from platewise.sources import stored
+from platewise.plans.clustering import ClusteredTable
+from platewise.sources import filesystem, stored
 from platewise.sources.tables import read_tables
 from tests.support import assert_same_rows, defined_result, feed, review, rows_of, table
 
@@ -82,3 +84,55 @@ def test_an_older_record_does_not_bring_a_deleted_restaurant_back(spark, tmp_pat
     store.merge(feed(spark, [json.dumps(listing | {"name": "Renamed"})], first_id=1))
     assert store.read().isEmpty()
     assert rows_of(store.actions(), "categories", "action") == [("Shopping", "deleted")]
+
+
+def rows_scanned(frame) -> int:
+    """The rows that the file scans of a frame deliver when it is run without adaptive planning."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
+
+
+def test_one_key_is_read_from_a_small_part_of_a_large_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set(settings.BROADCAST_BYTES.key, 0)
+    rows = session.range(1_000_000, numPartitions=2).selectExpr("id AS key", "1L AS value")
+    one = session.sql("SELECT 777L AS key, 5L AS value")
+    counters = stored.CounterTable(session, str(tmp_path), ["key"], "value")
+    counters.add(rows)
+    counters.add(one)
+
+    for found, value in [(counters.read(only=one), 6), (ClusteredTable(rows, ["key"]).rows_for(one), 1)]:
+        assert rows_scanned(found) < 50_000
+        assert rows_of(found) == [(777, value)]
+    assert counters.read(only=rows.where("key % 999 = 0")).count() == 1_002
+    assert counters.read(only=one.limit(0)).isEmpty()
+
+
+def test_a_writer_lists_its_folder_once(spark, tmp_path, monkeypatch):
+    keyed = stored.KeyedTable(spark, str(tmp_path), ["key"])
+    keyed.merge(pairs(spark, a=1))
+    monkeypatch.delattr(filesystem, "child_names")
+    keyed.merge(pairs(spark, b=2))
+    assert rows_of(keyed.read()) == [("a", 1), ("b", 2)]
+
+
+def test_a_stopped_refresh_leaves_the_served_lists_whole(spark, tmp_path):
+    def lists(*rows):
+        return spark.createDataFrame(rows, "user_id STRING, business_id STRING, score DOUBLE")
+
+    old, new = lists(("u", "A", 1.0), ("u", "B", 2.0)), lists(("u", "B", 3.0), ("v", "A", 1.0))
+    ServedRecommendations(spark, str(tmp_path)).publish(old)
+    failing = new.withColumn("score", F.expr("if(user_id = 'v', raise_error('stop'), score)"))
+    with pytest.raises(PySparkException):
+        ServedRecommendations(spark, str(tmp_path)).publish(failing)
+
+    served = ServedRecommendations(spark, str(tmp_path))
+    assert rows_of(served.table.read()) == rows_of(old)
+    served.publish(new)
+    served.publish(new)
+    assert rows_of(served.compared_with(0)) == [
+        ("u", "A", "dropped", 1.0, None), ("u", "B", "kept", 2.0, 3.0), ("v", "A", "added", None, 1.0),
+    ]

@@ -85,6 +85,22 @@ def test_a_late_view_joins_two_sessions(spark, tmp_path):
     assert sessions(30) == [(1,), (3,)]
 
 
+def test_an_edit_moves_a_review_and_its_time_to_another_business(spark, tmp_path):
+    job = feed.LiveRatingStream(spark, f"{tmp_path}/job")
+
+    def ratings(*records: tuple) -> list:
+        lines = [
+            (minute, "lines.json", START + timedelta(minutes=minute), json.dumps(record))
+            for minute, name, business, stars in records
+            for record in [review("u", business, stars, review_id=name)]
+        ]
+        return [(*row[:3], row[3].minute) for row in rows_of(deliver(job, "review_feed", lines))]
+
+    assert ratings((1, "x", "A", 2), (3, "y", "A", 4)) == [("A", 2, 3.0, 3)]
+    assert ratings((5, "y", "B", 5), (0, "x", "C", 1)) == [("A", 1, 2.0, 1), ("B", 1, 5.0, 5)]
+    assert ratings((4, "x", "B", 1)) == [("B", 2, 3.0, 5)]
+
+
 def test_late_reviews_withdraw_a_burst(spark, tmp_path):
     job = reviews.RatingBurstStream(spark, f"{tmp_path}/job")
 
