@@ -27,6 +27,7 @@ from platewise.llm.arrays import (
     code_points,
     mix,
     offsets_of,
+    pack,
     ranges,
     text_slices,
     unpack,
@@ -36,6 +37,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 
 _STEP_BYTES = 1 << 19
+_STEP_ROWS = 64
 # Segments are padded to one of these lengths. A longer one gets an agenda of its own.
 _WIDTHS = (4, 8, 16, 64)
 _NEVER = 1 << 30
@@ -122,7 +124,8 @@ class PieceModel:
         surfaces = self.surfaces
 
         def decode(rows: pa.Array) -> pa.Array:
-            return pa.array([_spell(surfaces, row.values) for row in rows], pa.string())
+            starts = range(0, len(rows), _STEP_ROWS)
+            return pa.concat_arrays([_spell(surfaces, rows.slice(at, _STEP_ROWS)) for at in starts])
 
         return F.arrow_udf(decode, "string")(ids)
 
@@ -140,12 +143,12 @@ def _neighbour_slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left * 1021 + right) & (_NEIGHBOUR_SLOTS - 1)
 
 
-def _spell(surfaces: pa.Array, ids: pa.Array | None) -> str | None:
-    if ids is None:
-        return None
-    ids = ids.drop_null().to_numpy()
-    data, _ = unpack(surfaces.take(ids[(ids >= 0) & (ids < len(surfaces))]))
-    return data.tobytes().decode(errors="replace").removeprefix(" ")
+def _spell(surfaces: pa.Array, rows: pa.Array) -> pa.Array:
+    ids = rows.flatten().fill_null(-1).to_numpy()
+    data, offsets = unpack(surfaces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(surfaces)))))
+    spelled = pack(data, offsets[offsets_of(rows.value_lengths().fill_null(0).to_numpy())])
+    texts = [text.decode(errors="replace").removeprefix(" ") for text in spelled.to_pylist()]
+    return pc.if_else(rows.is_valid(), pa.array(texts, pa.string()), None)
 
 
 class _Merger:
