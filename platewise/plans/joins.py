@@ -1,6 +1,7 @@
 """Equi-joins in which no key, however large, ends up in a single task."""
 
 from collections.abc import Sequence
+from contextvars import copy_context
 from functools import cached_property, reduce
 from operator import or_
 
@@ -28,12 +29,15 @@ class Facts:
     def __init__(self, rows: DataFrame, on: str | Sequence[str]):
         self.rows = rows
         self.keys = [on] if isinstance(on, str) else list(on)
+        # The counts belong in the scratch folder of this moment, not in that of a later loop step.
+        self._context = copy_context()
 
     @cached_property
     def _hot_keys(self) -> DataFrame:
         lanes = F.ceil(F.count("*") / settings.ROWS_PER_TASK.of(self.rows))
         counted = self.rows.groupBy(self.keys).agg(lanes.alias("_lanes")).where("_lanes > 1")
-        return materialize(counted.orderBy(F.desc("_lanes")).limit(MOST_HOT_KEYS))
+        hottest = counted.orderBy(F.desc("_lanes")).limit(MOST_HOT_KEYS)
+        return self._context.run(materialize, hottest)
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, left_semi or left_anti join to `table`.
