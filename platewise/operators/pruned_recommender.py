@@ -1,96 +1,113 @@
-"""Recommendations from a pruned item model, at a cost that does not grow with a city's size.
+"""Recommendations from shortlists, with a bound on what the shortlists leave out.
 
 A very popular business, or a user who goes everywhere, makes a whole city a candidate for most of
-its residents. Yet nearly all of those terms are tiny, because they are divided by a large row
-total. Keeping only the strongest neighbors (Deshpande and Karypis, ACM TOIS 2004) changes few
-lists.
+its residents. As in the threshold algorithm (Fagin, Lotem and Naor, PODS 2001), a user's shortlist
+holds only the strongest businesses of each of their features. No business outside it can score more
+than the sum of the strongest terms that were left out. The shortlist is scored exactly, and is
+widened until that bound shows it to be good enough.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.fields import has_location
-from platewise.operators.catalog import locations
-from platewise.operators.cooccurrence import CooccurrenceModel, row_totals
-from platewise.operators.ratings import VISIT, rating_matrix
-from platewise.operators.recommender import LIST_LENGTH, user_markets
+from platewise import settings
+from platewise.operators.recommender import LIST_LENGTH, Recommender
 from platewise.plans.joins import lookup
-from platewise.plans.ranking import top_n
-from platewise.plans.scratch import materialize
-from platewise.plans.sizing import shared, spread
+from platewise.plans.ranking import check_limit, top_n
+from platewise.plans.scratch import materialize, materialize_with
+from platewise.plans.sizing import shared
 from platewise.sources.schemas import LOCATION
 
+# A shortlist that fails its bound is tried again this many times as deep.
+WIDENING = 4
+
 _LOCAL_FEATURE = [*LOCATION, "feature"]
+_RESULT = ["subject AS user_id", "rank", "business_id", "score"]
 
 
 def approx_recommend_top_k(
     reviews: DataFrame,
     businesses: DataFrame,
     k: int = LIST_LENGTH,
-    per_visitor: int = 16,
-    neighbors: int = 24,
+    tolerance: float = 0.1,
+    term_cost: float = 16.0,
 ) -> DataFrame:
-    """Nearly the best `k` candidates of each user, with `rank` and an estimated `score`.
+    """`k` candidates of each user, with `rank` and exact `score`, whose scores add up to at least
+    `1 - tolerance` of those of the best `k`.
 
-    In each city a visitor vouches only for the `per_visitor` businesses to which their ratings
-    matter most, and a feature keeps only its strongest `neighbors`. A user whose list may have
-    come out short for that reason is scored exactly, so every list has its full length.
+    One term of a shortlist is taken to cost as much as scoring `term_cost` businesses in a tile.
+    A user whose next shortlist would cost more than their whole city gets the exact list instead.
     """
-    matrix = lookup(shared(rating_matrix(reviews)), locations(businesses), "business_id", "left")
-    matrix = materialize(matrix)
-    model = CooccurrenceModel(matrix, user_markets(matrix))
-    located = model.visits.where(has_location())
-    served = model.visits.where("market IS NOT NULL")
-    totals = shared(row_totals(located, *LOCATION))
-    shares = shared(
-        lookup(located, totals, ["business_id", *LOCATION]).selectExpr(
-            *VISIT, *LOCATION, "n / row_total AS share"
-        )
+    check_limit(k)
+    # The features decide what the shortlists hold, so they must not follow the session's settings.
+    recommender = Recommender(
+        reviews,
+        businesses,
+        long_history=settings.LONG_HISTORY.default,
+        busy_business=settings.BUSY_BUSINESS.default,
     )
-    tastes = model.tastes(served, ["market"]).select("user_id", "market.*", "feature", "weight")
-    tastes = shared(tastes)
+    targets = shared(recommender.targets())
+    traits = lookup(shared(recommender.traits()), targets, [*LOCATION, "business_id", "position"])
+    traits = materialize(traits)
 
-    strongest_first = [F.desc("share"), F.desc("business_id")]
-    vouched = top_n(shares, ["user_id", *LOCATION], strongest_first, per_visitor)
-    weights = _weights(lookup(spread(model.visitor_features()), vouched, "user_id"))
-    weights = top_n(weights, _LOCAL_FEATURE, strongest_first, neighbors)
-    lists = materialize(_best(lookup(spread(tastes), weights, _LOCAL_FEATURE), served, k))
+    waiting = _with_affordable_depth(shared(recommender.tastes()), targets, term_cost)
+    lists, depth = [], max(2 * k, 1)
+    while True:
+        waiting, found = materialize_with(waiting, deepest=F.max("affordable"))
+        if (found["deepest"] or 0) < depth:
+            break
+        tastes = waiting.where(F.col("affordable") >= depth)
+        lists.append(materialize(_proven_lists(tastes, traits, depth, k, tolerance)))
+        done = lists[-1].select("subject").distinct()
+        waiting, depth = lookup(waiting, done, "subject", "left_anti"), depth * WIDENING
+    lists.append(recommender.match(waiting, traits, k))
+    return reduce(DataFrame.unionByName, (rows.selectExpr(_RESULT) for rows in lists))
 
-    city_sizes = totals.groupBy(F.struct(*LOCATION).alias("market")).count()
-    pruned_cities = city_sizes.where(F.col("count") > min(per_visitor, neighbors))
-    users = served.select("user_id", "market").distinct()
-    short = users.join(lists.where(F.col("rank") == k), "user_id", "left_anti")
-    short = materialize(short.join(pruned_cities, "market", "left_semi").select("user_id"))
-    if not short.isEmpty():
-        theirs = (lookup(rows, short, "user_id", "left_semi") for rows in (tastes, served))
-        exact = _exact_lists(model, shares, *theirs, k)
-        lists = lists.join(short, "user_id", "left_anti").unionByName(exact)
-    return lists.select("user_id", "rank", "business_id", "score")
 
+def _with_affordable_depth(tastes: DataFrame, targets: DataFrame, term_cost: float) -> DataFrame:
+    """Each feature puts `depth` businesses on a shortlist, and each of those has a term for every
+    feature. Add the depth up to which that is cheaper than scoring the city."""
+    cities = targets.groupBy(LOCATION).agg(F.count("*").alias("size"))
+    users = tastes.groupBy(*LOCATION, "subject").agg(F.count("*").alias("features"))
+    depth = F.col("size") / (term_cost * F.pow("features", 2))
+    depths = lookup(shared(users), cities, LOCATION).select("subject", depth.alias("affordable"))
+    return lookup(tastes, depths, "subject")
 
-def _weights(terms: DataFrame) -> DataFrame:
-    return terms.groupBy(*_LOCAL_FEATURE, "business_id").agg(F.expr("sum(scale * share) AS share"))
 
-
-def _best(terms: DataFrame, visits: DataFrame, k: int) -> DataFrame:
-    """Sum the terms of each user and business, and rank those that the user has not visited."""
-    # A visit enters the sum as a null term, which spares joining all candidates to the visits.
-    marked = terms.selectExpr(*VISIT, "weight * share AS term").unionByName(
-        visits.select(VISIT), allowMissingColumns=True
+def _proven_lists(
+    tastes: DataFrame, traits: DataFrame, depth: int, k: int, tolerance: float
+) -> DataFrame:
+    """The best `k` of the shortlists of one depth, for the users whose bound they meet."""
+    share = F.col("value") / F.col("target_norm")
+    strongest = top_n(traits, _LOCAL_FEATURE, [share.desc(), F.desc("position")], depth + 1)
+    listed = F.col("rank") <= depth
+    heads = strongest.groupBy(_LOCAL_FEATURE).agg(
+        F.collect_list(F.when(listed, F.col("position"))).alias("head"),
+        F.max(F.when(~listed, share)).alias("left_out"),
     )
-    sums = marked.groupBy(VISIT).agg(
-        F.sum("term").alias("score"), F.expr("any(term IS NULL) AS visited")
+    # The bound is null if nothing was left out. Affordable depths keep these lists short.
+    users = (
+        lookup(tastes, heads, _LOCAL_FEATURE, "left")
+        .groupBy(*LOCATION, "subject")
+        .agg(
+            F.expr("array_except(flatten(collect_list(head)), collect_list(own_position)) AS short"),
+            F.expr("collect_list(struct(feature, weight)) AS tastes"),
+            F.expr("sum(greatest(weight, 0) * left_out) AS bound"),
+        )
     )
-    unvisited = sums.where("NOT visited").drop("visited")
-    return top_n(unvisited, ["user_id"], [F.desc("score"), F.desc("business_id")], k)
-
+    terms = users.withColumn("position", F.explode("short")).select(
+        *LOCATION, "subject", "bound", "position", F.inline("tastes")
+    )
+    scores = (
+        lookup(shared(terms), traits, [*_LOCAL_FEATURE, "position"])
+        .groupBy("subject", "bound", "position", "business_id", "target_norm")
+        .agg(F.expr("sum(weight * value) / target_norm AS score"))
+    )
+    best = top_n(scores, ["subject"], [F.desc("score"), F.desc("position")], k)
 
-def _exact_lists(
-    model: CooccurrenceModel, shares: DataFrame, tastes: DataFrame, visits: DataFrame, k: int
-) -> DataFrame:
-    """The true lists of a few users, from only the weights that their `tastes` need."""
-    tastes = materialize(tastes)
-    needed = tastes.select("feature").distinct()
-    sources = lookup(model.visitor_features(), needed, "feature", "left_semi")
-    weights = shared(_weights(lookup(shares, sources, "user_id")))
-    return _best(lookup(weights, tastes, _LOCAL_FEATURE), visits, k)
+    own = Window.partitionBy("subject")
+    reached, possible = F.sum("score").over(own), F.sum(F.greatest("score", "bound")).over(own)
+    is_close = (F.count("*").over(own) == k) & (possible - reached <= tolerance * possible)
+    return best.withColumn("proven", F.col("bound").isNull() | is_close).where("proven")

@@ -4,6 +4,7 @@ import pytest
 
 from platewise.operators import catalog, cooccurrence, ratings, recommender, serving
 from platewise.operators.pruned_recommender import approx_recommend_top_k
+from platewise.plans import kernels
 from platewise.sources import schemas
 from tests.support import assert_same_rows, review, rows_of, table
 
@@ -88,7 +89,27 @@ def test_the_report_drops_businesses_without_a_profile_and_numbers_the_rest(spar
     ]
 
 
-def test_lists_that_pruning_cuts_short_are_scored_exactly(any_spark):
-    pruned = approx_recommend_top_k(*inputs(any_spark), k=3, per_visitor=1, neighbors=1)
+def test_shortlists_without_tolerance_give_the_exact_lists(any_spark):
+    pruned = approx_recommend_top_k(*inputs(any_spark), k=3, tolerance=0, term_cost=0.1)
     exact = recommender.Recommender(*inputs(any_spark)).candidates(3)
     assert_same_rows(pruned, exact.select(pruned.columns))
+
+
+def test_only_the_users_who_ask_reach_the_tiles_but_all_reviews_count(spark):
+    model, asking = recommender.Recommender(*inputs(spark)), spark.sql("SELECT 'u2' AS user_id")
+    assert set(rows_of(model.tastes(asking), "subject")) == {("u2",)}
+    assert rows_of(model.candidates(2, asking), "business_id", "score") == [("B", 4 / 8)]
+
+
+def test_a_tile_gets_one_row_per_feature_even_of_a_hot_business(spark, monkeypatch):
+    score_tile = kernels.score_tile
+
+    def checked(block, traits, *options):
+        features = traits["feature"].drop_null()
+        if len(features) != len(features.unique()):
+            raise ValueError("a feature came in several rows")
+        return score_tile(block, traits, *options)
+
+    monkeypatch.setattr(kernels, "score_tile", checked)
+    rows = [review(f"u{user}", place, 3) for user in range(300) for place in ("A", "BCD"[user % 3])]
+    assert recommender.recommend_top_k(table(spark, "reviews", rows), inputs(spark)[1]).count() == 600
