@@ -2,22 +2,21 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise import settings
 from platewise.operators import ratings
 from platewise.operators.catalog import locations
-from platewise.operators.learning import MIDDLE_STARS, SEED
+from platewise.operators.learning import MIDDLE_STARS
+from platewise.operators.learning.least_squares import factorise
 from platewise.operators.ratings import VISIT
 from platewise.operators.recommender import LIST_LENGTH
 from platewise.plans.concurrency import together
 from platewise.plans.joins import lookup
 from platewise.plans.matching import match_in_city, shelve, with_positions
-from platewise.plans.ranking import numbered
 from platewise.plans.scratch import materialize, materialize_with
-from platewise.plans.sizing import shared, task_count
+from platewise.plans.sizing import shared
 from platewise.sources.schemas import LOCATION
 
 
@@ -47,30 +46,6 @@ class FactorModel:
         return cls(overall.first()["mean"], users, businesses)
 
 
-def _factorise(
-    observations: DataFrame, users: DataFrame, businesses: DataFrame, **parameters
-) -> list[DataFrame]:
-    """Add `factors` to users and businesses from a stored table with a `rating` for some pairs."""
-    users, businesses = together(
-        observations.sparkSession,
-        lambda: numbered(users, [], ["user_id"], "id"),
-        lambda: numbered(businesses, [], ["business_id"], "id"),
-    )
-    if observations.isEmpty():
-        no_factors = F.lit(None).cast("array<float>")
-        return [side.drop("id").withColumn("factors", no_factors) for side in (users, businesses)]
-
-    coded = lookup(observations, users.selectExpr("user_id", "id AS user"), "user_id")
-    coded = lookup(shared(coded), businesses.selectExpr("business_id", "id AS item"), "business_id")
-    blocks = task_count(observations)
-    als = ALS(seed=SEED, numUserBlocks=blocks, numItemBlocks=blocks, **parameters)
-    model = als.fit(coded.select("user", "item", "rating"))
-    return [
-        side.join(factors.toDF("id", "factors"), "id").drop("id")
-        for side, factors in ((users, model.userFactors), (businesses, model.itemFactors))
-    ]
-
-
 def fit_stars(
     training: DataFrame, penalty: float = 4.0, bias_sweeps: int = 2, rank: int = 4
 ) -> FactorModel:
@@ -90,9 +65,9 @@ def fit_stars(
         businesses = materialize(biases(rest, "business_id"))
         users = materialize(biases(less(centred, businesses), "user_id"))
         rest = less(centred, users)
-    residuals = materialize(less(shared(rest), businesses))
-    sides = _factorise(residuals, users, businesses, rank=rank, regParam=0.3, maxIter=6)
-    return FactorModel(mean, *sides)
+    residuals = less(shared(rest), businesses).selectExpr(*VISIT, "1D AS weight", "rating AS target")
+    tastes, traits = factorise(residuals, rank, penalty=0.3, sweeps=4)
+    return FactorModel(mean, users.join(tastes, "user_id"), businesses.join(traits, "business_id"))
 
 
 def predict_stars(model: FactorModel, pairs: DataFrame) -> DataFrame:
@@ -116,8 +91,9 @@ def fit_visits(reviews: DataFrame, rank: int = 16, popularity: float = 0.02) ->
     users = visits.select("user_id", F.lit(0.0).alias("bias")).distinct()
     prior = popularity * F.log1p(F.count("*"))
     businesses = visits.groupBy("business_id").agg(prior.alias("bias"))
-    parameters = {"implicitPrefs": True, "alpha": 10.0, "regParam": 0.1, "maxIter": 6}
-    return FactorModel(0.0, *_factorise(visits, users, businesses, rank=rank, **parameters))
+    observed = visits.selectExpr(*VISIT, "10 * rating AS weight", "1 + 10 * rating AS target")
+    tastes, traits = factorise(observed, rank, penalty=0.1, sweeps=4, unseen_as_zero=True)
+    return FactorModel(0.0, users.join(tastes, "user_id"), businesses.join(traits, "business_id"))
 
 
 def recommend(
@@ -133,20 +109,20 @@ def recommend(
 
     # The bias is one more factor, for which every user has the weight 1.
     preferences = homes.join(model.users, "user_id").selectExpr(
-        *homes.columns, "posexplode(array_append(factors, 1F)) AS (feature, weight)"
+        *homes.columns, "posexplode(array_append(factors, 1D)) AS (feature, weight)"
     )
     visits = shared(ratings.rating_matrix(reviews).select(VISIT))
     visits = lookup(visits, targets.select("business_id", *LOCATION, "position"), "business_id")
     visited = lookup(shared(visits), homes, ["user_id", *LOCATION]).selectExpr(
-        *homes.columns, "-1 AS feature", "1F AS weight", "position AS own_position"
+        *homes.columns, "-1 AS feature", "1D AS weight", "position AS own_position"
     )
     tastes = preferences.unionByName(visited, allowMissingColumns=True)
     cells = targets.selectExpr(
-        *LOCATION, "position", "posexplode(array_append(factors, float(bias))) AS (feature, value)"
+        *LOCATION, "position", "posexplode(array_append(factors, bias)) AS (feature, value)"
     )
     matches = match_in_city(
         tastes.withColumnRenamed("user_id", "subject").withColumn("subject_norm", F.lit(1.0)),
-        shelve(cells, ["feature"]).withColumn("scale", F.lit(1)),
+        shelve(cells, ["feature"]),
         targets.select(*LOCATION, "business_id", "position", F.lit(1.0).alias("target_norm")),
         k,
         oversized=oversized if found["oversized"] else None,

@@ -1,23 +1,24 @@
 """Themes in restaurant reviews, by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platewise.operators.learning import SEED
 from platewise.operators.words import restaurant_word_counts
 from platewise.plans.joins import lookup, lookup_stored
+from platewise.plans.ranking import top_n
 from platewise.plans.scratch import materialize, materialize_with
 from platewise.plans.sizing import spread
 
 TOPIC_SCHEMA = "business_id STRING, topic INT, share DOUBLE, topic_words STRING"
-# A word can carry a theme if restaurants repeat it this many times more often than by chance.
-MIN_BURSTINESS = 2.0
-# Each step of the online optimizer draws this many documents, or this share if that is more.
-BATCH_DOCUMENTS = 500
-BATCH_SHARE = 0.05
+# A word counts for up to this many ordinary ones, the more it bunches in some restaurants.
+MOST_EMPHASIS = 16
 
 
 def review_topics(
@@ -26,63 +27,87 @@ def review_topics(
     stop_words: DataFrame,
     topics: int = 10,
     words_per_topic: int = 10,
-    vocabulary_size: int = 5_000,
+    width: int = 1 << 16,
+    passes: int = 20,
 ) -> DataFrame:
-    """One row per restaurant and `topic`: its `share` in the restaurant's mix, and its words.
+    """One row per restaurant with a word and per `topic`: its `share` in the mix, and its words.
 
-    A document is all that is written about one restaurant. Its word counts are damped and limited
-    to a fixed vocabulary, so it stays small however many reviews there are.
+    A document is all that is written about one restaurant. Every word is hashed to one of `width`
+    slots and the counts are damped, so a document stays small however many reviews there are.
+    Each of the `passes` of the fit reads all documents.
     """
     counts = restaurant_word_counts(reviews, businesses, stop_words)
     counts, found = materialize_with(counts, tokens=F.sum("occurrences"))
-    vocabulary = materialize(_telling_words(counts, found["tokens"] or 0, vocabulary_size))
-    words = sorted(row.word for row in vocabulary.take(vocabulary_size))
-    if not words:
+    if not found["tokens"]:
         return reviews.sparkSession.createDataFrame([], TOPIC_SCHEMA)
+    words = _with_emphasis(counts, found["tokens"])
+    words = materialize(words.withColumn("slot", F.pmod(F.hash("word"), F.lit(width))))
 
-    repeats = "if(known, array_repeat(word, int(log2(occurrences)) + 1), NULL)"
-    documents = (
-        lookup_stored(counts, vocabulary.selectExpr("word", "true AS known"), "word", "left")
-        .groupBy("business_id")
-        .agg(F.expr(f"flatten(collect_list({repeats})) AS words"))
+    vectors = materialize(_documents(lookup_stored(counts, words, "word"), width))
+    lda = LDA(
+        k=topics,
+        seed=SEED,
+        maxIter=passes,
+        subsamplingRate=1.0,
+        learningOffset=1,
+        topicConcentration=0.01,
     )
-    vectorizer = CountVectorizerModel.from_vocabulary(words, "words", "features")
-    vectors = materialize(vectorizer.transform(spread(documents)).drop("words"))
-    rate = min(1.0, max(BATCH_SHARE, BATCH_DOCUMENTS / vectors.count()))
-    lda = LDA(k=topics, seed=SEED, maxIter=20, subsamplingRate=rate, learningOffset=2)
     model = lda.fit(vectors)
-
-    names = [
-        " ".join(words[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(words_per_topic).take(topics))
-    ]
-    # A restaurant without any word of the vocabulary gets all zeros, which stand for an even mix.
-    mix = f"if(array_max(mix) > 0, mix, array_repeat(1 / {topics}, {topics}))"
+    names = _topic_names(model, words, words_per_topic)
+    mix = F.posexplode(vector_to_array("topicDistribution")).alias("index", "share")
     return (
         model.transform(vectors)
-        .select("business_id", vector_to_array("topicDistribution").alias("mix"))
-        .select("business_id", F.posexplode(F.expr(mix)).alias("index", "share"))
+        .select("business_id", mix)
         .withColumn("topic_words", F.get(F.lit(names), F.col("index")))
         .selectExpr("business_id", "index + 1 AS topic", "share", "topic_words")
     )
 
 
-def _telling_words(counts: DataFrame, total_tokens: int, size: int) -> DataFrame:
-    """The most widely repeated of the words that bunch in some restaurants.
+def _with_emphasis(counts: DataFrame, total_tokens: int) -> DataFrame:
+    """Each `word` with its `emphasis`, above 0 and at most 1, and its weighted `mass`.
 
     For a word spread evenly over all text, o * (o - 1) has the square of the expected count as its
-    mean, which makes its burstiness 1.
+    mean, which makes its burstiness 1. Themes lie in the words whose burstiness is higher.
     """
     lengths = counts.groupBy("business_id").agg(F.sum("occurrences").alias("length"))
     bunching = F.expr("sum(occurrences / length * (occurrences - 1)) / pow(sum(occurrences), 2)")
+    squared = F.pow(F.greatest(bunching * total_tokens, F.lit(1)), 2)
+    emphasis = F.least(squared / MOST_EMPHASIS, F.lit(1))
     return (
         lookup(counts, lengths, "business_id")
         .groupBy("word")
-        .agg(
-            (bunching * total_tokens).alias("burstiness"),
-            F.expr("count_if(occurrences > 1) AS repeaters"),
-        )
-        .where((F.col("burstiness") >= MIN_BURSTINESS) & (F.col("repeaters") > 1))
-        .orderBy(F.desc("repeaters"), "word")
-        .limit(size)
+        .agg(emphasis.alias("emphasis"), (emphasis * F.sum(_damped())).alias("mass"))
+    )
+
+
+def _damped() -> Column:
+    return F.log2("occurrences") + 1
+
+
+def _documents(counts: DataFrame, width: int) -> DataFrame:
+    """Each restaurant's weights as a sparse vector of `features`."""
+    cells = counts.groupBy("business_id", "slot").agg(
+        F.sum(_damped() * F.col("emphasis")).alias("weight")
+    )
+    rows = cells.groupBy("business_id").agg(
+        F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("cells")
+    )
+    # MLlib has no expression that builds a sparse vector, but it reads one from its fields.
+    fields = F.expr(f"struct(0 AS type, {width} AS size, cells.slot indices, cells.weight values)")
+    vector = F.from_json(F.to_json(F.struct(fields.alias("v"))), StructType().add("v", VectorUDT()))
+    return spread(rows).select("business_id", vector["v"].alias("features"))
+
+
+def _topic_names(model: LDAModel, words: DataFrame, length: int) -> list[str]:
+    """The leading words of each topic. Words in one slot share its weight by their mass."""
+    weights = model.topicsMatrix().toArray()
+    slots = pa.table({"slot": np.arange(len(weights)), "weights": list(weights)})
+    masses = words.groupBy("slot").agg(F.sum("mass").alias("slot_mass"))
+    scored = (
+        words.join(masses, "slot")
+        .join(words.sparkSession.createDataFrame(slots), "slot")
+        .select("*", F.posexplode("weights").alias("topic", "weight"))
     )
+    best = top_n(scored, ["topic"], [F.expr("-weight * mass / slot_mass"), "word"], length)
+    name = F.expr("array_join(sort_array(collect_list(struct(rank, word))).word, ' ')")
+    return [name for _, name in sorted(best.groupBy("topic").agg(name).take(model.getK()))]

@@ -1,15 +1,17 @@
 """Learned models, judged on data that they did not see."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from platewise.operators.learning import segments, star_models, text_classes
+from platewise.operators.learning import factors, segments, star_models, text_classes, topics
 from platewise.queries import learning, sql
 from platewise.sources import schemas
 from platewise.sources.tables import read_tables
-from tests.support import database, defined_result, review, rows_of, table
+from tests.support import assert_same_rows, database, defined_result, review, rows_of, table
 
 ASPECTS = list(schemas.ASPECTS)
 
@@ -167,3 +169,39 @@ def test_topics_are_distinct_and_track_the_cuisine(spark, sample_dir):
     same_cuisine = (has @ has.T).to_numpy()[pairs] > 0
     likeness = (mixes.to_numpy() @ mixes.to_numpy().T)[pairs]
     assert likeness[same_cuisine].mean() > 1.2 * likeness[~same_cuisine].mean()
+
+
+def topics_of(spark, texts: list[str]) -> pd.DataFrame:
+    listings = [{"business_id": f"{n:03d}", "categories": "Restaurant"} for n in range(len(texts))]
+    reviews = [review("u", row["business_id"], 3, text) for row, text in zip(listings, texts)]
+    tables = {"reviews": reviews, "businesses": listings, "stop_words": []}
+    found = topics.review_topics(*(table(spark, *entry) for entry in tables.items()))
+    return found.toPandas().pivot(index="business_id", columns="topic", values="share")
+
+
+def test_no_word_is_left_out_of_the_topics(spark):
+    # The second theme has only the rarest 300 of 6,300 words.
+    words = ["".join(letters) for letters in product("abcdefghi", repeat=4)]
+    mixes = topics_of(spark, [" ".join(words[:6_000] * 2)] * 4 + [" ".join(words[-300:] * 2)] * 2)
+    common_share = np.minimum(mixes[:4].max(), mixes[4:].max()).sum()
+    assert common_share < 0.05 and (mixes.max(axis=1) > 0.5).all()
+
+
+def test_restaurants_get_a_mix_even_if_no_word_is_repeated(spark):
+    mixes = topics_of(spark, ["pizza pasta olive basil", "sushi ramen miso"] * 5)
+    assert mixes.shape == (10, 10) and not np.allclose(mixes, 0.1)
+    np.testing.assert_allclose(mixes.sum(axis=1), 1)
+
+
+def test_factors_do_not_depend_on_the_partitioning(spark, tight_spark):
+    rng = np.random.default_rng(0)
+    rows = [
+        review(f"u{user}", f"b{business}", int(rng.integers(1, 6)))
+        for user in range(40)
+        for business in (0, *rng.integers(1, 12, 2))
+    ]
+    predictions = []
+    for session, partitions in ((spark, 1), (tight_spark, 5)):
+        rated = table(session, "reviews", rows).repartition(partitions)
+        predictions.append(factors.predict_stars(factors.fit_stars(rated), rated))
+    assert_same_rows(*predictions)
