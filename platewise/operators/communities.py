@@ -11,69 +11,64 @@ from pyspark.sql import functions as F
 from platewise.operators.catalog import locations
 from platewise.operators.ratings import VISIT, rating_matrix
 from platewise.plans.components import connected_components
-from platewise.plans.joins import lookup
-from platewise.plans.scratch import materialize, materialize_with
+from platewise.plans.joins import Facts, lookup
+from platewise.plans.scratch import LoopScratch, materialize, materialize_with
 from platewise.plans.sizing import shared
 from platewise.sources.schemas import LOCATION
 
 
-def item_communities(
-    reviews: DataFrame,
-    businesses: DataFrame,
-    merge_share: float = 0.2,
-    settled_share: float = 0.005,
-    max_sweeps: int = 10,
-) -> DataFrame:
+def item_communities(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Each rated business with its community, that community's size and its main city.
 
-    Listed cities are the first guess. In a sweep, users and then businesses move to the community
-    to which they are most tied beyond chance; sweeps end when at most `settled_share` of the
-    businesses move. Last, a community joins another whose users give `merge_share` of its ratings.
+    Every business starts as a community of its own; listed cities play no part. In a step, each
+    user joins the community to which they are most tied beyond chance. Then communities merge with
+    the one that shares most of their users beyond chance, or, if none does, single businesses move.
+    The steps go on until nothing changes, which is certain: merges leave fewer communities, and
+    moves raise the modularity or settle a tie in a fixed direction.
     """
     links, found = materialize_with(rating_matrix(reviews).select(*VISIT, "n"), total=F.sum("n"))
     total = found["total"] or 1
-    rated = links.select("business_id").distinct()
-    nodes = rated.join(locations(businesses), "business_id", "left")
-    first_guess = F.expr("to_json(if(city IS NULL, array(business_id), array(city, state)))")
-    labels = materialize(nodes.select("business_id", first_guess.alias("community")))
+    by_user, by_business = Facts(links, "user_id"), Facts(links, "business_id")
+    labels = materialize(links.selectExpr("business_id", "business_id AS community").distinct())
+    loop, changed = LoopScratch(links.sparkSession), True
+    while changed:
+        with loop.step():
+            user_ties = _ties(by_business.join_stored(labels), "user_id")
+            users = materialize(_best_communities(user_ties, "user_id", total).drop("gain"))
+            ties = _ties(by_user.join_stored(users), "business_id")
+            moved = _merged(ties, labels, total) or _best_communities(ties, "business_id", total)
+            compared, found = materialize_with(
+                moved.join(labels.toDF("business_id", "before"), "business_id"),
+                changed=F.expr("count_if(community != before)"),
+            )
+            labels, changed = compared.select(labels.columns), found["changed"]
+    return _describe(labels.join(locations(businesses), "business_id", "left"))
 
-    for _ in range(max_sweeps):
-        users = _best_communities(links, labels, "business_id", "user_id", total)
-        moved = _best_communities(links, shared(users), "user_id", "business_id", total)
-        compared, found = materialize_with(
-            moved.join(labels.toDF("business_id", "before"), "business_id"),
-            share=F.expr("avg(int(community != before))"),
-        )
-        labels = compared.drop("before")
-        if (found["share"] or 0) <= settled_share:
-            break
-    return _describe(nodes.join(_merge(links, labels, total, merge_share), "business_id"))
 
+def _ties(rows: DataFrame, node: str) -> DataFrame:
+    """The number of ratings, `n`, between each node and each `community` of the other side."""
+    return materialize(rows.groupBy(node, "community").agg(F.sum("n").alias("n")))
 
-def _best_communities(
-    links: DataFrame, labels: DataFrame, fixed: str, moving: str, total: int
-) -> DataFrame:
-    """The best `community` for each node of one side, given the labels of the other."""
-    ties = lookup(links, labels, fixed).groupBy(moving, "community").agg(F.sum("n").alias("tie"))
-    ties = materialize(ties)
-    volumes = ties.groupBy("community").agg((F.sum("tie") / total).alias("volume"))
-    degrees = ties.groupBy(moving).agg(F.sum("tie").alias("degree"))
-    options = lookup(shared(lookup(ties, volumes, "community")), degrees, moving)
-    best = "max(struct(tie - degree * volume AS gain, community)).community AS community"
-    return options.groupBy(moving).agg(F.expr(best))
 
+def _best_communities(ties: DataFrame, node: str, total: int, among: str = "true") -> DataFrame:
+    """Each node's `community` with the largest `gain` over chance. Whole numbers keep it exact."""
+    volumes = ties.groupBy("community").agg(F.sum("n").alias("volume"))
+    degrees = ties.groupBy(node).agg(F.sum("n").alias("degree"))
+    options = lookup(shared(lookup(ties, volumes, "community")), degrees, node).where(among)
+    gain = f"CAST(n AS DECIMAL(18)) * {total} - CAST(degree AS DECIMAL(18)) * volume"
+    best = F.expr(f"max(struct({gain} AS gain, community)) AS best")
+    return options.groupBy(node).agg(best).select(node, "best.*")
 
-def _merge(links: DataFrame, labels: DataFrame, total: int, merge_share: float) -> DataFrame:
-    users = _best_communities(links, labels, "business_id", "user_id", total)
-    tagged = shared(lookup(links, labels, "business_id"))
-    tagged = lookup(tagged, users.toDF("user_id", "origin"), "user_id")
-    flows = materialize(tagged.groupBy("community", "origin").agg(F.sum("n").alias("flow")))
-    received = flows.groupBy("community").agg(F.sum("flow").alias("received"))
-    given = flows.groupBy("origin").agg((F.sum("flow") / total).alias("by_chance"))
-    strong = lookup(lookup(flows, received, "community"), given, "origin").where(
-        F.col("flow") / F.col("received") > F.greatest("by_chance", F.lit(merge_share))
-    )
-    merged = connected_components(strong.select("community", "origin")).toDF("community", "merged")
+
+def _merged(ties: DataFrame, labels: DataFrame, total: int) -> DataFrame | None:
+    """The labels after every community has joined its best partner, or None if none has one."""
+    flows = lookup(ties, labels.toDF("business_id", "own"), "business_id")
+    both_ways = flows.selectExpr("stack(2, own, community, community, own) AS (own, community)", "n")
+    partners = _best_communities(_ties(both_ways, "own"), "own", 2 * total, "own != community")
+    partners, found = materialize_with(partners.where("gain > 0"), count=F.count("*"))
+    if not found["count"]:
+        return None
+    merged = connected_components(partners.drop("gain")).toDF("community", "merged")
     return lookup(labels, merged, "community", "left").selectExpr(
         "business_id", "coalesce(merged, community) AS community"
     )
