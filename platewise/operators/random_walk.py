@@ -1,92 +1,152 @@
-"""Recommendations by a random walk with restart inside the home city."""
+"""Recommendations by a random walk with restart inside the home city.
+
+The *reach* of a target from a business is the target's score for a walk that starts there. It is
+`restart` at the target itself, plus `1 - restart` times the mean reach after one step. A user's
+score is the mean reach from their own businesses. A step goes from businesses to users and back,
+through the sparse ratings, so neither pairs of businesses nor a dense matrix of a city is stored.
+"""
+
+import math
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise import settings
-from platewise.functions.fields import has_location
 from platewise.operators import ratings
-from platewise.operators.recommender import LIST_LENGTH, placed_matrix
-from platewise.plans.inverse import invert_per_city
-from platewise.plans.joins import lookup, tiled_join
-from platewise.plans.matching import match_in_city, shelve
-from platewise.plans.scratch import materialize, materialize_with
-from platewise.plans.sizing import shared
+from platewise.operators.catalog import locations
+from platewise.operators.ratings import VISIT
+from platewise.operators.recommender import LIST_LENGTH
+from platewise.operators.walk_tile import score_shelf
+from platewise.plans.components import connected_components
+from platewise.plans.joins import each_below, fan_out, lookup
+from platewise.plans.ranking import check_limit, top_n
+from platewise.plans.scratch import (
+    LoopScratch,
+    materialize,
+    materialize_with,
+    scratch_path,
+    scratch_scope,
+    store,
+)
+from platewise.plans.sizing import shared, task_count
 from platewise.sources.schemas import LOCATION
 
 _USER_IN_CITY = ["user_id", *LOCATION]
 
 
 def recommend_random_walk(
-    reviews: DataFrame, businesses: DataFrame, k: int = LIST_LENGTH, restart: float = 0.5
+    reviews: DataFrame,
+    businesses: DataFrame,
+    k: int = LIST_LENGTH,
+    restart: float = 0.5,
+    tolerance: float = 1e-14,
 ) -> DataFrame:
     """The `k` unvisited home businesses where a walk from the user's own stays longest.
 
     A step follows co-occurrence within the city, so the walk also reaches places that share no
-    visitor with the user's. With C the city's counts and D their row sums, the walk's distribution
-    is `restart * start * inverse(D - (1 - restart) * C) * D`. That inverse serves all residents, so
-    it is computed once per city, and the scores are exact.
+    visitor with the user's, however far away. No score is off by more than `tolerance`.
     """
-    placed = placed_matrix(reviews, businesses).where(has_location())
-    counts = shared(placed.groupBy(_USER_IN_CITY).agg(F.sum("n").alias("n")))
-    homes = ratings.home_location(counts).select(*_USER_IN_CITY, F.lit(True).alias("at_home"))
-    stays = counts.withColumnRenamed("n", "local_rows").join(homes, _USER_IN_CITY, "left")
-    oversized = F.col("local_rows") > settings.LONG_HISTORY.of(placed)
-    visits = lookup(placed, stays, _USER_IN_CITY)
-    visits, found = materialize_with(visits, oversized=F.count_if(oversized))
-    nodes = _nodes(visits)
-
-    inverse = invert_per_city(_walk_matrix(visits, nodes, 1 - restart))
-    starts = visits.where("at_home").selectExpr(
-        *LOCATION,
-        "local_rows",
-        "user_id AS subject",
-        "local_rows AS subject_norm",
-        "position AS feature",
-        "n AS weight",
-        "position AS own_position",
+    check_limit(k)
+    if not (0 < restart < 1 and tolerance > 0):
+        raise ValueError("the restart must lie between 0 and 1, and the tolerance above 0")
+    fits_a_task = F.col("ratings") <= settings.GRAPH_ROWS.of(reviews)
+    cells = F.col("size") * F.col("size") / F.col("ratings")
+    visits, found = materialize_with(
+        _with_graphs(reviews, businesses), cells=F.sum(F.when(~fits_a_task, cells))
+    )
+    waves = math.ceil((found["cells"] or 0) / settings.WAVE_CELLS.of(visits))
+    scores = reduce(
+        DataFrame.unionByName,
+        _score_by_joins(visits.where(~fits_a_task), waves, k, restart, tolerance),
+        _score_in_tiles(visits.where(fits_a_task), k, restart, tolerance),
     )
-    matches = match_in_city(
-        starts,
-        inverse.selectExpr(*LOCATION, "row AS feature", "shelf", "slots", "values"),
-        nodes.withColumn("target_norm", 1 / (restart * F.col("degree"))),
-        k,
-        oversized=oversized if found["oversized"] else None,
+    return _best(scores, k).select("user_id", "rank", "business_id", "score")
+
+
+def _best(scores: DataFrame, k: int) -> DataFrame:
+    return top_n(scores, ["user_id"], [F.desc("score"), F.desc("business_id")], k)
+
+
+def _with_graphs(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Each visit with its `graph`, a connected part of one city, and that graph's number of
+    businesses, `size`, and of rows, `ratings`. A walk reaches all of its graph and nothing else."""
+    placed = lookup(shared(ratings.rating_matrix(reviews)), locations(businesses), "business_id")
+    placed = materialize(placed)
+    stays = placed.groupBy(_USER_IN_CITY).agg(F.sum("n").alias("n"), F.min("business_id").alias("hub"))
+    homes = ratings.home_location(stays).select(*_USER_IN_CITY, F.lit(True).alias("at_home"))
+    stays = stays.drop("n").join(homes, _USER_IN_CITY, "left").fillna(False, ["at_home"])
+    visits = materialize(lookup(placed, stays, _USER_IN_CITY))
+    parts = connected_components(visits.select("business_id", "hub")).toDF("hub", "part")
+    visits = shared(
+        lookup(visits, parts, "hub", "left").selectExpr(
+            *VISIT, "n", "at_home", "coalesce(part, hub) AS graph"
+        )
     )
-    return matches.selectExpr("subject AS user_id", "rank", "business_id", "score")
+    sizes = F.count_distinct("business_id").alias("size"), F.count("*").alias("ratings")
+    return lookup(visits, visits.groupBy("graph").agg(*sizes), "graph")
 
 
-def _nodes(visits: DataFrame) -> DataFrame:
-    """Each business's `degree`, whether it is `busy`, and the `size` of its city's matrix."""
-    nodes = visits.groupBy(*LOCATION, "business_id", "position").agg(
-        F.expr("sum(n * local_rows) AS degree"),
-        (F.count("*") > settings.BUSY_BUSINESS.of(visits)).alias("busy"),
+def _score_in_tiles(visits: DataFrame, k: int, restart: float, tolerance: float) -> DataFrame:
+    """Each shelf of targets is solved in a task of its own, which holds the graph's ratings."""
+    shelves = F.ceil(F.col("size") / settings.SHELF_WIDTH.of(visits))
+    return (
+        visits.withColumn("shelf", each_below(shelves))
+        .withColumn("on_shelf", F.pmod(F.xxhash64("business_id"), shelves) == F.col("shelf"))
+        .repartition(4 * task_count(visits), "graph", "shelf")
+        .groupBy("graph", "shelf")
+        .applyInArrow(
+            lambda tile: score_shelf(tile, k, restart, tolerance),
+            "user_id string, business_id string, score double",
+        )
     )
-    sizes = visits.groupBy(LOCATION).agg(F.expr("max(position) + 1 AS size"))
-    return materialize(lookup(shared(nodes), sizes, LOCATION))
 
 
-def _walk_matrix(visits: DataFrame, nodes: DataFrame, onward: float) -> DataFrame:
-    """D - onward * C for each city, in the form that `invert_per_city` takes.
+def _score_by_joins(
+    visits: DataFrame, waves: int, k: int, restart: float, tolerance: float
+) -> Iterator[DataFrame]:
+    """For graphs too large for a task: the best scores among each wave of targets.
 
-    A business's row of C is the sum of its visitors' histories, which are passed on a shelf at a
-    time and never as pairs. Only the rows of busy businesses have to be summed beforehand.
+    The reach that has arrived at a business is pushed on by joins until the rest is negligible.
     """
-    rows = lookup(visits, nodes.select("business_id", "busy", "size"), "business_id")
-    rows = rows.withColumns({"row": F.col("position"), "scale": -onward * F.col("n")})
-    rows = shared(rows.select(*_USER_IN_CITY, "busy", "size", "row", "scale"))
-    cells = visits.selectExpr(*_USER_IN_CITY, "position", "n AS value")
-    histories = materialize(shelve(cells, ["user_id"]))
-    unsummed = tiled_join(rows.where("NOT busy"), histories, _USER_IN_CITY)
-
-    diagonal = nodes.selectExpr(*LOCATION, "size", "position AS row", "position", "degree AS value")
-    summed = (
-        lookup(cells, rows.where("busy"), _USER_IN_CITY)
-        .withColumn("value", F.col("value") * F.col("scale"))
-        .select(diagonal.columns)
-        .unionByName(diagonal)
-        .groupBy(*LOCATION, "size", "row", "position")
-        .agg(F.sum("value").alias("value"))
-    )
-    strips = shelve(summed, ["size", "row"]).withColumn("scale", F.lit(1.0))
-    return strips.unionByName(unsummed.select(strips.columns))
+    if not waves:
+        return
+    spark, walker = visits.sparkSession, ["graph", "user_id"]
+    links = shared(lookup(visits, visits.groupBy(walker).agg(F.sum("n").alias("own")), walker))
+    nodes = links.groupBy("graph", "business_id").agg(F.expr("sum(n * own) AS degree"))
+    links = materialize(lookup(links, nodes, ["graph", "business_id"]))
+
+    def at_users(state: DataFrame, value: str) -> DataFrame:
+        terms = fan_out(links, state, ["business_id"])
+        sums = terms.groupBy(*walker, "at_home", "own", "target")
+        visited = F.expr("any(business_id = target) AS visited")
+        return sums.agg(F.expr(f"sum(n * {value}) AS value"), visited)
+
+    for wave in range(waves):
+        folder, loop = scratch_path(spark, "wave"), LoopScratch(spark)
+        with scratch_scope(spark):
+            targets = nodes.where(F.pmod(F.xxhash64("business_id"), F.lit(waves)) == wave)
+            targets = materialize(targets.selectExpr("graph", "business_id AS target"))
+            first = f"if(business_id = target, {restart}D, 0D)"
+            state = fan_out(materialize(nodes), targets, ["graph"]).selectExpr(
+                "business_id", "target", f"{first} AS reach", f"{first} AS arrived"
+            )
+            state, arrived = materialize(state), restart
+            while arrived * (1 - restart) / restart > tolerance:
+                with loop.step():
+                    moving = shared(at_users(state, "arrived").select(*walker, "target", "value"))
+                    onward = f"{1 - restart}D * n * value / degree"
+                    pushed = fan_out(links, moving, walker).selectExpr(
+                        "business_id", "target", f"{onward} AS reach", f"{onward} AS arrived"
+                    )
+                    sums = F.sum("reach").alias("reach"), F.sum("arrived").alias("arrived")
+                    both = pushed.unionByName(state.drop("arrived"), allowMissingColumns=True)
+                    state, found = materialize_with(
+                        both.groupBy("business_id", "target").agg(*sums), most=F.max("arrived")
+                    )
+                    arrived = found["most"] or 0
+            scores = at_users(state, "reach").where("at_home AND NOT visited")
+            scores = scores.selectExpr("user_id", "target AS business_id", "value / own AS score")
+            best = store(_best(scores, k).drop("rank"), folder)
+        yield best

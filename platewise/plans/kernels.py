@@ -1,6 +1,5 @@
 """The dense arithmetic inside one matrix tile. Spark cuts, routes and combines the tiles."""
 
-import math
 import sys
 from collections.abc import Callable, Iterator
 
@@ -26,7 +25,6 @@ MATCH_SCHEMA = pa.schema(
         ("score", pa.float64()),
     ]
 )
-_STRIP_KEY = ["city", "state", "size", "row", "shelf"]
 
 
 def normalised(product, subject_norm, target_norm):
@@ -82,8 +80,6 @@ def _trait_matrix(traits: pa.Table, slots: np.ndarray) -> tuple[pa.Array, np.nda
     row = np.repeat(features.indices.to_numpy().astype(np.int64), lengths)
     cell = row * width + column_of_slot[pc.list_flatten(traits["slots"]).to_numpy()]
     value = pc.list_flatten(traits["values"]).to_numpy()
-    if "scale" in traits.column_names:
-        value = value * np.repeat(traits["scale"].to_numpy(), lengths)
     sums = np.bincount(cell, value, minlength=(len(features.dictionary) + 1) * width)
     return features.dictionary, sums.reshape(-1, width)
 
@@ -124,65 +120,3 @@ def _best_matches(scores: np.ndarray, matched: np.ndarray, k: int | None) -> tup
         remaining[rows, best] = -np.inf
     row, place = np.nonzero(picks >= 0)
     return row, picks[row, place]
-
-
-def densify(strips: pa.Table, width: int) -> pa.Table:
-    """Add up the sparse strips of one shelf by `row`, into the bytes of `width` dense `cells`."""
-    rows, cells = _trait_matrix(strips.rename_columns({"row": "feature"}), np.arange(width))
-    fields = {name: pa.repeat(strips[name][0], len(rows)) for name in _STRIP_KEY}
-    return pa.table(fields | {"row": rows, "cells": _as_bytes(cells[:-1])})
-
-
-def sparsify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn dense strips back into `slots` and `values`."""
-    for strips in batches:
-        cells = _as_matrix(strips["cells"])
-        strip, slot = np.nonzero(cells)
-        offsets = np.searchsorted(strip, np.arange(len(cells) + 1)).astype(np.int32)
-        yield (
-            strips.select(_STRIP_KEY)
-            .append_column("slots", pa.ListArray.from_arrays(offsets, slot.astype(np.int32)))
-            .append_column("values", pa.ListArray.from_arrays(offsets, cells[strip, slot]))
-        )
-
-
-def _as_bytes(cells: np.ndarray) -> pa.Array:
-    return pa.array([strip.tobytes() for strip in cells], pa.binary())
-
-
-def _as_matrix(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(cells.to_pylist())).reshape(len(cells), -1)
-
-
-def eliminate_block(strips: pa.Table, pivot: int, width: int, side: int) -> pa.Table:
-    """One Gauss-Jordan step on one block, given it and its blocks in the pivot row and column."""
-    size, i, j = (strips[name][0].as_py() for name in ("size", "row_block", "column_block"))
-    shelves = side // width
-    row_block, row = np.divmod(strips["row"].to_numpy(), side)
-    column_block, shelf = np.divmod(strips["shelf"].to_numpy(), shelves)
-
-    def block(down: int, across: int) -> np.ndarray:
-        height, length = (min(side, size - index * side) for index in (down, across))
-        dense = np.zeros((height, math.ceil(length / width), width))
-        inside = (row_block == down) & (column_block == across)
-        if inside.any():
-            dense[row[inside], shelf[inside]] = _as_matrix(strips["cells"].filter(inside))
-        return dense.reshape(height, -1)[:, :length]
-
-    corner = block(pivot, pivot)
-    unused = np.flatnonzero(corner.diagonal() == 0)
-    corner[unused, unused] = 1
-    result = np.linalg.inv(corner)
-    result[unused, unused] = 0
-    if j != pivot:
-        result = result @ block(pivot, j)
-    if i != pivot:
-        result = -block(i, pivot) @ result
-    if pivot not in (i, j):
-        result += block(i, j)
-
-    cells = np.pad(result, [(0, 0), (0, -result.shape[1] % width)]).reshape(len(result), -1, width)
-    row, shelf = np.nonzero(cells.any(axis=2))
-    matrix = [pa.repeat(strips[name][0], len(row)) for name in ("city", "state", "size")]
-    placed = [row + i * side, shelf + j * shelves, _as_bytes(cells[row, shelf])]
-    return pa.table([*matrix, *placed], names=[*_STRIP_KEY, "cells"])

@@ -28,14 +28,16 @@ ROWS_PER_TASK = Setting("spark.platewise.rowsPerTask", 1_000_000)
 PAIR_TILE_SIDE = Setting("spark.platewise.pairTileSide", 500)
 # Businesses above which a user's history is long and is no longer expanded into pairs.
 LONG_HISTORY = Setting("spark.platewise.longHistory", 1_000)
-# Visitors above which a business is busy and its co-occurrences are summed before they are sent.
+# Visitors above which a business is busy, and stays a feature even of a long history.
 BUSY_BUSINESS = Setting("spark.platewise.busyBusiness", 2_000)
 # Sets above which an element is common, so that a similarity join avoids pairing on it.
 COMMON_ELEMENT = Setting("spark.platewise.commonElement", 64)
 # Businesses, and rows of the left matrix, in one tile of a matrix product.
 SHELF_WIDTH = Setting("spark.platewise.shelfWidth", 512)
 TILE_ROWS = Setting("spark.platewise.tileRows", 25_000)
-# Shelves per side of one block of a matrix inverse.
-SHELVES_PER_BLOCK = Setting("spark.platewise.shelvesPerBlock", 4)
+# Rows of the largest graph that the random walk solves inside tasks. A larger one is solved by
+# joins, for so many pairs of a business and a target at a time.
+GRAPH_ROWS = Setting("spark.platewise.graphRows", 2_000_000)
+WAVE_CELLS = Setting("spark.platewise.waveCells", 1_000_000_000)
 # The longest stop list that is written into the query plan instead of being joined.
 INLINE_WORDS = Setting("spark.platewise.inlineWords", 2_000)

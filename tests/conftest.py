@@ -18,7 +18,6 @@ TIGHT_LIMITS = {
     settings.COMMON_ELEMENT: 4,
     settings.SHELF_WIDTH: 5,
     settings.TILE_ROWS: 30,
-    settings.SHELVES_PER_BLOCK: 2,
     settings.INLINE_WORDS: 3,
 }
 # Thousands of short queries fill the JVM's default code cache.

@@ -3,9 +3,11 @@
 import numpy as np
 import pandas as pd
 
+from platewise import settings
 from platewise.operators.communities import item_communities
+from platewise.operators.random_walk import recommend_random_walk
 from platewise.queries import recommending, relations, sql, text
-from tests.support import database, defined_result, review, table
+from tests.support import database, defined_result, review, rows_of, table
 
 
 def exact(folder: str, name: str) -> pd.DataFrame:
@@ -65,6 +67,30 @@ def test_random_walk_matches_iterating_the_walk(setup):
     assert not lists
 
 
+def chain(spark, length: int) -> list:
+    """Businesses in a row, each joined to the next by one user."""
+    listings = [{"business_id": f"b{n:02d}", "city": "Alton", "state": "AA"} for n in range(length)]
+    reviews = [review(f"u{n}", f"b{n + step:02d}", 3) for n in range(length - 1) for step in (0, 1)]
+    return [table(spark, "reviews", reviews), table(spark, "businesses", listings)]
+
+
+def test_a_walk_along_a_long_chain_gives_full_lists_at_any_tolerance(spark):
+    fine, rough = (recommend_random_walk(*chain(spark, 40), tolerance=t) for t in (1e-14, 0.1))
+    first = rows_of(fine.where("user_id = 'u0'"), "rank", "business_id")
+    assert first == [(rank, f"b{rank + 1:02d}") for rank in range(1, 9)]
+    assert fine.count() == rough.count() == 39 * 8
+
+
+def test_a_graph_too_large_for_a_task_is_walked_by_joins_in_waves(spark):
+    session = spark.newSession()
+    session.conf.set(settings.GRAPH_ROWS.key, 5)
+    session.conf.set(settings.WAVE_CELLS.key, 20)
+    joined = rows_of(recommend_random_walk(*chain(session, 6), tolerance=2e-3).drop("business_id"))
+    tiled = rows_of(recommend_random_walk(*chain(spark, 6)).drop("business_id"))
+    assert [row[:2] for row in joined] == [row[:2] for row in tiled]
+    np.testing.assert_allclose([row[2] for row in joined], [row[2] for row in tiled], atol=2e-3)
+
+
 def test_approximate_recommendations_are_nearly_the_best(setup):
     found = recommending.approx_recommend_top_k(*setup).toPandas()
     best = exact(setup[1], "recommend_top_k").groupby("user_id").predicted_stars
@@ -174,3 +200,11 @@ def test_communities_hold_more_cooccurrence_than_chance(spark, sample_dir):
     modularity = share[ends[0] == ends[1]].sum() - (share.groupby(ends[0]).sum() ** 2).sum()
     assert modularity > 0.2
     assert found.location_count.max() > 1
+
+
+def test_two_clienteles_in_one_city_are_two_communities(spark):
+    ids = [f"{side}{number}" for side in ("east", "west") for number in range(6)]
+    listings = [{"business_id": name, "city": "Alton", "state": "AA"} for name in ids]
+    reviews = [review(f"{name[:4]}{user}", name, 4) for name in ids for user in range(5)]
+    found = item_communities(table(spark, "reviews", reviews), table(spark, "businesses", listings))
+    assert rows_of(found, "business_id", "community_id") == [(n, f"{n[:4]}0") for n in ids]
