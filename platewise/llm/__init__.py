@@ -1,7 +1,7 @@
 """Preparing text and embeddings for the training of language models.
 
-The operators take a DataFrame of documents with `doc_id` and `text`. Unless one says otherwise, a
-*word* is a run of characters other than the space and the ASCII controls from tab to return.
+The operators take a DataFrame of documents with an integer `doc_id` and a `text`. A *word* is a
+run of characters other than the space and the ASCII controls from tab to carriage return.
 """
 
 import sys

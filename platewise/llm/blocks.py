@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from platewise.llm import settings
@@ -65,9 +66,13 @@ class Blocks:
         schema: str | StructType,
     ) -> DataFrame:
         """Call `function(block, rows, notes)` on every block, with the notes that name it."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        # Spark sends timestamps in the session's zone, but wants them back in UTC.
+        expected = to_arrow_schema(schema)
 
         def visit(stored: pa.Table, own_notes: pa.Table) -> pa.Table:
-            return function(stored["block"][0].as_py(), _expand(stored["rows"][0]), own_notes)
+            block, rows = stored["block"][0].as_py(), _expand(stored["rows"][0])
+            return function(block, rows, own_notes).cast(expected)
 
         tasks = tasks_for(notes, self.count)
         left, right = (

@@ -70,8 +70,8 @@ def count_table(exploded: Partitioned, min_count: int = 1) -> Partitioned:
             keys, counts = _add_up(waiting)
             kept = counts >= min_count
             whole = np.array([0, kept.sum()])
-            row = [pa.array([partition], pa.int32()), pack(keys[kept], whole)]
-            yield pa.record_batch([*row, pack(counts[kept], whole)], ["partition", "keys", "counts"])
+            packed = {"keys": pack(keys[kept], whole), "counts": pack(counts[kept], whole)}
+            yield pa.record_batch({"partition": pa.array([partition], pa.int32())} | packed)
 
     ordered = exploded.frame.sortWithinPartitions("partition")
     table = ordered.mapInArrow(count, "partition int, keys binary, counts binary")

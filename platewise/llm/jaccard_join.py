@@ -85,7 +85,7 @@ def drop_near_duplicates(
 
 
 def _shingle_sets(rows: pa.Table, shingle_words: int) -> tuple[np.ndarray, ...]:
-    """A block's distinct shingles, and each text's sorted set as indexes into them, with offsets."""
+    """A block's distinct shingles, the texts' sorted sets as indexes into them, and offsets."""
     words = Words(rows["text"])
     whole = words.places() >= shingle_words - 1
     whole[words.offsets[1:][words.counts > 0] - 1] = True

@@ -75,10 +75,9 @@ class GraphIndex:
         check_limit(k)
         vectors, blocks = _dealt(queries, "block", block_rows)
         tile, tasks = ["dimension", "shard", "block"], tasks_for(queries, 4 * blocks * self.shards)
-        asking, asked = (
-            side.withColumn(name, each_below(F.lit(count))).repartition(tasks, *tile).groupBy(tile)
-            for side, name, count in [(vectors, "shard", self.shards), (self.nodes, "block", blocks)]
-        )
+        vectors = vectors.withColumn("shard", each_below(F.lit(self.shards)))
+        nodes = self.nodes.withColumn("block", each_below(F.lit(blocks)))
+        asking, asked = (side.repartition(tasks, *tile).groupBy(tile) for side in (vectors, nodes))
         hits = asking.cogroup(asked).applyInArrow(
             lambda block, shard: _search_shard(block, shard, k, max(beam, k + 1)),
             "query_id long, vec_id long, score double",

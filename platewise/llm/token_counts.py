@@ -110,7 +110,11 @@ def _carried_in(blocks: DataFrame, span_blocks: int) -> DataFrame:
         "array_max(ends) AS end",
     )
     spans = own.groupBy("file", "span").agg(F.sum("n").alias("n"), F.max("end").alias("end"))
-    near, far = before(own, ["file", "span"], "block", "near"), before(spans, ["file"], "span", "far")
+    near = before(own, ["file", "span"], "block", "near")
+    far = before(spans, ["file"], "span", "far")
     return near.join(far, ["file", "span"]).selectExpr(
-        "file", "block", "near_n + far_n AS documents", "coalesce(near_end, far_end, -1) AS last_end"
+        "file",
+        "block",
+        "near_n + far_n AS documents",
+        "coalesce(near_end, far_end, -1) AS last_end",
     )

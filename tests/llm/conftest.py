@@ -1,7 +1,8 @@
 import pytest
 
-from platewise.llm import settings
+from platewise.llm import queries, settings
 from tests.conftest import TIGHT_LIMITS
+from tests.support import rows_of
 
 # So low that a hundred short documents fill many blocks, partitions, cells and shards.
 TIGHT_CORPUS_LIMITS = {
@@ -21,4 +22,12 @@ def tight_spark(spark):
         session.conf.set(setting.key, value)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     return session
+
+
+@pytest.fixture(scope="session")
+def sample_texts(spark, sample_dir):
+    """The texts of the sample documents, whose ids count from 0."""
+    docs = queries.read_documents(spark, sample_dir)
+    return [text for _, text in rows_of(docs, "doc_id", "text")]

@@ -23,6 +23,7 @@ ODD_TEXTS = [
 CLASHING = """block rows row place n_words n_removed removed_spans n_lines n_dropped lines dropped
 document digest component_id n_shingles score lang_pred words length start n_tokens bucket_length
 kept group shard vector dimension original c0 _lane _lanes _range ids""".split()
+TYPED_VALUES = ["TIMESTAMP '2024-01-01'", "map('a', array(1.5))", "struct(1 AS a, X'00' AS b)"]
 
 
 def words(text: str | None) -> list[str]:
@@ -45,4 +46,5 @@ def documents(spark: SparkSession, rows: list) -> DataFrame:
 
 
 def with_clashing_columns(frame: DataFrame) -> DataFrame:
-    return frame.withColumns({name: F.lit(name) for name in [*CLASHING, "a.b c"]})
+    typed = {f"extra{number}": F.expr(value) for number, value in enumerate(TYPED_VALUES)}
+    return frame.withColumns({name: F.lit(name) for name in [*CLASHING, "a.b c"]} | typed)

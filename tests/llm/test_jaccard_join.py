@@ -53,9 +53,8 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(any_spark, n, percent)
     assert rows_of(similarity_classes(docs, n, percent)) == all_pairs(texts, n, percent)
 
 
-def test_the_sample_equals_all_pairs(spark, sample_dir):
-    texts = [text for _, text in rows_of(queries.read_documents(spark, sample_dir), "doc_id", "text")]
-    assert rows_of(queries.near_duplicate_classes(spark, sample_dir)) == all_pairs(texts)
+def test_the_sample_equals_all_pairs(spark, sample_dir, sample_texts):
+    assert rows_of(queries.near_duplicate_classes(spark, sample_dir)) == all_pairs(sample_texts)
 
 
 def test_exactly_the_threshold_links_and_long_texts_count_whole(spark):

@@ -15,8 +15,8 @@ ALPHABETS = {"aa": "aeimnst", "bb": "aeoklru", "ru": "авеинот"}
 
 def labelled(count: int, seed: int) -> list[tuple]:
     rng = random.Random(seed)
-    languages = rng.choices(list(ALPHABETS), k=count)
-    return [(i, " ".join(prose(rng, 60, ALPHABETS[lang])), lang) for i, lang in enumerate(languages)]
+    languages = enumerate(rng.choices(list(ALPHABETS), k=count))
+    return [(i, " ".join(prose(rng, 60, ALPHABETS[lang])), lang) for i, lang in languages]
 
 
 def predictions(profiles, docs):

@@ -23,7 +23,8 @@ def line_by_line(texts: list[str], tree: TemplateTree) -> list[str]:
             return own
         return tuple(token if stays else "<*>" for token, stays in zip(own, constant))
 
-    lines = [(text, line, shape(line)) for text in texts for line in text.split("\n") if words(line)]
+    lines = [(text, line, shape(line)) for text in texts for line in text.split("\n")]
+    lines = [entry for entry in lines if entry[2]]
     leaves, holders = defaultdict(set), defaultdict(set)
     for _, _, own in lines:
         leaves[len(own), own[: tree.leading_tokens]].add(own)
@@ -87,10 +88,10 @@ def test_crowded_leaves_equal_a_plain_implementation(tight_spark):
     assert rows_of(result, "doc_id", "text") == list(enumerate(line_by_line(texts, TREE)))
 
 
-def test_the_sample_equals_a_plain_implementation(spark, sample_dir):
-    texts = [text for _, text in rows_of(queries.read_documents(spark, sample_dir), "doc_id", "text")]
+def test_the_sample_equals_a_plain_implementation(spark, sample_dir, sample_texts):
     result = queries.without_boilerplate(spark, sample_dir)
-    assert rows_of(result, "doc_id", "text") == list(enumerate(line_by_line(texts, TemplateTree())))
+    expected = line_by_line(sample_texts, TemplateTree())
+    assert rows_of(result, "doc_id", "text") == list(enumerate(expected))
 
 
 def test_no_rows(spark):

@@ -30,7 +30,8 @@ def model():
 
 @pytest.fixture(scope="module")
 def processor():
-    return sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+    return sentencepiece.SentencePieceProcessor(model_file)
 
 
 def ids_of(docs, model, **options):

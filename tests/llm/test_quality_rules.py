@@ -32,7 +32,7 @@ def test_measures_equal_brute_force(spark):
     long, fifty = prose(rng, 60_000), prose(rng, 45)
     texts = [
         *ODD_TEXTS,
-        *("".join(rng.choices(["a ", "b ", "# ", "\n", "\r"], k=size)) for size in range(0, 150, 3)),
+        *("".join(rng.choices(["a ", "b ", "# ", "\n", "\r"], k=n)) for n in range(0, 150, 3)),
         *(" ".join(own) for own in (["x"] * 5, ["x"] * 6, long + long[:7], fifty + fifty[:5])),
     ]
     result = judge_quality(with_clashing_columns(documents(spark, texts)))

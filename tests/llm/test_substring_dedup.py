@@ -53,15 +53,15 @@ def test_removals_equal_brute_force(any_spark, window):
         assert row.block == "block" and (row.n_removed or row.text == text)
 
 
-def test_the_sample_equals_brute_force(spark, sample_dir):
-    texts = [text for _, text in rows_of(queries.read_documents(spark, sample_dir), "doc_id", "text")]
-    digests = [hashlib.sha256(" ".join(own).encode()).hexdigest() for own in kept_words(texts, 35)]
+def test_the_sample_equals_brute_force(spark, sample_dir, sample_texts):
+    kept = kept_words(sample_texts, 35)
+    digests = [hashlib.sha256(" ".join(own).encode()).hexdigest() for own in kept]
     result = queries.repeated_passages(spark, sample_dir)
     assert rows_of(result, "doc_id", "kept_sha256") == list(enumerate(digests))
 
 
 def test_white_space_null_ids_and_repeated_rows(spark):
-    rows = [(None, " keep\n\na b\tc  this\n"), (1, "a b c"), (2, "x y z w"), (2, "x y z w"), (3, None)]
+    rows = [(None, " keep\n\na b\tc  this\n"), (1, "a b c"), *[(2, "x y z w")] * 2, (3, None)]
     assert rows_of(remove_repeated_passages(documents(spark, rows), 3), "doc_id", "text") == [
         (None, " keep\n\nthis\n"),
         (1, ""),
