@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.storage import keep
+from platewise.llm.words import let
 from platewise.plans.joins import lookup
 
 WILDCARD = "<*>"
@@ -66,8 +67,8 @@ def drop_recurring_lines(
         .withColumn("n_lines", F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"))
     )
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    shortened = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
-    text = F.when(F.isnull("dropped"), F.col("row.text")).otherwise(shortened)
+    left = let(F.col("lines"), lambda own: F.transform(staying, lambda number: own[number]))
+    text = F.when(F.isnull("dropped"), F.col("row.text")).otherwise(F.array_join(left, "\n"))
     return edited.select(
         F.col("row").withField("text", text).alias("row"),
         "n_lines",

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.storage import keep
-from platewise.llm.words import has_word, words_of
+from platewise.llm.words import has_word, let, words_of
 from platewise.plans.joins import lookup
 
 MIN_WORDS = 10
@@ -113,11 +113,6 @@ def measure(docs: DataFrame) -> DataFrame:
     return measured.withColumn("base_failed", F.expr(failed))
 
 
-def _let(value: Column, body) -> Column:
-    """`body(value)` with the value computed once, even if the body uses it inside a loop."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """Hashes rule out most windows. Only those whose hash recurs are compared word by word."""
     count = F.size(words) - REPEAT_WINDOW + 1
@@ -136,7 +131,7 @@ def _repeated_words(words: Column) -> Column:
                 | (key(row) == key(F.get(ordered, i + 1))),
             )
 
-        return _let(F.sort_array(rows), among)
+        return let(F.sort_array(rows), among)
 
     def spelled(tagged: Column) -> Column:
         start = tagged.bitwiseAND(0x7FFFFFFF).cast("int")
@@ -148,12 +143,12 @@ def _repeated_words(words: Column) -> Column:
         added = F.transform(ordered, lambda start, i: F.least(start - F.get(ordered, i - 1), full))
         return F.aggregate(added, F.lit(0), lambda so_far, more: so_far + more)
 
-    hashes = _let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
+    hashes = let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
     # With the start in its low bits, a hash sorts as a plain number and still names its window.
     tagged = F.transform(hashes, lambda hashed, i: F.shiftleft(hashed, 31).bitwiseOR(i))
     suspects = equal_to_a_neighbour(tagged, lambda value: F.shiftright(value, 31))
     repeats = equal_to_a_neighbour(F.transform(suspects, spelled), lambda row: row["window"])
-    return F.when(count > 1, _let(F.sort_array(repeats["start"]), covered)).otherwise(0)
+    return F.when(count > 1, let(F.sort_array(repeats["start"]), covered)).otherwise(0)
 
 
 def sketch(measured: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:

@@ -1,5 +1,7 @@
 """Words, as Spark expressions and as arrays over a column of texts."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,6 +23,11 @@ def has_word(text: Column | str) -> Column:
     return F.coalesce(F.rlike(text, F.lit(r"\S")), F.lit(False))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once, even if the body uses it inside a loop."""
+    return F.transform(F.array(value), body)[0]
+
+
 class Words:
     """The words of all texts in a column, numbered through from 0.
 
