@@ -51,8 +51,8 @@ def positivity_in_place(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
 def _known_words(texts: pa.Array, known: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     """For each of the `letter_words` that is known, the number of its text and of its entry."""
     letters = bytes(byte if ord("a") <= byte <= ord("z") else ord(" ") for byte in range(256))
-    lowered = (text.decode(errors="replace").lower() for text in texts.cast(pa.binary()).to_pylist())
-    spaced = pa.array([text.encode().translate(letters) for text in lowered], pa.string())
+    decoded = (text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist())
+    spaced = pa.array([text.lower().encode().translate(letters) for text in decoded], pa.string())
     words = pc.ascii_split_whitespace(spaced)
     entry = pc.index_in(words.values, known)
     return words.value_parent_indices().filter(entry.is_valid()).to_numpy(), entry.drop_null()
@@ -64,7 +64,7 @@ def _mean_positivity(
     """A row for each review with the mean score of the adjectives that each aspect takes."""
     words = entries.drop_columns("word").take(entry).append_column("review", [review])
     words = words.filter(words["counted"])
-    pos = np.flatnonzero(pc.or_(words["adjective"], pc.greater_equal(words["aspect"], 0)).to_numpy())
+    pos = np.flatnonzero(words["adjective"].to_numpy() | (words["aspect"].to_numpy() >= 0))
     review, adjective, aspect, score = (
         words[name].to_numpy()[pos] for name in ("review", "adjective", "aspect", "pos_score")
     )

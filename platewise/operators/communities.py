@@ -63,8 +63,8 @@ def _best_communities(ties: DataFrame, node: str, total: int, among: str = "true
 def _merged(ties: DataFrame, labels: DataFrame, total: int) -> DataFrame | None:
     """The labels after every community has joined its best partner, or None if none has one."""
     flows = lookup(ties, labels.toDF("business_id", "own"), "business_id")
-    both_ways = flows.selectExpr("stack(2, own, community, community, own) AS (own, community)", "n")
-    partners = _best_communities(_ties(both_ways, "own"), "own", 2 * total, "own != community")
+    flows = flows.selectExpr("stack(2, own, community, community, own) AS (own, community)", "n")
+    partners = _best_communities(_ties(flows, "own"), "own", 2 * total, "own != community")
     partners, found = materialize_with(partners.where("gain > 0"), count=F.count("*"))
     if not found["count"]:
         return None

@@ -119,11 +119,8 @@ class CooccurrenceModel:
             }
         )
         self.visits, found = materialize_with(
-            flagged.drop("visitors", "history"),
-            busy=F.count_if("busy"),
-            long_history=F.count_if("long_history"),
+            flagged.drop("visitors", "history"), long_history=F.count_if("long_history")
         )
-        self.has_busy_businesses = bool(found["busy"])
         self.has_long_histories = bool(found["long_history"])
 
     def visitor_features(self) -> DataFrame:

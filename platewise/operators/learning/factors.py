@@ -65,8 +65,9 @@ def fit_stars(
         businesses = materialize(biases(rest, "business_id"))
         users = materialize(biases(less(centred, businesses), "user_id"))
         rest = less(centred, users)
-    residuals = less(shared(rest), businesses).selectExpr(*VISIT, "1D AS weight", "rating AS target")
-    tastes, traits = factorise(residuals, rank, penalty=0.3, sweeps=4)
+    residuals = less(shared(rest), businesses)
+    observed = residuals.selectExpr(*VISIT, "1D AS weight", "rating AS target")
+    tastes, traits = factorise(observed, rank, penalty=0.3, sweeps=4)
     return FactorModel(mean, users.join(tastes, "user_id"), businesses.join(traits, "business_id"))
 
 

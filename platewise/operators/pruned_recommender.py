@@ -92,12 +92,13 @@ def _proven_lists(
         lookup(tastes, heads, _LOCAL_FEATURE, "left")
         .groupBy(*LOCATION, "subject")
         .agg(
-            F.expr("array_except(flatten(collect_list(head)), collect_list(own_position)) AS short"),
+            F.expr("flatten(collect_list(head)) AS proposed"),
+            F.expr("collect_list(own_position) AS visited"),
             F.expr("collect_list(struct(feature, weight)) AS tastes"),
             F.expr("sum(greatest(weight, 0) * left_out) AS bound"),
         )
     )
-    terms = users.withColumn("position", F.explode("short")).select(
+    terms = users.withColumn("position", F.explode(F.array_except("proposed", "visited"))).select(
         *LOCATION, "subject", "bound", "position", F.inline("tastes")
     )
     scores = (

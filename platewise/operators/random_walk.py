@@ -74,7 +74,8 @@ def _with_graphs(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     businesses, `size`, and of rows, `ratings`. A walk reaches all of its graph and nothing else."""
     placed = lookup(shared(ratings.rating_matrix(reviews)), locations(businesses), "business_id")
     placed = materialize(placed)
-    stays = placed.groupBy(_USER_IN_CITY).agg(F.sum("n").alias("n"), F.min("business_id").alias("hub"))
+    hub = F.min("business_id").alias("hub")
+    stays = placed.groupBy(_USER_IN_CITY).agg(F.sum("n").alias("n"), hub)
     homes = ratings.home_location(stays).select(*_USER_IN_CITY, F.lit(True).alias("at_home"))
     stays = stays.drop("n").join(homes, _USER_IN_CITY, "left").fillna(False, ["at_home"])
     visits = materialize(lookup(placed, stays, _USER_IN_CITY))

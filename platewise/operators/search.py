@@ -17,7 +17,7 @@ from platewise.operators.serving import PAGE_DETAILS, PAGE_SCORES, best_rated_fi
 from platewise.operators.tokens import review_texts
 from platewise.operators.words import restaurant_word_counts
 from platewise.plans.joins import lookup, lookup_stored, tiled_join
-from platewise.plans.ranking import check_limit, numbered, top_n
+from platewise.plans.ranking import check_limit, numbered, top_n_each
 from platewise.plans.scratch import materialize, materialize_with
 from platewise.plans.sizing import shared, spread
 from platewise.sources.schemas import ASPECTS, LISTING_COLUMNS, LOCATION
@@ -107,7 +107,7 @@ class Questions:
 
     def answer(self, matches: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         """Give each search the first `k` of its question's `matches`, with their `rank`."""
-        best = top_n(matches, ["question"], order, self.largest_k)
+        best = top_n_each(matches, ["question"], order, self.searches, self.largest_k)
         searches = self.searches.select("search_id", "question", "k")
         lengths = searches.select("question", "k").distinct()
         answers = best.join(lengths, "question").where("rank <= k")
@@ -129,7 +129,7 @@ def best_rated_matches(questions: Questions, local_postings: DataFrame) -> DataF
     terms = shared(questions.terms())
     depths = terms.groupBy(_LOCAL_WORD).agg(F.max("k").alias("depth"))
     needed = lookup(local_postings, depths, _LOCAL_WORD)
-    leaders = top_n(needed, _LOCAL_WORD, best_rated_first(), questions.largest_k)
+    leaders = top_n_each(needed, _LOCAL_WORD, best_rated_first(), terms, questions.largest_k)
     matches = (
         lookup(terms, leaders.where("rank <= depth"), _LOCAL_WORD)
         .where("rank <= k")

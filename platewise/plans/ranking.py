@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.plans.joins import Facts
 from platewise.plans.scratch import materialize
+from platewise.plans.sizing import shared
 
 _PARTIAL_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -29,6 +31,22 @@ def top_n(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n:
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
+def top_n_each(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], asked: DataFrame, most: int
+) -> DataFrame:
+    """`top_n` at least as deep as any `k` that `asked` names for a group, which is at most `most`.
+
+    Only the groups with a `k` beyond Spark's threshold are sorted across tasks.
+    """
+    threshold = int(rows.sparkSession.conf.get(_PARTIAL_LIMIT_SETTING))
+    if most <= threshold:
+        return top_n(rows, by, order, most)
+    deep = materialize(asked.where(F.col("k") > threshold).select(*by).distinct())
+    facts = Facts(shared(rows), by)
+    usual = top_n(facts.join_stored(deep, "left_anti"), by, order, threshold)
+    return usual.unionByName(top_n(facts.join_stored(deep, "left_semi"), by, order, most))
+
+
 def numbered(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:

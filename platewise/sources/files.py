@@ -27,8 +27,8 @@ _CSV_OPTIONS = {
 _UNUSED_NULL_SPELLING = chr(0xFFFF)
 
 
-def read_json(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """Read JSON lines. Without a schema it is inferred, so undeclared fields are kept."""
+def read_json(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Read JSON lines. A field that is absent or cannot be read as its declared type is null."""
     return spark.read.json(folder, schema=schema)
 
 

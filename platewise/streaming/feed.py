@@ -84,7 +84,8 @@ class LiveRatingStream(StreamJob):
             "struct(received_at, sign) AS move",
         )
         if batch:
-            parts = parts.unionByName(self._ratings.read(batch - 1, moves), allowMissingColumns=True)
+            stored = self._ratings.read(batch - 1, only=moves)
+            parts = parts.unionByName(stored, allowMissingColumns=True)
         ratings, found = materialize_with(
             parts.groupBy("business_id").agg(
                 F.sum("review_count").alias("review_count"),

@@ -99,7 +99,8 @@ class StreamJob:
 
     def _append(self, rows: DataFrame, name: str) -> None:
         """Append to the subfolder `name`. Spark's file sink writes each row exactly once."""
-        self._launch(rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}"), name)
+        writer = rows.writeStream.format("parquet")
+        self._launch(writer.option("path", f"{self.folder}/{name}"), name)
 
     def _publish(self, name: str, batch: int, write: Callable[[str], None]) -> None:
         """Add a batch's files to the subfolder `name`, all at once and only once.

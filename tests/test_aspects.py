@@ -96,10 +96,12 @@ def test_windows_pair_like_choosing_in_turn_on_every_short_sequence(spark, lexic
 def test_scoring_in_place_equals_the_windows_on_every_short_sequence(spark, lexicon):
     words = ["pizza", "PATIO", "good", "great", "takeout"]
     texts = [" ".join(own) for n in range(7) for own in product(words, repeat=n)]
-    texts += ["table", "zzzz", "good ta\u212aeout pizza great", "sush\u0130 good", "\u00e9pizza good"]
+    texts += ["table", "zzzz"]
+    texts += ["good ta\u212aeout pizza great", "sush\u0130 good", "\u00e9pizza good"]
     reviews = table(spark, "reviews", [review("u", text, 1, text) for text in texts])
     by_windows = aspects.review_positivity(reviews, lexicon, "business_id", "stars")
-    assert rows_of(aspects.aspect_profile(reviews, lexicon)) == rows_of(aspects.profile_of(by_windows))
+    in_place = aspects.aspect_profile(reviews, lexicon)
+    assert rows_of(in_place) == rows_of(aspects.profile_of(by_windows))
 
 
 def test_the_end_of_a_very_long_text_counts(spark, lexicon):

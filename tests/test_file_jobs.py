@@ -74,7 +74,8 @@ def test_cleaning_keeps_lines_as_they_are_and_sets_malformed_ones_aside(spark, t
     cut_off = '{"categories": "Restaurants", "na'
     batch.clean_businesses(spark, write_lines(tmp_path / "in", [*kept, cut_off]), f"{tmp_path}/out")
     assert rows_of(spark.read.text(f"{tmp_path}/out")) == [(line,) for line in sorted(kept)]
-    assert [p.read_text() for p in parts(tmp_path / "out/_quarantine/businesses")] == [cut_off + "\n"]
+    set_aside = parts(tmp_path / "out/_quarantine/businesses")
+    assert [part.read_text() for part in set_aside] == [cut_off + "\n"]
 
 
 def test_a_folder_without_stop_words_gets_the_english_list(spark, tmp_path):

@@ -112,4 +112,5 @@ def test_a_tile_gets_one_row_per_feature_even_of_a_hot_business(spark, monkeypat
 
     monkeypatch.setattr(kernels, "score_tile", checked)
     rows = [review(f"u{user}", place, 3) for user in range(300) for place in ("A", "BCD"[user % 3])]
-    assert recommender.recommend_top_k(table(spark, "reviews", rows), inputs(spark)[1]).count() == 600
+    best = recommender.recommend_top_k(table(spark, "reviews", rows), inputs(spark)[1])
+    assert best.count() == 600

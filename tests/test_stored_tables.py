@@ -90,8 +90,8 @@ def rows_scanned(frame) -> int:
     """The rows that the file scans of a frame deliver when it is run without adaptive planning."""
     frame.collect()
     leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = (leaves.apply(number) for number in range(leaves.size()))
-    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
+    scans = [s for s in map(leaves.apply, range(leaves.size())) if "parquet" in s.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
 def test_one_key_is_read_from_a_small_part_of_a_large_table(spark, tmp_path):
@@ -103,9 +103,10 @@ def test_one_key_is_read_from_a_small_part_of_a_large_table(spark, tmp_path):
     counters = stored.CounterTable(session, str(tmp_path), ["key"], "value")
     counters.add(rows)
     counters.add(one)
+    fixed = ClusteredTable(rows, ["key"])
 
-    for found, value in [(counters.read(only=one), 6), (ClusteredTable(rows, ["key"]).rows_for(one), 1)]:
-        assert rows_scanned(found) < 50_000
+    for found, value in [(counters.read(only=one), 6), (fixed.rows_for(one), 1)]:
+        assert 0 < rows_scanned(found) < 50_000
         assert rows_of(found) == [(777, value)]
     assert counters.read(only=rows.where("key % 999 = 0")).count() == 1_002
     assert counters.read(only=one.limit(0)).isEmpty()
@@ -134,5 +135,7 @@ def test_a_stopped_refresh_leaves_the_served_lists_whole(spark, tmp_path):
     served.publish(new)
     served.publish(new)
     assert rows_of(served.compared_with(0)) == [
-        ("u", "A", "dropped", 1.0, None), ("u", "B", "kept", 2.0, 3.0), ("v", "A", "added", None, 1.0),
+        ("u", "A", "dropped", 1.0, None),
+        ("u", "B", "kept", 2.0, 3.0),
+        ("v", "A", "added", None, 1.0),
     ]
