@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from platewise import settings
 from platewise.operators.recommender import LIST_LENGTH, Recommender
 from platewise.plans.joins import lookup
+from platewise.plans.matching import unshelve
 from platewise.plans.ranking import check_limit, top_n
 from platewise.plans.scratch import materialize, materialize_with
 from platewise.plans.sizing import shared
@@ -49,8 +50,7 @@ def approx_recommend_top_k(
         busy_business=settings.BUSY_BUSINESS.default,
     )
     targets = shared(recommender.targets())
-    traits = lookup(shared(recommender.traits()), targets, [*LOCATION, "business_id", "position"])
-    traits = materialize(traits)
+    traits = materialize(recommender.traits())
 
     waiting = _with_affordable_depth(shared(recommender.tastes()), targets, term_cost)
     lists, depth = [], max(2 * k, 1)
@@ -59,7 +59,9 @@ def approx_recommend_top_k(
         if (found["deepest"] or 0) < depth:
             break
         tastes = waiting.where(F.col("affordable") >= depth)
-        lists.append(materialize(_proven_lists(tastes, traits, depth, k, tolerance)))
+        needed = lookup(traits, tastes.select(_LOCAL_FEATURE).distinct(), _LOCAL_FEATURE)
+        cells = materialize(lookup(unshelve(needed), targets, [*LOCATION, "position"]))
+        lists.append(materialize(_proven_lists(tastes, cells, depth, k, tolerance)))
         done = lists[-1].select("subject").distinct()
         waiting, depth = lookup(waiting, done, "subject", "left_anti"), depth * WIDENING
     lists.append(recommender.match(waiting, traits, k))

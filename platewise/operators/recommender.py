@@ -9,7 +9,7 @@ from platewise.operators.catalog import locations
 from platewise.operators.cooccurrence import CooccurrenceModel, row_totals
 from platewise.operators.ratings import VISIT
 from platewise.plans.joins import each_below, lookup
-from platewise.plans.matching import match_in_city, shelve, with_positions
+from platewise.plans.matching import match_in_city, shelve, sum_shelves, with_positions
 from platewise.plans.ranking import check_limit, top_n
 from platewise.plans.scratch import materialize
 from platewise.plans.sizing import shared
@@ -84,8 +84,12 @@ class Recommender:
         )
 
     def traits(self) -> DataFrame:
-        """The `value` of each `feature` for each located business, summed over its visitors."""
-        return self.model.traits(self.model.visits.where(has_location()), [*LOCATION, "position"])
+        """One row per shelf and `feature`: the sum of the ratings there by all who bring it."""
+        located = self.model.visits.where(has_location())
+        stops = shelve(located.withColumnRenamed("n", "value"), ["user_id"])
+        terms = lookup(shared(stops), self.model.visitor_features(), "user_id")
+        scaled = F.expr("if(scale = 1, values, transform(values, value -> value * scale))")
+        return sum_shelves(terms.withColumn("values", scaled), ["feature"])
 
     def targets(self) -> DataFrame:
         """Each located business with its row total as `target_norm`."""
@@ -95,8 +99,7 @@ class Recommender:
     def match(self, tastes: DataFrame, traits: DataFrame, k: int | None) -> DataFrame:
         """The exact scores, or the best `k`, of the subjects of some `tastes`."""
         oversized = F.col("long_history") if self.model.has_long_histories else None
-        shelved = shelve(traits, ["feature"])
-        return match_in_city(tastes, shelved, self.targets(), k, oversized=oversized)
+        return match_in_city(tastes, traits, self.targets(), k, oversized=oversized)
 
 
 def recommend_top_k(

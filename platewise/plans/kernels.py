@@ -120,3 +120,32 @@ def _best_matches(scores: np.ndarray, matched: np.ndarray, k: int | None) -> tup
         remaining[rows, best] = -np.inf
     row, place = np.nonzero(picks >= 0)
     return row, picks[row, place]
+
+
+def sum_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the rows of `slots` and `values` that agree in all other columns, batch by batch.
+
+    The last sum is held over to the next batch, so sorted rows are summed completely.
+    """
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch]).combine_chunks().to_batches()[0]
+        keys, strip = rows.drop_columns(["slots", "values"]), np.zeros(len(rows), np.int64)
+        for column in keys.columns:
+            strip = _codes(pa.array(strip * len(rows) + _codes(column)))
+        owner = strip[rows["slots"].value_parent_indices().to_numpy()]
+        cells = pa.array(owner << 32 | rows["slots"].flatten().to_numpy()).dictionary_encode()
+        sums = np.bincount(cells.indices.to_numpy(), rows["values"].flatten().to_numpy())
+        order = np.argsort(cells.dictionary.to_numpy())
+        cells, firsts = cells.dictionary.to_numpy()[order], np.unique(strip, return_index=True)[1]
+        offsets = np.searchsorted(cells >> 32, np.arange(len(firsts) + 1))
+        lists = (pa.ListArray.from_arrays(offsets, x) for x in (cells.astype("i4"), sums[order]))
+        summed = pa.record_batch([*keys.take(firsts).columns, *lists], schema=batch.schema)
+        held = [summed[-1:]]
+        yield summed[:-1]
+    yield from held
+
+
+def _codes(column: pa.Array) -> np.ndarray:
+    """Numbers for the distinct values, in the order in which they first occur."""
+    return column.dictionary_encode().indices.to_numpy().astype(np.int64)

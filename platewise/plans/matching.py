@@ -44,6 +44,23 @@ def shelve(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def unshelve(shelved: DataFrame) -> DataFrame:
+    """The reverse of `shelve`: one row for each `position` and `value`."""
+    width = settings.SHELF_WIDTH.of(shelved)
+    cells = shelved.withColumn("cell", F.explode(F.arrays_zip("slots", "values")))
+    placed = cells.selectExpr("*", f"shelf * {width} + cell.slots AS position", "cell.values value")
+    return placed.drop("shelf", "slots", "values", "cell")
+
+
+def sum_shelves(shelved: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add up packed rows per city, `by` and shelf: in part before the shuffle, and fully after."""
+    keys = [*by, *LOCATION, "shelf"]
+    rows = shelved.select(*keys, "slots", "values")
+    partial = rows.mapInArrow(kernels.sum_strips, rows.schema)
+    ordered = partial.repartition(*keys).sortWithinPartitions(keys)
+    return ordered.mapInArrow(kernels.sum_strips, rows.schema)
+
+
 def match_in_city(
     tastes: DataFrame,
     traits: DataFrame,
@@ -149,15 +166,12 @@ def _by_tile(side: DataFrame) -> GroupedData:
 def _match_by_join(
     tastes: DataFrame, traits: DataFrame, targets: DataFrame, measure: Callable
 ) -> DataFrame:
-    width = settings.SHELF_WIDTH.of(tastes)
     weights = tastes.select(*LOCATION, "feature", "subject", "subject_norm", "weight")
     own = tastes.selectExpr("subject", "own_position AS position")
-    position = F.expr(f"shelf * {width} + cell.slots").alias("position")
     products = (
-        fan_out(traits, weights, [*LOCATION, "feature"])
-        .withColumn("cell", F.explode(F.arrays_zip("slots", "values")))
-        .groupBy(*LOCATION, "subject", "subject_norm", position)
-        .agg(F.expr("sum(cell.values * weight) AS product"))
+        unshelve(fan_out(traits, weights, [*LOCATION, "feature"]))
+        .groupBy(*LOCATION, "subject", "subject_norm", "position")
+        .agg(F.expr("sum(value * weight) AS product"))
         .join(own, ["subject", "position"], "left_anti")
     )
     score = measure(F.col("product"), F.col("subject_norm"), F.col("target_norm"))

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from platewise.operators import aspects, ratings, search
-from platewise.plans import joins, scratch
+from platewise.plans import joins, matching, scratch
 from platewise.plans.components import connected_components
 from platewise.plans.overlap import overlapping_pairs
 from platewise.plans.ranking import numbered, top_n
@@ -95,6 +95,18 @@ def test_the_overlap_join_misses_no_pair(any_spark, min_shared, min_jaccard):
     ]
 
 
+def test_shelves_are_summed_completely_across_small_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    cells = skewed(session).selectExpr(
+        "'Alton' city", "'AA' state", "id", "nvl(key, 1) feature", "id % 9 * 99 position", "2 value"
+    )
+    summed = matching.sum_shelves(matching.shelve(cells, ["id", "feature"]), ["feature"])
+    assert rows_of(summed, "feature", "shelf") == sorted(set(rows_of(summed, "feature", "shelf")))
+    expected = cells.groupBy("feature", "position").sum("value")
+    assert rows_of(matching.unshelve(summed), "feature", "position", "value") == rows_of(expected)
+
+
 def test_components_join_the_ends_of_a_long_path(spark):
     path = Random(5).sample(range(10, 310), 300)
     edges = spark.createDataFrame([*zip(path, path[1:]), (1, 2), (3, 2), (4, 4)], "a INT, b INT")
