@@ -37,7 +37,7 @@ def test_a_stage_takes_odd_rows_and_returns_documents(spark, name, stage):
     assert result.dtypes == docs.dtypes
     kept = result.collect()
     assert all(row.text is None or row.n_chars == len(row.text) for row in kept)
-    assert {row[5:] for row in kept} == {docs.first()[5:]}
+    assert [row[5:] for row in kept] == [docs.first()[5:]] * len(kept)
     assert long in [row.text for row in kept]
     assert sum(len(words(row.text)) for row in kept) < sum(len(words(row[1])) for row in rows)
 

@@ -53,7 +53,7 @@ def test_thresholds_adapt_to_language_and_source(any_spark):
         *group(501, 1, "en", "news", "ungsgesellschaft"),
         *group(502, 1, None, None),
         (503, usual[0][1].upper(), "en", "small"),
-        (504, "too short", "en", "news"),
+        (504, "merely several letters", "en", "news"),
     ]
     repeated = [(None, *usual[0][1:])] * 2
     result = judge_quality(documents(any_spark, usual + strange + repeated))
