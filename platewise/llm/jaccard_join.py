@@ -26,7 +26,7 @@ from platewise.llm.arrays import row_sums, run_offsets
 from platewise.llm.blocks import Blocks
 from platewise.llm.counting import joined_counts, repeat_counts
 from platewise.llm.jaccard_tile import link_tile
-from platewise.llm.storage import keep, tasks_for
+from platewise.llm.storage import keep, keep_only, tasks_for
 from platewise.llm.words import Words
 from platewise.plans.components import connected_components
 from platewise.plans.joins import each_below, lookup, tiled_join
@@ -74,14 +74,17 @@ def drop_near_duplicates(
     It is the row with the smallest id, nulls last, and just one if that id is repeated.
     """
     blocks = Blocks.of(docs)
-    profiles = _profiles(blocks, shingle_words, percent)
-    rows = profiles.where("digest IS NOT NULL").select("digest", "block", "row")
-    later = lookup(rows, _classes(profiles, percent), "digest").where("block + row != first.place")
+
+    def later_rows() -> DataFrame:
+        profiles = _profiles(blocks, shingle_words, percent)
+        rows = profiles.where("digest IS NOT NULL").select("digest", "block", "row")
+        members = lookup(rows, _classes(profiles, percent), "digest")
+        return members.where("block + row != first.place").select("block", "row")
 
     def without(_: int, rows: pa.Table, dropped: pa.Table) -> pa.Table:
         return rows.take(np.delete(np.arange(len(rows)), dropped["row"].to_numpy()))
 
-    return blocks.revisit(later.select("block", "row"), without, docs.schema)
+    return blocks.revisit(keep_only(docs.sparkSession, later_rows), without, docs.schema)
 
 
 def _shingle_sets(rows: pa.Table, shingle_words: int) -> tuple[np.ndarray, ...]:

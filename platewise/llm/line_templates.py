@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.storage import keep
+from platewise.llm.storage import keep, keep_only
 from platewise.llm.words import let
 from platewise.plans.joins import lookup
 
@@ -53,16 +53,11 @@ def drop_recurring_lines(
     Blank lines stay. A null text stays null and has no lines. Ids may be null or repeat. Lines and
     texts of any length are parsed whole, and no rows give no rows.
     """
-    lines = _templated_lines(_parse(docs, tree), tree)
-    dropped = lookup(lines, _recurring(lines, tree), "template")
-    if keep_first:
-        dropped = dropped.where("document != first")
-    numbers = dropped.groupBy("document").agg(F.collect_set("line_no").alias("dropped"))
-
+    numbers = keep_only(docs.sparkSession, lambda: _dropped_numbers(docs, tree, keep_first))
     docs = docs.drop("n_lines", "n_dropped")
     rows = docs.select(_document(), F.struct("*").alias("row"))
     edited = (
-        lookup(rows, keep(numbers), "document", "left")
+        lookup(rows, numbers, "document", "left")
         .withColumn("lines", F.split("row.text", "\n"))
         .withColumn("n_lines", F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"))
     )
@@ -122,7 +117,7 @@ def _generalised(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
     shapes = shapes.withColumn("tokens", F.split("masked", " "))
 
     # A position has at most 1 / constant_share constants, however many shapes the leaf has.
-    constants = (
+    constants = keep(
         shapes.select("leaf", "shapes", F.posexplode("tokens").alias("position", "token"))
         .groupBy("leaf", "shapes", "position", "token")
         .agg(F.count("*").alias("n"))
@@ -142,10 +137,16 @@ def _generalised(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _templated_lines(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
+def _dropped_numbers(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
+    """The numbers of the `dropped` lines of each `document` that loses any."""
+    parsed = _parse(docs, tree)
     templates = _generalised(parsed, tree).drop("pattern")
     lines = lookup(parsed.select("document", "line_no", "shape"), templates, "shape", "left")
-    return keep(lines.selectExpr("document", "line_no", "coalesce(template, shape) AS template"))
+    lines = keep(lines.selectExpr("document", "line_no", "coalesce(template, shape) AS template"))
+    dropped = lookup(lines, _recurring(lines, tree), "template")
+    if keep_first:
+        dropped = dropped.where("document != first")
+    return dropped.groupBy("document").agg(F.collect_set("line_no").alias("dropped"))
 
 
 def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:

@@ -1,9 +1,11 @@
 """Intermediate tables that are as large as the corpus, kept on as little disk as possible."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.plans.scratch import PLAIN_ENCODING, scratch_path, store
+from platewise.plans.scratch import PLAIN_ENCODING, scratch_path, scratch_scope, store
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A row may take a megabyte, so sizes are checked early and row groups kept small enough to split.
@@ -26,6 +28,13 @@ def keep(frame: DataFrame, folder: str | None = None) -> DataFrame:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def keep_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`keep` what `build` returns, and remove the scratch tables that it made on the way."""
+    folder = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return keep(build(), folder)
+
+
 def total(frame: DataFrame, column: str) -> int:
     return frame.agg(F.sum(column)).first()[0] or 0
 

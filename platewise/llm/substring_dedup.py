@@ -25,7 +25,7 @@ from platewise.llm.arrays import offsets_of, owners, pack, ranges, row_sums, run
 from platewise.llm.blocks import Blocks
 from platewise.llm.counting import joined_counts, repeat_counts
 from platewise.llm.fm_index import FMIndex
-from platewise.llm.storage import keep, tasks_for, total
+from platewise.llm.storage import keep, keep_only, tasks_for, total
 from platewise.llm.words import Words
 from platewise.plans.joins import lookup
 
@@ -52,19 +52,24 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     added = StructType.fromDDL(_ADDED)
     docs = docs.drop(*added.names)
     blocks = Blocks.of(docs)
+    found = keep_only(docs.sparkSession, lambda: _repeated_intervals(blocks, window))
+    return blocks.revisit(found, _remove_intervals, StructType([*docs.schema, *added]))
+
+
+def _repeated_intervals(blocks: Blocks, window: int) -> DataFrame:
+    """The words from `start` to `stop` after each of some `places` in a `block` are repeated."""
 
     def anchors(rows: pa.Table) -> np.ndarray:
         return _anchored_runs(Words(rows["text"]), window)[0]
 
     n_anchors = 2 * blocks.n_words / (window - _anchor_length(window) + 2)
     counts = keep(repeat_counts(blocks, anchors, n_anchors))
-    cut = partial(_cut_passages, window, settings.COMMON_ANCHOR.of(docs))
+    cut = partial(_cut_passages, window, settings.COMMON_ANCHOR.of(counts))
     passages = blocks.revisit(counts, cut, _PASSAGES)
     passages = keep(passages.withColumn("hash", F.xxhash64("passage")))
     intervals = keep(_search_shards(passages, window))
     key = ["anchor", "hash"]
-    found = lookup(passages.select(*key, "block", "places"), intervals, key).drop(*key)
-    return blocks.revisit(found, _remove_intervals, StructType([*docs.schema, *added]))
+    return lookup(passages.select(*key, "block", "places"), intervals, key).drop(*key)
 
 
 def _anchor_length(window: int) -> int:
