@@ -6,6 +6,8 @@ texts go in the first stage, and repeated rows become one in the third. Other nu
 columns are carried along, texts of any length count whole, and no rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,9 @@ from platewise.llm.language_id import LanguageProfiles, keep_known_languages
 from platewise.llm.length_buckets import pack_batches
 from platewise.llm.line_templates import drop_recurring_lines
 from platewise.llm.queries import read_documents
-from platewise.llm.storage import keep
+from platewise.llm.storage import keep_only
 from platewise.llm.substring_dedup import remove_repeated_passages
 from platewise.llm.words import has_word, word_count
-from platewise.plans.scratch import scratch_path, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +66,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet and read again, and the
     stage's own intermediate tables are then removed."""
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        folder = scratch_path(spark, name)
-        with scratch_scope(spark):
-            docs = keep(stage(spark, docs, sf_dir), folder)
+    for _, stage in STAGES:
+        docs = keep_only(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
