@@ -11,6 +11,7 @@ places into short *segments*, whose agendas are independent and are worked off s
 
 import heapq
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +19,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from platewise.llm.arrays import (
     GOLDEN,
@@ -97,37 +97,51 @@ class PieceModel:
         )
 
     def encode(
-        self, text: Column | str, key: Column | str, dropout: float = 0.1, seed: int = 0
-    ) -> Column:
-        """The piece ids of a whole text, however long. Without dropout they are SentencePiece's.
+        self, docs: DataFrame, dropout: float = 0.1, seed: int = 0, verify: bool = False
+    ) -> DataFrame:
+        """`doc_id` and the piece `ids` of each whole text; without dropout, SentencePiece's own.
 
-        A null text gives null and an empty one no ids. Rows with equal text and `key`, which may
-        be null, get equal ids. A character outside the vocabulary is spelled in bytes, and so is
-        a literal space mark, which would otherwise come back as a space.
+        With `verify`, `lossless` tells whether the ids decode to the text. A character outside the
+        vocabulary is spelled in bytes, and so is a literal space mark, which would otherwise come
+        back as a space.
+
+        A null text gives null and an empty one no ids. Rows with equal text and id, which may be
+        null, get equal ids. Other columns are ignored, and no rows give no rows.
         """
         if not 0 <= dropout <= 1:
             raise ValueError(f"the dropout rate must be from 0 to 1, got {dropout}")
 
-        def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-            parts = text_slices(texts, _STEP_BYTES)
-            return pa.concat_arrays(
-                [_Merger(self, texts[part], keys[part], dropout).run() for part in parts]
-            )
-
-        # Marked so that Spark never repeats the work for a second use of the ids.
-        encoder = F.arrow_udf(encode, "array<int>").asNondeterministic()
-        return encoder(F.make_valid_utf8(text), F.xxhash64(F.lit(seed).cast("long"), key))
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in text_slices(batch["text"], _STEP_BYTES):
+                    doc_ids, texts, keys = batch[part].columns
+                    found = {"doc_id": doc_ids, "ids": _Merger(self, texts, keys, dropout).run()}
+                    if verify:
+                        decoded = _spell(self.surfaces, found["ids"])
+                        found["lossless"] = pc.equal(decoded, texts).fill_null(True)
+                    yield pa.record_batch(found)
+
+        keyed = docs.selectExpr(
+            "bigint(doc_id) AS doc_id",
+            "make_valid_utf8(text) AS text",
+            f"xxhash64({seed}L, bigint(doc_id)) AS key",
+        )
+        schema = "doc_id long, ids array<int>" + (", lossless boolean" if verify else "")
+        return keyed.mapInArrow(encode, schema)
 
-    def decode(self, ids: Column | str) -> Column:
-        """The text of piece ids; null for null. Control ids, nulls and ids outside the vocabulary
-        add nothing, and bytes that are no valid UTF-8 become U+FFFD."""
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """`doc_id` and the `text` of each row's `ids`; null for null. Control ids, nulls and ids
+        outside the vocabulary add nothing, and bytes that are no valid UTF-8 become U+FFFD."""
         surfaces = self.surfaces
 
-        def decode(rows: pa.Array) -> pa.Array:
-            starts = range(0, len(rows), _STEP_ROWS)
-            return pa.concat_arrays([_spell(surfaces, rows.slice(at, _STEP_ROWS)) for at in starts])
+        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), _STEP_ROWS):
+                    doc_ids, ids = batch.slice(start, _STEP_ROWS).columns
+                    yield pa.record_batch({"doc_id": doc_ids, "text": _spell(surfaces, ids)})
 
-        return F.arrow_udf(decode, "string")(ids)
+        rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "ids")
+        return rows.mapInArrow(decode, "doc_id long, text string")
 
     def pair_numbers(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The number of each merge of two pieces, or -1 if they do not make a piece."""

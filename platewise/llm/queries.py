@@ -25,15 +25,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropout_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids under merge-dropout, and whether they decode to its text."""
-    model = PieceModel.load()
-    docs = read_documents(spark, data_dir)
-    encoded = docs.select("doc_id", "text", model.encode("text", "doc_id").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        "ids",
-        model.decode("ids").eqNullSafe(F.col("text")).alias("lossless"),
-    )
+    encoded = PieceModel.load().encode(read_documents(spark, data_dir), verify=True)
+    n_tokens = "bigint(coalesce(array_size(ids), 0)) AS n_tokens"
+    return encoded.selectExpr("doc_id", n_tokens, "ids", "lossless")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

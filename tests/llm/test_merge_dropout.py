@@ -35,7 +35,7 @@ def processor():
 
 
 def ids_of(docs, model, **options):
-    return [row[0] for row in docs.select(model.encode("text", "doc_id", **options)).collect()]
+    return [row.ids for row in model.encode(docs, **options).collect()]
 
 
 def one_agenda(model, processor, text, key, dropout):
@@ -79,8 +79,8 @@ def test_every_text_comes_back_unchanged(tight_spark, model, dropout):
     long = " ".join(prose(random.Random(0), 90_000))
     rows = [*enumerate(ODD_TEXTS + TEXTS + [long]), (None, "no id"), (3, "one")]
     docs = with_clashing_columns(documents(tight_spark, rows))
-    decoded = docs.select(model.decode(model.encode("text", "doc_id", dropout))).collect()
-    assert [row[0] for row in decoded] == [text for _, text in rows]
+    encoded = model.encode(docs, dropout, verify=True).where("lossless")
+    assert model.decode(encoded).collect() == rows
 
 
 def test_ids_depend_on_seed_and_key_but_not_on_the_layout(spark, tight_spark, model):
@@ -104,11 +104,11 @@ def test_null_and_empty_input(spark, model):
 
 def test_stray_ids_decode_to_nothing_or_a_replacement(spark, model, processor):
     ids = [1, processor["▁a"], None, -4, 10**6, processor["<0xFF>"], 2]
-    rows = spark.createDataFrame([(ids,)], "ids array<int>")
-    assert rows.select(model.decode("ids")).first()[0] == "a�"
+    rows = spark.createDataFrame([(1, ids)], "doc_id long, ids array<int>")
+    assert model.decode(rows).first().text == "a�"
 
 
 def test_the_query_encodes_once_and_loses_nothing(spark, sample_dir):
     result = queries.dropout_encoding(spark, sample_dir)
-    assert result._jdf.queryExecution().optimizedPlan().toString().count("[encode(") == 1
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
     assert result.groupBy("lossless").count().collect() == [(True, 1000)]
