@@ -57,7 +57,7 @@ def drop_recurring_lines(
     docs = docs.drop("n_lines", "n_dropped")
     rows = docs.select(_document(), F.struct("*").alias("row"))
     edited = (
-        lookup(rows, numbers, "document", "left")
+        lookup(rows, _unbounded(numbers), "document", "left")
         .withColumn("lines", F.split("row.text", "\n"))
         .withColumn("n_lines", F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"))
     )
@@ -82,6 +82,14 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     return named.select("pattern", "n_documents").distinct()
 
 
+def _unbounded(table: DataFrame) -> DataFrame:
+    """Have a stored table that grows with the corpus joined by a shuffle at any size.
+
+    Spark would broadcast it by the size of its compressed files, which it exceeds many times over.
+    """
+    return table.hint("merge")
+
+
 def _document() -> Column:
     identity = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS content)"
     return F.expr(identity).alias("document")
@@ -113,8 +121,8 @@ def _generalised(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
         .where(f"shapes > 1 AND lines >= {tree.min_documents}")
         .drop("lines")
     )
-    shapes = keep(lookup(parsed.select("leaf", "shape", "masked"), leaves, "leaf").distinct())
-    shapes = shapes.withColumn("tokens", F.split("masked", " "))
+    lines = lookup(parsed.select("leaf", "shape", "masked"), _unbounded(leaves), "leaf")
+    shapes = keep(lines.dropDuplicates(["shape"])).withColumn("tokens", F.split("masked", " "))
 
     # A position has at most 1 / constant_share constants, however many shapes the leaf has.
     constants = keep(
@@ -130,7 +138,7 @@ def _generalised(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
     fields = F.zip_with("tokens", "constants", lambda t, c: F.when(F.array_contains(c, t), t))
     pattern = F.array_join("fields", " ", WILDCARD)
     return keep(
-        lookup(shapes, constants, "leaf")
+        lookup(shapes, _unbounded(constants), "leaf")
         .select("shape", fields.alias("fields"))
         .where(F.size(F.array_compact("fields")) >= tree.similarity * F.size("fields"))
         .select("shape", pattern.alias("pattern"), F.xxhash64(pattern).alias("template"))
