@@ -2,11 +2,13 @@
 
 1. Shingles are ordered from rare to common. Two similar sets share a shingle in a short prefix of
    that order, so a document whose prefix is found nowhere else is done.
-2. Equal sets become one *node*. Nodes fall into *size bands*, so wide that a partner lies in the
-   same band or the next. Within a band, the nodes that gather around one leader are a *group*.
-3. Groups are cut into *cells* of bounded size. Two cells make a *tile* if their groups share a
+2. A shingle that no other document has adds to a set's size but to no overlap. Sets of one size
+   that differ only in such shingles, like the pages made from one form, become one *node*.
+3. Nodes fall into *size bands*, so wide that a partner lies in the same band or the next. Within a
+   band, the nodes that gather around one leader are a *group*.
+4. Groups are cut into *cells* of bounded size. Two cells make a *tile* if their groups share a
    prefix shingle. Each pair of nodes is in at most one tile, and a large group has many tiles.
-4. A tile bounds each overlap from above by bitmap signatures and intersects the sorted arrays of
+5. A tile bounds each overlap from above by bitmap signatures and intersects the sorted arrays of
    the pairs that remain. It reports a spanning forest and link counts instead of pairs.
 
 Shingles are told apart by a 64-bit hash.
@@ -35,8 +37,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 
 _PROFILE = (
-    "doc_id long, block long, row long, n_shingles long, digest binary, shingles binary, "
-    "prefix array<long>"
+    "doc_id long, block long, row long, n_shingles long, content long, digest binary, "
+    "shingles binary, prefix array<long>"
 )
 # A set takes at least this much room in a cell, which bounds the pairs in a tile of tiny sets.
 _LEAST_WEIGHT = 200
@@ -100,7 +102,8 @@ def _shingle_sets(rows: pa.Table, shingle_words: int) -> tuple[np.ndarray, ...]:
 
 
 def _profiles(blocks: Blocks, shingle_words: int, percent: int) -> DataFrame:
-    """One row per document. Those that may have a link carry their set, its digest and prefix."""
+    """One row per document. Those that may have a link carry the `shingles` that they share with
+    any other, their `prefix`, and the `digest` that names their node."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need at least one word, and the percentage must be 1 to 100")
 
@@ -124,8 +127,8 @@ def _profile_block(
         own = slice(offsets[row], offsets[row + 1])
         shingles = distinct[members[own]]
         rare_first = np.argsort(holders[own], kind="stable")
-        sets[row] = shingles.tobytes()
-        digests[row] = hashlib.blake2b(sets[row], digest_size=16).digest()
+        sets[row] = shingles[holders[own] > 0].tobytes()
+        digests[row] = hashlib.blake2b(sizes[row].tobytes() + sets[row], digest_size=16).digest()
         prefixes[row] = shingles[rare_first[lone[row] : prefix_lengths[row]]].view(np.int64)
     return pa.table(
         {
@@ -133,6 +136,7 @@ def _profile_block(
             "block": np.full(len(rows), block),
             "row": np.arange(len(rows)),
             "n_shingles": sizes,
+            "content": row_sums((distinct >> 32).astype(np.int64)[members], offsets),
             "digest": pa.array(digests, pa.binary()),
             "shingles": pa.array(sets, pa.binary()),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
@@ -141,21 +145,11 @@ def _profile_block(
 
 
 def _classes(profiles: DataFrame, percent: int) -> DataFrame:
-    """For each `digest`, its documents' `n_links` and the `first` document of their component."""
-    document = "struct(doc_id IS NULL AS unnamed, doc_id, digest, block + row AS place)"
-    nodes = keep(
-        profiles.where("digest IS NOT NULL")
-        .groupBy("digest", "n_shingles")
-        .agg(
-            F.expr("min(block + row) AS node"),
-            F.expr(f"min({document}) AS first"),
-            F.count("*").alias("copies"),
-            F.first("shingles").alias("shingles"),
-            F.first("prefix").alias("prefix"),
-        )
-    )
+    """For each `digest` with links, its documents' `n_links` and the `first` of their component."""
+    nodes = _nodes(profiles)
     linked = keep(_link_tiles(_tiles(nodes, percent), percent))
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
+    alike = f"100 * n_shared >= {percent} * (2 * n_shingles - n_shared)"
     placed = keep(
         nodes.join(connected_components(linked.select("node", "root")), "node", "left")
         .join(links, "node", "left")
@@ -163,13 +157,31 @@ def _classes(profiles: DataFrame, percent: int) -> DataFrame:
             "digest",
             "first",
             "coalesce(component, node) AS component",
-            "copies - 1 + coalesce(links, 0) AS n_links",
+            f"if({alike}, copies - 1, 0) + coalesce(links, 0) AS n_links",
         )
+        .where("n_links > 0")
     )
     firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
     return lookup(placed.drop("first"), firsts, "component").drop("component")
 
 
+def _nodes(profiles: DataFrame) -> DataFrame:
+    """One row per `digest`, with its number of `copies` and the `first` of them."""
+    document = "struct(doc_id IS NULL AS unnamed, doc_id, content, block + row AS place)"
+    return keep(
+        profiles.where("digest IS NOT NULL")
+        .groupBy("digest", "n_shingles")
+        .agg(
+            F.expr("min(block + row) AS node"),
+            F.expr(f"min({document}) AS first"),
+            F.count("*").alias("copies"),
+            F.first("shingles").alias("shingles"),
+            F.first("prefix").alias("prefix"),
+        )
+        .withColumn("n_shared", F.expr("length(shingles) div 8"))
+    )
+
+
 def _tiles(nodes: DataFrame, percent: int) -> DataFrame:
     """The members of each tile's `left` and `right` cell; no right one if both are the same."""
     # The margin keeps rounding from putting two bands between sizes at exactly the limit.
@@ -191,7 +203,7 @@ def _tiles(nodes: DataFrame, percent: int) -> DataFrame:
     cells = keep(
         nodes.join(sized, "node")
         .groupBy(F.expr("struct(group, pmod(xxhash64(digest), group.cells) AS slice) AS cell"))
-        .agg(F.collect_list(F.struct("node", "copies", "shingles")).alias("members"))
+        .agg(F.collect_list(F.struct("node", "copies", "n_shingles", "shingles")).alias("members"))
     )
 
     pairs = _cell_pairs(keep(postings.join(sized, "node").select("shingle", "group").distinct()))

@@ -49,16 +49,17 @@ class SortedSets:
 def link_tile(left: pa.StructArray, right: pa.StructArray | None, percent: int) -> np.ndarray:
     """Compare the sets of two cells, or those of one among themselves.
 
+    A set has `n_shingles` elements, of which `shingles` lists those that another set may have.
     Returns three lines with an entry for each linked set: its node, the smallest node joined to it
     within the tile, and the number of documents it links with here. Pairs never leave the task.
     """
     members = left if right is None else pa.concat_arrays([left, right])
-    nodes, copies = (members.field(name).to_numpy() for name in ("node", "copies"))
+    nodes, copies, sizes = (members.field(f).to_numpy() for f in ("node", "copies", "n_shingles"))
     sets = SortedSets(*unpack(members.field("shingles"), np.uint64))
-    sizes, signatures, deviations = np.diff(sets.offsets), sets.signatures(), sets.deviations()
+    listed, signatures, deviations = np.diff(sets.offsets), sets.signatures(), sets.deviations()
 
     def similar(one: int, others: np.ndarray, differences: np.ndarray) -> np.ndarray:
-        overlap = (sizes[one] + sizes[others] - differences) // 2
+        overlap = (listed[one] + listed[others] - differences) // 2
         return others[100 * overlap >= percent * (sizes[one] + sizes[others] - overlap)]
 
     roots, links = nodes.copy(), np.zeros(len(nodes), np.int64)

@@ -104,6 +104,20 @@ def test_a_crowd_of_near_copies_is_cut_into_small_tiles(tight_spark):
     assert sum(pairs) == 100 * 99 // 2
 
 
+def test_the_pages_of_one_form_are_one_node_whether_or_not_they_link(spark):
+    rng = random.Random(0)
+    close, apart, bridged = (prose(rng, 84) for _ in range(3))
+    forms = [(close, 10), (apart, 11), (bridged, 11)]
+    texts = [" ".join(form + prose(rng, own)) for form, own in forms for _ in range(30)]
+    texts.append(" ".join(bridged))
+    docs = documents(spark, texts)
+    nodes = jaccard_join._nodes(jaccard_join._profiles(Blocks.of(docs), 5, 80))
+    assert rows_of(nodes, "copies") == [(1,), (30,), (30,), (30,)]
+    found = rows_of(similarity_classes(docs))
+    assert found == all_pairs(texts)
+    assert [found[row][2:] for row in (29, 59, 89, 90)] == [(0, 29), (59, 0), (60, 1), (60, 30)]
+
+
 @given(st.lists(st.sets(st.integers(0, 150), min_size=1), min_size=2, max_size=6))
 def test_bitmaps_never_overstate_the_exact_difference(sets):
     hashed = [np.sort(mix(np.array(list(own), np.uint64))) for own in sets]
