@@ -15,12 +15,12 @@ Shingles are told apart by a 64-bit hash.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm import settings
@@ -60,7 +60,7 @@ def similarity_classes(
     """
     profiles = _profiles(Blocks.of(docs.select("doc_id", "text")), shingle_words, percent)
     rows = profiles.select("doc_id", "n_shingles", "digest")
-    return lookup(rows, _classes(profiles, percent), "digest", "left").selectExpr(
+    return lookup(rows, _classes(profiles, percent, _all_links), "digest", "left").selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(first.doc_id, doc_id) AS component_id",
@@ -73,14 +73,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each of the `similarity_classes`, unchanged and with all its columns.
 
-    It is the row with the smallest id, nulls last, and just one if that id is repeated.
+    It is the row with the smallest id, nulls last, and just one if that id is repeated. As links
+    need not be counted, the members of a large family of near copies are not all compared.
     """
     blocks = Blocks.of(docs)
 
     def later_rows() -> DataFrame:
         profiles = _profiles(blocks, shingle_words, percent)
         rows = profiles.where("digest IS NOT NULL").select("digest", "block", "row")
-        members = lookup(rows, _classes(profiles, percent), "digest")
+        members = lookup(rows, _classes(profiles, percent, _spanning_links), "digest")
         return members.where("block + row != first.place").select("block", "row")
 
     def without(_: int, rows: pa.Table, dropped: pa.Table) -> pa.Table:
@@ -144,10 +145,12 @@ def _profile_block(
     )
 
 
-def _classes(profiles: DataFrame, percent: int) -> DataFrame:
+def _classes(
+    profiles: DataFrame, percent: int, find_links: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
     """For each `digest` with links, its documents' `n_links` and the `first` of their component."""
     nodes = _nodes(profiles)
-    linked = keep(_link_tiles(_tiles(nodes, percent), percent))
+    linked = find_links(nodes, percent)
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
     alike = f"100 * n_shared >= {percent} * (2 * n_shingles - n_shared)"
     placed = keep(
@@ -182,55 +185,107 @@ def _nodes(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(nodes: DataFrame, percent: int) -> DataFrame:
-    """The members of each tile's `left` and `right` cell; no right one if both are the same."""
+def _all_links(nodes: DataFrame, percent: int) -> DataFrame:
+    """Rows of a linked `node`, a `root` that it is joined to, and a part of its `links`."""
+    return _compare(nodes, *_groups(nodes, percent), percent, _every_cell_pair)
+
+
+def _spanning_links(nodes: DataFrame, percent: int) -> DataFrame:
+    """Enough of `_all_links` to give the same components, though not the same counts.
+
+    In a group of many cells, each is first compared with just the next. The nodes that this joins
+    into a large family need no further tile among themselves, only with all the others.
+    """
+    grouped, postings = _groups(nodes, percent)
+    crowds = grouped.where(F.col("group.cells") > settings.CROWD_CELLS.of(nodes))
+    if crowds.isEmpty():
+        return _compare(nodes, grouped, postings, percent, _every_cell_pair)
+    chained = _compare(nodes, crowds, postings, percent, _next_cell_pairs)
+    components = connected_components(chained.select("node", "root"))
+    placed = keep(grouped.join(components, "node", "left"))
+    large = _weight() > settings.CELL_SHINGLES.of(nodes)
+    families = placed.dropna(subset="component").groupBy("component").agg(large.alias("large"))
+    family = F.expr("struct(group.band, component AS leader, true AS joined)")
+    group = F.when(F.col("large"), family).otherwise(F.col("group").dropFields("cells"))
+    regrouped = _with_cells(lookup(placed, families, "component", "left"), group)
+    return chained.unionByName(_compare(nodes, regrouped, postings, percent, _every_cell_pair))
+
+
+def _groups(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The `group` of each `node` that shares a prefix shingle, and each such `shingle` of it."""
     # The margin keeps rounding from putting two bands between sizes at exactly the limit.
     band = F.floor(F.log(100 / percent + 1e-6, "n_shingles")).alias("band")
     postings = nodes.select("node", F.explode("prefix").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     postings = keep(lookup(postings, shared.where("n > 1").drop("n"), "shingle"))
     leaders = postings.groupBy("node").agg(F.min("leader").alias("leader"))
-    grouped = keep(
-        nodes.join(leaders, "node").select(
-            "node", "n_shingles", F.struct(band, "leader").alias("group")
-        )
-    )
+    group = F.struct(band, "leader", F.lit(False).alias("joined"))
+    return _with_cells(nodes.join(leaders, "node"), group), postings.drop("leader")
+
 
-    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
-    n_cells = F.least(F.ceil(weight / settings.CELL_SHINGLES.of(nodes)), F.count("*"))
+def _weight() -> Column:
+    return F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
+
+
+def _with_cells(nodes: DataFrame, group: Column) -> DataFrame:
+    """Each `node` and its `group`, to which the number of its `cells` is added."""
+    grouped = keep(nodes.select("node", "n_shingles", group.alias("group")))
+    n_cells = F.least(F.ceil(_weight() / settings.CELL_SHINGLES.of(nodes)), F.count("*"))
     sized = lookup(grouped, grouped.groupBy("group").agg(n_cells.alias("cells")), "group")
-    sized = keep(sized.selectExpr("node", "struct(group.*, cells) AS group"))
+    return keep(sized.selectExpr("node", "n_shingles", "struct(group.*, cells) AS group"))
+
+
+def _compare(
+    nodes: DataFrame,
+    grouped: DataFrame,
+    postings: DataFrame,
+    percent: int,
+    cell_pairs: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The links within the tiles that `cell_pairs` picks for the groups that may be linked."""
+    tiles = _tiles(nodes, grouped, cell_pairs(_group_pairs(grouped, postings)))
+    return keep(_link_tiles(tiles, percent))
+
+
+def _group_pairs(grouped: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each pair of groups `a` and `b`, once, that share a prefix shingle, lie in adjacent bands
+    and are not known to be joined."""
+    shingles = keep(postings.join(grouped, "node").select("shingle", "group").distinct())
+    lower = shingles.selectExpr(
+        "shingle", "explode(array(group.band, group.band + 1)) AS band", "group AS a"
+    )
+    upper = shingles.selectExpr("shingle", "group.band", "group AS b")
+    undecided = "a <= b AND NOT (a.joined AND b.joined AND a.leader = b.leader)"
+    pairs = tiled_join(lower, upper, ["shingle", "band"]).where(undecided)
+    return pairs.select("a", "b").distinct()
+
+
+def _every_cell_pair(groups: DataFrame) -> DataFrame:
+    pairs = groups.withColumn("i", each_below("a.cells")).withColumn("j", each_below("b.cells"))
+    return pairs.where("a < b OR i <= j")
+
+
+def _next_cell_pairs(groups: DataFrame) -> DataFrame:
+    cells = groups.withColumn("i", each_below("a.cells"))
+    return cells.withColumn("j", F.expr("(i + 1) % b.cells"))
+
+
+def _tiles(nodes: DataFrame, grouped: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The members of cell `i` of group `a` as `left`, and those of cell `j` of `b` as `right`.
+    There is no right side if both are the same cell."""
     cells = keep(
-        nodes.join(sized, "node")
+        nodes.join(grouped.select("node", "group"), "node")
         .groupBy(F.expr("struct(group, pmod(xxhash64(digest), group.cells) AS slice) AS cell"))
         .agg(F.collect_list(F.struct("node", "copies", "n_shingles", "shingles")).alias("members"))
     )
-
-    pairs = _cell_pairs(keep(postings.join(sized, "node").select("shingle", "group").distinct()))
+    sides = "struct(a AS group, i AS slice) AS one", "struct(b AS group, j AS slice) AS other"
+    pairs = keep(pairs.selectExpr(*sides))
     tiles = lookup(pairs, cells.toDF("one", "left"), "one")
     tiles = lookup(tiles, cells.toDF("other", "right"), "other")
     tiles = tiles.selectExpr("one", "other", "left", "if(one = other, NULL, right) AS right")
     return tiles.repartition(tasks_for(pairs, pairs.count()), "one", "other").drop("one", "other")
 
 
-def _cell_pairs(group_shingles: DataFrame) -> DataFrame:
-    """Each pair of cells, once, whose groups share a prefix shingle and lie in adjacent bands."""
-    lower = group_shingles.selectExpr(
-        "shingle", "explode(array(group.band, group.band + 1)) AS band", "group AS a"
-    )
-    upper = group_shingles.selectExpr("shingle", "group.band", "group AS b")
-    groups = tiled_join(lower, upper, ["shingle", "band"]).where("a <= b").select("a", "b")
-    return keep(
-        groups.distinct()
-        .withColumn("i", each_below("a.cells"))
-        .withColumn("j", each_below("b.cells"))
-        .where("a < b OR i <= j")
-        .selectExpr(
-            "struct(a AS group, i AS slice) AS one", "struct(b AS group, j AS slice) AS other"
-        )
-    )
-
-
 def _link_tiles(tiles: DataFrame, percent: int) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,6 +8,8 @@ BLOCK_BYTES = Setting("spark.platewise.llm.blockBytes", 4 << 20)
 PARTITION_KEYS = Setting("spark.platewise.llm.partitionKeys", 500_000)
 # Shingles on one side of a tile of the Jaccard join.
 CELL_SHINGLES = Setting("spark.platewise.llm.cellShingles", 100_000)
+# Cells above which a group is first searched for families, if its links need not be counted.
+CROWD_CELLS = Setting("spark.platewise.llm.crowdCells", 32)
 # Words in the FM-index of one shard, before equal passages are merged.
 SHARD_WORDS = Setting("spark.platewise.llm.shardWords", 500_000)
 # Occurrences above which an anchor is too common to send all its passages to one shard.

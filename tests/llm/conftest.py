@@ -9,6 +9,7 @@ TIGHT_CORPUS_LIMITS = {
     settings.BLOCK_BYTES: 2_000,
     settings.PARTITION_KEYS: 700,
     settings.CELL_SHINGLES: 1_000,
+    settings.CROWD_CELLS: 2,
     settings.SHARD_WORDS: 3_000,
     settings.COMMON_ANCHOR: 6,
 }

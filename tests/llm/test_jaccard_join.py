@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from platewise.llm import jaccard_join, queries
+from platewise.llm import jaccard_join, queries, settings
 from platewise.llm.arrays import mix, offsets_of
 from platewise.llm.blocks import Blocks
 from platewise.llm.jaccard_join import drop_near_duplicates, similarity_classes
@@ -94,11 +94,13 @@ def test_no_rows(spark):
 
 def test_a_crowd_of_near_copies_is_cut_into_small_tiles(tight_spark):
     original = prose(random.Random(0), 60)
-    docs = documents(tight_spark, [" ".join([*original, str(number)]) for number in range(100)])
-    nodes = jaccard_join._profiles(Blocks.of(docs), 5, 80).selectExpr(
-        "*", "block + row AS node", "1L AS copies"
-    )
-    sizes = rows_of(jaccard_join._tiles(nodes, 80).selectExpr("size(left)", "array_size(right)"))
+    # Each ending occurs twice, or all the texts would be a single node.
+    docs = documents(tight_spark, [" ".join([*original, str(number)]) for number in range(100)] * 2)
+    nodes = jaccard_join._nodes(jaccard_join._profiles(Blocks.of(docs), 5, 80))
+    grouped, postings = jaccard_join._groups(nodes, 80)
+    cells = jaccard_join._every_cell_pair(jaccard_join._group_pairs(grouped, postings))
+    tiles = jaccard_join._tiles(nodes, grouped, cells)
+    sizes = rows_of(tiles.selectExpr("size(left)", "array_size(right)"))
     assert max(left for left, _ in sizes) < 20
     pairs = (left * right if right else left * (left - 1) // 2 for left, right in sizes)
     assert sum(pairs) == 100 * 99 // 2
@@ -118,6 +120,25 @@ def test_the_pages_of_one_form_are_one_node_whether_or_not_they_link(spark):
     assert [found[row][2:] for row in (29, 59, 89, 90)] == [(0, 29), (59, 0), (60, 1), (60, 30)]
 
 
+def test_a_large_family_is_thinned_out_without_comparing_all_its_members(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(settings.CELL_SHINGLES.key, 1_000)
+    rng = random.Random(0)
+    original, endings = prose(rng, 150), prose(rng, 400)
+    texts = [" ".join([*original, ending]) for ending in endings * 2]
+    # This one links with a single member of the family, and the next with none.
+    texts += [" ".join([*original, endings[7], *prose(rng, 36)])]
+    texts += [" ".join([*original, endings[9], *prose(rng, 37)]), *ODD_TEXTS]
+    counts, tiles = [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda *a: counts.append(a[2].count()) or tiles(*a))
+
+    kept = rows_of(drop_near_duplicates(documents(session, texts)), "doc_id")
+    assert kept == sorted({(component,) for _, _, component, _ in all_pairs(texts)})
+    assert (800,) not in kept and (801,) in kept
+    # All pairs of the family's 80 cells would make 3,240 tiles.
+    assert len(counts) == 2 and sum(counts) < 300
+
+
 @given(st.lists(st.sets(st.integers(0, 150), min_size=1), min_size=2, max_size=6))
 def test_bitmaps_never_overstate_the_exact_difference(sets):
     hashed = [np.sort(mix(np.array(list(own), np.uint64))) for own in sets]
