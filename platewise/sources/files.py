@@ -109,21 +109,45 @@ def output_to(
     A folder that overlaps an input is refused before any work is done, and so is an existing one
     unless `replace` is set. A replacement is written beside the folder and swapped in once it is
     complete, so a failed job leaves the earlier output in place. That output is not removed but
-    kept beside the new one as `_replaced-<time>-<name>`, a name that Spark's readers skip.
+    kept beside the new one as `_replaced-<time>-<name>`, a name that Spark's readers skip. If a job
+    was stopped in the middle of that swap, the next one completes it before anything else.
     """
     for source in inputs:
         if filesystem.overlap(spark, folder, source):
             raise ValueError(f"output folder {folder} overlaps the input {source}")
+    finish_replacement(spark, folder)
     if not filesystem.exists(spark, folder):
         yield folder
         return
     if not replace:
         raise FileExistsError(f"output folder already exists: {folder}")
 
-    parent, _, name = filesystem.qualified(spark, folder).rpartition("/")
-    # A name with an equals sign would be read as a partition in spite of the underscore.
-    suffix = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{name.replace('=', '-')}"
+    parent, name = _parent_and_label(spark, folder)
+    suffix = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{name}"
     incoming = f"{parent}/_incoming-{suffix}"
     yield incoming
     filesystem.rename(spark, folder, f"{parent}/_replaced-{suffix}")
     filesystem.rename(spark, incoming, folder)
+
+
+def finish_replacement(spark: SparkSession, folder: str) -> None:
+    """Move a complete replacement into `folder` if a job stopped after moving the old output out.
+
+    The old output is only set aside once the new one is whole, so an unfinished one is never taken.
+    """
+    if filesystem.exists(spark, folder):
+        return
+    parent, name = _parent_and_label(spark, folder)
+    siblings = filesystem.child_names(spark, parent)
+    for sibling in reversed(siblings):
+        kind, _, suffix = sibling.partition("-")
+        is_own = kind == "_incoming" and suffix.partition("-")[2] == name
+        if is_own and f"_replaced-{suffix}" in siblings:
+            filesystem.rename(spark, f"{parent}/{sibling}", folder)
+            return
+
+
+def _parent_and_label(spark: SparkSession, folder: str) -> tuple[str, str]:
+    parent, _, name = filesystem.qualified(spark, folder).rpartition("/")
+    # A name with an equals sign would be read as a partition in spite of the underscore.
+    return parent, name.replace("%", "%25").replace("=", "%3D")

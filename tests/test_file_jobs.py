@@ -11,7 +11,7 @@ from platewise import cli
 from platewise.jobs import batch, publish
 from platewise.jobs.chain import run_chain
 from platewise.operators.aspects import aspect_profile
-from platewise.sources import files, schemas
+from platewise.sources import files, filesystem, schemas
 from platewise.sources.tables import WordTables, read_table
 from tests.awkward_data import NAMES
 from tests.support import assert_same_rows, defined_result, review, rows_of, table
@@ -106,6 +106,29 @@ def test_a_job_never_replaces_its_own_input(spark, businesses, reviews, tmp_path
         batch.recommend(spark, reviews, businesses, 2, str(tmp_path))
 
 
+def test_a_swap_that_was_stopped_halfway_is_completed_by_the_next_job(spark, tmp_path, monkeypatch):
+    folder, rename = tmp_path / "out", filesystem.rename
+
+    def write(content: str, stop: bool = False) -> None:
+        with files.output_to(spark, str(folder), replace=True) as target:
+            spark.range(1, numPartitions=1).selectExpr(f"'{content}'").write.text(target)
+            if stop:
+                raise InterruptedError
+
+    def rename_and_stop(*paths) -> None:
+        rename(*paths)
+        raise InterruptedError
+
+    write("first")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "rename", rename_and_stop)
+        write("second")
+    assert not folder.exists()
+    with pytest.raises(InterruptedError):
+        write("third", stop=True)
+    assert [part.read_text() for part in folder.glob("part-*")] == ["second\n"]
+
+
 def test_sorted_recommendations_replace_earlier_ones(spark, businesses, reviews, tmp_path):
     output = write_lines(tmp_path / "out", ["earlier"])
     cli.main(["recommend", reviews, businesses, "3", output])
