@@ -13,14 +13,14 @@ from platewise.llm.nearest_neighbours import GraphIndex
 from platewise.llm.quality_rules import judge_quality
 from platewise.llm.substring_dedup import remove_repeated_passages
 from platewise.llm.words import word_count, words_of
-from platewise.plans.sizing import spread
+from platewise.plans.sizing import is_small, spread
 from platewise.sources.tables import table_path
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `documents` table. A single small file is dealt out, so that every core has work."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    return spread(docs) if len(docs.inputFiles()) == 1 else docs
+    return spread(docs) if is_small(docs) and len(docs.inputFiles()) == 1 else docs
 
 
 def dropout_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
