@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame
 
 from platewise import settings
 from platewise.plans.scratch import materialize
-from platewise.sources import filesystem
 
-# With more files than this an input counts as large without asking for their sizes.
-MOST_FILES_MEASURED = 1_000
+
+def stored_bytes(frame: DataFrame) -> int:
+    """The size of the file tables behind a frame, each counted once; 0 if there are none.
+
+    Spark noted the sizes when it listed the files, so the cost does not grow with their number.
+    """
+    plans = frame._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = (plans.apply(number) for number in range(plans.size()))
+    tables = {leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"}
+    return sum(table.sizeInBytes() for table in tables)
 
 
 def _reads_at_most(frame: DataFrame, limit: int) -> bool:
     """Whether the files behind a frame hold at most `limit` bytes. Unknown sizes do not."""
-    files = frame.inputFiles()
-    if not 0 < len(files) <= MOST_FILES_MEASURED:
-        return False
-    return filesystem.fit_within(frame.sparkSession, files, limit)
+    return 0 < stored_bytes(frame) <= limit
 
 
 def is_small(frame: DataFrame) -> bool:

@@ -1,7 +1,5 @@
 """Paths on any file system that the session's Hadoop configuration knows."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import SparkSession
 
 
@@ -45,16 +43,6 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def fit_within(spark: SparkSession, uris: Iterable[str], limit: int) -> bool:
-    """Whether files add up to at most `limit` bytes. It stops asking once they are over."""
-    for uri in uris:
-        system, path = _resolve(spark, spark._jvm.java.net.URI(uri))
-        limit -= system.getFileStatus(path).getLen()
-        if limit < 0:
-            return False
-    return True
-
-
 class OwnFolder:
     """A folder that this process creates, and therefore may remove."""
 
