@@ -1,16 +1,25 @@
 """Drop boilerplate lines by their templates, mined with a fixed-depth parse tree.
 
 As in log parsing (He et al., ICWS 2017), tokens that are plainly values are masked, which gives a
-line's *shape*. The tree sends a shape to a *leaf* by its token count and its leading tokens. Within
-a leaf, a token that few shapes have at its position is a variable field. A shape with its variable
-fields masked is the line's *template*, provided that enough constant tokens remain; otherwise the
-shape is a template of its own. Unlike a parser that reads lines one by one, this does not depend on
-their order. All steps are Spark SQL. Shapes, leaves and templates are known by a 64-bit hash.
+line's *shape*. The tree sends a shape to a *leaf* by its token count and its leading tokens. A
+*template* is a shape with its variable fields masked, provided that enough constant tokens remain.
+Each shape proposes several, and a line goes if enough texts propose any one of them:
+
+- the shape itself;
+- the shape without a run of tokens, for every run. This finds any template with a single field,
+  whatever else its leaf holds;
+- the tokens that it shares with the most shapes of its leaf. This finds fields that lie apart, if
+  their values are rarer than the template's words;
+- the same among the shapes with the same rarest recurring token, for values that are commoner.
+
+No step asks for a share of a leaf, so a leaf may hold any number of templates of any sizes. Unlike
+a parser that reads lines one by one, this does not depend on their order. All steps are Spark SQL.
+Shapes, leaves, tokens and templates are known by a 64-bit hash.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.storage import keep, keep_only
@@ -28,13 +37,11 @@ class TemplateTree:
     """How lines are parsed, and how often a template must recur.
 
     leading_tokens: the depth of the tree below the token count.
-    constant_share: the share of a leaf's shapes, and at least two, that makes a token constant.
     similarity: the share of a shape's tokens that must be constant for it to be generalised.
     min_documents: the number of different texts that makes a template recurring.
     """
 
     leading_tokens: int = 2
-    constant_share: float = 0.25
     similarity: float = 0.7
     min_documents: int = 10
 
@@ -47,7 +54,8 @@ def drop_recurring_lines(
     Returns every row of `docs` with the remaining `text`, its former `n_lines` and `n_dropped`.
     These replace columns of the same names; all others are passed on. Lines end at line feeds, and
     those that stay are unchanged. With `keep_first`, a template stays in the document with the
-    smallest id, nulls last and ties by a hash of the text.
+    smallest id, nulls last and ties by a hash of the text. A line with several recurring templates
+    follows the one that the most texts hold.
 
     Equal texts, such as repeated rows, count as one document, so copies do not erase each other.
     Blank lines stay. A null text stays null and has no lines. Ids may be null or repeat. Lines and
@@ -74,12 +82,21 @@ def drop_recurring_lines(
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """What `drop_recurring_lines` removes: each `pattern` with its `n_documents`."""
     parsed = _parse(docs, tree)
-    generalised = _generalised(parsed, tree)
-    lines = lookup(parsed, generalised, "shape", "left").selectExpr(
-        "document", "coalesce(template, shape) AS template", "coalesce(pattern, masked) AS pattern"
+    recurring = keep(_recurring(parsed, tree))
+    members = lookup(recurring, _commonest(recurring).select("template").distinct(), "template")
+    shapes = parsed.select("shape", "masked").dropDuplicates(["shape"])
+    tokens = F.posexplode(F.split("masked", " ")).alias("position", "token")
+    agreed = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD)
+    return (
+        lookup(members, _unbounded(shapes), "shape")
+        .select("template", "n_documents", tokens)
+        .groupBy("template", "n_documents", "position")
+        .agg(agreed.alias("token"))
+        .groupBy("template", "n_documents")
+        .agg(F.array_join(_in_order("token")["token"], " ").alias("pattern"))
+        .select("pattern", "n_documents")
+        .distinct()
     )
-    named = lookup(lines, _recurring(lines, tree), "template")
-    return named.select("pattern", "n_documents").distinct()
 
 
 def _unbounded(table: DataFrame) -> DataFrame:
@@ -112,54 +129,152 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _generalised(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `pattern` and its hash, `template`, of each `shape` that is like others in its leaf."""
+def _in_order(*columns: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct("position", *columns)))
+
+
+def _constants(size: Column, tree: TemplateTree) -> Column:
+    """How many of a shape's tokens a template has to keep."""
+    similar = F.greatest(F.ceil(tree.similarity * size), F.lit(max(1, tree.leading_tokens)))
+    return F.least(similar, size).cast("int")
+
+
+def _shapes(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each `shape` with its number of `lines` and the `fewest` tokens that its templates keep."""
     # Other leaves cannot generalise anything, or not into a recurring template.
     leaves = keep(
         parsed.groupBy("leaf")
-        .agg(F.count_distinct("shape").alias("shapes"), F.count("*").alias("lines"))
-        .where(f"shapes > 1 AND lines >= {tree.min_documents}")
-        .drop("lines")
+        .agg(F.expr("min(shape) < max(shape) AS varied"), F.count("*").alias("lines"))
+        .where(f"varied AND lines >= {tree.min_documents}")
+        .select("leaf")
     )
-    lines = lookup(parsed.select("leaf", "shape", "masked"), _unbounded(leaves), "leaf")
-    shapes = keep(lines.dropDuplicates(["shape"])).withColumn("tokens", F.split("masked", " "))
-
-    # A position has at most 1 / constant_share constants, however many shapes the leaf has.
-    constants = keep(
-        shapes.select("leaf", "shapes", F.posexplode("tokens").alias("position", "token"))
-        .groupBy("leaf", "shapes", "position", "token")
-        .agg(F.count("*").alias("n"))
-        .withColumn("constant", F.expr(f"n > 1 AND n >= {tree.constant_share} * shapes"))
-        .groupBy("leaf", "position")
-        .agg(F.expr("collect_list(token) FILTER (WHERE constant) AS tokens"))
-        .groupBy("leaf")
-        .agg(F.expr("sort_array(collect_list(struct(position, tokens))).tokens AS constants"))
+    return keep(
+        lookup(parsed.select("leaf", "shape", "masked"), _unbounded(leaves), "leaf")
+        .groupBy("shape")
+        .agg(*(F.first(name).alias(name) for name in ("leaf", "masked")), F.expr("count(*) lines"))
+        .withColumn("fewest", _constants(F.size(F.split("masked", " ")), tree))
     )
-    fields = F.zip_with("tokens", "constants", lambda t, c: F.when(F.array_contains(c, t), t))
-    pattern = F.array_join("fields", " ", WILDCARD)
+
+
+def _tokens(shapes: DataFrame) -> DataFrame:
+    """One row per `position` of a shape. The `token` is hashed with its position and leaf."""
+    return (
+        shapes.select("*", F.posexplode(F.split("masked", " ")).alias("position", "token"))
+        .withColumn("token", F.xxhash64("leaf", "position", "token"))
+        .drop("masked")
+    )
+
+
+def _supported(rows: DataFrame, keys: list[str], tree: TemplateTree) -> DataFrame:
+    """The keys that several shapes and enough lines hold. Their `support` counts the shapes."""
+    counted = rows.groupBy(keys).agg(F.count("*").alias("support"), F.sum("lines").alias("lines"))
+    return counted.where(f"support > 1 AND lines >= {tree.min_documents}").drop("lines")
+
+
+def _profiles(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `tokens` of each shape that has enough supported ones for a recurring template.
+
+    Each comes with its `support` in the leaf and the `prefix` that hashes the tokens up to it.
+    """
+    supported = keep(_supported(_tokens(shapes), ["leaf", "fewest", "position", "token"], tree))
+    leaves = keep(
+        supported.groupBy("leaf", "fewest")
+        .agg(F.size(F.collect_set("position")).alias("positions"))
+        .where("positions >= fewest")
+        .select("leaf")
+    )
+    tokens = _tokens(lookup(shapes, _unbounded(leaves), "leaf"))
+    so_far = Window.partitionBy("shape").orderBy("position")
     return keep(
-        lookup(shapes, _unbounded(constants), "leaf")
-        .select("shape", fields.alias("fields"))
-        .where(F.size(F.array_compact("fields")) >= tree.similarity * F.size("fields"))
-        .select("shape", pattern.alias("pattern"), F.xxhash64(pattern).alias("template"))
+        lookup(tokens, _unbounded(supported.select("token", "support")), "token", "left")
+        .withColumn("prefix", F.bit_xor("token").over(so_far))
+        .groupBy("shape", "lines", "fewest")
+        .agg(_in_order("token", "support", "prefix").alias("tokens"), F.count("support").alias("n"))
+        .where("n >= fewest")
+        .drop("n")
+    )
+
+
+def _split_profiles(profiles: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The profiles with `support` counted among the shapes with the same rarest supported token."""
+    rarest = "transform(filter(tokens, t -> t.support > 0), t -> (t.support, t.position, t.token))"
+    tokens = profiles.withColumn("branch", F.expr(f"array_min({rarest}).token")).select(
+        "shape", "lines", "fewest", "branch", F.explode("tokens.token").alias("token")
     )
+    supported = keep(_supported(tokens, ["branch", "token"], tree))
+    return (
+        lookup(tokens, _unbounded(supported), ["branch", "token"], "left")
+        .groupBy("shape", "lines", "fewest")
+        .agg(F.collect_list(F.struct("token", "support")).alias("tokens"))
+    )
+
+
+def _by_vote(constants: Column) -> Column:
+    """The template of so many best supported `tokens`, and of those that tie with them."""
+    least = F.element_at(F.sort_array("tokens.support", asc=False), constants)
+    kept = let(least, lambda bar: F.filter("tokens", lambda token: token.support >= bar))
+    hashed = F.aggregate(kept, F.lit(0).cast("long"), lambda so_far, t: so_far.bitwiseXOR(t.token))
+    return F.when(least.isNotNull(), hashed)
+
+
+def _without_runs(constants: Column, tree: TemplateTree) -> Column:
+    """The templates that keep so many `tokens` and mask the others in one run."""
+
+    def before(position: Column) -> Column:
+        return F.coalesce(F.get("tokens", position - 1).prefix, F.lit(0))
+
+    size = F.size("tokens")
+    starts = F.sequence(F.least(F.lit(tree.leading_tokens), constants), constants)
+    return F.transform(
+        starts,
+        lambda at: before(at).bitwiseXOR(before(at + size - constants)).bitwiseXOR(before(size)),
+    )
+
+
+def _proposals(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each `template` that a `shape` has in common with others, and that may recur."""
+    profiles = _profiles(_shapes(parsed, tree), tree)
+
+    def proposed(rows: DataFrame, templates: Column) -> DataFrame:
+        return rows.select("shape", "lines", F.explode(templates).alias("template"))
+
+    constants = F.col("fewest")
+    voted = F.array(_by_vote(constants))
+    proposals = keep(
+        proposed(profiles, F.concat(voted, _without_runs(constants, tree)))
+        .unionByName(proposed(_split_profiles(profiles, tree), voted))
+        .dropna()
+        .distinct()
+    )
+    common = keep(_supported(proposals, ["template"], tree).drop("support"))
+    return lookup(proposals.drop("lines"), _unbounded(common), "template")
+
+
+def _recurring(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each recurring `template` of each `shape`, with its `n_documents` and the `first` of them."""
+    lines = parsed.select("document", "shape")
+    holders = F.expr("count(DISTINCT document.content) n_documents"), F.expr("min(document) first")
+    recurs = F.col("n_documents") >= tree.min_documents
+    proposals = keep_only(parsed.sparkSession, lambda: _proposals(parsed, tree))
+    held = lookup(lines, _unbounded(proposals), "shape")
+    templates = keep(held.groupBy("template").agg(*holders).where(recurs))
+    plain = lines.groupBy("shape").agg(*holders).where(recurs)
+    return lookup(proposals, _unbounded(templates), "template").unionByName(
+        plain.withColumn("template", F.col("shape"))
+    )
+
+
+def _commonest(recurring: DataFrame) -> DataFrame:
+    """For each `shape`, the `template` that the most texts hold, and the `first` of them."""
+    best = F.max(F.struct("n_documents", "template", "first")).alias("best")
+    return recurring.groupBy("shape").agg(best).select("shape", "best.template", "best.first")
 
 
 def _dropped_numbers(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
     """The numbers of the `dropped` lines of each `document` that loses any."""
     parsed = _parse(docs, tree)
-    templates = _generalised(parsed, tree).drop("pattern")
-    lines = lookup(parsed.select("document", "line_no", "shape"), templates, "shape", "left")
-    lines = keep(lines.selectExpr("document", "line_no", "coalesce(template, shape) AS template"))
-    dropped = lookup(lines, _recurring(lines, tree), "template")
+    recurring = keep_only(docs.sparkSession, lambda: _commonest(_recurring(parsed, tree)))
+    dropped = lookup(parsed.select("document", "line_no", "shape"), recurring, "shape")
     if keep_first:
         dropped = dropped.where("document != first")
     return dropped.groupBy("document").agg(F.collect_set("line_no").alias("dropped"))
-
-
-def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each recurring `template` with its `n_documents` and the `first` of them."""
-    counted = lines.groupBy("template").agg(
-        F.count_distinct("document.content").alias("n_documents"), F.min("document").alias("first")
-    )
-    return keep(counted.where(F.col("n_documents") >= tree.min_documents))

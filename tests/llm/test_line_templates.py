@@ -1,7 +1,10 @@
+import math
 import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from platewise.llm import queries
 from platewise.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words
@@ -15,22 +18,48 @@ def line_by_line(texts: list[str], tree: TemplateTree) -> list[str]:
     def shape(line: str) -> tuple:
         return tuple("<*>" if re.search("[0-9@]|://", token) else token for token in words(line))
 
-    def template(own: tuple) -> tuple:
-        peers = leaves[len(own), own[: tree.leading_tokens]]
-        counts = Counter(field for peer in peers for field in enumerate(peer))
-        constant = [counts[f] >= max(2, tree.constant_share * len(peers)) for f in enumerate(own)]
-        if sum(constant) < tree.similarity * len(own):
-            return own
-        return tuple(token if stays else "<*>" for token, stays in zip(own, constant))
+    def constants(own: tuple) -> int:
+        return min(len(own), max(tree.leading_tokens, math.ceil(tree.similarity * len(own))))
+
+    def supports(group_of: dict) -> dict:
+        peers = defaultdict(list)
+        for own, n in shapes.items():
+            for field in enumerate(own):
+                peers[group_of[own], field].append(n)
+        counts = {k: len(n) for k, n in peers.items() if n[1:] and sum(n) >= tree.min_documents}
+        return {own: [counts.get((group_of[own], f), 0) for f in enumerate(own)] for own in shapes}
+
+    def templates(own: tuple, constants: int) -> set:
+        run = len(own) - constants
+        starts = range(tree.leading_tokens, constants + 1)
+        found = {own[:at] + (None,) * run + own[at + run :] for at in starts}
+        for support in (in_leaf[own], in_branch[own]):
+            bar = sorted(support)[run]
+            found.add(tuple(token if n >= bar else None for token, n in zip(own, support)))
+        return found | {own}
 
     lines = [(text, line, shape(line)) for text in texts for line in text.split("\n")]
     lines = [entry for entry in lines if entry[2]]
-    leaves, holders = defaultdict(set), defaultdict(set)
-    for _, _, own in lines:
-        leaves[len(own), own[: tree.leading_tokens]].add(own)
+    shapes = Counter(own for _, _, own in lines)
+    leaf = {own: (len(own), own[: tree.leading_tokens]) for own in shapes}
+    in_leaf = supports(leaf)
+    ranked = {own: [(n, at, own[at]) for at, n in enumerate(in_leaf[own]) if n] for own in shapes}
+    in_branch = supports(
+        {
+            own: (leaf[own], min(ranked[own])) if len(ranked[own]) >= constants(own) else own
+            for own in shapes
+        }
+    )
+    proposed = {own: templates(own, constants(own)) for own in shapes}
+    holders = defaultdict(set)
     for text, _, own in lines:
-        holders[template(own)].add(text)
-    dropped = {line for _, line, own in lines if len(holders[template(own)]) >= tree.min_documents}
+        for template in proposed[own]:
+            holders[template].add(text)
+    dropped = {
+        line
+        for _, line, own in lines
+        if any(len(holders[template]) >= tree.min_documents for template in proposed[own])
+    }
     return ["\n".join(line for line in text.split("\n") if line not in dropped) for text in texts]
 
 
@@ -88,6 +117,33 @@ def test_crowded_leaves_equal_a_plain_implementation(tight_spark):
     assert rows_of(result, "doc_id", "text") == list(enumerate(line_by_line(texts, TREE)))
 
 
+def word(kind: str, number: int) -> str:
+    """A word without digits, which would be masked as a value."""
+    return kind + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def posts(template: int, names: range, ending: str = "") -> list[str]:
+    # The names and wordings are made up for the test.
+    wording = " ".join(word(kind, template) for kind in ("in", "the", "general", "forum"))
+    return [f"Posted by {word('N', n)} {wording} {ending and word(ending, n)}" for n in names]
+
+
+CROWDS = {
+    "five templates": [p for t in range(5) for p in posts(t, range(20 * t, 20 * t + 20))],
+    "beside a hot template": posts(0, range(1_000)) + posts(1, range(1_000, 1_010)),
+    "names commoner than words": [p for t in range(30) for p in posts(t, range(10))],
+    "two rare fields": [p for t in range(10) for p in posts(t, range(30), "Day")],
+    "two common fields": [p for t in range(30) for p in posts(t, range(10), "Day")],
+}
+
+
+@pytest.mark.parametrize("crowd", CROWDS)
+def test_every_recurring_template_of_a_leaf_goes(spark, crowd):
+    too_rare = posts(99, range(9)) + posts(99, range(9), "Day")
+    result = drop_recurring_lines(documents(spark, CROWDS[crowd] + too_rare))
+    assert sorted(row.text for row in result.collect() if row.text) == sorted(too_rare)
+
+
 def test_the_sample_equals_a_plain_implementation(spark, sample_dir, sample_texts):
     result = queries.without_boilerplate(spark, sample_dir)
     expected = line_by_line(sample_texts, TemplateTree())
