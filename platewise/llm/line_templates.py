@@ -39,11 +39,17 @@ class TemplateTree:
     leading_tokens: the depth of the tree below the token count.
     similarity: the share of a shape's tokens that must be constant for it to be generalised.
     min_documents: the number of different texts that makes a template recurring.
+    short_tokens: the longest line that may have two variable tokens whatever its similarity,
+        unless it leads with nothing but values.
+    short_documents: the number of different texts that such a template needs. It is higher because
+        unrelated lines share so few tokens by chance.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_documents: int = 10
+    short_tokens: int = 6
+    short_documents: int = 100
 
 
 def drop_recurring_lines(
@@ -139,6 +145,14 @@ def _constants(size: Column, tree: TemplateTree) -> Column:
     return F.least(similar, size).cast("int")
 
 
+def _fewest_constants(tokens: Column, tree: TemplateTree) -> Column:
+    """How many tokens a template has to keep if `short_documents` texts hold it."""
+    size = F.size(tokens)
+    worded = F.exists(F.slice(tokens, 1, tree.leading_tokens), lambda token: token != WILDCARD)
+    short = F.greatest(size - 2, F.lit(tree.leading_tokens))
+    return F.least(_constants(size, tree), F.when(worded & (size <= tree.short_tokens), short))
+
+
 def _shapes(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each `shape` with its number of `lines` and the `fewest` tokens that its templates keep."""
     # Other leaves cannot generalise anything, or not into a recurring template.
@@ -152,7 +166,7 @@ def _shapes(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
         lookup(parsed.select("leaf", "shape", "masked"), _unbounded(leaves), "leaf")
         .groupBy("shape")
         .agg(*(F.first(name).alias(name) for name in ("leaf", "masked")), F.expr("count(*) lines"))
-        .withColumn("fewest", _constants(F.size(F.split("masked", " ")), tree))
+        .withColumn("fewest", _fewest_constants(F.split("masked", " "), tree))
     )
 
 
@@ -232,19 +246,23 @@ def _without_runs(constants: Column, tree: TemplateTree) -> Column:
 
 
 def _proposals(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each `template` that a `shape` has in common with others, and that may recur."""
+    """Each `template` that a `shape` has in common with others, and the texts `needed` for it."""
     profiles = _profiles(_shapes(parsed, tree), tree)
+    usual, constants = _constants(F.size("tokens"), tree), F.col("constants")
+    needed = F.when(constants < usual, tree.short_documents).otherwise(tree.min_documents)
 
     def proposed(rows: DataFrame, templates: Column) -> DataFrame:
-        return rows.select("shape", "lines", F.explode(templates).alias("template"))
+        rows = rows.withColumn("constants", F.explode(F.array_distinct(F.array(usual, "fewest"))))
+        template = F.explode(templates).alias("template")
+        return rows.select("shape", "lines", needed.alias("needed"), template)
 
-    constants = F.col("fewest")
     voted = F.array(_by_vote(constants))
     proposals = keep(
         proposed(profiles, F.concat(voted, _without_runs(constants, tree)))
         .unionByName(proposed(_split_profiles(profiles, tree), voted))
-        .dropna()
-        .distinct()
+        .where("template IS NOT NULL")
+        .groupBy("shape", "lines", "template")
+        .agg(F.min("needed").alias("needed"))
     )
     common = keep(_supported(proposals, ["template"], tree).drop("support"))
     return lookup(proposals.drop("lines"), _unbounded(common), "template")
@@ -257,9 +275,10 @@ def _recurring(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
     recurs = F.col("n_documents") >= tree.min_documents
     proposals = keep_only(parsed.sparkSession, lambda: _proposals(parsed, tree))
     held = lookup(lines, _unbounded(proposals), "shape")
-    templates = keep(held.groupBy("template").agg(*holders).where(recurs))
+    counted = held.groupBy("template").agg(*holders, F.min("needed").alias("needed"))
+    templates = keep(counted.where(recurs).where("n_documents >= needed").drop("needed"))
     plain = lines.groupBy("shape").agg(*holders).where(recurs)
-    return lookup(proposals, _unbounded(templates), "template").unionByName(
+    return lookup(proposals.drop("needed"), _unbounded(templates), "template").unionByName(
         plain.withColumn("template", F.col("shape"))
     )
 

@@ -21,6 +21,11 @@ def line_by_line(texts: list[str], tree: TemplateTree) -> list[str]:
     def constants(own: tuple) -> int:
         return min(len(own), max(tree.leading_tokens, math.ceil(tree.similarity * len(own))))
 
+    def fewest(own: tuple) -> int:
+        if len(own) > tree.short_tokens or set(own[: tree.leading_tokens]) == {"<*>"}:
+            return constants(own)
+        return min(constants(own), max(tree.leading_tokens, len(own) - 2))
+
     def supports(group_of: dict) -> dict:
         peers = defaultdict(list)
         for own, n in shapes.items():
@@ -46,19 +51,21 @@ def line_by_line(texts: list[str], tree: TemplateTree) -> list[str]:
     ranked = {own: [(n, at, own[at]) for at, n in enumerate(in_leaf[own]) if n] for own in shapes}
     in_branch = supports(
         {
-            own: (leaf[own], min(ranked[own])) if len(ranked[own]) >= constants(own) else own
+            own: (leaf[own], min(ranked[own])) if len(ranked[own]) >= fewest(own) else own
             for own in shapes
         }
     )
     proposed = {own: templates(own, constants(own)) for own in shapes}
+    loose = {own: templates(own, fewest(own)) for own in shapes}
     holders = defaultdict(set)
     for text, _, own in lines:
-        for template in proposed[own]:
+        for template in proposed[own] | loose[own]:
             holders[template].add(text)
     dropped = {
         line
         for _, line, own in lines
         if any(len(holders[template]) >= tree.min_documents for template in proposed[own])
+        or any(len(holders[template]) >= tree.short_documents for template in loose[own])
     }
     return ["\n".join(line for line in text.split("\n") if line not in dropped) for text in texts]
 
@@ -144,6 +151,18 @@ def test_every_recurring_template_of_a_leaf_goes(spark, crowd):
     assert sorted(row.text for row in result.collect() if row.text) == sorted(too_rare)
 
 
+def test_a_short_line_has_variable_fields_if_many_texts_hold_its_template(spark):
+    def filled(pattern: str, count: int) -> list[str]:
+        # The names are made up for the test.
+        return [pattern.format(word("F", n), word("L", n)) for n in range(count)]
+
+    patterns = ["Posted by {}", "Last edited by {} {}", "Sent by {} to {} today"]
+    recurring = [line for pattern in patterns for line in filled(pattern, 100)]
+    staying = filled("It is {}", 99) + filled("12 34 {} {}", 100) + ["Last edited very long ago"]
+    result = drop_recurring_lines(documents(spark, recurring + staying))
+    assert sorted(row.text for row in result.collect() if row.text) == sorted(staying)
+
+
 def test_the_sample_equals_a_plain_implementation(spark, sample_dir, sample_texts):
     result = queries.without_boilerplate(spark, sample_dir)
     expected = line_by_line(sample_texts, TemplateTree())
