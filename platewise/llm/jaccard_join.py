@@ -8,7 +8,8 @@
    band, the nodes that gather around one leader are a *group*.
 4. Groups are cut into *cells* of bounded size. Two cells make a *tile* if their groups share a
    prefix shingle. Each pair of nodes is in at most one tile, and a large group has many tiles.
-5. A tile bounds each overlap from above by bitmap signatures and intersects the sorted arrays of
+   A cell holds what most of its sets share just once, so one of near copies is small to send.
+5. A tile bounds each overlap from above by bitmap signatures and exactly intersects the sets of
    the pairs that remain. It reports a spanning forest and link counts instead of pairs.
 
 Shingles are told apart by a 64-bit hash.
@@ -24,10 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm import settings
-from platewise.llm.arrays import row_sums, run_offsets
+from platewise.llm.arrays import offsets_of, row_sums, run_offsets
 from platewise.llm.blocks import Blocks
 from platewise.llm.counting import joined_counts, repeat_counts
-from platewise.llm.jaccard_tile import link_tile
+from platewise.llm.jaccard_tile import Cell, link_tile
 from platewise.llm.storage import keep, keep_only, tasks_for
 from platewise.llm.words import Words
 from platewise.plans.components import connected_components
@@ -272,25 +273,49 @@ def _next_cell_pairs(groups: DataFrame) -> DataFrame:
 
 def _tiles(nodes: DataFrame, grouped: DataFrame, pairs: DataFrame) -> DataFrame:
     """The members of cell `i` of group `a` as `left`, and those of cell `j` of `b` as `right`.
-    There is no right side if both are the same cell."""
+    There is no right side if both are the same cell. Each side has the core of its `Cell`."""
+    member = F.struct("node", "copies", "n_shingles", "n_shared", "shingles")
     cells = keep(
         nodes.join(grouped.select("node", "group"), "node")
         .groupBy(F.expr("struct(group, pmod(xxhash64(digest), group.cells) AS slice) AS cell"))
-        .agg(F.collect_list(F.struct("node", "copies", "n_shingles", "shingles")).alias("members"))
+        .agg(F.collect_list(member).alias("members"))
+        .transform(_with_cores)
     )
     sides = "struct(a AS group, i AS slice) AS one", "struct(b AS group, j AS slice) AS other"
     pairs = keep(pairs.selectExpr(*sides))
-    tiles = lookup(pairs, cells.toDF("one", "left"), "one")
-    tiles = lookup(tiles, cells.toDF("other", "right"), "other")
-    tiles = tiles.selectExpr("one", "other", "left", "if(one = other, NULL, right) AS right")
+    tiles = lookup(pairs, cells.toDF("one", "left", "left_core"), "one")
+    tiles = lookup(tiles, cells.toDF("other", "right", "right_core"), "other")
+    apart = F.col("one") != F.col("other")
+    tiles = tiles.withColumns({c: F.when(apart, F.col(c)) for c in ("right", "right_core")})
     return tiles.repartition(tasks_for(pairs, pairs.count()), "one", "other").drop("one", "other")
 
 
+def _with_cores(cells: DataFrame) -> DataFrame:
+    """Add each cell's `core`, and leave its `members` only their deviations from it."""
+
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [Cell.of(members.values) for members in batch["members"]]
+            members = pa.ListArray.from_arrays(
+                offsets_of([len(cell.members) for cell in found]),
+                pa.concat_arrays([cell.members for cell in found]),
+                batch["members"].type,
+            )
+            cores = pa.array([cell.core.tobytes() for cell in found], pa.binary())
+            yield pa.record_batch([batch["cell"], members, cores], ["cell", "members", "core"])
+
+    return cells.mapInArrow(condense, cells.withColumn("core", F.lit(b"")).schema)
+
+
 def _link_tiles(tiles: DataFrame, percent: int) -> DataFrame:
+    def cells(batch: pa.RecordBatch, side: str) -> Iterator[Cell | None]:
+        for members, core in zip(batch[side], batch[f"{side}_core"].to_pylist()):
+            yield None if core is None else Cell(members.values, np.frombuffer(core, np.uint64))
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = zip(batch["left"], batch["right"])
-            found = [link_tile(a.values, b.values, percent) for a, b in sides]
+            sides = zip(cells(batch, "left"), cells(batch, "right"))
+            found = [link_tile(left, right, percent) for left, right in sides]
             yield pa.record_batch(list(np.hstack(found)), ["node", "root", "links"])
 
     return tiles.mapInArrow(link, "node long, root long, links long")

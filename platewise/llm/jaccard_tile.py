@@ -5,7 +5,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from platewise.llm.arrays import offsets_of, owners, ranges, row_sums, unpack
+from platewise.llm.arrays import offsets_of, owners, pack, ranges, unpack
+
+# Elements that are intersected at a time. Single precision counts that many exactly.
+_ELEMENTS_PER_STEP = 4_096
 
 
 @dataclass(frozen=True)
@@ -25,52 +28,112 @@ class SortedSets:
         parity = np.bincount(flipped, minlength=count * bits) & 1
         return np.packbits(parity.astype(bool)).view(np.uint64).reshape(count, -1)
 
-    def deviations(self) -> "SortedSets":
-        """Where each set differs from the majority. Two sets differ just as their deviations do,
-        and among near copies those are far shorter than the sets."""
-        count = len(self.offsets) - 1
-        distinct, element, holders = np.unique(self.values, return_inverse=True, return_counts=True)
-        firsts = np.arange(count + 1) * len(distinct)
-        usual = firsts[:-1, None] + np.flatnonzero(2 * holders > count)
-        cells = np.setxor1d(firsts[owners(self.offsets)] + element, usual.ravel(), True)
-        return SortedSets(cells % len(distinct), np.searchsorted(cells, firsts))
-
-    def differences(self, one: int, others: np.ndarray) -> np.ndarray:
-        """The exact number of elements in which one set differs from each of some others."""
-        own = self.values[self.offsets[one] : self.offsets[one + 1]]
-        sizes = self.offsets[others + 1] - self.offsets[others]
-        if not len(own):
-            return sizes
-        theirs = self.values[ranges(self.offsets[others], sizes)]
-        shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-        return len(own) + sizes - 2 * row_sums(shared, offsets_of(sizes))
-
-
-def link_tile(left: pa.StructArray, right: pa.StructArray | None, percent: int) -> np.ndarray:
+    def core(self) -> np.ndarray:
+        """The elements that most of the sets have."""
+        distinct, holders = np.unique(self.values, return_counts=True)
+        return distinct[2 * holders > len(self.offsets) - 1]
+
+    def deviations(self, core: np.ndarray | None = None) -> "SortedSets":
+        """Where each set differs from `core`, by default their own. Two sets differ just as their
+        deviations do, and among near copies those are far shorter than the sets."""
+        core = self.core() if core is None else core
+        if not len(core):
+            return self
+        distinct, element = np.unique(np.append(core, self.values), return_inverse=True)
+        firsts = np.arange(len(self.offsets)) * len(distinct)
+        usual = firsts[:-1, None] + element[: len(core)]
+        own = firsts[owners(self.offsets)] + element[len(core) :]
+        cells = np.setxor1d(own, usual.ravel(), True)
+        return SortedSets(distinct[cells % len(distinct)], np.searchsorted(cells, firsts))
+
+    def followed_by(self, other: "SortedSets") -> "SortedSets":
+        offsets = np.append(self.offsets, len(self.values) + other.offsets[1:])
+        return SortedSets(np.append(self.values, other.values), offsets)
+
+    def differences(self, ones: np.ndarray | int, others: np.ndarray) -> np.ndarray:
+        """The exact number of elements in which each of `ones` differs from each of `others`."""
+        left, right = self._take(np.atleast_1d(ones)), self._take(others)
+        common = np.intersect1d(left.values, right.values)
+        found = np.diff(left.offsets)[:, None] + np.diff(right.offsets)
+        for start in range(0, len(common), _ELEMENTS_PER_STEP):
+            elements = common[start : start + _ELEMENTS_PER_STEP]
+            found -= 2 * (left._holding(elements) @ right._holding(elements).T).astype(np.int64)
+        return found.reshape(*np.shape(ones), len(others))
+
+    def _take(self, chosen: np.ndarray) -> "SortedSets":
+        sizes = np.diff(self.offsets)[chosen]
+        return SortedSets(self.values[ranges(self.offsets[chosen], sizes)], offsets_of(sizes))
+
+    def _holding(self, elements: np.ndarray) -> np.ndarray:
+        """A line per set, with 1 for each of the sorted `elements` that it has."""
+        near = np.flatnonzero((elements[0] <= self.values) & (self.values <= elements[-1]))
+        column = np.searchsorted(elements, self.values[near])
+        held = elements[column] == self.values[near]
+        matrix = np.zeros((len(self.offsets) - 1, len(elements)), np.float32)
+        matrix[owners(self.offsets)[near[held]], column[held]] = 1
+        return matrix
+
+
+@dataclass(frozen=True)
+class Cell:
+    """Sets as one `core` and, in the `shingles` of the `members`, their deviations from it.
+
+    A set has `n_shingles` elements. Only the `n_shared` that another set may have are recorded.
+    """
+
+    members: pa.StructArray
+    core: np.ndarray
+
+    @classmethod
+    def of(cls, members: pa.StructArray) -> "Cell":
+        """The cell of members whose `shingles` are still listed in full."""
+        sets = _shingles(members)
+        core = sets.core()
+        deviations = sets.deviations(core)
+        fields = {field.name: members.field(field.name) for field in members.type}
+        fields["shingles"] = pack(deviations.values, deviations.offsets)
+        return cls(pa.StructArray.from_arrays(fields.values(), fields=list(members.type)), core)
+
+
+def _shingles(members: pa.StructArray) -> SortedSets:
+    return SortedSets(*unpack(members.field("shingles"), np.uint64))
+
+
+def link_tile(left: Cell, right: Cell | None, percent: int) -> np.ndarray:
     """Compare the sets of two cells, or those of one among themselves.
 
-    A set has `n_shingles` elements, of which `shingles` lists those that another set may have.
     Returns three lines with an entry for each linked set: its node, the smallest node joined to it
     within the tile, and the number of documents it links with here. Pairs never leave the task.
     """
-    members = left if right is None else pa.concat_arrays([left, right])
-    nodes, copies, sizes = (members.field(f).to_numpy() for f in ("node", "copies", "n_shingles"))
-    sets = SortedSets(*unpack(members.field("shingles"), np.uint64))
-    listed, signatures, deviations = np.diff(sets.offsets), sets.signatures(), sets.deviations()
+    members, sets = left.members, _shingles(left.members)
+    ones = others = np.arange(len(members))
+    if right is not None:
+        others = len(members) + np.arange(len(right.members))
+        members = pa.concat_arrays([members, right.members])
+        between_cores = np.setxor1d(left.core, right.core, True)
+        sets = sets.followed_by(_shingles(right.members).deviations(between_cores))
+    nodes, copies, sizes, listed = (
+        members.field(name).to_numpy() for name in ("node", "copies", "n_shingles", "n_shared")
+    )
+
+    def similar(ones: np.ndarray, others: np.ndarray, differences: np.ndarray) -> np.ndarray:
+        overlap = (listed[ones, None] + listed[others] - differences) // 2
+        close = 100 * overlap >= percent * (sizes[ones, None] + sizes[others] - overlap)
+        return close & (ones[:, None] < others)
 
-    def similar(one: int, others: np.ndarray, differences: np.ndarray) -> np.ndarray:
-        overlap = (listed[one] + listed[others] - differences) // 2
-        return others[100 * overlap >= percent * (sizes[one] + sizes[others] - overlap)]
+    signatures = sets.signatures()
+    differing_bits = np.bitwise_count(signatures[ones, None] ^ signatures[others])
+    possible = similar(ones, others, differing_bits.sum(axis=2, dtype=np.int64))
+    ones, others = ones[possible.any(axis=1)], others[possible.any(axis=0)]
+    linked = similar(ones, others, sets.differences(ones, others))
 
     roots, links = nodes.copy(), np.zeros(len(nodes), np.int64)
-    for one in range(len(left) - (right is None)):
-        others = np.arange(one + 1 if right is None else len(left), len(nodes))
-        differing_bits = np.bitwise_count(signatures[others] ^ signatures[one])
-        others = similar(one, others, differing_bits.sum(axis=1, dtype=np.int64))
-        others = similar(one, others, deviations.differences(one, others))
-        links[one] += copies[others].sum()
-        links[others] += copies[one]
-        if (roots[others] != roots[one]).any():
-            joined = np.append(roots[others], roots[one])
-            roots[np.isin(roots, joined)] = joined.min()
+    links[ones] += linked @ copies[others]
+    links[others] += copies[ones] @ linked
+    for one, partners in zip(ones, linked):
+        theirs = roots[others[partners]]
+        if (theirs != roots[one]).any():
+            joined = np.append(theirs, roots[one])
+            lowest = joined.min()
+            roots[np.isin(roots, joined[joined != lowest], kind="sort")] = lowest
     return np.stack([nodes, roots, links])[:, links > 0]

@@ -106,6 +106,21 @@ def test_a_crowd_of_near_copies_is_cut_into_small_tiles(tight_spark):
     assert sum(pairs) == 100 * 99 // 2
 
 
+def test_tiles_of_near_copies_carry_their_common_shingles_once(spark):
+    session = spark.newSession()
+    session.conf.set(settings.CELL_SHINGLES.key, 20_000)
+    original = prose(random.Random(0), 500)
+    texts = [" ".join(original[:gap] + original[gap + 1 :]) for gap in range(10, 490, 4)]
+    nodes = jaccard_join._nodes(jaccard_join._profiles(Blocks.of(documents(session, texts)), 5, 80))
+    grouped, postings = jaccard_join._groups(nodes, 80)
+    cells = jaccard_join._every_cell_pair(jaccard_join._group_pairs(grouped, postings))
+    tiles = jaccard_join._tiles(nodes, grouped, cells)
+    sent = rows_of(tiles.selectExpr("inline(left)").selectExpr("length(shingles) div 8"))
+    assert max(sent) <= (20,)
+    links = jaccard_join._link_tiles(tiles, 80).groupBy("node").sum("links")
+    assert rows_of(links, "sum(links)") == [(119,)] * 120
+
+
 def test_the_pages_of_one_form_are_one_node_whether_or_not_they_link(spark):
     rng = random.Random(0)
     close, apart, bridged = (prose(rng, 84) for _ in range(3))
