@@ -14,7 +14,7 @@ from platewise.functions.text import KEYWORD_SEPARATOR, keyword_pieces, letter_w
 from platewise.operators import lexicon
 from platewise.operators.catalog import locations, restaurants
 from platewise.operators.serving import PAGE_DETAILS, PAGE_SCORES, best_rated_first
-from platewise.operators.tokens import review_texts
+from platewise.operators.tokens import per_business, review_texts
 from platewise.operators.words import restaurant_word_counts
 from platewise.plans.joins import lookup, lookup_stored, tiled_join
 from platewise.plans.ranking import check_limit, numbered, top_n_each
@@ -114,10 +114,24 @@ class Questions:
         return lookup(searches, answers, ["question", "k"])
 
 
+def _searchable(businesses: DataFrame, profiles: DataFrame) -> DataFrame:
+    listed = businesses.where(has_location()).select("business_id", *LOCATION, "stars")
+    return listed.join(profiles, "business_id", "left_semi")
+
+
 def postings(words: DataFrame, businesses: DataFrame, profiles: DataFrame) -> DataFrame:
     """The `business_words` of the businesses that a search can return, with city and `stars`."""
-    listed = businesses.where(has_location()).select("business_id", *LOCATION, "stars")
-    return lookup(shared(words), listed.join(profiles, "business_id", "left_semi"), "business_id")
+    return lookup(shared(words), _searchable(businesses, profiles), "business_id")
+
+
+def all_postings(reviews: DataFrame, businesses: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The `postings` of every word, for searches that are not known yet."""
+
+    def distinct_words(texts: DataFrame) -> DataFrame:
+        return texts.withColumn("word", F.explode(spaced_words("text"))).drop("text").distinct()
+
+    listings = materialize(_searchable(businesses, profiles))
+    return per_business(reviews.select("business_id", "text"), distinct_words, listings)
 
 
 def best_rated_matches(questions: Questions, local_postings: DataFrame) -> DataFrame:

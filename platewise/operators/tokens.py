@@ -1,11 +1,15 @@
 """From review texts to tokens."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise import settings
 from platewise.functions.text import letter_words
-from platewise.plans.joins import lookup_stored
+from platewise.plans.gathering import Gathering
+from platewise.plans.joins import lookup, lookup_stored
+from platewise.plans.sizing import expanding_task_count
 
 
 def one_per_review(reviews: DataFrame, *columns: str) -> DataFrame:
@@ -23,6 +27,22 @@ def review_texts(reviews: DataFrame, *columns: str) -> DataFrame:
     return one_per_review(reviews.where("text IS NOT NULL"), *columns, "text")
 
 
+def per_business(
+    texts: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    listings: DataFrame | None = None,
+) -> DataFrame:
+    """`summarise(texts)`, for a function that groups words within each `business_id`.
+
+    The texts are shuffled instead of their words, which would each take the business's id along.
+    With `listings`, only the texts of those businesses count, and they get its columns.
+    """
+    gathering = Gathering(texts, "business_id", expanding_task_count(texts))
+    if listings is not None:
+        texts = lookup(texts, listings, "business_id")
+    return gathering.apply(texts, summarise)
+
+
 def without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The rows whose `word` is not in the stored stop list."""
     return lookup_stored(rows, stop_words, "word", "left_anti")

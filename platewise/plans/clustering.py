@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.plans.joins import lookup
-from platewise.plans.scratch import materialize
+from platewise.plans.scratch import materialize, scratch_path, store
 from platewise.plans.sizing import fits_broadcast
 
 SLOT = "_slot"
@@ -31,24 +31,48 @@ def in_slots_of(wanted: DataFrame, keys: Sequence[str]) -> Column:
         return F.lit(False)
     widest_gaps = sorted(range(1, len(slots)), key=lambda at: slots[at - 1] - slots[at])
     cuts = [0, *sorted(widest_gaps[: MOST_RANGES - 1]), len(slots)]
-    tests = [f"{SLOT} >= {slots[a]} AND {SLOT} <= {slots[b - 1]}" for a, b in zip(cuts, cuts[1:])]
-    # Joined in pairs, the tests make a shallow tree.
-    while len(tests) > 1:
-        tests = [f"({' OR '.join(tests[at : at + 2])})" for at in range(0, len(tests), 2)]
-    return F.expr(tests[0])
+    ranges = [(slots[a], slots[b - 1]) for a, b in zip(cuts, cuts[1:])]
+    # Ranges that cover most slots touch nearly every page, so testing each row would not pay.
+    if 2 * sum(last - first + 1 for first, last in ranges) > SLOTS:
+        return F.lit(True)
+    return F.expr(_in_ranges(ranges))
+
+
+def _in_ranges(ranges: Sequence[tuple[int, int]]) -> str:
+    """A test for sorted ranges of slots, nested so that a row takes a binary search."""
+    if len(ranges) == 1:
+        return f"{SLOT} >= {ranges[0][0]} AND {SLOT} <= {ranges[0][1]}"
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    below, above = f"{SLOT} <= {lower[-1][1]}", f"{SLOT} >= {upper[0][0]}"
+    return f"({below} AND {_in_ranges(lower)} OR {above} AND {_in_ranges(upper)})"
 
 
 class ClusteredTable:
     """A fixed table in which a stream looks up the keys of each batch."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], in_place: bool = False):
+        """With `in_place`, each file is sorted on its own. That spares a very long table a shuffle
+        and a second copy, but a key is then read from a page of every file."""
         self.keys = list(keys)
-        self._rows = materialize(rows.withColumn(SLOT, slot_of(keys)))
+        slotted = rows.withColumn(SLOT, slot_of(keys))
+        if in_place:
+            folder = scratch_path(rows.sparkSession, "table")
+            self._rows = store(slotted.sortWithinPartitions(SLOT), folder)
+        else:
+            self._rows = materialize(slotted)
         self._is_large = not fits_broadcast(self._rows)
-        if self._is_large:
+        if self._is_large and not in_place:
             self._rows = materialize(self._rows.orderBy(SLOT, *rows.columns))
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The rows with a key that occurs in `wanted`."""
-        rows = self._rows.where(in_slots_of(wanted, self.keys)) if self._is_large else self._rows
+        rows = self._near(wanted) if self._is_large else self._rows
         return lookup(rows.drop(SLOT), wanted.select(self.keys).distinct(), self.keys, "left_semi")
+
+    def _near(self, wanted: DataFrame) -> DataFrame:
+        """The wanted rows and few others. Hashes can be broadcast long after their keys cannot."""
+        rows, key_hash = self._rows.where(in_slots_of(wanted, self.keys)), F.hash(*self.keys)
+        hashes = materialize(wanted.select(key_hash.alias("_hash")).distinct())
+        if not fits_broadcast(hashes):
+            return rows
+        return rows.join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")

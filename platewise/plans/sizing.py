@@ -39,6 +39,11 @@ def task_count(frame: DataFrame) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def expanding_task_count(frame: DataFrame) -> int:
+    """Partitions for a step that holds many times its input, so that a task gets a fixed share."""
+    return max(task_count(frame), stored_bytes(frame) // settings.EXPANDING_BYTES.of(frame))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of a small input. A large one has enough splits of its own."""
     if frame.isStreaming or not is_small(frame):

@@ -24,6 +24,10 @@ SMALL_INPUT_BYTES = Setting("spark.platewise.smallInputBytes", 256 << 20)
 BROADCAST_BYTES = Setting("spark.platewise.broadcastBytes", 10 << 20)
 # Rows of one join key that one task takes; a key with more is salted.
 ROWS_PER_TASK = Setting("spark.platewise.rowsPerTask", 1_000_000)
+# Rows above which a key is summed up where its rows lie, instead of being gathered in one task.
+GATHERED_ROWS = Setting("spark.platewise.gatheredRows", 10_000)
+# Stored bytes for one task in which rows grow manyfold, as texts do when they are cut into words.
+EXPANDING_BYTES = Setting("spark.platewise.expandingBytes", 6 << 20)
 # Rows per side of the squares into which a large group is cut when its rows are paired.
 PAIR_TILE_SIDE = Setting("spark.platewise.pairTileSide", 500)
 # Businesses above which a user's history is long and is no longer expanded into pairs.

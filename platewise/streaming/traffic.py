@@ -10,7 +10,7 @@ from platewise.operators import feeds, search
 from platewise.operators.ratings import VISIT
 from platewise.plans.clustering import ClusteredTable
 from platewise.plans.joins import each_below, lookup
-from platewise.plans.sizing import shared
+from platewise.plans.scratch import materialize
 from platewise.sources.schemas import LOCATION
 from platewise.sources.stored import KeyedTable
 from platewise.streaming.running import StreamJob, first_arrivals
@@ -22,13 +22,13 @@ class VisitorSearchStream(StreamJob):
     def start(
         self, searches: DataFrame, businesses: DataFrame, reviews: DataFrame, profiles: DataFrame
     ) -> None:
-        words = search.business_words(reviews)
-        postings = ClusteredTable(search.postings(words, businesses, profiles), [*LOCATION, "word"])
+        words = search.all_postings(reviews, businesses, profiles)
+        postings = ClusteredTable(words, [*LOCATION, "word"], in_place=True)
         ranked = F.expr("sort_array(collect_list(struct(rank, business_id))).business_id AS ids")
 
         def apply(rows: DataFrame, batch: int) -> None:
             questions = search.Questions(rows.where("k > 0"), keyword_pieces("keywords"))
-            asked_for = shared(postings.rows_for(questions.terms()))
+            asked_for = materialize(postings.rows_for(questions.terms()))
             found = search.best_rated_matches(questions, asked_for).groupBy("search_id").agg(ranked)
             answers = rows.join(found, "search_id", "left").selectExpr(
                 "search_id",

@@ -12,6 +12,7 @@ TIGHT_LIMITS = {
     settings.SMALL_INPUT_BYTES: 0,
     settings.BROADCAST_BYTES: 0,
     settings.ROWS_PER_TASK: 20,
+    settings.GATHERED_ROWS: 20,
     settings.PAIR_TILE_SIDE: 7,
     settings.LONG_HISTORY: 12,
     settings.BUSY_BUSINESS: 12,
