@@ -81,10 +81,12 @@ def _bucket(word: Column) -> Column:
 
 
 def write_keyword_index(reviews: DataFrame, folder: str) -> None:
-    """Store the index in folders by a hash of the word, sorted by word within each file."""
+    """Store the index in folders by a hash of the word, sorted by word within each file.
+
+    Each task writes the entries of its own businesses, whose few ids Parquet stores once per file.
+    """
     index = search.keyword_index(reviews).withColumn("bucket", _bucket(F.col("word")))
-    laid_out = index.hint("rebalance", "bucket").sortWithinPartitions("bucket", "word")
-    laid_out.write.parquet(folder, partitionBy=["bucket"])
+    index.sortWithinPartitions("bucket", "word").write.parquet(folder, partitionBy=["bucket"])
 
 
 def read_keyword_index(spark: SparkSession, folder: str, word: str | None = None) -> DataFrame:

@@ -63,7 +63,12 @@ def visitor_top_k(
 
 def keyword_index(reviews: DataFrame) -> DataFrame:
     """How often, and in how many reviews, each space-separated word is used of each business."""
-    texts = review_texts(reviews.where("business_id IS NOT NULL"), "business_id")
+    texts = reviews.select("review_id", "business_id", "text")
+    return per_business(texts.dropna(subset=["business_id", "text"]), _index_entries)
+
+
+def _index_entries(texts: DataFrame) -> DataFrame:
+    texts = texts.dropDuplicates(["business_id", "review_id"])
     # In a sorted list a word's first use differs from its predecessor, which counts the review.
     uses = (
         texts.select("business_id", F.sort_array(spaced_words("text")).alias("words"))

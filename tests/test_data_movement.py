@@ -58,3 +58,11 @@ def test_a_table_sorted_in_place_gives_just_the_wanted_keys(tight_spark):
     stored = clustering.ClusteredTable(tight_spark.range(5_000), ["id"], in_place=True)
     wanted = tight_spark.range(0, 6_000, 15)
     assert rows_of(stored.rows_for(wanted)) == [(key,) for key in range(0, 5_000, 15)]
+
+
+def test_the_keyword_index_counts_each_review_once_without_shuffling_words(spark):
+    index = search.keyword_index(inputs(spark)[0])
+    assert "word" not in shuffled_columns(index)
+    assert rows_of(index.where("word = 'good' AND business_id < 'C'")) == [
+        ("good", "A", 60, 30), ("good", "B", 20, 10),
+    ]
