@@ -2,6 +2,7 @@
 
 With one side fixed, the factors of each node of the other solve its own normal equations. These
 are sums over the node's observations, so a partial aggregate builds them however many there are.
+Equations are far larger than factors, so a node with few observations gets them in one task.
 The start is a hash of the id, so the result does not depend on how the data is partitioned.
 """
 
@@ -11,8 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.operators.learning import SEED
+from platewise.operators.ratings import VISIT
+from platewise.plans.gathering import Gathering
 from platewise.plans.joins import Facts
 from platewise.plans.scratch import LoopScratch, materialize, materialize_with
+from platewise.plans.sizing import expanding_task_count
 
 
 def factorise(
@@ -41,25 +45,25 @@ def factorise(
         side, found = materialize_with(side, products=products("1"))
         return side, found["products"]
 
-    def solved(node: str, facts: Facts, fixed: DataFrame, common: list[float]) -> DataFrame:
+    def solved(nodes: Gathering, facts: Facts, fixed: DataFrame, common: list[float]) -> DataFrame:
         right = ", ".join(f"sum(target * factors[{i}])" for i in range(rank))
-        equations = (
-            facts.join_stored(fixed)
-            .groupBy(node)
-            .agg(
-                products("weight").alias("left"),
-                F.expr(f"array({right})").alias("right"),
-                (penalty * F.count("*")).alias("ridge"),
-            )
+        sums = (
+            products("weight").alias("left"),
+            F.expr(f"array({right})").alias("right"),
+            (penalty * F.count("*")).alias("ridge"),
         )
+        terms = facts.join_stored(fixed).select(nodes.key, "weight", "target", "factors")
+        equations = nodes.apply(terms, lambda rows: rows.groupBy(nodes.key).agg(*sums))
         factors = _solver(rank, common)("left", "right", "ridge")
-        return equations.select(node, factors.alias("factors"))
+        return equations.select(nodes.key, factors.alias("factors"))
 
+    tasks = expanding_task_count(observations)
+    each_user, each_business = (Gathering(observations, key, tasks) for key in VISIT)
     users, loop = stored(start), LoopScratch(observations.sparkSession)
     for _ in range(sweeps):
         with loop.step():
-            businesses = stored(solved("business_id", by_user, *users))
-            users = stored(solved("user_id", by_business, *businesses))
+            businesses = stored(solved(each_business, by_user, *users))
+            users = stored(solved(each_user, by_business, *businesses))
     return users[0], businesses[0]
 
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from platewise import settings
 from platewise.operators import search
+from platewise.operators.learning import least_squares
 from platewise.plans import clustering
+from platewise.plans.scratch import materialize
 from tests.support import assert_same_rows, review, rows_of, table
 
 LISTINGS = [
@@ -66,3 +68,16 @@ def test_the_keyword_index_counts_each_review_once_without_shuffling_words(spark
     assert rows_of(index.where("word = 'good' AND business_id < 'C'")) == [
         ("good", "A", 60, 30), ("good", "B", 20, 10),
     ]
+
+
+def test_normal_equations_are_solved_where_they_are_summed(spark, monkeypatch):
+    moved = set()
+
+    def recorded(frame):
+        moved.update(shuffled_columns(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(least_squares, "materialize", recorded)
+    observed = inputs(spark)[0].selectExpr("user_id", "business_id", "1D weight", "1D target")
+    users, _ = least_squares.factorise(observed, rank=3, penalty=0.1, sweeps=1)
+    assert users.count() == 7 and "sum" not in moved
