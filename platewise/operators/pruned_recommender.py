@@ -49,10 +49,10 @@ def approx_recommend_top_k(
         long_history=settings.LONG_HISTORY.default,
         busy_business=settings.BUSY_BUSINESS.default,
     )
-    targets = shared(recommender.targets())
-    traits = materialize(recommender.traits())
+    targets, tastes = shared(recommender.targets()), shared(recommender.tastes())
+    traits = materialize(recommender.traits(tastes))
 
-    waiting = _with_affordable_depth(shared(recommender.tastes()), targets, term_cost)
+    waiting = _with_affordable_depth(tastes, targets, term_cost)
     lists, depth = [], max(2 * k, 1)
     while True:
         waiting, found = materialize_with(waiting, deepest=F.max("affordable"))

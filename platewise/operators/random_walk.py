@@ -91,7 +91,7 @@ def _with_graphs(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
 
 def _score_in_tiles(visits: DataFrame, k: int, restart: float, tolerance: float) -> DataFrame:
     """Each shelf of targets is solved in a task of its own, which holds the graph's ratings."""
-    shelves = F.ceil(F.col("size") / settings.SHELF_WIDTH.of(visits))
+    shelves = F.ceil(F.col("size") / settings.PANEL_WIDTH.of(visits))
     return (
         visits.withColumn("shelf", each_below(shelves))
         .withColumn("on_shelf", F.pmod(F.xxhash64("business_id"), shelves) == F.col("shelf"))

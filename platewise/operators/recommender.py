@@ -64,7 +64,8 @@ class Recommender:
         With `k`, only each user's best `k` and their `rank`; a tie goes to the larger business id.
         With `users`, only the `user_id`s in it are scored, by the model of all reviews.
         """
-        matches = self.match(self.tastes(users), self.traits(), k)
+        tastes = self.tastes(users)
+        matches = self.match(tastes, self.traits(tastes), k)
         rank = [] if k is None else ["rank"]
         return matches.selectExpr("subject AS user_id", "business_id", *LOCATION, *rank, "score")
 
@@ -83,13 +84,16 @@ class Recommender:
             "long_history",
         )
 
-    def traits(self) -> DataFrame:
-        """One row per shelf and `feature`: the sum of the ratings there by all who bring it."""
+    def traits(self, tastes: DataFrame | None = None) -> DataFrame:
+        """One row per shelf and `feature`: the sum of the ratings there by all who bring it.
+
+        With `tastes`, a city has only the features that one of its subjects has a taste for.
+        """
         located = self.model.visits.where(has_location())
         stops = shelve(located.withColumnRenamed("n", "value"), ["user_id"])
         terms = lookup(shared(stops), self.model.visitor_features(), "user_id")
         scaled = F.expr("if(scale = 1, values, transform(values, value -> value * scale))")
-        return sum_shelves(terms.withColumn("values", scaled), ["feature"])
+        return sum_shelves(terms.withColumn("values", scaled), ["feature"], tastes)
 
     def targets(self) -> DataFrame:
         """Each located business with its row total as `target_norm`."""

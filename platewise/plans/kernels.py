@@ -38,50 +38,80 @@ def jaccard(product, subject_norm, target_norm):
 
 
 def score_tile(
-    block: pa.Table, traits: pa.Table, shelf_width: int, k: int | None, measure: Callable
-) -> pa.Table:
-    """Multiply one block of subjects by one shelf of businesses and keep each subject's best."""
+    block: pa.Table,
+    traits: pa.Table,
+    shelf_width: int,
+    panel_width: int,
+    k: int | None,
+    measure: Callable,
+) -> Iterator[pa.RecordBatch]:
+    """Multiply one block of subjects by one shelf of businesses and keep each subject's best.
+
+    The shelf stays sparse but for one panel of it at a time. Without `k`, matches leave the task
+    as they are found.
+    """
     shelf = traits.filter(traits["labels"].is_valid())
     traits = traits.filter(traits["labels"].is_null())
     if not (len(block) and len(traits) and len(shelf)):
-        return MATCH_SCHEMA.empty_table()
+        return
     slots = shelf["slots"][0].values.to_numpy()
     positions = shelf["shelf"][0].as_py() * shelf_width + slots.astype(np.int64)
     target_norm = shelf["values"][0].values.to_numpy()
-    features, matrix = _trait_matrix(traits, slots)
+    features = traits["feature"].combine_chunks().dictionary_encode()
 
-    tastes = pa.Table.from_struct_array(block["tastes"][0].values)
-    feature = pc.index_in(tastes["feature"], features).fill_null(len(features)).to_numpy()
+    tastes, names = pa.Table.from_struct_array(block["tastes"][0].values), features.dictionary
+    feature = pc.index_in(tastes["feature"], names).fill_null(len(names)).to_numpy()
     own = pc.index_in(tastes["own_position"], pa.array(positions)).fill_null(-1).to_numpy()
     weight, subject_norm = tastes["weight"].to_numpy(), tastes["subject_norm"].to_numpy()
 
+    def named(entry, column, product, score) -> list[pa.RecordBatch]:
+        city = [pa.repeat(shelf[name][0], len(entry)) for name in ("city", "state")]
+        pairs = [tastes["subject"].take(entry), shelf["labels"][0].values.take(column)]
+        columns = [*city, *pairs, positions[column], product, score]
+        return pa.table(columns, schema=MATCH_SCHEMA).to_batches()
+
     found = []
-    for entries in _entries_by_subject(tastes["subject"], CELLS_PER_STEP // len(slots)):
-        products, matched = _multiply(weight[entries], matrix[feature[entries]])
-        row, entry = np.nonzero(own[entries] >= 0)
-        matched[row, own[entries[row, entry]]] = False
-        scores = measure(products, subject_norm[entries[:, :1]], target_norm)
-        row, column = _best_matches(scores, matched, k)
-        found.append((entries[row, 0], column, products[row, column], scores[row, column]))
-
-    entry, column, product, score = map(np.concatenate, zip(*found))
-    city = [pa.repeat(shelf[name][0], len(entry)) for name in ("city", "state")]
-    pairs = [tastes["subject"].take(entry), shelf["labels"][0].values.take(column)]
-    return pa.table([*city, *pairs, positions[column], product, score], schema=MATCH_SCHEMA)
-
-
-def _trait_matrix(traits: pa.Table, slots: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The distinct features and a dense row over `slots` for each, then a row of zeros."""
-    width = len(slots)
-    column_of_slot = np.zeros(slots.max() + 1, np.int64)
-    column_of_slot[slots] = np.arange(width)
-    features = traits["feature"].combine_chunks().dictionary_encode()
-    lengths = pc.list_value_length(traits["slots"]).to_numpy()
-    row = np.repeat(features.indices.to_numpy().astype(np.int64), lengths)
-    cell = row * width + column_of_slot[pc.list_flatten(traits["slots"]).to_numpy()]
+    for first, matrix in _trait_panels(traits, features, slots, panel_width):
+        end = first + matrix.shape[1]
+        for entries in _entries_by_subject(tastes["subject"], CELLS_PER_STEP // (end - first)):
+            products, matched = _multiply(weight[entries], matrix[feature[entries]])
+            row, entry = np.nonzero((first <= own[entries]) & (own[entries] < end))
+            matched[row, own[entries[row, entry]] - first] = False
+            scores = measure(products, subject_norm[entries[:, :1]], target_norm[first:end])
+            row, column = best = _best_matches(scores, matched, k)
+            matches = entries[row, 0], first + column, products[best], scores[best]
+            if k is None:
+                yield from named(*matches)
+            else:
+                found.append(matches)
+    if found:
+        entry, column, product, score = map(np.concatenate, zip(*found))
+        kept = _best_of_panels(entry, column, score, k)
+        yield from named(entry[kept], column[kept], product[kept], score[kept])
+
+
+def _trait_panels(
+    traits: pa.Table, features: pa.DictionaryArray, slots: np.ndarray, panel_width: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For each run of `slots`, where it starts, and a dense row per feature, then one of zeros."""
+    column_of_slot = np.zeros(slots.max() + 1, np.int32)
+    column_of_slot[slots] = np.arange(len(slots))
+    row = np.repeat(features.indices.to_numpy(), pc.list_value_length(traits["slots"]).to_numpy())
+    column = column_of_slot[pc.list_flatten(traits["slots"]).to_numpy()]
     value = pc.list_flatten(traits["values"]).to_numpy()
-    sums = np.bincount(cell, value, minlength=(len(features.dictionary) + 1) * width)
-    return features.dictionary, sums.reshape(-1, width)
+    for first in range(0, len(slots), panel_width):
+        width = min(panel_width, len(slots) - first)
+        inside = (first <= column) & (column < first + width)
+        cell = row[inside].astype(np.int64) * width + column[inside] - first
+        sums = np.bincount(cell, value[inside], minlength=(len(features.dictionary) + 1) * width)
+        yield first, sums.reshape(-1, width)
+
+
+def _best_of_panels(subject: np.ndarray, column: np.ndarray, score: np.ndarray, k: int):
+    """The indexes of each subject's `k` best matches. Among equals the later column wins."""
+    order = np.lexsort((-column, -score, subject))
+    ordered = subject[order]
+    return order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
 
 
 def _entries_by_subject(subjects: pa.ChunkedArray, per_step: int) -> Iterator[np.ndarray]:

@@ -7,8 +7,9 @@ make a tile of bounded size, which is multiplied inside a task and emits only it
 A large city simply has more tiles.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -18,7 +19,7 @@ from platewise.plans import kernels
 from platewise.plans.joins import each_below, fan_out, lookup
 from platewise.plans.ranking import numbered, top_n
 from platewise.plans.scratch import materialize
-from platewise.plans.sizing import shared
+from platewise.plans.sizing import shared, expanding_task_count
 from platewise.sources.schemas import LOCATION
 
 _TILE = [*LOCATION, "shelf", "block"]
@@ -52,13 +53,17 @@ def unshelve(shelved: DataFrame) -> DataFrame:
     return placed.drop("shelf", "slots", "values", "cell")
 
 
-def sum_shelves(shelved: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add up packed rows per city, `by` and shelf: in part before the shuffle, and fully after."""
-    keys = [*by, *LOCATION, "shelf"]
-    rows = shelved.select(*keys, "slots", "values")
-    partial = rows.mapInArrow(kernels.sum_strips, rows.schema)
-    ordered = partial.repartition(*keys).sortWithinPartitions(keys)
-    return ordered.mapInArrow(kernels.sum_strips, rows.schema)
+def sum_shelves(shelved: DataFrame, by: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+    """Add up packed rows per city, `by` and shelf: in part before the shuffle, and fully after.
+
+    With `only`, just the sums whose city and `by` occur there.
+    """
+    group = [*by, *LOCATION]
+    rows = shelved.select(*group, "shelf", "slots", "values")
+    partial = rows.mapInArrow(kernels.sum_strips, rows.schema).repartition(*group)
+    if only is not None:
+        partial = partial.join(only.select(group).distinct().hint("shuffle_hash"), group)
+    return partial.sortWithinPartitions(*group, "shelf").mapInArrow(kernels.sum_strips, rows.schema)
 
 
 def match_in_city(
@@ -98,7 +103,7 @@ def match_in_city(
 def _match_in_tiles(
     tastes: DataFrame, traits: DataFrame, targets: DataFrame, k: int | None, measure: Callable
 ) -> DataFrame:
-    width = settings.SHELF_WIDTH.of(tastes)
+    widths = settings.SHELF_WIDTH.of(tastes), settings.PANEL_WIDTH.of(tastes)
     grids = materialize(_grid_sizes(tastes, targets))
 
     # A block travels to each shelf as a single row, which is far cheaper than its rows one by one.
@@ -118,14 +123,16 @@ def _match_in_tiles(
     right = routed.select(*_TILE, "feature", "slots", "values").unionByName(
         labels.drop("blocks", "shelves"), allowMissingColumns=True
     )
-    return (
-        _by_tile(left)
-        .cogroup(_by_tile(right))
-        .applyInArrow(
-            lambda block, shelf: kernels.score_tile(block, shelf, width, k, measure),
-            from_arrow_schema(kernels.MATCH_SCHEMA),
-        )
-    )
+    sides = right.unionByName(left, allowMissingColumns=True)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        block = tile.select(["tastes"]).drop_null()
+        shelf = tile.drop_columns("tastes").filter(tile["tastes"].is_null())
+        yield from kernels.score_tile(block, shelf, *widths, k, measure)
+
+    tiles = _by_tile(sides, expanding_task_count(tastes))
+    return tiles.applyInArrow(score, from_arrow_schema(kernels.MATCH_SCHEMA))
 
 
 def _grid_sizes(tastes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -156,11 +163,11 @@ def _shelf_labels(targets: DataFrame) -> DataFrame:
     )
 
 
-def _by_tile(side: DataFrame) -> GroupedData:
+def _by_tile(sides: DataFrame, tasks: int) -> GroupedData:
     # A leading hash lets the sort tell most tiles apart without comparing city names.
-    side = side.withColumn("tile_hash", F.xxhash64(*_TILE))
-    # The sides share lineage, which a cogroup rejects as ambiguous unless the columns are renewed.
-    return side.toDF(*side.columns).groupBy("tile_hash", *_TILE)
+    keys = ["tile_hash", *_TILE]
+    # Left to itself, Spark would merge partitions by their bytes, which say little of their work.
+    return sides.withColumn("tile_hash", F.xxhash64(*_TILE)).repartition(tasks, *keys).groupBy(keys)
 
 
 def _match_by_join(

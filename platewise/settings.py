@@ -37,8 +37,10 @@ BUSY_BUSINESS = Setting("spark.platewise.busyBusiness", 2_000)
 # Sets above which an element is common, so that a similarity join avoids pairing on it.
 COMMON_ELEMENT = Setting("spark.platewise.commonElement", 64)
 # Businesses, and rows of the left matrix, in one tile of a matrix product.
-SHELF_WIDTH = Setting("spark.platewise.shelfWidth", 512)
+SHELF_WIDTH = Setting("spark.platewise.shelfWidth", 4_096)
 TILE_ROWS = Setting("spark.platewise.tileRows", 25_000)
+# Businesses of a shelf that a task works on as one dense matrix.
+PANEL_WIDTH = Setting("spark.platewise.panelWidth", 512)
 # Rows of the largest graph that the random walk solves inside tasks. A larger one is solved by
 # joins, for so many pairs of a business and a target at a time.
 GRAPH_ROWS = Setting("spark.platewise.graphRows", 2_000_000)

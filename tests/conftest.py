@@ -19,6 +19,7 @@ TIGHT_LIMITS = {
     settings.COMMON_ELEMENT: 4,
     settings.SHELF_WIDTH: 5,
     settings.TILE_ROWS: 30,
+    settings.PANEL_WIDTH: 3,
     settings.INLINE_WORDS: 3,
 }
 # Thousands of short queries fill the JVM's default code cache.

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise import settings
-from platewise.operators import search
+from platewise.operators import recommender, search
 from platewise.operators.learning import least_squares
-from platewise.plans import clustering
+from platewise.plans import clustering, kernels, matching
 from platewise.plans.scratch import materialize
 from tests.support import assert_same_rows, review, rows_of, table
 
@@ -81,3 +81,22 @@ def test_normal_equations_are_solved_where_they_are_summed(spark, monkeypatch):
     observed = inputs(spark)[0].selectExpr("user_id", "business_id", "1D weight", "1D target")
     users, _ = least_squares.factorise(observed, rank=3, penalty=0.1, sweeps=1)
     assert users.count() == 7 and "sum" not in moved
+
+
+def test_a_tile_picks_the_best_of_all_its_panels(spark):
+    names = [f"b{number:03d}" for number in range(700)]
+    listings = [LISTINGS[0] | {"business_id": name} for name in names]
+    rows = [review(f"u{name}", place, 3) for name in names[1:] for place in (names[0], name)]
+    reviews, businesses = table(spark, "reviews", rows), table(spark, "businesses", listings)
+    model = recommender.Recommender(reviews, businesses)
+    sides = model.tastes(), model.traits(), model.targets()
+    sent = matching._match_in_tiles(*sides, 2, kernels.normalised).where("subject = 'ub699'")
+    assert rows_of(sent, "business_id") == [("b697",), ("b698",)]
+
+
+def test_a_city_gets_only_the_traits_that_its_users_have_a_taste_for(spark):
+    rows = [review("local", "A", 3), *(review("guest", place, 3) for place in "ABEEE")]
+    listings = [*LISTINGS, {"business_id": "E", "city": "Brook", "state": "BB"}]
+    reviews, businesses = table(spark, "reviews", rows), table(spark, "businesses", listings)
+    model = recommender.Recommender(reviews, businesses)
+    assert rows_of(model.traits(model.tastes()).where("city = 'Alton'"), "feature") == [("bA",)]
