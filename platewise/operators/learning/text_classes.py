@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from platewise.functions.fields import RESTAURANT_TERM
 from platewise.functions.text import letter_words
 from platewise.operators.lexicon import MENTION
-from platewise.operators.tokens import review_texts, token_rows
-from platewise.plans.joins import lookup, lookup_stored
+from platewise.operators.tokens import per_business, review_texts, token_rows
+from platewise.plans.joins import lookup_stored, lookup_words
 from platewise.plans.scratch import materialize, materialize_with
-from platewise.plans.sizing import shared
 from platewise.sources.schemas import ASPECTS
 
 SMOOTHING = 0.5
@@ -40,7 +39,8 @@ def leave_one_out_bayes(features: DataFrame, keys: Sequence[str], classes: int)
     seen = {c: f"coalesce(count_{c}, 0) - if(class_no = {c}, weight, 0)" for c in numbers}
     # A feature that no other labelled example has is no evidence.
     evidence = f"if({' + '.join(seen.values())} > 0, weight, 0)"
-    sums = lookup(features, model, "feature", "left").groupBy(*keys, "class_no").agg(
+    uses = F.expr(" + ".join(f"count_{c}" for c in numbers))
+    sums = lookup_words(features, model, "feature", uses).groupBy(*keys, "class_no").agg(
         F.expr("sum(weight) AS size"),
         F.expr(f"sum({evidence}) AS evidence"),
         *(F.expr(f"sum({evidence} * ln({seen[c]} + {SMOOTHING})) AS fit_{c}") for c in numbers),
@@ -63,13 +63,17 @@ def restaurant_from_text(reviews: DataFrame, businesses: DataFrame) -> DataFrame
     """The `probability` that a business is a restaurant, beside the `label` from its categories."""
     label = f"if(categories != '', contains(lower(categories), '{RESTAURANT_TERM.lower()}'), NULL)"
     labels = businesses.selectExpr("business_id", f"{label} AS label", "int(label) AS class_no")
-    words = (
-        review_texts(reviews.where(F.col("text").rlike("[A-Za-z]")), "business_id")
-        .select("business_id", F.explode(letter_words("text")).alias("feature"))
-        .groupBy("business_id", "feature")
-        .agg(F.expr("ceil(sqrt(count(*))) AS weight"))
-    )
-    features = lookup(shared(words), labels, "business_id")
+    texts = reviews.where(F.col("text").rlike("[A-Za-z]"))
+
+    def word_weights(texts: DataFrame) -> DataFrame:
+        return (
+            texts.dropDuplicates(["business_id", "review_id"])
+            .withColumn("feature", F.explode(letter_words("text")))
+            .groupBy(*labels.columns, "feature")
+            .agg(F.expr("ceil(sqrt(count(*))) AS weight"))
+        )
+
+    features = per_business(texts.select("review_id", "business_id", "text"), word_weights, labels)
     chances = leave_one_out_bayes(features, ["business_id", "label"], classes=2)
     return chances.selectExpr("business_id", "label", "chances[1] AS probability")
 

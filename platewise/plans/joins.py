@@ -15,6 +15,8 @@ from platewise.plans.sizing import fits_broadcast, is_small, shared, task_count
 # This bounds the broadcast list of salted keys. A key that misses the list is joined unsalted
 # and holds less than a ten-thousandth of the rows.
 MOST_HOT_KEYS = 10_000
+# The room in a broadcast that is allowed for a word and a few numbers.
+WORD_ROW_BYTES = 100
 
 
 def each_below(count: Column | str) -> Column:
@@ -82,6 +84,19 @@ def lookup_stored(
     return Facts(facts, on).join_stored(table, how)
 
 
+def lookup_words(facts: DataFrame, table: DataFrame, on: str, uses: Column) -> DataFrame:
+    """A left join of two stored tables, where `table` has one row per word and tells its `uses`.
+
+    A few words make up most of any text. Those are broadcast, and only the rest is shuffled.
+    """
+    if fits_broadcast(table):
+        return lookup_stored(facts, table, on, "left")
+    room = settings.BROADCAST_BYTES.of(table) // WORD_ROW_BYTES
+    common = F.broadcast(materialize(table.orderBy(uses.desc()).limit(room)))
+    rare = lookup(facts.join(common, on, "left_anti"), table, on, "left")
+    return facts.join(common, on).unionByName(rare)
+
+
 def fan_out(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join that multiplies rows. On large input, tasks are sized by what they put out."""
     if is_small(left) and is_small(right):

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from platewise import settings
 from platewise.operators import recommender, search
-from platewise.operators.learning import least_squares
-from platewise.plans import clustering, kernels, matching
+from platewise.operators.learning import least_squares, text_classes
+from platewise.plans import clustering, joins, kernels, matching
 from platewise.plans.scratch import materialize
 from tests.support import assert_same_rows, review, rows_of, table
 
@@ -100,3 +100,24 @@ def test_a_city_gets_only_the_traits_that_its_users_have_a_taste_for(spark):
     reviews, businesses = table(spark, "reviews", rows), table(spark, "businesses", listings)
     model = recommender.Recommender(reviews, businesses)
     assert rows_of(model.traits(model.tastes()).where("city = 'Alton'"), "feature") == [("bA",)]
+
+
+def test_word_weights_get_their_labels_without_shuffling_words(spark, monkeypatch):
+    moved, bayes = set(), text_classes.leave_one_out_bayes
+
+    def recorded(features, *keys, **classes):
+        moved.update(shuffled_columns(features))
+        return bayes(features, *keys, **classes)
+
+    monkeypatch.setattr(text_classes, "leave_one_out_bayes", recorded)
+    assert text_classes.restaurant_from_text(*inputs(spark)).count() == 4
+    assert "feature" not in moved
+
+
+def test_common_and_rare_words_together_give_the_whole_join(spark):
+    session = spark.newSession()
+    session.conf.set(settings.BROADCAST_BYTES.key, 3 * joins.WORD_ROW_BYTES)
+    facts = materialize(session.range(100).selectExpr("id", "string(nullif(id % 12, 0)) AS word"))
+    words = materialize(session.range(10).selectExpr("string(id) AS word", "id AS uses"))
+    found = joins.lookup_words(facts, words, "word", F.col("uses"))
+    assert_same_rows(found, facts.join(words, "word", "left"))
