@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from platewise.functions.text import letter_words
 from platewise.operators.aspect_scoring import positivity_in_place
 from platewise.operators.lexicon import ADJECTIVE, MENTION, OTHER
-from platewise.operators.tokens import review_texts
+from platewise.operators.tokens import in_small_shares, review_texts
 from platewise.plans.joins import lookup_stored
 from platewise.plans.sizing import fits_broadcast
 from platewise.sources.schemas import ASPECTS
@@ -68,7 +68,7 @@ def _pair_mentions(texts: DataFrame, lexicon: DataFrame, details: Sequence[str])
     """
     kept = [name for name in texts.columns if name != "text"]
     kept += ["word_no", "pos", "lemma", "aspect"]
-    positioned = known_words(texts, lexicon).selectExpr(
+    positioned = known_words(in_small_shares(texts), lexicon).selectExpr(
         "*",
         f"int(count_if(role != '{OTHER}') {_SO_FAR}) AS pos",
         f"row_number() {_SO_FAR} = 1 AS opens_review",

@@ -27,6 +27,14 @@ def review_texts(reviews: DataFrame, *columns: str) -> DataFrame:
     return one_per_review(reviews.where("text IS NOT NULL"), *columns, "text")
 
 
+def in_small_shares(texts: DataFrame) -> DataFrame:
+    """Deal out `review_texts` for a step that sorts all their words, which take far more room."""
+    tasks = expanding_task_count(texts)
+    if tasks <= texts.sparkSession.sparkContext.defaultParallelism:
+        return texts
+    return texts.repartition(tasks, "review_id")
+
+
 def per_business(
     texts: DataFrame,
     summarise: Callable[[DataFrame], DataFrame],

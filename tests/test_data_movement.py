@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise import settings
-from platewise.operators import recommender, search
+from platewise.operators import aspects, recommender, search
 from platewise.operators.learning import least_squares, text_classes
 from platewise.plans import clustering, joins, kernels, matching
 from platewise.plans.scratch import materialize
+from platewise.plans.sizing import stored_bytes
 from tests.support import assert_same_rows, review, rows_of, table
 
 LISTINGS = [
@@ -121,3 +122,13 @@ def test_common_and_rare_words_together_give_the_whole_join(spark):
     words = materialize(session.range(10).selectExpr("string(id) AS word", "id AS uses"))
     found = joins.lookup_words(facts, words, "word", F.col("uses"))
     assert_same_rows(found, facts.join(words, "word", "left"))
+
+
+def test_more_text_is_paired_in_more_tasks(spark, lexicon):
+    session = spark.newSession()
+    reviews = materialize(inputs(session)[0])
+    expected = aspects.aspect_pairs(reviews, lexicon).toArrow()
+    session.conf.set(settings.EXPANDING_BYTES.key, stored_bytes(reviews) // 10)
+    pairs = aspects.aspect_pairs(reviews, lexicon)
+    assert pairs.rdd.getNumPartitions() == 10
+    assert_same_rows(pairs, expected)
