@@ -163,7 +163,7 @@ class CooccurrenceModel:
 
     def _traits_of(self, pairs: DataFrame) -> DataFrame:
         wanted = pairs.select("business_id").distinct()
-        return shared(self.traits(lookup(self.visits, wanted, "business_id", "left_semi")))
+        return self.traits(shared(lookup(self.visits, wanted, "business_id", "left_semi")))
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """The `score` of given users for given businesses, wherever they are.
@@ -175,6 +175,8 @@ class CooccurrenceModel:
         asked = materialize(lookup(asked, users, "user_id", "left"))
         tastes = self.tastes(self.visits).select("user_id", "feature", "weight")
         traits = self._traits_of(asked)
+        if self.has_long_histories:
+            traits = shared(traits)
 
         terms = lookup(asked.where("NOT long_history"), tastes, "user_id")
         terms = lookup(shared(terms), traits, ["business_id", "feature"])

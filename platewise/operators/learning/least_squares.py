@@ -16,6 +16,7 @@ from platewise.operators.ratings import VISIT
 from platewise.plans.gathering import Gathering
 from platewise.plans.joins import Facts
 from platewise.plans.scratch import LoopScratch, materialize, materialize_with
+from platewise.plans.short_ids import ShortIds
 from platewise.plans.sizing import expanding_task_count
 
 
@@ -29,9 +30,11 @@ def factorise(
     the diagonal. With `unseen_as_zero`, every possible pair has a further weight of 1.
     """
     observations = materialize(observations)
-    by_user, by_business = Facts(observations, "user_id"), Facts(observations, "business_id")
+    ids, tasks = ShortIds(observations), expanding_task_count(observations)
     random = f"transform(sequence(1, {rank}), i -> xxhash64(user_id, i, {SEED}) / pow(2, 63))"
     start = observations.select("user_id").distinct().withColumn("factors", F.expr(random))
+    observations, start = ids.shorten(observations), ids.shorten(start)
+    by_user, by_business = Facts(observations, "user_id"), Facts(observations, "business_id")
     cells = [(i, j) for i in range(rank) for j in range(i + 1)]
 
     def products(weight: str) -> Column:
@@ -57,14 +60,13 @@ def factorise(
         factors = _solver(rank, common)("left", "right", "ridge")
         return equations.select(nodes.key, factors.alias("factors"))
 
-    tasks = expanding_task_count(observations)
     each_user, each_business = (Gathering(observations, key, tasks) for key in VISIT)
     users, loop = stored(start), LoopScratch(observations.sparkSession)
     for _ in range(sweeps):
         with loop.step():
             businesses = stored(solved(each_business, by_user, *users))
             users = stored(solved(each_user, by_business, *businesses))
-    return users[0], businesses[0]
+    return ids.restore(users[0]), ids.restore(businesses[0])
 
 
 def _solver(rank: int, common: list[float]):

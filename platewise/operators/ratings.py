@@ -10,6 +10,7 @@ from platewise.plans.ranking import numbered, page_number, top_n
 from platewise.sources.schemas import LOCATION
 
 VISIT = ["user_id", "business_id"]
+RATING = [*VISIT, "stars"]
 USERS_PER_PAGE = 500
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_PRECISION = 14

@@ -1,5 +1,7 @@
 """Item-based collaborative filtering within a city."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,17 +9,30 @@ from platewise.functions.fields import has_location
 from platewise.operators import ratings
 from platewise.operators.catalog import locations
 from platewise.operators.cooccurrence import CooccurrenceModel, row_totals
-from platewise.operators.ratings import VISIT
+from platewise.operators.ratings import RATING, VISIT
 from platewise.plans.joins import each_below, lookup
 from platewise.plans.matching import match_in_city, shelve, sum_shelves, with_positions
 from platewise.plans.ranking import check_limit, top_n
 from platewise.plans.scratch import materialize
+from platewise.plans.short_ids import on_short_ids
 from platewise.plans.sizing import shared
 from platewise.sources.schemas import LOCATION
 
 LIST_LENGTH = 8
 
 
+def on_rated_places(
+    job: Callable[..., DataFrame],
+    reviews: DataFrame,
+    businesses: DataFrame,
+    *others: DataFrame,
+    business_columns: Sequence[str] = (),
+) -> DataFrame:
+    """`on_short_ids` for a job that needs only the ratings, and the city of each business."""
+    tables = reviews.select(RATING), businesses.select("business_id", *LOCATION), *others
+    return on_short_ids(job, *tables, business_columns=business_columns)
+
+
 def placed_matrix(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """The stored rating matrix with each business's city and `position` there, if it has one."""
     matrix = shared(ratings.rating_matrix(reviews))
@@ -128,13 +143,17 @@ def recommendation_reasons(
     reviews: DataFrame, businesses: DataFrame, k: int = LIST_LENGTH, reasons: int = 3
 ) -> DataFrame:
     """For each recommendation, the user's own businesses that add most to its score."""
-    recommender = Recommender(reviews, businesses)
-    model = recommender.model
-    terms = model.score_terms(materialize(recommender.candidates(k).select(VISIT)))
-    strongest = top_n(terms, VISIT, [F.desc("product"), F.desc("source_id")], reasons)
-    return lookup(shared(strongest), row_totals(model.visits), "business_id").selectExpr(
-        *VISIT, "source_id", "rank", "product / row_total AS contribution"
-    )
+
+    def explain(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+        recommender = Recommender(reviews, businesses)
+        model = recommender.model
+        terms = model.score_terms(materialize(recommender.candidates(k).select(VISIT)))
+        strongest = top_n(terms, VISIT, [F.desc("product"), F.desc("source_id")], reasons)
+        return lookup(shared(strongest), row_totals(model.visits), "business_id").selectExpr(
+            *VISIT, "source_id", "rank", "product / row_total AS contribution"
+        )
+
+    return on_rated_places(explain, reviews, businesses, business_columns=["source_id"])
 
 
 def recommend_with_fallback(

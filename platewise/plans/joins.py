@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise import settings
-from platewise.plans.scratch import materialize
-from platewise.plans.sizing import fits_broadcast, is_small, shared, task_count
+from platewise.plans.scratch import materialize, materialize_with
+from platewise.plans.sizing import fits_broadcast, is_small, shared, stored_bytes, task_count
 
 # This bounds the broadcast list of salted keys. A key that misses the list is joined unsalted
 # and holds less than a ten-thousandth of the rows.
 MOST_HOT_KEYS = 10_000
+# Hot keys are sought only in those of so many hash buckets that have enough rows to hold one.
+KEY_BUCKETS = 4_096
 # The room in a broadcast that is allowed for a word and a few numbers.
 WORD_ROW_BYTES = 100
 
@@ -35,11 +37,17 @@ class Facts:
         self._context = copy_context()
 
     @cached_property
-    def _hot_keys(self) -> DataFrame:
-        lanes = F.ceil(F.count("*") / settings.ROWS_PER_TASK.of(self.rows))
-        counted = self.rows.groupBy(self.keys).agg(lanes.alias("_lanes")).where("_lanes > 1")
+    def _hot_keys(self) -> DataFrame | None:
+        rows = self.rows.select(self.keys)
+        lanes = F.ceil(F.count("*") / settings.ROWS_PER_TASK.of(rows)).alias("_lanes")
+        if stored_bytes(rows) > settings.EXPANDING_BYTES.of(rows):
+            rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*self.keys), F.lit(KEY_BUCKETS)))
+            full = rows.groupBy("_bucket").agg(lanes).where("_lanes > 1")
+            rows = rows.join(F.broadcast(full), "_bucket", "left_semi")
+        counted = rows.groupBy(self.keys).agg(lanes).where("_lanes > 1")
         hottest = counted.orderBy(F.desc("_lanes")).limit(MOST_HOT_KEYS)
-        return self._context.run(materialize, hottest)
+        stored, found = self._context.run(materialize_with, hottest, keys=F.count("*"))
+        return stored if found["keys"] else None
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, left_semi or left_anti join to `table`.
@@ -49,7 +57,7 @@ class Facts:
         None of this is needed if the facts are few, or the table so small that Spark broadcasts it.
         """
         keys = self.keys
-        if is_small(self.rows) or fits_broadcast(table):
+        if is_small(self.rows) or fits_broadcast(table) or self._hot_keys is None:
             return self.rows.join(table, keys, how)
         hot = F.broadcast(self._hot_keys)
         facts, table = (side.join(hot, keys, "left") for side in (self.rows, table))

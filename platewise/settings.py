@@ -28,6 +28,8 @@ ROWS_PER_TASK = Setting("spark.platewise.rowsPerTask", 1_000_000)
 GATHERED_ROWS = Setting("spark.platewise.gatheredRows", 10_000)
 # Stored bytes for one task in which rows grow manyfold, as texts do when they are cut into words.
 EXPANDING_BYTES = Setting("spark.platewise.expandingBytes", 6 << 20)
+# Input above which jobs that shuffle ids many times replace them with short ones first.
+SHORT_ID_BYTES = Setting("spark.platewise.shortIdBytes", 12 << 20)
 # Rows per side of the squares into which a large group is cut when its rows are paired.
 PAIR_TILE_SIDE = Setting("spark.platewise.pairTileSide", 500)
 # Businesses above which a user's history is long and is no longer expanded into pairs.
