@@ -7,7 +7,8 @@ from platewise.jobs import intake, publish
 from platewise.jobs.refresh import PairCountStore, ProfileStore, ServedRecommendations
 from platewise.jobs.upsert import DUMP_VERSION, RestaurantStore, ReviewStore
 from platewise.operators import catalog, feeds
-from platewise.operators.recommender import LIST_LENGTH, Recommender
+from platewise.operators.ratings import VISIT
+from platewise.operators.recommender import LIST_LENGTH, Recommender, on_rated_places
 from platewise.plans.concurrency import together
 from platewise.plans.scratch import materialize, scratch_path
 from platewise.queries.inputs import lexicon_of, reviews_and_businesses
@@ -111,8 +112,11 @@ def recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     dump, businesses = reviews_and_businesses(spark, data_dir)
     served = ServedRecommendations(spark, scratch_path(spark, "served"))
 
+    def best(*tables: DataFrame) -> DataFrame:
+        return Recommender(*tables).candidates(LIST_LENGTH).select(*VISIT, "score")
+
     def lists(reviews: DataFrame) -> DataFrame:
-        return Recommender(reviews, businesses).candidates(LIST_LENGTH)
+        return on_rated_places(best, reviews, businesses)
 
     _, new_lists = together(
         spark,
