@@ -50,7 +50,7 @@ def read_reviews_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_item_weights(reviews: DataFrame, folder: str) -> DataFrame:
     """Store the item-to-item model, and return the stored table."""
-    return store(cooccurrence.item_weights(reviews), folder)
+    return store(cooccurrence.item_weights(reviews), folder, compression="zstd")
 
 
 def write_token_lemmas(

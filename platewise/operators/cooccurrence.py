@@ -14,7 +14,7 @@ from platewise import settings
 from platewise.operators.ratings import VISIT, rating_matrix
 from platewise.plans.joins import lookup, tiled_join
 from platewise.plans.scratch import materialize, materialize_with
-from platewise.plans.sizing import shared
+from platewise.plans.sizing import shared, task_count
 
 PAIR = ["item_a", "item_b"]
 
@@ -77,11 +77,44 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def item_weights(reviews: DataFrame) -> DataFrame:
-    """The whole model: C(a, b), T(a) and their quotient for all ordered pairs that co-occur."""
+    """The whole model: C(a, b), T(a) and their quotient for all ordered pairs that co-occur.
+
+    The terms of the pairs are shuffled once, with their totals. Only the businesses that have too
+    many for a task are summed in part before that.
+    """
     matrix = materialize(rating_matrix(reviews))
-    totals = row_totals(with_user_sizes(matrix)).withColumnRenamed("business_id", "item")
-    edges = lookup(both_ways(shared(pair_counts(matrix))), totals, "item")
-    return edges.withColumn("weight", F.col("cooccurrence") / F.col("row_total"))
+    most = settings.ROWS_PER_TASK.of(matrix)
+    items, found = materialize_with(_item_circles(matrix, most), terms=F.sum("terms"))
+    tasks = max(task_count(matrix), (found["terms"] or 0) // settings.PAIR_TERMS.of(matrix))
+    left = materialize(lookup(matrix, items.drop("terms"), "business_id"))
+    terms = tiled_join(left, _as_side(matrix, "b"), ["user_id"]).selectExpr(
+        "circle", "business_id AS item", "item_b AS neighbor", "row_total", "n * n_b AS term"
+    )
+
+    def summed(terms: DataFrame) -> DataFrame:
+        pairs = terms.groupBy("circle", "item", "neighbor", "row_total")
+        return pairs.agg(F.sum("term").alias("cooccurrence"))
+
+    gathered = terms.where("circle IS NOT NULL").repartition(tasks, "circle")
+    edges = summed(gathered).unionByName(summed(terms.where("circle IS NULL")))
+    weight = "cooccurrence / row_total AS weight"
+    return edges.selectExpr("item", "neighbor", "cooccurrence", "row_total", weight)
+
+
+def _item_circles(matrix: DataFrame, most: int) -> DataFrame:
+    """Each business's `row_total`, its number of `terms` and, if at most `most`, its `circle`.
+
+    A circle has about `most` terms or fewer, of businesses with the same most active visitor. They
+    share many neighbors, whose ids compress well when they are shuffled and written side by side.
+    """
+    items = with_user_sizes(matrix).groupBy("business_id").agg(
+        F.expr("sum(n * user_rows) AS row_total"),
+        F.expr("sum(history) AS terms"),
+        F.expr("max(struct(history, hash(user_id) AS name)) AS visitor"),
+    )
+    part = f"pmod(xxhash64(business_id), ceil(terms / {most} * visitor.history))"
+    circle = F.expr(f"if(terms <= {most}, hash(visitor.name, {part}), NULL)")
+    return items.withColumn("circle", circle).drop("visitor")
 
 
 class CooccurrenceModel:

@@ -32,6 +32,8 @@ EXPANDING_BYTES = Setting("spark.platewise.expandingBytes", 6 << 20)
 SHORT_ID_BYTES = Setting("spark.platewise.shortIdBytes", 12 << 20)
 # Rows per side of the squares into which a large group is cut when its rows are paired.
 PAIR_TILE_SIDE = Setting("spark.platewise.pairTileSide", 500)
+# Terms of co-occurrence counts that one task adds up.
+PAIR_TERMS = Setting("spark.platewise.pairTerms", 2_000_000)
 # Businesses above which a user's history is long and is no longer expanded into pairs.
 LONG_HISTORY = Setting("spark.platewise.longHistory", 1_000)
 # Visitors above which a business is busy, and stays a feature even of a long history.

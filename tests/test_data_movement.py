@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise import settings
-from platewise.operators import aspects, recommender, search
+from platewise.operators import aspects, cooccurrence, recommender, search
 from platewise.operators.learning import least_squares, text_classes
 from platewise.plans import clustering, joins, kernels, matching
 from platewise.plans.scratch import materialize
@@ -132,3 +132,12 @@ def test_more_text_is_paired_in_more_tasks(spark, lexicon):
     pairs = aspects.aspect_pairs(reviews, lexicon)
     assert pairs.rdd.getNumPartitions() == 10
     assert_same_rows(pairs, expected)
+
+
+def test_summed_pairs_are_not_shuffled_again_for_their_totals(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    weights = cooccurrence.item_weights(inputs(session)[0])
+    assert "cooccurrence" not in shuffled_columns(weights)
+    sums = weights.groupBy("item", "row_total").agg(F.sum("cooccurrence").alias("found"))
+    assert rows_of(sums.selectExpr("found = row_total")) == [(True,)] * 4
