@@ -8,7 +8,7 @@ through the sparse ratings, so neither pairs of businesses nor a dense matrix of
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from platewise import settings
 from platewise.operators import ratings
 from platewise.operators.catalog import locations
 from platewise.operators.ratings import VISIT
-from platewise.operators.recommender import LIST_LENGTH
+from platewise.operators.recommender import LIST_LENGTH, on_rated_places
 from platewise.operators.walk_tile import score_shelf
 from platewise.plans.components import connected_components
 from platewise.plans.joins import each_below, fan_out, lookup
@@ -51,6 +51,13 @@ def recommend_random_walk(
     check_limit(k)
     if not (0 < restart < 1 and tolerance > 0):
         raise ValueError("the restart must lie between 0 and 1, and the tolerance above 0")
+    walk = partial(_walk, k=k, restart=restart, tolerance=tolerance)
+    return on_rated_places(walk, reviews, businesses)
+
+
+def _walk(
+    reviews: DataFrame, businesses: DataFrame, k: int, restart: float, tolerance: float
+) -> DataFrame:
     fits_a_task = F.col("ratings") <= settings.GRAPH_ROWS.of(reviews)
     cells = F.col("size") * F.col("size") / F.col("ratings")
     visits, found = materialize_with(
@@ -74,11 +81,11 @@ def _with_graphs(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     businesses, `size`, and of rows, `ratings`. A walk reaches all of its graph and nothing else."""
     placed = lookup(shared(ratings.rating_matrix(reviews)), locations(businesses), "business_id")
     placed = materialize(placed)
-    hub = F.min("business_id").alias("hub")
-    stays = placed.groupBy(_USER_IN_CITY).agg(F.sum("n").alias("n"), hub)
+    hub, lone = F.min("business_id").alias("hub"), F.expr("count(*) = 1 AS lone")
+    stays = placed.groupBy(_USER_IN_CITY).agg(F.sum("n").alias("n"), hub, lone)
     homes = ratings.home_location(stays).select(*_USER_IN_CITY, F.lit(True).alias("at_home"))
     stays = stays.drop("n").join(homes, _USER_IN_CITY, "left").fillna(False, ["at_home"])
-    visits = materialize(lookup(placed, stays, _USER_IN_CITY))
+    visits = materialize(_merge_passers_by(shared(lookup(placed, stays, _USER_IN_CITY))))
     parts = connected_components(visits.select("business_id", "hub")).toDF("hub", "part")
     visits = shared(
         lookup(visits, parts, "hub", "left").selectExpr(
@@ -89,12 +96,28 @@ def _with_graphs(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     return lookup(visits, visits.groupBy("graph").agg(*sizes), "graph")
 
 
+def _merge_passers_by(visits: DataFrame) -> DataFrame:
+    """Let one user stand for all from elsewhere who visit a business and no other in its city.
+
+    Each adds only the square of their `n` to the business's co-occurrence with itself. A famous
+    business therefore does not make its city's graph grow with all of the site's users.
+    """
+    passing = F.expr("lone AND NOT at_home")
+    merged = (
+        visits.where(passing)
+        .groupBy("business_id", "hub", "at_home")
+        .agg(F.min("user_id").alias("user_id"), F.expr("sqrt(sum(n * n)) AS n"))
+    )
+    return visits.where(~passing).select(merged.columns).unionByName(merged)
+
+
 def _score_in_tiles(visits: DataFrame, k: int, restart: float, tolerance: float) -> DataFrame:
     """Each shelf of targets is solved in a task of its own, which holds the graph's ratings."""
     shelves = F.ceil(F.col("size") / settings.PANEL_WIDTH.of(visits))
     return (
         visits.withColumn("shelf", each_below(shelves))
         .withColumn("on_shelf", F.pmod(F.xxhash64("business_id"), shelves) == F.col("shelf"))
+        .select("graph", "shelf", *VISIT, "n", "at_home", "on_shelf")
         .repartition(4 * task_count(visits), "graph", "shelf")
         .groupBy("graph", "shelf")
         .applyInArrow(

@@ -1,10 +1,11 @@
 """What the jobs shuffle and hold in a task, which decides how far they scale."""
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise import settings
-from platewise.operators import aspects, cooccurrence, recommender, search
+from platewise.operators import aspects, cooccurrence, random_walk, recommender, search
 from platewise.operators.learning import least_squares, text_classes
 from platewise.plans import clustering, joins, kernels, matching
 from platewise.plans.scratch import materialize
@@ -141,3 +142,15 @@ def test_summed_pairs_are_not_shuffled_again_for_their_totals(spark):
     assert "cooccurrence" not in shuffled_columns(weights)
     sums = weights.groupBy("item", "row_total").agg(F.sum("cooccurrence").alias("found"))
     assert rows_of(sums.selectExpr("found = row_total")) == [(True,)] * 4
+
+
+def test_passers_by_do_not_grow_the_graph_of_a_walk_but_still_count(spark):
+    rows = [review("one", "A", 3), review("both", "A", 3), review("both", "B", 3)]
+    rows += [review(f"guest{number}", place, 3) for number in range(50) for place in "AAEEE"]
+    listings = [*LISTINGS, {"business_id": "E", "city": "Brook", "state": "BB"}]
+    tables = table(spark, "reviews", rows), table(spark, "businesses", listings)
+    assert random_walk._with_graphs(*tables).where("graph = 'A'").count() == 4
+    # A co-occurs 202 times with itself and once with B, and B once with each.
+    score = (0.5 / 203) / (0.75 + 0.5 / 203)
+    found = rows_of(random_walk.recommend_random_walk(*tables))
+    assert found == [("one", 1, "B", pytest.approx(score, abs=1e-13))]
