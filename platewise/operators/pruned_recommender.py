@@ -7,13 +7,13 @@ than the sum of the strongest terms that were left out. The shortlist is scored
 widened until that bound shows it to be good enough.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise import settings
-from platewise.operators.recommender import LIST_LENGTH, Recommender
+from platewise.operators.recommender import LIST_LENGTH, Recommender, on_rated_places
 from platewise.plans.joins import lookup
 from platewise.plans.matching import unshelve
 from platewise.plans.ranking import check_limit, top_n
@@ -42,6 +42,13 @@ def approx_recommend_top_k(
     A user whose next shortlist would cost more than their whole city gets the exact list instead.
     """
     check_limit(k)
+    lists = partial(_shortlisted, k=k, tolerance=tolerance, term_cost=term_cost)
+    return on_rated_places(lists, reviews, businesses)
+
+
+def _shortlisted(
+    reviews: DataFrame, businesses: DataFrame, k: int, tolerance: float, term_cost: float
+) -> DataFrame:
     # The features decide what the shortlists hold, so they must not follow the session's settings.
     recommender = Recommender(
         reviews,

@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, rows_of
 ON_SHORT_IDS = [
     "recommendation_reasons",
     "recommendation_refresh",
+    "approx_recommend_top_k",
 ]
 
 
