@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise import settings
-from platewise.operators.ratings import VISIT, rating_matrix
+from platewise.operators.ratings import RATING, VISIT, rating_matrix
 from platewise.plans.joins import lookup, tiled_join
 from platewise.plans.scratch import materialize, materialize_with
+from platewise.plans.short_ids import on_short_ids
 from platewise.plans.sizing import shared, task_count
 
 PAIR = ["item_a", "item_b"]
@@ -117,6 +118,15 @@ def _item_circles(matrix: DataFrame, most: int) -> DataFrame:
     return items.withColumn("circle", circle).drop("visitor")
 
 
+def predicted_scores(reviews: DataFrame, pairs: DataFrame) -> DataFrame:
+    """`CooccurrenceModel.score` of some pairs, by the model of `reviews`."""
+
+    def score(reviews: DataFrame, pairs: DataFrame) -> DataFrame:
+        return CooccurrenceModel(materialize(rating_matrix(reviews))).score(pairs)
+
+    return on_short_ids(score, reviews.select(RATING), materialize(pairs.select(VISIT)))
+
+
 class CooccurrenceModel:
     """Exact scores from the rating matrix, without building the table of all pairs.
 

@@ -13,7 +13,7 @@ from platewise.operators import (
     ratings,
     recommender,
 )
-from platewise.plans.scratch import materialize, scratch_path
+from platewise.plans.scratch import scratch_path
 from platewise.queries.inputs import HOLDOUT_FROM, reviews_and_businesses
 from platewise.sources.tables import read_table
 
@@ -70,8 +70,8 @@ def eligible_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the dump's model says of the user and business of each newly arrived review."""
-    model = cooccurrence.CooccurrenceModel(materialize(rating_matrix(spark, data_dir)))
-    return model.score(_feed_reviews(spark, data_dir))
+    reviews = read_table(spark, data_dir, "reviews")
+    return cooccurrence.predicted_scores(reviews, _feed_reviews(spark, data_dir))
 
 
 def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

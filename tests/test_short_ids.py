@@ -12,6 +12,7 @@ ON_SHORT_IDS = [
     "recommendation_reasons",
     "recommendation_refresh",
     "approx_recommend_top_k",
+    "predicted_scores",
 ]
 
 
