@@ -126,7 +126,12 @@ def recommend_top_k(
 ) -> DataFrame:
     """The best `k` unvisited businesses in the home city of each user, or of each of `users`."""
     check_limit(k)
-    best = Recommender(reviews, businesses).candidates(k, users)
+
+    def lists(reviews: DataFrame, businesses: DataFrame, *users: DataFrame) -> DataFrame:
+        return Recommender(reviews, businesses).candidates(k, *users).select(*VISIT, "score")
+
+    asking = [] if users is None else [users.select("user_id")]
+    best = on_rated_places(lists, reviews, businesses, *asking)
     return best.selectExpr(
         "user_id", "business_id AS recommendation_business_id", "score AS predicted_stars"
     )

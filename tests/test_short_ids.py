@@ -13,6 +13,7 @@ ON_SHORT_IDS = [
     "recommendation_refresh",
     "approx_recommend_top_k",
     "predicted_scores",
+    "recommend_top_k",
 ]
 
 
