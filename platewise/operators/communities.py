@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from platewise.operators.catalog import locations
 from platewise.operators.ratings import VISIT, rating_matrix
+from platewise.operators.recommender import on_rated_places
 from platewise.plans.components import connected_components
 from platewise.plans.joins import Facts, lookup
 from platewise.plans.scratch import LoopScratch, materialize, materialize_with
@@ -26,6 +27,10 @@ def item_communities(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     The steps go on until nothing changes, which is certain: merges leave fewer communities, and
     moves raise the modularity or settle a tie in a fixed direction.
     """
+    return on_rated_places(_communities, reviews, businesses, business_columns=["community_id"])
+
+
+def _communities(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     links, found = materialize_with(rating_matrix(reviews).select(*VISIT, "n"), total=F.sum("n"))
     total = found["total"] or 1
     by_user, by_business = Facts(links, "user_id"), Facts(links, "business_id")

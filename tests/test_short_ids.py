@@ -14,6 +14,7 @@ ON_SHORT_IDS = [
     "approx_recommend_top_k",
     "predicted_scores",
     "recommend_top_k",
+    "item_communities",
 ]
 
 
