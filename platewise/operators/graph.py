@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.operators.cooccurrence import row_totals, with_user_sizes
-from platewise.operators.ratings import VISIT, rating_matrix
+from platewise.operators.ratings import RATING, VISIT, rating_matrix
 from platewise.operators.similarity import visitor_sets, visits_of
 from platewise.plans.components import connected_components
 from platewise.plans.joins import lookup
 from platewise.plans.overlap import overlapping_pairs
 from platewise.plans.scratch import materialize
+from platewise.plans.short_ids import on_short_ids
 from platewise.plans.sizing import shared
 from platewise.plans.solver import solve_through_users
 
@@ -23,6 +24,10 @@ def item_pagerank(reviews: DataFrame, damping: float = 0.85, tolerance: float =
     T(a) * x(a) - damping * sum of C(a, b) * x(b) = 1 - damping. Solving that takes a fraction of
     the passes of power iteration, and C is applied through the users without being built.
     """
+    return on_short_ids(lambda rows: _pagerank(rows, damping, tolerance), reviews.select(RATING))
+
+
+def _pagerank(reviews: DataFrame, damping: float, tolerance: float) -> DataFrame:
     coupling = F.lit(damping).alias("coupling")
     links = materialize(rating_matrix(reviews).select(*VISIT, "n", coupling))
     equations = row_totals(with_user_sizes(links)).select(

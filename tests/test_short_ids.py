@@ -15,6 +15,7 @@ ON_SHORT_IDS = [
     "predicted_scores",
     "recommend_top_k",
     "item_communities",
+    "item_pagerank",
 ]
 
 
