@@ -67,9 +67,10 @@ class PairCountStore:
     def changed_since(self, version: int) -> DataFrame:
         """The ordered pairs whose count differs from that in `version`, with both counts."""
         moves = self.table.increments_after(version).withColumnRenamed("cooccurrence", "move")
-        counts = moves.join(self.table.read(version).hint("merge"), PAIR, "left").selectExpr(
-            *PAIR, "coalesce(cooccurrence, 0) AS old_count", "old_count + move AS new_count"
-        )
+        rows = self.table.read(version).unionByName(moves, allowMissingColumns=True)
+        sums = "coalesce(sum(cooccurrence), 0) AS old_count", "sum(move) AS move"
+        moved = cooccurrence.sum_pairs(rows, rows, *sums).where("move IS NOT NULL")
+        counts = moved.selectExpr(*PAIR, "old_count", "old_count + move AS new_count")
         return cooccurrence.both_ways(counts)
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from platewise import settings
 from platewise.operators.ratings import RATING, VISIT, rating_matrix
+from platewise.plans.gathering import Gathering
 from platewise.plans.joins import lookup, tiled_join
 from platewise.plans.scratch import materialize, materialize_with
 from platewise.plans.short_ids import on_short_ids
-from platewise.plans.sizing import shared, task_count
+from platewise.plans.sizing import expanding_task_count, shared, task_count
 
 PAIR = ["item_a", "item_b"]
 
@@ -40,11 +41,20 @@ def _as_side(matrix: DataFrame, side: str) -> DataFrame:
     return matrix.selectExpr("user_id", f"business_id AS item_{side}", f"n AS n_{side}")
 
 
+def sum_pairs(terms: DataFrame, items: DataFrame, *sums: str) -> DataFrame:
+    """Some `sums` for each pair. `items` is a cheap table in which a busy `item_a` is frequent.
+
+    The pairs of one business stay side by side, so that its id takes next to no room.
+    """
+    gathering = Gathering(items, "item_a", expanding_task_count(items))
+    return gathering.apply(terms, lambda rows: rows.groupBy(PAIR).agg(*map(F.expr, sums)))
+
+
 def pair_counts(matrix: DataFrame) -> DataFrame:
     """C(a, b) as `cooccurrence`, for `item_a` up to `item_b`, from a stored rating matrix."""
     pairs = tiled_join(_as_side(matrix, "a"), _as_side(matrix, "b"), ["user_id"])
     unordered = pairs.where("item_a <= item_b")
-    return unordered.groupBy(PAIR).agg(F.expr("sum(n_a * n_b) AS cooccurrence"))
+    return sum_pairs(unordered, _as_side(matrix, "a"), "sum(n_a * n_b) AS cooccurrence")
 
 
 def pair_count_changes(before: DataFrame, change: DataFrame) -> DataFrame:
@@ -54,19 +64,19 @@ def pair_count_changes(before: DataFrame, change: DataFrame) -> DataFrame:
     new count, a user's product for (a, b) moves by (d(a) * s(b) + d(b) * s(a)) / 2.
     """
     affected = lookup(before, change.select("user_id").distinct(), "user_id", "left_semi")
-    old_plus_new = (
+    old_plus_new = shared(
         affected.selectExpr(*VISIT, "2 * n AS n")
         .unionByName(change.select(*VISIT, "n"))
         .groupBy(VISIT)
         .agg(F.sum("n").alias("n"))
     )
-    halves = tiled_join(_as_side(change, "a"), _as_side(shared(old_plus_new), "b"), ["user_id"])
+    halves = tiled_join(_as_side(change, "a"), _as_side(old_plus_new, "b"), ["user_id"])
     ordered = halves.selectExpr(
         "least(item_a, item_b) AS item_a",
         "greatest(item_a, item_b) AS item_b",
         "n_a * n_b * if(item_a = item_b, 2, 1) AS doubled",
     )
-    return ordered.groupBy(PAIR).agg(F.expr("sum(doubled) div 2 AS cooccurrence"))
+    return sum_pairs(ordered, _as_side(old_plus_new, "a"), "sum(doubled) div 2 AS cooccurrence")
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:

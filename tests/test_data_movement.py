@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise import settings
-from platewise.operators import aspects, cooccurrence, random_walk, recommender, search
+from platewise.operators import aspects, cooccurrence, random_walk, ratings, recommender, search
 from platewise.operators.learning import least_squares, text_classes
 from platewise.plans import clustering, joins, kernels, matching
 from platewise.plans.scratch import materialize
@@ -154,3 +154,11 @@ def test_passers_by_do_not_grow_the_graph_of_a_walk_but_still_count(spark):
     score = (0.5 / 203) / (0.75 + 0.5 / 203)
     found = rows_of(random_walk.recommend_random_walk(*tables))
     assert found == [("one", 1, "B", pytest.approx(score, abs=1e-13))]
+
+
+def test_the_pairs_of_a_business_are_counted_side_by_side(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    matrix = materialize(ratings.rating_matrix(inputs(session)[0]))
+    for pairs in cooccurrence.pair_counts(matrix), cooccurrence.pair_count_changes(matrix, matrix):
+        assert pairs.select("item_a", F.spark_partition_id()).distinct().count() == 4
