@@ -5,6 +5,8 @@ applies the versions that they lack, one atomic commit each, so it can be stoppe
 without counting anything twice.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,11 +49,18 @@ class ProfileStore:
             self.apply(reviews.changes(version), lexicon, version)
 
 
+class _PairTable(CounterTable):
+    def _combine(self, base: DataFrame, change_sets: list[DataFrame]) -> DataFrame:
+        rows = reduce(DataFrame.unionByName, change_sets, base)
+        totals = cooccurrence.sum_pairs(rows, rows, f"sum({self.counter}) AS {self.counter}")
+        return totals.where(F.col(self.counter) != 0)
+
+
 class PairCountStore:
     """Co-occurrence counts, with each unordered pair stored once."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = CounterTable(spark, folder, PAIR, "cooccurrence")
+        self.table = _PairTable(spark, folder, PAIR, "cooccurrence")
 
     def refresh(self, reviews: ReviewStore) -> None:
         for version in _missing_versions(self.table, reviews):

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise import settings
+from platewise.jobs.refresh import PairCountStore
 from platewise.operators import aspects, cooccurrence, random_walk, ratings, recommender, search
 from platewise.operators.learning import least_squares, text_classes
 from platewise.plans import clustering, joins, kernels, matching
@@ -162,3 +163,14 @@ def test_the_pairs_of_a_business_are_counted_side_by_side(spark):
     matrix = materialize(ratings.rating_matrix(inputs(session)[0]))
     for pairs in cooccurrence.pair_counts(matrix), cooccurrence.pair_count_changes(matrix, matrix):
         assert pairs.select("item_a", F.spark_partition_id()).distinct().count() == 4
+
+
+def test_stored_pairs_of_a_business_are_combined_side_by_side(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    stored = PairCountStore(session, str(tmp_path / "pairs")).table
+    pairs = session.range(40).selectExpr("string(id % 2) item_a", "string(id) item_b")
+    for count in (1, 2):
+        stored.add(pairs.withColumn("cooccurrence", F.lit(count)))
+    assert rows_of(stored.read(), "cooccurrence") == [(3,)] * 40
+    assert stored.read().select("item_a", F.spark_partition_id()).distinct().count() == 2
