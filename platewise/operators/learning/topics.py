@@ -13,12 +13,26 @@ from platewise.operators.learning import SEED
 from platewise.operators.words import restaurant_word_counts
 from platewise.plans.joins import lookup, lookup_stored
 from platewise.plans.ranking import top_n
-from platewise.plans.scratch import materialize, materialize_with
-from platewise.plans.sizing import spread
+from platewise.plans.scratch import (
+    PLAIN_ENCODING,
+    materialize,
+    materialize_with,
+    scratch_path,
+    store,
+)
+from platewise.plans.sizing import (
+    expanding_task_count,
+    fits_broadcast,
+    needs_shares,
+    spread,
+    stored_bytes,
+)
 
 TOPIC_SCHEMA = "business_id STRING, topic INT, share DOUBLE, topic_words STRING"
 # A word counts for up to this many ordinary ones, the more it bunches in some restaurants.
 MOST_EMPHASIS = 16
+# Stored documents for one task of the fit. Each task sends back a whole matrix of topics.
+FIT_TASK_BYTES = 32 << 20
 
 
 def review_topics(
@@ -40,10 +54,11 @@ def review_topics(
     counts, found = materialize_with(counts, tokens=F.sum("occurrences"))
     if not found["tokens"]:
         return reviews.sparkSession.createDataFrame([], TOPIC_SCHEMA)
-    words = _with_emphasis(counts, found["tokens"])
+    large = needs_shares(reviews)
+    words = _with_emphasis(counts, found["tokens"], large)
     words = materialize(words.withColumn("slot", F.pmod(F.hash("word"), F.lit(width))))
 
-    vectors = materialize(_documents(lookup_stored(counts, words, "word"), width))
+    vectors = _documents(counts, words, width, large)
     lda = LDA(
         k=topics,
         seed=SEED,
@@ -52,7 +67,7 @@ def review_topics(
         learningOffset=1,
         topicConcentration=0.01,
     )
-    model = lda.fit(vectors)
+    model = lda.fit(_in_whole_waves(vectors) if large else vectors)
     names = _topic_names(model, words, words_per_topic)
     mix = F.posexplode(vector_to_array("topicDistribution")).alias("index", "share")
     return (
@@ -63,13 +78,16 @@ def review_topics(
     )
 
 
-def _with_emphasis(counts: DataFrame, total_tokens: int) -> DataFrame:
+def _with_emphasis(counts: DataFrame, total_tokens: int, large: bool) -> DataFrame:
     """Each `word` with its `emphasis`, above 0 and at most 1, and its weighted `mass`.
 
     For a word spread evenly over all text, o * (o - 1) has the square of the expected count as its
     mean, which makes its burstiness 1. Themes lie in the words whose burstiness is higher.
     """
     lengths = counts.groupBy("business_id").agg(F.sum("occurrences").alias("length"))
+    if large:
+        lengths = materialize(lengths)
+        lengths = lengths.hint("broadcast" if fits_broadcast(lengths) else "shuffle_hash")
     bunching = F.expr("sum(occurrences / length * (occurrences - 1)) / pow(sum(occurrences), 2)")
     squared = F.pow(F.greatest(bunching * total_tokens, F.lit(1)), 2)
     emphasis = F.least(squared / MOST_EMPHASIS, F.lit(1))
@@ -84,18 +102,31 @@ def _damped() -> Column:
     return F.log2("occurrences") + 1
 
 
-def _documents(counts: DataFrame, width: int) -> DataFrame:
-    """Each restaurant's weights as a sparse vector of `features`."""
-    cells = counts.groupBy("business_id", "slot").agg(
-        F.sum(_damped() * F.col("emphasis")).alias("weight")
-    )
+def _documents(counts: DataFrame, words: DataFrame, width: int, large: bool) -> DataFrame:
+    """A stored table with each restaurant's weights as a sparse vector of `features`."""
+    weight = (_damped() * F.col("emphasis")).alias("weight")
+    terms = lookup_stored(counts, words, "word").select("business_id", "slot", weight)
+    if large:
+        # Few words of a restaurant share a slot, so one shuffle serves both of the sums below.
+        terms = terms.repartition(expanding_task_count(counts), "business_id")
+    cells = terms.groupBy("business_id", "slot").agg(F.sum("weight").alias("weight"))
     rows = cells.groupBy("business_id").agg(
         F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("cells")
     )
     # MLlib has no expression that builds a sparse vector, but it reads one from its fields.
-    fields = F.expr(f"struct(0 AS type, {width} AS size, cells.slot indices, cells.weight values)")
-    vector = F.from_json(F.to_json(F.struct(fields.alias("v"))), StructType().add("v", VectorUDT()))
-    return spread(rows).select("business_id", vector["v"].alias("features"))
+    fields = f"struct(0Y AS type, {width} AS size, cells.slot indices, cells.weight values)"
+    documents = (rows if large else spread(rows)).selectExpr("business_id", f"{fields} AS features")
+    folder = scratch_path(counts.sparkSession, "documents")
+    store(documents, folder, **PLAIN_ENCODING)
+    schema = StructType().add("business_id", "string").add("features", VectorUDT())
+    return counts.sparkSession.read.schema(schema).parquet(folder)
+
+
+def _in_whole_waves(vectors: DataFrame) -> DataFrame:
+    """Equal partitions, as many for each core. Every pass of the fit waits for its last task."""
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    waves = stored_bytes(vectors) // (cores * FIT_TASK_BYTES) + 1
+    return vectors.repartition(waves * cores, "business_id").sortWithinPartitions("business_id")
 
 
 def _topic_names(model: LDAModel, words: DataFrame, length: int) -> list[str]:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.fields import comparable
-from platewise.operators.catalog import of_restaurants
-from platewise.operators.tokens import review_texts, token_rows
+from platewise.operators.catalog import of_restaurants, restaurants
+from platewise.operators.tokens import per_business, review_texts, token_rows
 from platewise.plans.joins import lookup
 from platewise.plans.ranking import numbered, page_number, top_n
 from platewise.plans.scratch import materialize
-from platewise.plans.sizing import spread
+from platewise.plans.sizing import needs_shares, spread
 
 CLOUD_SIZE = 20
 TEXTS_PER_PAGE = 200
@@ -34,9 +34,19 @@ def top_words(
 def restaurant_word_counts(
     reviews: DataFrame, businesses: DataFrame, stop_words: DataFrame
 ) -> DataFrame:
-    """The `occurrences` of each `word` in the distinct reviews of each restaurant."""
-    texts = review_texts(of_restaurants(reviews, businesses), "business_id")
-    return _word_counts(texts, stop_words)
+    """The `occurrences` of each `word` in the distinct reviews of each restaurant.
+
+    Much text is gathered by restaurant first, so that its words need no shuffle.
+    """
+    if not needs_shares(reviews):
+        texts = review_texts(of_restaurants(reviews, businesses), "business_id")
+        return _word_counts(texts, stop_words)
+
+    def count(texts: DataFrame) -> DataFrame:
+        return _word_counts(texts.dropDuplicates(["business_id", "review_id"]), stop_words)
+
+    texts = reviews.where("text IS NOT NULL").select("business_id", "review_id", "text")
+    return per_business(texts, count, restaurants(businesses).select("business_id"))
 
 
 def distinctive_words(

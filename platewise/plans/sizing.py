@@ -44,6 +44,11 @@ def expanding_task_count(frame: DataFrame) -> int:
     return max(task_count(frame), stored_bytes(frame) // settings.EXPANDING_BYTES.of(frame))
 
 
+def needs_shares(frame: DataFrame) -> bool:
+    """Whether such a step has more input than one share for each core."""
+    return expanding_task_count(frame) > frame.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of a small input. A large one has enough splits of its own."""
     if frame.isStreaming or not is_small(frame):
