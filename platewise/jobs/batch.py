@@ -44,6 +44,7 @@ def clean_reviews(
     output_folder: str,
     *,
     single_file: bool = False,
+    compressed: bool = False,
     replace: bool = False,
 ) -> None:
     """Write the reviews of restaurants as JSON lines, each with its restaurant's city."""
@@ -51,7 +52,7 @@ def clean_reviews(
         # As a variant, the stars pass through whether they are whole or not.
         reviews = files.read_json(spark, review_folder, schemas.review_schema(stars="VARIANT"))
         kept = catalog.restaurant_reviews(reviews, files.read_listings(spark, business_folder))
-        files.write_json(kept, target, single_file=single_file)
+        files.write_json(kept, target, single_file=single_file, compressed=compressed)
         files.quarantine(spark, target, businesses=business_folder, reviews=review_folder)
 
 
@@ -79,7 +80,7 @@ def recommend(
             lambda: parse_once(review_folder, "user_id STRING, business_id STRING, stars DOUBLE"),
             lambda: parse_once(business_folder, "business_id STRING, city STRING, state STRING"),
         )
-        best = materialize(recommender.recommend_top_k(reviews, businesses, k))
+        best = recommender.recommend_top_k(reviews, businesses, k)
         order = ["user_id", F.desc("predicted_stars"), F.desc("recommendation_business_id")]
         files.write_csv(best, target, order=order)
 

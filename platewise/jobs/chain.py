@@ -28,6 +28,7 @@ def run_chain(
 
     Each stage has a folder under `output_root`. A finished stage is skipped and a half-written one
     is done again, so a stopped run only has to be started once more with the same arguments.
+    The restaurant reviews, which repeat most of the dump, are kept as gzipped JSON lines.
     """
     check_limit(k)
     for dump in (business_folder, review_folder):
@@ -48,7 +49,7 @@ def run_chain(
         return partial(job, spark, *arguments, output, replace=True, **options)
 
     stage(batch.clean_businesses, business_folder, output=restaurants)()
-    stage(batch.clean_reviews, restaurants, review_folder, output=reviews)()
+    stage(batch.clean_reviews, restaurants, review_folder, output=reviews, compressed=True)()
     together(
         spark,
         stage(batch.recommend, reviews, restaurants, k, output=recommendations),

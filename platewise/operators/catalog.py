@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise import settings
 from platewise.functions.fields import (
     RESTAURANT_TERM,
     area_columns,
@@ -12,9 +13,13 @@ from platewise.functions.fields import (
     review_day,
 )
 from platewise.plans.joins import lookup
+from platewise.plans.scratch import materialize
+from platewise.plans.sizing import fits_broadcast, stored_bytes
 from platewise.sources.schemas import LOCATION, REVIEW_COLUMNS
 
 UNKNOWN = "unknown"
+# A broadcast that spares all review texts a shuffle may be so many times the usual size.
+TEXT_BROADCAST_FACTOR = 4
 
 
 def restaurants(businesses: DataFrame, term: str = RESTAURANT_TERM) -> DataFrame:
@@ -48,10 +53,19 @@ def restaurant_reviews_by_state(reviews: DataFrame, businesses: DataFrame) -> Da
 
 def _with_restaurant_place(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     places = restaurants(businesses).selectExpr("business_id", "city AS bus_city", "state")
-    joined = lookup(reviews, places, "business_id")
+    joined = _lookup_for_texts(reviews, places)
     return joined.select(*sorted(REVIEW_COLUMNS), "bus_city", "state")
 
 
+def _lookup_for_texts(reviews: DataFrame, places: DataFrame) -> DataFrame:
+    """Stored apart from their listings, the places are often small enough to go to the texts."""
+    if not fits_broadcast(places) and stored_bytes(reviews) > stored_bytes(places):
+        places = materialize(places)
+        if stored_bytes(places) <= TEXT_BROADCAST_FACTOR * settings.BROADCAST_BYTES.of(places):
+            return reviews.join(F.broadcast(places), "business_id")
+    return lookup(reviews, places, "business_id")
+
+
 def location_spellings(businesses: DataFrame) -> DataFrame:
     """Spellings of one place that differ in case or edge spaces, each beside the usual one."""
     place = F.expr("struct(lower(trim(city)) AS city, lower(trim(state)) AS state)")

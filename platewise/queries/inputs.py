@@ -66,7 +66,7 @@ def requests_and_report(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def as_json_lines(spark: SparkSession, data_dir: str, table: str) -> str:
     """Export a table in the format that the file jobs read, and return the folder."""
     folder = scratch_path(spark, table)
-    files.write_json(spread(read_table(spark, data_dir, table)), folder)
+    files.write_json(spread(read_table(spark, data_dir, table)), folder, compressed=True)
     return folder
 
 

@@ -14,6 +14,12 @@ from platewise.sources import filesystem, schemas
 _LOG = logging.getLogger(__name__)
 
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
+# Spark cannot split a gzip file, so the files are kept short.
+_COMPRESSED = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": "100000",
+}
 
 # RFC 4180 quoting. Null is an empty field and the empty string is a pair of quotes.
 _CSV_OPTIONS = {
@@ -75,11 +81,17 @@ def read_csv(spark: SparkSession, folder: str, schema: str, header: bool = False
     return reader.csv(folder, schema=schema, header=header, multiLine=True, mode="FAILFAST")
 
 
-def write_json(rows: DataFrame, folder: str, *, single_file: bool = False) -> None:
-    """Write JSON lines to a new folder. With `single_file` only the write runs as one task."""
+def write_json(
+    rows: DataFrame, folder: str, *, single_file: bool = False, compressed: bool = False
+) -> None:
+    """Write JSON lines to a new folder. With `single_file` only the write runs as one task.
+
+    `compressed` files are gzipped, and are read just like plain ones.
+    """
+    options = JSON_WRITE_OPTIONS | (_COMPRESSED if compressed else {})
     if single_file:
-        rows = rows.repartition(1)
-    rows.write.options(**JSON_WRITE_OPTIONS).json(folder)
+        rows, options = rows.repartition(1), options | {"maxRecordsPerFile": "0"}
+    rows.write.options(**options).json(folder)
 
 
 def write_csv(

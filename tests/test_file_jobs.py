@@ -1,20 +1,23 @@
 """The jobs that read and write folders."""
 
 import csv
+import gzip
 import json
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from platewise import cli
+from platewise import cli, settings
 from platewise.jobs import batch, publish
 from platewise.jobs.chain import run_chain
+from platewise.operators import catalog
 from platewise.operators.aspects import aspect_profile
 from platewise.sources import files, filesystem, schemas
 from platewise.sources.tables import WordTables, read_table
 from tests.awkward_data import NAMES
 from tests.support import assert_same_rows, defined_result, review, rows_of, table
+from tests.test_data_movement import shuffled_columns
 from tests.test_recommender import LISTINGS, RATINGS
 
 
@@ -226,3 +229,25 @@ def test_the_stored_lookups_serve_as_a_lexicon(spark, awkward_dir, tmp_path):
     publish.write_lemma_roles(words.senses, words.synsets, words.hypernyms, words.tags, roles)
     profiles = aspect_profile(dump, publish.read_lexicon(spark, lemmas, roles))
     assert_same_rows(profiles, defined_result(awkward_dir, "aspect_profile"))
+
+
+def test_the_chain_keeps_its_copy_of_the_reviews_gzipped(
+    spark, businesses, reviews, empty_dir, tmp_path
+):
+    run_chain(spark, businesses, reviews, 2, f"{tmp_path}/chain", word_folder=empty_dir)
+    batch.clean_reviews(spark, businesses, reviews, f"{tmp_path}/plain")
+    packed = parts(tmp_path / "chain/restaurant_reviews")
+    lines = [line for part in packed for line in gzip.decompress(part.read_bytes()).splitlines()]
+    assert lines and list(map(json.loads, lines)) == json_records(tmp_path / "plain")
+
+
+def test_wide_listings_do_not_make_the_review_texts_travel(spark, tmp_path):
+    session = spark.newSession()
+    for key in (settings.BROADCAST_BYTES.key, "spark.sql.autoBroadcastJoinThreshold"):
+        session.conf.set(key, 2_000)
+    wide = write_lines(tmp_path / "wide", [row | {"address": "x" * 5_000} for row in LISTINGS])
+    long = write_lines(tmp_path / "long", [review("u", name, 4, "x" * 20_000) for name in "AAD"])
+    listings = files.read_listings(session, wide)
+    kept = catalog.restaurant_reviews(files.read_reviews(session, long), listings)
+    assert "text" not in shuffled_columns(kept)
+    assert rows_of(kept, "business_id", "bus_city") == [("A", "Alton")] * 2
