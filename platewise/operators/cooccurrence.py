@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from platewise import settings
 from platewise.operators.ratings import RATING, VISIT, rating_matrix
 from platewise.plans.gathering import Gathering
-from platewise.plans.joins import lookup, tiled_join
+from platewise.plans.joins import lookup, lookup_stored, tiled_join
 from platewise.plans.scratch import materialize, materialize_with
 from platewise.plans.short_ids import on_short_ids
-from platewise.plans.sizing import expanding_task_count, shared, task_count
+from platewise.plans.sizing import expanding_task_count, fits_broadcast, shared, task_count
 
 PAIR = ["item_a", "item_b"]
 
@@ -164,8 +164,10 @@ class CooccurrenceModel:
         busy_business = busy_business or settings.BUSY_BUSINESS.of(matrix)
         sized = lookup(matrix, user_sizes(matrix) if users is None else users, "user_id")
         visitors = matrix.groupBy("business_id").agg(F.count("*").alias("visitors"))
-        busy = visitors.where(F.col("visitors") > busy_business)
-        flagged = lookup(shared(sized), busy, "business_id", "left").withColumns(
+        busy = materialize(visitors.where(F.col("visitors") > busy_business))
+        if not fits_broadcast(busy):
+            sized = shared(sized)
+        flagged = lookup_stored(sized, busy, "business_id", "left").withColumns(
             {
                 "busy": F.col("visitors").isNotNull(),
                 "long_history": F.col("history") > long_history,

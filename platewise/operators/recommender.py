@@ -80,7 +80,7 @@ class Recommender:
         With `users`, only the `user_id`s in it are scored, by the model of all reviews.
         """
         tastes = self.tastes(users)
-        matches = self.match(tastes, self.traits(tastes), k)
+        matches = self.match(tastes, self._trait_terms(), k, summed=False)
         rank = [] if k is None else ["rank"]
         return matches.selectExpr("subject AS user_id", "business_id", *LOCATION, *rank, "score")
 
@@ -104,21 +104,27 @@ class Recommender:
 
         With `tastes`, a city has only the features that one of its subjects has a taste for.
         """
+        return sum_shelves(self._trait_terms(), ["feature"], tastes)
+
+    def _trait_terms(self) -> DataFrame:
+        """What each user adds to the `traits`."""
         located = self.model.visits.where(has_location())
         stops = shelve(located.withColumnRenamed("n", "value"), ["user_id"])
         terms = lookup(shared(stops), self.model.visitor_features(), "user_id")
         scaled = F.expr("if(scale = 1, values, transform(values, value -> value * scale))")
-        return sum_shelves(terms.withColumn("values", scaled), ["feature"], tastes)
+        return terms.withColumn("values", scaled)
 
     def targets(self) -> DataFrame:
         """Each located business with its row total as `target_norm`."""
         totals = row_totals(self.model.visits.where(has_location()), *LOCATION, "position")
         return totals.withColumnRenamed("row_total", "target_norm")
 
-    def match(self, tastes: DataFrame, traits: DataFrame, k: int | None) -> DataFrame:
+    def match(
+        self, tastes: DataFrame, traits: DataFrame, k: int | None, summed: bool = True
+    ) -> DataFrame:
         """The exact scores, or the best `k`, of the subjects of some `tastes`."""
         oversized = F.col("long_history") if self.model.has_long_histories else None
-        return match_in_city(tastes, traits, self.targets(), k, oversized=oversized)
+        return match_in_city(tastes, traits, self.targets(), k, oversized=oversized, summed=summed)
 
 
 def recommend_top_k(

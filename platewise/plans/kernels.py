@@ -13,6 +13,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Matrix cells handled at a time, so that the intermediate arrays stay in the processor's cache.
 CELLS_PER_STEP = 1 << 16
+# Cells of the dense part of a shelf. The more features a tile has, the narrower are its panels.
+PANEL_CELLS = 12_800_000
 
 MATCH_SCHEMA = pa.schema(
     [
@@ -70,6 +72,7 @@ def score_tile(
         columns = [*city, *pairs, positions[column], product, score]
         return pa.table(columns, schema=MATCH_SCHEMA).to_batches()
 
+    panel_width = min(panel_width, max(1, PANEL_CELLS // len(names)))
     found = []
     for first, matrix in _trait_panels(traits, features, slots, panel_width):
         end = first + matrix.shape[1]
@@ -84,10 +87,12 @@ def score_tile(
                 yield from named(*matches)
             else:
                 found.append(matches)
+        if found:
+            entry, column, product, score = map(np.concatenate, zip(*found))
+            kept = _best_of_panels(entry, column, score, k)
+            found = [(entry[kept], column[kept], product[kept], score[kept])]
     if found:
-        entry, column, product, score = map(np.concatenate, zip(*found))
-        kept = _best_of_panels(entry, column, score, k)
-        yield from named(entry[kept], column[kept], product[kept], score[kept])
+        yield from named(*found[0])
 
 
 def _trait_panels(

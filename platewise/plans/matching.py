@@ -53,17 +53,22 @@ def unshelve(shelved: DataFrame) -> DataFrame:
     return placed.drop("shelf", "slots", "values", "cell")
 
 
-def sum_shelves(shelved: DataFrame, by: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+def sum_shelves(
+    shelved: DataFrame, by: Sequence[str], only: DataFrame | None = None, each: Sequence[str] = ()
+) -> DataFrame:
     """Add up packed rows per city, `by` and shelf: in part before the shuffle, and fully after.
 
-    With `only`, just the sums whose city and `by` occur there.
+    With `only`, just the sums whose city and `by` occur there, once for every value that its
+    columns `each` have for them.
     """
     group = [*by, *LOCATION]
     rows = shelved.select(*group, "shelf", "slots", "values")
     partial = rows.mapInArrow(kernels.sum_strips, rows.schema).repartition(*group)
     if only is not None:
-        partial = partial.join(only.select(group).distinct().hint("shuffle_hash"), group)
-    return partial.sortWithinPartitions(*group, "shelf").mapInArrow(kernels.sum_strips, rows.schema)
+        partial = partial.join(only.select(*group, *each).distinct().hint("shuffle_hash"), group)
+    strip = [*group, *each, "shelf"]
+    in_order = partial.select(*strip, "slots", "values").sortWithinPartitions(strip)
+    return in_order.mapInArrow(kernels.sum_strips, in_order.schema)
 
 
 def match_in_city(
@@ -74,6 +79,7 @@ def match_in_city(
     *,
     measure: Callable = kernels.normalised,
     oversized: Column | None = None,
+    summed: bool = True,
 ) -> DataFrame:
     """Score each subject against the businesses of its city with which it shares a feature.
 
@@ -82,17 +88,22 @@ def match_in_city(
     tastes: `subject`, `subject_norm`, `feature`, `weight`, and `own_position`, which may name a
         business that the subject must not be matched with.
     traits: the result of `shelve` by `feature`, so a tile receives one row for each feature.
+        Unless they are `summed`, a feature has many rows, which are added up on their way.
     targets: `business_id`, `position` and `target_norm` of every business with traits.
 
     The result has `subject`, `business_id`, the city, `product` and `score`, which is `measure`
     of the product and both norms. With `k`, it holds each subject's best `k` and their `rank`.
     Subjects whose taste rows meet `oversized` have too many for a tile and are scored by a join.
     """
-    tastes, traits, targets = (shared(rows) for rows in (tastes, traits, targets))
+    tastes, targets = shared(tastes), shared(targets)
+    if summed:
+        traits = shared(traits)
     if oversized is None:
-        matches = _match_in_tiles(tastes, traits, targets, k, measure)
+        matches = _match_in_tiles(tastes, traits, targets, k, measure, summed)
     else:
-        tiled = _match_in_tiles(tastes.where(~oversized), traits, targets, k, measure)
+        tiled = _match_in_tiles(tastes.where(~oversized), traits, targets, k, measure, summed)
+        if not summed:
+            traits = shared(sum_shelves(traits, ["feature"], tastes.where(oversized)))
         joined = _match_by_join(tastes.where(oversized), traits, targets, measure)
         matches = tiled.unionByName(joined)
     if k is not None:
@@ -101,24 +112,31 @@ def match_in_city(
 
 
 def _match_in_tiles(
-    tastes: DataFrame, traits: DataFrame, targets: DataFrame, k: int | None, measure: Callable
+    tastes: DataFrame,
+    traits: DataFrame,
+    targets: DataFrame,
+    k: int | None,
+    measure: Callable,
+    summed: bool = True,
 ) -> DataFrame:
     widths = settings.SHELF_WIDTH.of(tastes), settings.PANEL_WIDTH.of(tastes)
-    grids = materialize(_grid_sizes(tastes, targets))
+    height = settings.TILE_ROWS if summed or k is None else settings.TALL_TILE_ROWS
+    grids = materialize(_grid_sizes(tastes, targets, height.of(tastes)))
 
     # A block travels to each shelf as a single row, which is far cheaper than its rows one by one.
     taste = F.expr("struct(subject, subject_norm, feature, double(weight) AS weight, own_position)")
-    blocks = (
-        lookup(tastes, grids, LOCATION)
-        .groupBy(*LOCATION, "shelves", F.expr("pmod(xxhash64(subject), blocks) AS block"))
-        .agg(F.collect_list(taste).alias("tastes"))
-    )
+    block = F.expr("pmod(xxhash64(subject), blocks)")
+    dealt = lookup(tastes, grids, LOCATION).withColumn("block", block)
+    blocks = dealt.groupBy(*LOCATION, "shelves", "block").agg(F.collect_list(taste).alias("tastes"))
     left = blocks.withColumn("shelf", each_below("shelves")).select(*_TILE, "tastes")
 
     # A tile receives only the features that its block uses, and one row naming its businesses.
-    feature = F.explode_outer(F.array_distinct("tastes.feature")).alias("feature")
-    used = shared(blocks.select(*LOCATION, "block", feature))
-    routed = fan_out(traits, used, [*LOCATION, "feature"])
+    if summed:
+        feature = F.explode_outer(F.array_distinct("tastes.feature")).alias("feature")
+        used = shared(blocks.select(*LOCATION, "block", feature))
+        routed = fan_out(traits, used, [*LOCATION, "feature"])
+    else:
+        routed = sum_shelves(traits, ["feature"], dealt, each=["block"])
     labels = _shelf_labels(targets).join(grids, LOCATION).withColumn("block", each_below("blocks"))
     right = routed.select(*_TILE, "feature", "slots", "values").unionByName(
         labels.drop("blocks", "shelves"), allowMissingColumns=True
@@ -135,12 +153,12 @@ def _match_in_tiles(
     return tiles.applyInArrow(score, from_arrow_schema(kernels.MATCH_SCHEMA))
 
 
-def _grid_sizes(tastes: DataFrame, targets: DataFrame) -> DataFrame:
+def _grid_sizes(tastes: DataFrame, targets: DataFrame, height: int) -> DataFrame:
     """The number of `blocks` and of `shelves` in each city that has both."""
     rows = tastes.select(LOCATION).unionByName(
         targets.select(*LOCATION, "position"), allowMissingColumns=True
     )
-    blocks = f"ceil(count_if(position IS NULL) / {settings.TILE_ROWS.of(rows)}) AS blocks"
+    blocks = f"ceil(count_if(position IS NULL) / {height}) AS blocks"
     shelves = f"max(position) div {settings.SHELF_WIDTH.of(rows)} + 1 AS shelves"
     sizes = rows.groupBy(LOCATION).agg(F.expr(blocks), F.expr(shelves))
     return sizes.where("blocks > 0 AND shelves > 0")

@@ -68,6 +68,9 @@ def numbered(
     # As a struct, a group key with null fields still joins.
     span = F.struct(*by, "_range").alias("_span")
     shifts = spans.select(span, (earlier - F.col("_first") + 1).alias("_shift"))
+    if not by:
+        # There is just one row for each range, which Spark cannot know before it shuffles.
+        shifts = F.broadcast(shifts)
     number = (F.col("_serial") + F.col("_shift")).alias(name)
     return ranged.select("*", span).join(shifts, "_span").select(*rows.columns, number)
 

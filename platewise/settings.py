@@ -43,6 +43,9 @@ COMMON_ELEMENT = Setting("spark.platewise.commonElement", 64)
 # Businesses, and rows of the left matrix, in one tile of a matrix product.
 SHELF_WIDTH = Setting("spark.platewise.shelfWidth", 4_096)
 TILE_ROWS = Setting("spark.platewise.tileRows", 25_000)
+# The same setting for tiles that pick the best few by co-occurrence. Every block of rows needs
+# its own copy of the city's counts, which far outweigh the rows, so these tiles are taller.
+TALL_TILE_ROWS = Setting(TILE_ROWS.key, 250_000)
 # Businesses of a shelf that a task works on as one dense matrix.
 PANEL_WIDTH = Setting("spark.platewise.panelWidth", 512)
 # Rows of the largest graph that the random walk solves inside tasks. A larger one is solved by

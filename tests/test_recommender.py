@@ -114,3 +114,31 @@ def test_a_tile_gets_one_row_per_feature_even_of_a_hot_business(spark, monkeypat
     rows = [review(f"u{user}", place, 3) for user in range(300) for place in ("A", "BCD"[user % 3])]
     best = recommender.recommend_top_k(table(spark, "reviews", rows), inputs(spark)[1])
     assert best.count() == 600
+
+
+def test_the_counts_of_a_city_are_not_copied_for_every_few_thousand_residents(spark, monkeypatch):
+    score_tile, received = kernels.score_tile, spark.sparkContext.accumulator(0)
+
+    def counted(block, traits, *options):
+        received.add(len(traits["feature"].drop_null()))
+        return score_tile(block, traits, *options)
+
+    monkeypatch.setattr(kernels, "score_tile", counted)
+    place = "if(id % 2 = 0, 'A', substr('BCD', int(id % 3) + 1, 1)) AS business_id"
+    reviews = spark.range(60_000).selectExpr("string(id div 2) AS user_id", place, "3 AS stars")
+    assert recommender.recommend_top_k(reviews, inputs(spark)[1]).count() == 60_000
+    assert received.value == 4
+
+
+def test_a_tile_with_many_features_narrows_its_panels_and_keeps_its_lists(spark, monkeypatch):
+    expected = rows_of(recommender.recommend_top_k(*inputs(spark), 2))
+    trait_panels = kernels._trait_panels
+
+    def checked(traits, features, slots, panel_width):
+        if len(features.dictionary) * panel_width > 12:
+            raise ValueError("a panel has too many cells")
+        return trait_panels(traits, features, slots, panel_width)
+
+    monkeypatch.setattr(kernels, "PANEL_CELLS", 12)
+    monkeypatch.setattr(kernels, "_trait_panels", checked)
+    assert rows_of(recommender.recommend_top_k(*inputs(spark), 2)) == expected
