@@ -9,7 +9,7 @@ from platewise import settings
 from platewise.functions.text import letter_words
 from platewise.plans.gathering import Gathering
 from platewise.plans.joins import lookup, lookup_stored
-from platewise.plans.sizing import expanding_task_count
+from platewise.plans.sizing import expanding_task_count, needs_shares
 
 
 def one_per_review(reviews: DataFrame, *columns: str) -> DataFrame:
@@ -29,9 +29,12 @@ def review_texts(reviews: DataFrame, *columns: str) -> DataFrame:
 
 def in_small_shares(texts: DataFrame) -> DataFrame:
     """Deal out `review_texts` for a step that sorts all their words, which take far more room."""
-    tasks = expanding_task_count(texts)
-    if tasks <= texts.sparkSession.sparkContext.defaultParallelism:
+    if not needs_shares(texts):
         return texts
+    tasks = expanding_task_count(texts)
+    # Spark would skip a shuffle just like the one before it, and merge the partitions of that one.
+    if tasks == int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        tasks += 1
     return texts.repartition(tasks, "review_id")
 
 

@@ -174,3 +174,14 @@ def test_stored_pairs_of_a_business_are_combined_side_by_side(spark, tmp_path):
         stored.add(pairs.withColumn("cooccurrence", F.lit(count)))
     assert rows_of(stored.read(), "cooccurrence") == [(3,)] * 40
     assert stored.read().select("item_a", F.spark_partition_id()).distinct().count() == 2
+
+
+def test_shares_of_text_stay_apart_when_they_are_as_many_as_shuffle_partitions(spark, lexicon):
+    session = spark.newSession()
+    reviews = materialize(inputs(session)[0])
+    expected = aspects.review_aspect_scores(reviews, lexicon).toArrow()
+    session.conf.set(settings.EXPANDING_BYTES.key, stored_bytes(reviews) // 10)
+    session.conf.set("spark.sql.shuffle.partitions", 10)
+    scores = aspects.review_aspect_scores(reviews, lexicon)
+    assert scores.rdd.getNumPartitions() >= 10
+    assert_same_rows(scores, expected)
